@@ -1,0 +1,62 @@
+"""Between Python values, SQL text and columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | int | float | date | None) -> str:
+    """The SQL text of a Python value, quoted and escaped."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def literals(values: Iterable[str | int | float | date | None]) -> str:
+    """Several values separated by commas, as in ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(literal, values))
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``: each expression under its keyword."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def over(partition: Sequence[str] = (), order: Sequence[str] = (), frame: str = "") -> str:
+    """The ``OVER`` clause of a window function."""
+    clauses = [
+        f"PARTITION BY {', '.join(partition)}" if partition else "",
+        f"ORDER BY {', '.join(order)}" if order else "",
+        frame,
+    ]
+    return f"OVER ({' '.join(filter(None, clauses))})"
+
+
+def over_earlier_rows(partition: Sequence[str], order: Sequence[str]) -> str:
+    """An ``OVER`` clause for all rows before the current one."""
+    return over(partition, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+
+
+def first_true(conditions: Sequence[str]) -> str:
+    """The position, from 1, of the first condition that holds; one past the last if none does."""
+    branches = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(conditions, 1))
+    return f"CASE {branches} ELSE {len(conditions) + 1} END"
+
+
+def label_at(position: str, labels: Iterable[str]) -> str:
+    """The label at a position counted from 1."""
+    return f"element_at(array({literals(labels)}), {position})"

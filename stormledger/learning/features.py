@@ -1,0 +1,14 @@
+"""Feature expressions that several models use. A missing value gives a null feature."""
+
+from __future__ import annotations
+
+CALENDAR = {
+    "time_of_day": "hour(started_at) div 3",
+    "is_weekend": "weekday(started_at) >= 5",
+    "month_no": "month(started_at)",
+}
+
+
+def minutes_class(minutes: str) -> str:
+    """A class for a length of time; two classes further means twice as long."""
+    return f"floor(2 * log2(1 + if({minutes} < 0, 0, {minutes})))"

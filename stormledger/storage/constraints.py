@@ -1,0 +1,62 @@
+"""Checks of the unique keys and links that Parquet itself cannot enforce."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from stormledger.errors import ConstraintError
+from stormledger.functions.sql import literal, named
+from stormledger.operators.frames import spread_to_rows, union_all
+from stormledger.storage.tables import Table
+
+
+def audit_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row per declared key in use, with its repeated values and the missing ones.
+
+    A value is missing if a link of one of the tables points to it and no row has it. Every row
+    states the key values that it owns and those it points to, so one scan of each table and one
+    pre-aggregated shuffle check all rules at once, with no join on a popular value.
+    """
+    mentions = union_all(_mentions(table, rows) for table, rows in tables.items())
+    return (
+        mentions.groupBy("key_name", "key_value")
+        .agg(*named(owners="count_if(is_owner)"))
+        .groupBy("key_name")
+        .agg(
+            *named(
+                distinct_values="count_if(owners > 0)",
+                repeated_values="count_if(owners > 1)",
+                missing_values="count_if(owners = 0)",
+            )
+        )
+    )
+
+
+def require_constraints(tables: Mapping[Table, DataFrame]) -> None:
+    """Raise if a key repeats or a link lacks its target. All targets must be among the tables."""
+    broken = audit_constraints(tables).where("repeated_values + missing_values > 0").collect()
+    if broken:
+        raise ConstraintError(
+            "; ".join(
+                f"{key.key_name}: {key.repeated_values} repeated, {key.missing_values} missing"
+                for key in sorted(broken)
+            )
+        )
+
+
+def _mentions(table: Table, rows: DataFrame) -> DataFrame:
+    owned = [_mention(table, key, is_owner=True) for key in table.keys]
+    linked = [_mention(link.target, link.columns, is_owner=False) for link in table.links]
+    return spread_to_rows(rows, [], owned + linked)
+
+
+def _mention(table: Table, key: tuple[str, ...], is_owner: bool) -> dict[str, str]:
+    # With its length in front of each value, no two keys are spelled alike, nulls included.
+    values = [f"coalesce(octet_length(string({name})) || ':' || string({name}), '-')" for name in key]
+    return {
+        "key_name": literal(f"{table.name}({', '.join(key)})"),
+        "key_value": " || ".join(values),
+        "is_owner": literal(is_owner),
+    }

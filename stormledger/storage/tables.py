@@ -1,0 +1,300 @@
+"""The declared tables of the warehouse: columns, keys, links and partitioning."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from stormledger.functions.causes import LEVELS
+
+MEASURE = "decimal(18,4)"
+TIME = "timestamp_ntz"
+
+# The year's own load and each late delivery for it lie in separate partitions.
+DELIVERY = "delivery"
+BY_YEAR = ("file_year",)
+BY_YEAR_AND_DELIVERY = ("file_year", DELIVERY)
+
+
+@dataclass(frozen=True, eq=False)
+class Link:
+    """A foreign key: the values of ``columns`` occur in the same columns of ``target``."""
+
+    columns: tuple[str, ...]
+    target: Table
+
+
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A table's name, its columns with their types, and the rules that its rows obey."""
+
+    name: str
+    columns: Mapping[str, str]
+    keys: tuple[tuple[str, ...], ...] = ()
+    links: tuple[Link, ...] = ()
+    partitions: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the declared columns, in order and of the declared types."""
+        return rows.selectExpr(
+            *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items())
+        )
+
+
+STAGING_CALLS = Table(
+    "staging_calls",
+    {
+        "file_year": "int",
+        "published_on": "date",
+        "agent_name": "string",
+        "agent_tax_id": "string",
+        "occurrence_no": "string",
+        "set_code": "string",
+        "started_at": TIME,
+        "channel": "string",
+        "ended_at": TIME,
+        "cause_text": "string",
+        "interruption_ref": "string",
+        "prep_min": "double",
+        "travel_min": "double",
+        "work_min": "double",
+        "vehicle": "string",
+        "municipality_code": "string",
+    },
+    partitions=BY_YEAR_AND_DELIVERY,
+)
+
+STAGING_INTERRUPTIONS = Table(
+    "staging_interruptions",
+    {
+        "file_year": "int",
+        "published_on": "date",
+        "set_code": "string",
+        "set_name": "string",
+        "feeder": "string",
+        "substation": "string",
+        "order_no": "string",
+        "interruption_type": "string",
+        "reason_code": "string",
+        "started_at": TIME,
+        "ended_at": TIME,
+        "cause_text": "string",
+        "voltage": "double",
+        "consumers": "bigint",
+        "set_consumers": "bigint",
+        "report_year": "bigint",
+        "agent_name": "string",
+        "agent_short_name": "string",
+        "agent_tax_id": "string",
+    },
+    partitions=BY_YEAR_AND_DELIVERY,
+)
+
+STAGING_STATIONS = Table(
+    "staging_stations",
+    {
+        "file_name": "string",
+        "file_year": "int",
+        "status": "string",
+        "station_code": "string",
+        "station_name": "string",
+        "state": "string",
+        "latitude": "double",
+        "longitude": "double",
+        "altitude": "double",
+        "founded": "string",
+    },
+    partitions=BY_YEAR,
+)
+
+# In the order of the fields of a weather line, after its date and hour.
+HOURLY_MEASURES = (
+    "rain_mm",
+    "pressure_mb",
+    "pressure_max_mb",
+    "pressure_min_mb",
+    "radiation_kj_m2",
+    "temp_c",
+    "dew_c",
+    "temp_max_c",
+    "temp_min_c",
+    "dew_max_c",
+    "dew_min_c",
+    "humidity_max_pct",
+    "humidity_min_pct",
+    "humidity_pct",
+    "wind_direction_deg",
+    "gust_ms",
+    "wind_speed_ms",
+)
+
+STAGING_STATION_HOURS = Table(
+    "staging_station_hours",
+    {
+        "file_name": "string",
+        "file_year": "int",
+        "line_no": "bigint",
+        "station_code": "string",
+        "date_utc": "date",
+        "hour_utc": "string",
+        **dict.fromkeys(HOURLY_MEASURES, MEASURE),
+    },
+    partitions=BY_YEAR,
+)
+
+MUNICIPALITY = Table(
+    "municipality",
+    {"municipality_code": "string", "municipality_name": "string", "state": "string"},
+    keys=(("municipality_code",),),
+)
+
+CAUSE = Table(
+    "cause",
+    {"cause_id": "bigint", **dict.fromkeys(LEVELS, "string")},
+    keys=(LEVELS, ("cause_id",)),
+)
+
+NETWORK_SET = Table(
+    "network_set",
+    {"set_code": "string", "set_name": "string", "total_consumers": "bigint"},
+    keys=(("set_code",),),
+)
+
+OCCURRENCE_COLUMNS = {
+    "occurrence_key": "string",
+    "file_year": "int",
+    "is_surrogate": "boolean",
+    "municipality_code": "string",
+    "set_code": "string",
+    **dict.fromkeys(LEVELS, "string"),
+    "started_at": TIME,
+    "ended_at": TIME,
+    "prep_min": "double",
+    "travel_min": "double",
+    "work_min": "double",
+}
+
+OCCURRENCE = Table(
+    "occurrence",
+    {"occurrence_id": "binary", **OCCURRENCE_COLUMNS, "cause_id": "bigint"},
+    keys=(("occurrence_key",), ("occurrence_id",)),
+    links=(
+        Link(("municipality_code",), MUNICIPALITY),
+        Link(("cause_id",), CAUSE),
+        Link(("set_code",), NETWORK_SET),
+    ),
+    partitions=BY_YEAR,
+)
+
+INTERRUPTION_COLUMNS = {
+    "file_year": "int",
+    "order_no": "string",
+    "occurrence_key": "string",
+    "matched": "boolean",
+    "started_at": TIME,
+    "ended_at": TIME,
+    "consumers": "bigint",
+    "set_code": "string",
+    "cause_text": "string",
+}
+
+INTERRUPTION = Table(
+    "interruption",
+    {"interruption_id": "binary", **INTERRUPTION_COLUMNS},
+    keys=(("order_no", "file_year"), ("interruption_id",)),
+    links=(Link(("occurrence_key",), OCCURRENCE),),
+    partitions=BY_YEAR,
+)
+
+STATION = Table(
+    "station",
+    {
+        "station_code": "string",
+        "file_year": "int",
+        "station_name": "string",
+        "latitude": "double",
+        "longitude": "double",
+        "altitude": "double",
+        "file_count": "bigint",
+    },
+    keys=(("station_code", "file_year"),),
+)
+
+DAILY_MEASURES = {
+    "rain_mm": MEASURE,
+    "rain_hours": "bigint",
+    "gust_max_ms": MEASURE,
+    "gust_hours": "bigint",
+    "temp_max_c": MEASURE,
+    "temp_min_c": MEASURE,
+    "temp_hours": "bigint",
+}
+
+DAILY_WEATHER = Table(
+    "daily_weather",
+    {"station_code": "string", "local_date": "date", **DAILY_MEASURES},
+    keys=(("station_code", "local_date"),),
+)
+
+MUNICIPALITY_POINT = Table(
+    "municipality_point",
+    {"municipality_code": "string", "latitude": "double", "longitude": "double"},
+    keys=(("municipality_code",),),
+)
+
+MUNICIPALITY_STATION = Table(
+    "municipality_station",
+    {
+        "municipality_code": "string",
+        "file_year": "int",
+        "rank_no": "int",
+        "station_code": "string",
+        "distance_km": "decimal(18,1)",
+    },
+    keys=(("municipality_code", "file_year", "rank_no"),),
+    links=(
+        Link(("station_code", "file_year"), STATION),
+        Link(("municipality_code",), MUNICIPALITY_POINT),
+    ),
+)
+
+QUARANTINE_INTERRUPTIONS = Table(
+    "quarantine_interruptions",
+    {**STAGING_INTERRUPTIONS.columns, "reason": "string"},
+    partitions=BY_YEAR,
+)
+
+QUARANTINE_STATION_FILES = Table(
+    "quarantine_station_files",
+    {"file_name": "string", "file_year": "int", "reason": "string", "detail": "string"},
+    partitions=BY_YEAR,
+)
+
+QUARANTINE_STATION_LINES = Table(
+    "quarantine_station_lines",
+    {
+        "file_name": "string",
+        "file_year": "int",
+        "line_no": "bigint",
+        "line_text": "string",
+        "reason": "string",
+    },
+    partitions=BY_YEAR,
+)
+
+OVERVIEW_PANELS = Table(
+    "overview_panels", {"panel": "string", "label": "string", "figure": "double"}
+)
+
+STAGING = (STAGING_CALLS, STAGING_INTERRUPTIONS, STAGING_STATIONS, STAGING_STATION_HOURS)
+OUTAGE_MODEL = (MUNICIPALITY, CAUSE, NETWORK_SET, OCCURRENCE, INTERRUPTION)
+WEATHER_MODEL = (STATION, DAILY_WEATHER, MUNICIPALITY_STATION)
+MAIN_TABLES = (*STAGING, *OUTAGE_MODEL, *WEATHER_MODEL)
+QUARANTINE = (QUARANTINE_INTERRUPTIONS, QUARANTINE_STATION_FILES, QUARANTINE_STATION_LINES)
+ALL_TABLES = (*MAIN_TABLES, MUNICIPALITY_POINT, *QUARANTINE, OVERVIEW_PANELS)

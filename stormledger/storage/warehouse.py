@@ -1,0 +1,186 @@
+"""A warehouse: one folder with a Parquet table per declared table.
+
+Every write replaces whole partitions through Spark's own commit, so a job that is stopped and run
+again neither loses nor doubles rows. One job at a time may write to a table.
+"""
+
+from __future__ import annotations
+
+import traceback
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stormledger.errors import WarehouseError
+from stormledger.functions.sql import literal, literals
+from stormledger.operators.frames import fixed_rows
+from stormledger.storage.files import SharedPath
+from stormledger.storage.scratch import new_scratch_folder
+from stormledger.storage.tables import ALL_TABLES, DELIVERY, Table
+from stormledger.study import Study
+
+MAIN_DELIVERY = "main"
+
+_STUDY_FILE = "_warehouse.json"
+_READY = "ready"
+
+
+class Warehouse:
+    """Reads and replaces the tables in one folder. Get one from ``create`` or ``open``."""
+
+    def __init__(self, spark: SparkSession, folder: str, study: Study) -> None:
+        self.spark = spark
+        self.folder = SharedPath(spark, folder)
+        self.study = study
+
+    @classmethod
+    def exists(cls, spark: SparkSession, folder: str) -> bool:
+        return (SharedPath(spark, folder) / _STUDY_FILE).exists()
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Warehouse:
+        if not cls.exists(spark, folder):
+            raise WarehouseError(f"{folder} is not a warehouse")
+        study_file = SharedPath(spark, folder) / _STUDY_FILE
+        return cls(spark, folder, Study.from_json(study_file.read_text()))
+
+    @classmethod
+    def create(
+        cls, spark: SparkSession, folder: str | None = None, study: Study | None = None
+    ) -> Warehouse:
+        """Create a warehouse with all tables empty, or open the one that is there already.
+
+        Without a folder, it lies in scratch space and lasts as long as the application. A folder
+        with other contents is refused, so that replacing a table can never touch foreign files.
+        """
+        root = SharedPath(spark, folder or new_scratch_folder(spark))
+        if not cls.exists(spark, str(root)):
+            if any(not entry.name.startswith(".") for entry in root.children()):
+                raise WarehouseError(f"{root} is neither empty nor a warehouse")
+            (root / _STUDY_FILE).create_text((study or Study()).to_json())
+        warehouse = cls.open(spark, str(root))
+        if study not in (None, warehouse.study):
+            raise WarehouseError(f"{root} was loaded for another study: {warehouse.study}")
+        for table in ALL_TABLES:
+            (root / table.name).make_folder()
+        return warehouse
+
+    def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
+        """The stored rows with the declared schema, of all years or only of the given ones."""
+        return of_years(self._scan(table), years).selectExpr(*table.columns)
+
+    def read_delivery(self, table: Table, delivery: str) -> DataFrame:
+        """The stored rows that came with one delivery."""
+        rows = self._scan(table).where(f"{DELIVERY} = {literal(delivery)}")
+        return rows.selectExpr(*table.columns)
+
+    def years(self, table: Table, delivery: str | None = None) -> set[int]:
+        """The years that a table, or one delivery in it, has been written for."""
+        return {
+            int(partition[0].removeprefix("file_year="))
+            for partition in self._file_per_partition(table)
+            if delivery is None or partition[-1] == f"{DELIVERY}={delivery}"
+        }
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._write(table, rows, "static", MAIN_DELIVERY)
+
+    def replace_years(
+        self, table: Table, rows: DataFrame, years: Collection[int] | None = None
+    ) -> None:
+        """Replace all that is stored for ``years``, by default for the years that have rows.
+
+        Other years are not touched. Old rows stay until the new ones have been written in full,
+        and a year without new rows ends up empty.
+        """
+        written, untouched = self._write_partitions(table, of_years(rows, years), MAIN_DELIVERY)
+        replaced = {year for year, *_ in written} | {f"file_year={year}" for year in years or ()}
+        self._empty(table, [partition for partition in untouched if partition[0] in replaced])
+
+    def replace_delivery(self, table: Table, rows: DataFrame, delivery: str) -> None:
+        """Store a late delivery beside its years' rows, in place of any with the same name."""
+        _, untouched = self._write_partitions(table, rows, delivery)
+        self._empty(table, [each for each in untouched if each[-1] == f"{DELIVERY}={delivery}"])
+
+    def unfinished_change(self, model: str) -> str | None:
+        """What was begun on a model and not completed; nothing if the model is ready."""
+        status = self.folder / "_status" / model
+        change = status.read_text() if status.exists() else "first build"
+        return None if change == _READY else change
+
+    def require_ready(self, model: str) -> None:
+        change = self.unfinished_change(model)
+        if change is not None:
+            raise WarehouseError(f"the {model} model in {self.folder} awaits its {change}")
+
+    @contextmanager
+    def changing(self, model: str, change: str) -> Iterator[None]:
+        """Keep reports away from a model until the block has changed all its tables.
+
+        If the block fails, the full error text is kept in a file under ``_errors``.
+        """
+        status = self.folder / "_status" / model
+        status.write_text(change)
+        try:
+            yield
+        except Exception as error:
+            now = datetime.now(timezone.utc)
+            error_file = self.folder / "_errors" / f"{model}-{now:%Y%m%dT%H%M%S.%f}.txt"
+            error_file.write_text(traceback.format_exc())
+            error.add_note(f"The full error text is in {error_file}")
+            raise
+        status.write_text(_READY)
+
+    def _scan(self, table: Table) -> DataFrame:
+        schema = table.schema + (f", {DELIVERY} string" if DELIVERY in table.partitions else "")
+        return self.spark.read.schema(schema).parquet(str(self.folder / table.name))
+
+    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str, delivery: str) -> None:
+        rows = table.conform(rows)
+        if DELIVERY in table.partitions:
+            rows = rows.selectExpr("*", f"{literal(delivery)} AS {DELIVERY}")
+        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
+            str(self.folder / table.name), "overwrite", list(table.partitions) or None
+        )
+
+    def _write_partitions(
+        self, table: Table, rows: DataFrame, delivery: str
+    ) -> tuple[list[tuple[str, ...]], list[tuple[str, ...]]]:
+        """Replace the partitions that have rows. Returns these and the others.
+
+        Spark gives the files of every write new names, which tells the two kinds apart without a
+        second pass over the rows.
+        """
+        before = self._file_per_partition(table)
+        # With nothing to protect, the files need not be moved into place one partition at a time.
+        self._write(table, rows, "dynamic" if before else "static", delivery)
+        after = self._file_per_partition(table) if before else {}
+        untouched = [partition for partition in after if after[partition] == before.get(partition)]
+        return [partition for partition in after if partition not in untouched], untouched
+
+    def _file_per_partition(self, table: Table) -> dict[tuple[str, ...], str]:
+        """The name of one data file for each partition, given as its chain of folder names."""
+        folders = {(): self.folder / table.name}
+        for column in table.partitions:
+            folders = {
+                (*partition, child.name): child
+                for partition, folder in folders.items()
+                for child in folder.children(f"{column}=")
+            }
+        files = {partition: folder.any_data_file() for partition, folder in folders.items()}
+        return {partition: file.name for partition, file in files.items() if file}
+
+    def _empty(self, table: Table, partitions: Sequence[tuple[str, ...]]) -> None:
+        for partition in partitions:
+            no_rows = fixed_rows(self.spark, table.columns).drop(*table.partitions)
+            no_rows.write.parquet(str(self.folder / table.name / "/".join(partition)), "overwrite")
+
+
+def of_years(rows: DataFrame, years: Collection[int] | None) -> DataFrame:
+    """The rows delivered for the given years; all rows for ``None``."""
+    if years is None:
+        return rows
+    return rows.where(f"file_year IN ({literals(sorted(years))})" if years else "false")
