@@ -6,6 +6,7 @@ from stormledger.functions.sql import literal
 
 # Stricter than Spark's cast, which also reads 'NaN', '12d' and hexadecimal numbers.
 _NUMERIC_TEXT = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,3})? *\z"
+_COMMA_DECIMAL_TEXT = r"\A *[+-]?(?:\d++[.,]?\d*+|[.,]\d++) *\z"
 
 
 def finite(number: str) -> str:
@@ -29,6 +30,12 @@ def parse_comma_number(text: str) -> str:
     return parse_number(f"replace({text}, ',', '.')")
 
 
+def parse_comma_decimal(text: str, decimal_type: str) -> str:
+    """The decimal that digits with a comma or point spell, such as ',2'; null if it is too big."""
+    number = f"try_cast(replace({text}, ',', '.') AS {decimal_type})"
+    return f"if({text} RLIKE {literal(_COMMA_DECIMAL_TEXT)}, {number}, NULL)"
+
+
 def parse_whole_number(text: str) -> str:
     """The bigint that a text spells, such as '12' or '12.0'; null if it is not whole or too big."""
     exact = f"try_cast({text} AS DECIMAL(38, 19))"

@@ -8,13 +8,16 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark would substitute ${...} even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: str | int | float | date | None) -> str:
     """The SQL text of a Python value, quoted and escaped."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
     if isinstance(value, date):
@@ -57,6 +60,6 @@ def first_true(conditions: Sequence[str]) -> str:
     return f"CASE {branches} ELSE {len(conditions) + 1} END"
 
 
-def label_at(position: str, labels: Iterable[str]) -> str:
+def label_at(position: str, labels: Iterable[str | int]) -> str:
     """The label at a position counted from 1."""
     return f"element_at(array({literals(labels)}), {position})"

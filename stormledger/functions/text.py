@@ -45,10 +45,7 @@ def join_in_place(texts: Sequence[str], separator: str) -> str:
 
 def contains_any(text: str, words: Sequence[str]) -> str:
     """Condition: one of the words occurs in the text, in any case. Null for a null text."""
-    as_written = " OR ".join(f"contains({text}, {literal(word)})" for word in words)
-    in_any_case = "(?iu)" + "|".join(map(_verbatim, words))
-    # The byte search spares most matching rows the slower pattern.
-    return f"({as_written} OR {text} RLIKE {literal(in_any_case)})"
+    return f"({text} RLIKE {literal('(?iu)' + '|'.join(map(_verbatim, words)))})"
 
 
 def _verbatim(text: str) -> str:

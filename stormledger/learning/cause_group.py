@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import call_cause_level
 from stormledger.functions.sql import label_at, literal, literals, named
-from stormledger.learning.features import CALENDAR, minutes_class
+from stormledger.learning.features import CALENDAR, category_hasher, minutes_class
 from stormledger.model.access import open_model
 from stormledger.storage.scratch import materialize
 
@@ -37,11 +36,12 @@ def predict_missing_cause_group(spark: SparkSession, folder: str) -> DataFrame:
     model = open_model(spark, folder)
     year = model.study.last_complete_year
     group = f"upper({call_cause_level('cause_text', 'cause_group')})"
-    calls = model.staged_calls.selectExpr("*", f"nullif({group}, {literal(UNCLASSIFIED)}) AS known_group")
-    predicted = predict_groups(
-        calls.where(f"file_year < {year}"), calls.where(f"file_year = {year} OR known_group IS NULL")
+    known_group = f"nullif({group}, {literal(UNCLASSIFIED)}) AS known_group"
+    calls = model.staged_calls.selectExpr("*", known_group)
+    wanted = calls.where(f"file_year = {year} OR known_group IS NULL")
+    return predict_groups(calls.where(f"file_year < {year}"), wanted).select(
+        "file_year", "occurrence_no", "started_at", "known_group", "predicted_group"
     )
-    return predicted.select("file_year", "occurrence_no", "started_at", "known_group", "predicted_group")
 
 
 def predict_groups(history: DataFrame, calls: DataFrame) -> DataFrame:
@@ -59,12 +59,7 @@ def predict_groups(history: DataFrame, calls: DataFrame) -> DataFrame:
     if not groups:
         return calls.selectExpr("*", "string(NULL) AS predicted_group")
 
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES),
-        categoricalCols=list(FEATURES),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
+    hasher = category_hasher(FEATURES, HASHED_FEATURES)
     label = f"array_position(array({literals(groups)}), known_group) - 1 AS label"
     labelled = cells.selectExpr("*", label).where("label >= 0")
     classifier = NaiveBayes(weightCol="weight", smoothing=0.05, probabilityCol="").fit(

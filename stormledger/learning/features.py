@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.ml.feature import FeatureHasher
+
 CALENDAR = {
     "time_of_day": "hour(started_at) div 3",
     "is_weekend": "weekday(started_at) >= 5",
@@ -9,6 +13,14 @@ CALENDAR = {
 }
 
 
+def category_hasher(columns: Iterable[str], width: int) -> FeatureHasher:
+    """Turns categories into ``features`` of a fixed width, with no list of their values."""
+    names = list(columns)
+    return FeatureHasher(
+        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=width
+    )
+
+
 def minutes_class(minutes: str) -> str:
     """A class for a length of time; two classes further means twice as long."""
     return f"floor(2 * log2(1 + if({minutes} < 0, 0, {minutes})))"

@@ -9,8 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.numbers import finite, percent
-from stormledger.functions.sql import literal, literals, named
+from stormledger.functions.numbers import finite
+from stormledger.functions.sql import label_at, literal, literals, named
 from stormledger.model.access import open_model
 from stormledger.model.dimensions import HAS_MUNICIPALITY
 from stormledger.model.facts import TOTAL_MIN
@@ -21,10 +21,10 @@ LEADING_CAUSES = 5
 # A municipality's figures are mixed with this many occurrences at the state's average, so that
 # small ones do not stand out by chance.
 SHRINKAGE_OCCURRENCES = 20
-# How much each aspect counts. A little weight on the location keeps regions together on the map.
+# How much each aspect counts. Some weight on the location keeps regions together on the map.
 ASPECT_WEIGHTS = {"causes": 1.0, "seasons": 1.0, "service_time": 1.0, "location": 0.7}
 
-_QUARTERS = (1, 2, 3, 4)
+_QUARTERS = {f"quarter{number}": number for number in (1, 2, 3, 4)}
 
 
 def municipality_outage_profiles(
@@ -49,26 +49,27 @@ def form_regions(occurrences: DataFrame, places: DataFrame, regions: int, seed:
         ).agg(*named(events="count(*)", timed=f"count({log_minutes})", logs=f"sum({log_minutes})"))
     )
     causes = _leading_causes(cells)
-    per_cause = {f"cause{n}": f"cause = {literal(cause)}" for n, cause in enumerate(causes)}
-    per_quarter = {f"quarter{n}": f"quarter = {n}" for n in _QUARTERS}
-    sums = {name: f"sum(if({test}, events, 0))" for name, test in (per_cause | per_quarter).items()}
+    sums = named(
+        **{name: f"sum(if(cause = {literal(each)}, events, 0))" for name, each in causes.items()},
+        **{name: f"sum(if(quarter = {each}, events, 0))" for name, each in _QUARTERS.items()},
+        **{name: f"coalesce(sum({name}), 0)" for name in ("events", "timed", "logs")},
+    )
+    state = cells.agg(*sums).first()
     # Sorted, because the first centres are drawn by position.
     traits = materialize(
         cells.groupBy("municipality_code")
-        .agg(*named(**sums, events="sum(events)", timed="sum(timed)", logs="coalesce(sum(logs), 0)"))
+        .agg(*sums)
         .join(places, "municipality_code", "left")
         .sortWithinPartitions("municipality_code")
     )
 
-    state = traits.agg(*named(**{name: f"sum({name})" for name in [*sums, "events", "timed", "logs"]})).first()
-
     def steadied(part: str, whole: str) -> str:
         prior = SHRINKAGE_OCCURRENCES * state[part] / state[whole] if state[whole] else 0.0
         return f"({part} + {literal(prior)}) / ({whole} + {SHRINKAGE_OCCURRENCES})"
 
     aspects = {
-        "causes": [steadied(name, "events") for name in per_cause],
-        "seasons": [steadied(name, "events") for name in per_quarter],
+        "causes": [steadied(name, "events") for name in causes],
+        "seasons": [steadied(name, "events") for name in _QUARTERS],
         "service_time": [steadied("logs", "timed")],
         "location": ["latitude", "longitude"],
     }
@@ -76,50 +77,55 @@ def form_regions(occurrences: DataFrame, places: DataFrame, regions: int, seed:
         "municipality_code",
         "region_no",
         "events AS occurrences",
-        f"{_label_of_greatest(per_cause, causes)} AS leading_cause_group",
-        f"{_label_of_greatest(per_quarter, _QUARTERS)} AS peak_quarter",
-        f"{percent(f'greatest({", ".join(per_quarter)})', 'events')} AS peak_quarter_pct",
+        f"string({_label_of_greatest(causes)}) AS leading_cause_group",
+        f"{_label_of_greatest(_QUARTERS)} AS peak_quarter",
         "exp(try_divide(logs, timed)) AS typical_service_min",
     )
 
 
-def _leading_causes(cells: DataFrame) -> list[str]:
+def _leading_causes(cells: DataFrame) -> dict[str, str]:
+    """The state's commonest cause groups, by the names of the columns that will count them."""
     sizes = cells.where("cause <> ''").groupBy("cause").agg(*named(events="sum(events)"))
-    return [row.cause for row in sizes.orderBy(F.desc("events"), "cause").take(LEADING_CAUSES)]
+    leading = sizes.orderBy(F.desc("events"), "cause").take(LEADING_CAUSES)
+    return {f"cause{place}": row.cause for place, row in enumerate(leading)}
 
 
 def _with_features(traits: DataFrame, aspects: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``features``: centred, and scaled so that each aspect varies as much as its weight."""
     values = [value for aspect in aspects.values() for value in aspect]
     moments = traits.selectExpr(
-        *(f"struct(coalesce(avg({each}), 0) AS mean, var_pop({each}) AS variance)" for each in values)
+        *(f"array(coalesce(avg({value}), 0), coalesce(var_pop({value}), 0))" for value in values)
     ).first()
-    moments = dict(zip(values, moments))
+    means, variances = (dict(zip(values, column)) for column in zip(*moments))
+
     features = {}
     for aspect, members in aspects.items():
-        spread = sum(moments[value].variance or 0 for value in members) ** 0.5
+        spread = sum(variances[value] for value in members) ** 0.5
         scale = ASPECT_WEIGHTS[aspect] / spread if spread > 1e-9 else 0.0
         for value in members:
-            centred = f"coalesce({value} - {literal(moments[value].mean)}, 0)"
+            centred = f"coalesce({value} - {literal(means[value])}, 0)"
             features[f"feature{len(features)}"] = f"{centred} * {literal(scale)}"
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return assembler.transform(traits.select("*", *named(**features)))
 
 
 def _cluster(points: DataFrame, regions: int, seed: int) -> DataFrame:
-    if regions < 2 or points.isEmpty():
+    # Spark's k-means fails if it has fewer distinct points than clusters.
+    regions = min(regions, points.select("features").distinct().count())
+    if regions < 2:
         return points.selectExpr("*", "1 AS region_no")
     clustered = KMeans(k=regions, seed=seed, tol=1e-2).fit(points).transform(points)
-    sizes = clustered.groupBy("prediction").agg(*named(events="sum(events)")).collect()
-    largest_first = [row.prediction for row in sorted(sizes, key=lambda row: (-row.events, row[0]))]
-    region_no = f"int(array_position(array({literals(largest_first)}), prediction))"
+    sizes = clustered.groupBy("prediction").agg(*named(events="sum(events)"))
+    largest_first = sizes.orderBy(F.desc("events"), "prediction").take(regions)
+    clusters = literals(row.prediction for row in largest_first)
+    region_no = f"int(array_position(array({clusters}), prediction))"
     return clustered.selectExpr("*", f"{region_no} AS region_no")
 
 
-def _label_of_greatest(counts: Sequence[str], labels: Sequence[str | int]) -> str:
-    """The label of the greatest of some counts; null if all are zero."""
+def _label_of_greatest(labels: Mapping[str, str | int]) -> str:
+    """The label of the column with the greatest count; null if there is none above zero."""
     if not labels:
-        return "string(NULL)"
-    values = f"array({', '.join(counts)})"
-    position = f"int(array_position({values}, nullif(array_max({values}), 0)))"
-    return f"element_at(array({literals(labels)}), {position})"
+        return "NULL"
+    counts = f"array({', '.join(labels)})"
+    position = f"int(array_position({counts}, nullif(array_max({counts}), 0)))"
+    return label_at(position, labels.values())

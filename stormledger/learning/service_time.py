@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.numbers import is_finite
 from stormledger.functions.sql import literal, named
-from stormledger.learning.features import CALENDAR
+from stormledger.learning.features import CALENDAR, category_hasher
 from stormledger.model.access import open_model
 from stormledger.model.facts import TOTAL_MIN
 from stormledger.storage.scratch import materialize
@@ -32,7 +31,8 @@ def predict_service_time(spark: SparkSession, folder: str) -> DataFrame:
     timed = model.called_occurrences.selectExpr("*", f"{TOTAL_MIN} AS actual_min").where(
         "actual_min > 0"
     )
-    predicted = predict_minutes(timed.where(f"file_year < {year}"), timed.where(f"file_year = {year}"))
+    history, held_out = timed.where(f"file_year < {year}"), timed.where(f"file_year = {year}")
+    predicted = predict_minutes(history, held_out)
     return predicted.select("occurrence_key", "actual_min", "predicted_min")
 
 
@@ -51,12 +51,7 @@ def predict_minutes(history: DataFrame, occurrences: DataFrame) -> DataFrame:
     if not learned:
         return occurrences.selectExpr("*", "double(NULL) AS predicted_min")
 
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES),
-        categoricalCols=list(FEATURES),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
+    hasher = category_hasher(FEATURES, HASHED_FEATURES)
     regression = LinearRegression(
         weightCol="weight",
         regParam=SHRINKAGE_OCCURRENCES / learned,

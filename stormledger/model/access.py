@@ -69,7 +69,7 @@ class Model(ABC):
     @property
     @abstractmethod
     def called_occurrences(self) -> DataFrame:
-        """The occurrence fact without surrogates; only these rows have a place or times."""
+        """The occurrences with a call, and so a place and times, and their ``occurrence_no``."""
 
     @property
     @abstractmethod
@@ -144,7 +144,7 @@ class DerivedModel(Model):
 
     @cached_property
     def occurrences(self) -> DataFrame:
-        return self.called_occurrences.unionByName(facts.surrogate_occurrences(self.interruptions))
+        return facts.with_surrogates(self.called_occurrences, self.interruptions)
 
     @cached_property
     def places(self) -> DataFrame:
@@ -208,7 +208,8 @@ class StoredModel(Model):
 
     @cached_property
     def called_occurrences(self) -> DataFrame:
-        return self.occurrences.where("NOT is_surrogate")
+        number = f"{facts.occurrence_no_of('occurrence_key')} AS occurrence_no"
+        return self.occurrences.where("NOT is_surrogate").selectExpr("*", number)
 
     @cached_property
     def occurrences(self) -> DataFrame:

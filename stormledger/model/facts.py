@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stormledger.functions.causes import cause_levels
-from stormledger.functions.sql import literal, named
+from stormledger.functions.sql import literal, literals
 from stormledger.model.dimensions import CAUSE_ID, UNKNOWN_CODE
 from stormledger.operators.joins import join_dimension, join_lookup
 from stormledger.operators.picking import first_per_key
+from stormledger.storage.scratch import materialize
 from stormledger.storage.tables import INTERRUPTION_COLUMNS, OCCURRENCE_COLUMNS
 
 OCCURRENCE_NUMBER = ["occurrence_no", "file_year"]
@@ -84,23 +85,34 @@ def interruption_fact(
 
 
 def join_by_occurrence(
-    interruptions: DataFrame, lookup: DataFrame, probe: DataFrame | None = None, how: str = "left"
+    interruptions: DataFrame, lookup: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
-    """Join rows with an order number to a lookup with one row per occurrence number and year."""
+    """Left join rows with an order number to a lookup with one row per occurrence."""
     return join_lookup(
         with_occurrence_no(interruptions),
         lookup,
         OCCURRENCE_NUMBER,
-        how,
+        "left",
         spread_by="order_no",
         probe=None if probe is None else with_occurrence_no(probe),
     )
 
 
+def join_few_by_occurrence(few_interruptions: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Like ``join_by_occurrence``, for a short list such as the top of a ranking.
+
+    Its numbers become a filter that reaches the scans, so only their lookup rows are computed.
+    """
+    few = materialize(with_occurrence_no(few_interruptions))
+    numbers = literals(row.occurrence_no for row in few.select("occurrence_no").collect())
+    wanted = lookup.where(f"occurrence_no IN ({numbers or 'NULL'})")
+    return few.join(wanted, OCCURRENCE_NUMBER, "left")
+
+
 def called_occurrences(
     interruptions: DataFrame, staged_calls: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
-    """The occurrences that have both a call and an interruption.
+    """The occurrences that have both a call and an interruption, with their ``occurrence_no``.
 
     Place and times come from the first call, network set and cause from the first interruption.
     That is the same row before and after repeats are removed, so staged interruptions will do.
@@ -118,17 +130,19 @@ def called_occurrences(
     return _as_occurrences(
         located,
         occurrence_key=key_of("occurrence_no"),
+        occurrence_no="occurrence_no",
         is_surrogate="false",
         municipality_code=f"coalesce(listed_code, {literal(UNKNOWN_CODE)})",
     )
 
 
-def surrogate_occurrences(linked_interruptions: DataFrame) -> DataFrame:
-    """One occurrence without place or times for each unmatched row of the interruption fact."""
+def with_surrogates(called: DataFrame, linked_interruptions: DataFrame) -> DataFrame:
+    """The called occurrences, and one without place or times for each unmatched interruption."""
     unknown = {name: f"CAST(NULL AS {OCCURRENCE_COLUMNS[name]})" for name in CALL_FIELDS}
     unknown["municipality_code"] = literal(UNKNOWN_CODE)
     unmatched = linked_interruptions.where("NOT matched")
-    return _as_occurrences(unmatched, is_surrogate="true", **unknown)
+    surrogates = _as_occurrences(unmatched, is_surrogate="true", **unknown)
+    return called.drop("occurrence_no").unionByName(surrogates)
 
 
 def occurrence_fact(
@@ -136,7 +150,7 @@ def occurrence_fact(
 ) -> DataFrame:
     """The occurrences, called and surrogate, behind stored rows of the interruption fact."""
     called = called_occurrences(linked_interruptions.where("matched"), staged_calls, municipalities)
-    return called.unionByName(surrogate_occurrences(linked_interruptions))
+    return with_surrogates(called, linked_interruptions)
 
 
 def with_occurrence_ids(occurrences: DataFrame) -> DataFrame:
@@ -155,7 +169,7 @@ def _as_occurrences(rows: DataFrame, **values: str) -> DataFrame:
     columns = {name: name for name in OCCURRENCE_COLUMNS}
     columns.update(cause_levels("cause_text"), **values)
     columns["set_code"] = f"coalesce(set_code, {literal(UNKNOWN_CODE)})"
-    return rows.select(*named(**columns))
+    return rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
 
 def _id_of(key: str) -> str:

@@ -18,7 +18,7 @@ STATIONS_PER_MUNICIPALITY = 3
 
 
 def station_dimension(station_files: DataFrame) -> DataFrame:
-    """One row per station and year, since stations move. Of several files, the last named counts."""
+    """One row per station and year, since stations move. Of its files, the last by name wins."""
     latest = last_per_key(
         station_files,
         ["station_code", "file_year"],

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.sql import literal, literals, named
+from stormledger.operators.sizing import is_small
+from stormledger.storage.scratch import materialize
 
 
 def fixed_rows(
@@ -43,7 +45,10 @@ def with_row(rows: DataFrame, **values: str | int | None) -> DataFrame:
 
 
 def with_grand_total(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over all rows, without moving the rows into one task."""
+    """Add the sum of ``column`` over all rows. Only small inputs meet in one task for that."""
+    if is_small(rows):
+        return rows.selectExpr("*", f"sum({column}) OVER () AS {name}")
+    rows = materialize(rows)
     return rows.withColumn(name, rows.agg(*named(total=f"sum({column})")).scalar())
 
 

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literals, named
-from stormledger.operators.sizing import has_few_rows, is_small
-from stormledger.storage.scratch import materialize
+from stormledger.operators.sizing import (
+    has_few_rows,
+    hot_key_condition,
+    is_small,
+    materialize_if_large,
+)
 
 MAX_BROADCAST_ROWS = 1_000_000
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 5_000
-# How many rows of a key that is just hot the probe expects to see.
-_PROBE_HITS = 50
 _MIN_SALTS = 64
 
 
@@ -37,23 +36,23 @@ def join_lookup(
     *,
     spread_by: str,
     probe: DataFrame | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` with few rows per key that may be too big to broadcast.
+    """An inner, left, semi or anti join of many ``rows`` to a ``lookup`` with few rows per key.
 
-    The rows of a hot key are salted by the expression ``spread_by``, and its lookup rows are
-    repeated for each salt; other keys join as usual. ``probe`` is a frame with roughly the keys of
-    ``rows`` that is cheaper to compute. Which keys count as hot affects speed, never the result.
-    ``how`` is inner, left, semi or anti.
+    A lookup that proves small is broadcast. Otherwise the rows of a hot key are salted by the
+    expression ``spread_by`` and its lookup rows are repeated for each salt, while other keys join
+    as usual. ``probe`` is a frame with roughly the keys of ``rows`` that is cheaper to sample.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    probe = rows if probe is None else probe
-    hot_hashes = [] if is_small(probe) else _frequent_values(probe, key_hash, hot_key_rows)
-    if not hot_hashes:
+    if is_small(rows):
+        return rows.join(lookup, list(keys), how)
+    if has_few_rows(lookup, MAX_BROADCAST_ROWS):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    is_hot = hot_key_condition(rows if probe is None else probe, keys)
+    if is_hot is None:
         return rows.join(lookup, list(keys), how)
 
     shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"if({key_hash} IN ({literals(hot_hashes)}), {max(shuffle_partitions, _MIN_SALTS)}, 1)"
+    salts = f"if({is_hot}, {max(shuffle_partitions, _MIN_SALTS)}, 1)"
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -70,26 +69,7 @@ def join_dimension(
 ) -> DataFrame:
     """Like ``join_lookup``, for a lookup that is usually small enough to spare ``rows`` a shuffle.
 
-    Spark cannot tell that beforehand from a lookup that is derived from large tables. So it is
-    computed first, and broadcast only if its real size allows.
+    Spark cannot tell that beforehand if it is derived from large tables, so it is computed first.
     """
-    if is_small(rows):
-        return rows.join(dimension, list(keys), how)
-    dimension = materialize(dimension)
-    if has_few_rows(dimension, MAX_BROADCAST_ROWS):
-        return rows.join(F.broadcast(dimension), list(keys), how)
-    return join_lookup(rows, dimension, keys, how, spread_by=spread_by, probe=probe)
-
-
-def _frequent_values(rows: DataFrame, expression: str, at_least: int) -> list[int]:
-    """Estimate which values occur ``at_least`` times, the most frequent first."""
-    fraction = min(1.0, _PROBE_HITS / at_least)
-    frequent = (
-        rows.select(*named(value=expression))
-        .sample(fraction=fraction, seed=0)
-        .groupBy("value")
-        .agg(*named(hits="count(*)"))
-        .where(f"hits >= {round(at_least * fraction)}")
-        .orderBy("hits", ascending=False)
-    )
-    return [row.value for row in frequent.take(MAX_HOT_KEYS)]
+    lookup = materialize_if_large(dimension)
+    return join_lookup(rows, lookup, keys, how, spread_by=spread_by, probe=probe)

@@ -1,6 +1,6 @@
 """Operators over rows in time order: neighbours, overlapping spans and runs.
 
-A window per key would sort all rows of a busy key in one task. Here a key's rows are cut into time
+A window per key would sort all rows of a busy key in one task. Here these rows are cut into time
 slices that are handled apart, and only a summary of each slice meets in the key's own window.
 """
 
@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from stormledger.functions.sql import named, over, over_earlier_rows
 from stormledger.functions.times import day_number
 from stormledger.operators.joins import join_null_safe
+from stormledger.operators.sizing import hot_key_condition
 
-SLICE_DAYS = 28
+SLICE_DAYS = 7
+
+_OPENS_EPISODE = "previous_end IS NULL OR started_at > previous_end"
+_EPISODE = ("started_at", "coalesce(_end, _final_end) AS ended_at", "previous_end")
 
 
 def time_slice(moment: str) -> str:
@@ -45,7 +49,39 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spans run from ``started_at`` to ``ended_at``, and so do the episodes, which also carry
     ``previous_end``, the end of the key's episode before.
+
+    A span opens an episode if it starts after all earlier ones have ended, and an episode ends
+    where the next one says that its predecessor did.
     """
+    is_hot = hot_key_condition(spans, keys)
+    if is_hot is None:
+        return _merge_whole_keys(spans, keys)
+    usual = _merge_whole_keys(spans.where(f"NOT {is_hot}"), keys)
+    return usual.unionByName(_merge_in_slices(spans.where(is_hot), keys))
+
+
+def run_number(keys: Sequence[str], step: str) -> str:
+    """An expression that is equal within each run of consecutive ``step`` numbers of a key.
+
+    Meant for one row per key and calendar day or month, so the calendar bounds the window.
+    """
+    return f"({step} - row_number() {over(keys, [step])})"
+
+
+def _merge_whole_keys(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        spans.selectExpr(
+            "*",
+            f"max(ended_at) {over_earlier_rows(keys, ['started_at'])} AS previous_end",
+            f"max(ended_at) {over(keys)} AS _final_end",
+        )
+        .where(_OPENS_EPISODE)
+        .selectExpr("*", f"lead(previous_end) {over(keys, ['started_at'])} AS _end")
+        .selectExpr(*keys, *_EPISODE)
+    )
+
+
+def _merge_in_slices(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     longest = (
         spans.groupBy(*keys, "started_at")
         .agg(*named(ended_at="max(ended_at)"))
@@ -65,18 +101,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     openings = (
         join_null_safe(longest, carried, [*keys, "_period"])
         .selectExpr("*", f"greatest(_carried_end, {earlier_end}) AS previous_end")
-        .where("previous_end IS NULL OR started_at > previous_end")
+        .where(_OPENS_EPISODE)
     )
-    # An episode ends where the next one says that its predecessor did.
     closed = with_previous(openings, keys, ["started_at DESC"], "_period", "previous_end", "_end")
-    return closed.selectExpr(
-        *keys, "started_at", "coalesce(_end, _final_end) AS ended_at", "previous_end"
-    )
-
-
-def run_number(keys: Sequence[str], step: str) -> str:
-    """An expression that is equal within each run of consecutive ``step`` numbers of a key.
-
-    Meant for one row per key and calendar day or month, so the calendar bounds the window.
-    """
-    return f"({step} - row_number() {over(keys, [step])})"
+    return closed.selectExpr(*keys, *_EPISODE)

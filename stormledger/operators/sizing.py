@@ -1,11 +1,25 @@
-"""The size checks behind every broadcast and every shortcut through a single task."""
+"""The size checks behind every broadcast, salt and shortcut through a single task.
+
+What they find affects speed, never a result. Both limits are session settings.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-SMALL_INPUT_SETTING = "spark.stormledger.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+from stormledger.functions.sql import literals, named
+from stormledger.storage.scratch import materialize
+
+SMALL_INPUT_BYTES = "spark.stormledger.smallInputBytes"
+HOT_KEY_ROWS = "spark.stormledger.hotKeyRows"
+DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, HOT_KEY_ROWS: 50_000}
+
+# Any key beyond these holds less than this part of all rows, and is simply treated as usual.
+MAX_HOT_KEYS = 5_000
+# How many rows of a key that is just hot the sample is expected to have.
+_SAMPLE_HITS = 50
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -14,13 +28,41 @@ def is_small(rows: DataFrame) -> bool:
     This uses the file sizes by which Spark decides on broadcasts, so it runs no job. A source of
     unknown size is not small. With the setting at 0, only an empty input is.
     """
-    budget = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    budget = _setting(rows, SMALL_INPUT_BYTES)
     sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
     while budget >= 0 and sources.hasNext():
         budget -= int(str(sources.next().computeStats().sizeInBytes()))
     return budget >= 0
 
 
-def has_few_rows(stored: DataFrame, limit: int) -> bool:
-    """Whether a stored result is small both in bytes and in rows, which Parquet knows offhand."""
-    return is_small(stored) and stored.count() <= limit
+def has_few_rows(rows: DataFrame, limit: int) -> bool:
+    """Whether the rows come from small files and, counted, are no more than ``limit``."""
+    return is_small(rows) and rows.count() <= limit
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Store what comes from large inputs, so that it is cheap to read again and to measure."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition that holds for the keys with very many rows, if a sample shows any."""
+    if is_small(rows):
+        return None
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot_rows = _setting(rows, HOT_KEY_ROWS)
+    fraction = min(1.0, _SAMPLE_HITS / hot_rows)
+    hottest = (
+        rows.select(*named(key_hash=key_hash))
+        .sample(fraction=fraction, seed=0)
+        .groupBy("key_hash")
+        .count()
+        .where(f"count >= {min(hot_rows, _SAMPLE_HITS)}")
+        .orderBy("count", ascending=False)
+        .take(MAX_HOT_KEYS)
+    )
+    return f"{key_hash} IN ({literals(row.key_hash for row in hottest)})" if hottest else None
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -112,7 +112,8 @@ def _with_position(points: DataFrame) -> DataFrame:
 
 
 def _in_own_cell(points: DataFrame, cell_km: str) -> DataFrame:
-    return points.selectExpr("*", *(f"floor(_{axis} / {cell_km}) AS _cell_{axis}" for axis in _AXES))
+    cell = (f"floor(_{axis} / {cell_km}) AS _cell_{axis}" for axis in _AXES)
+    return points.selectExpr("*", *cell)
 
 
 def _on_all_levels(points: DataFrame) -> DataFrame:

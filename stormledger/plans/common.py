@@ -23,12 +23,14 @@ def open_folders(
     return deliveries, Warehouse.create(spark, warehouse_folder, deliveries.study)
 
 
-def years_to_replace(warehouse: Warehouse, table: Table, raw: DataFrame, years: Years) -> Years:
+def years_to_replace(
+    warehouse: Warehouse, tables: Collection[Table], raw: DataFrame, years: Years
+) -> Years:
     """The given years, or else all that were delivered, even if none of their rows is kept.
 
-    A table that has never been written has nothing to replace, which spares the pass over ``raw``.
+    Tables that have never been written have nothing to replace, which spares the pass over ``raw``.
     """
-    if years is not None or not warehouse.years(table):
+    if years is not None or not any(map(warehouse.years, tables)):
         return years
     return [row.file_year for row in raw.select("file_year").distinct().collect()]
 

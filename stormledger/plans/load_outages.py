@@ -63,7 +63,7 @@ def store_outage_files(warehouse: Warehouse, files: OutageFiles, years: Years =
     writes = []
     for dataset, rows in staging_rows(warehouse, files).items():
         delivered = union_all(raw.select("file_year") for raw in files[dataset])
-        replaced = years_to_replace(warehouse, dataset.table, delivered, years)
+        replaced = years_to_replace(warehouse, [dataset.table], delivered, years)
         writes.append(partial(warehouse.replace_years, dataset.table, rows, replaced))
     run_together(warehouse.spark, *writes)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.numbers import percent
 from stormledger.functions.sql import named
-from stormledger.plans.common import Years, open_folders
+from stormledger.plans.common import Years, open_folders, years_to_replace
 from stormledger.session import run_together
 from stormledger.sources import station_files
 from stormledger.sources.archives import Unpacked, read_archive_files, unpack
@@ -18,6 +18,13 @@ from stormledger.storage import tables
 from stormledger.storage.scratch import materialize
 from stormledger.storage.warehouse import Warehouse, of_years
 
+_LOADED_TABLES = (
+    tables.STAGING_STATIONS,
+    tables.STAGING_STATION_HOURS,
+    tables.QUARANTINE_STATION_FILES,
+    tables.QUARANTINE_STATION_LINES,
+)
+
 # Members of different archives may have the same name.
 _STAGED_NAME = "member_name || '#' || string(archive_id) AS file_name"
 
@@ -67,8 +74,7 @@ def store_station_lines(
     files = materialize(files)
     if strict:
         station_files.require_standard_headers(files)
-    if years is None:
-        years = [row.file_year for row in files.select("file_year").distinct().collect()]
+    years = years_to_replace(warehouse, _LOADED_TABLES, files, years)
 
     contents = {
         tables.STAGING_STATION_HOURS: station_files.station_hours(lines, files, warehouse.study),
@@ -91,6 +97,7 @@ def store_archives(
     Returns one row per member with its status and, from the stored hours, its rain and how much of
     that is missing. An unreadable archive is one row with an empty member name.
     """
+    years = years_to_replace(warehouse, _LOADED_TABLES, archives, years)
     blocks = unpack(of_years(archives, years), warehouse.study.state_tag).blocks
     # Inflate once, and deal out the blocks so that a large archive is parsed by many tasks.
     unpacked = Unpacked(

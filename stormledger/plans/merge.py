@@ -94,7 +94,7 @@ def compare_occurrences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Scope:
-    """What a merge derives anew: some occurrence ``numbers`` of some years, or these years whole."""
+    """What a merge derives anew: occurrence ``numbers`` of some years, or these years whole."""
 
     warehouse: Warehouse
     years: Collection[int]

@@ -81,9 +81,11 @@ def _upper_cased(levels: list[str]) -> list[str]:
 
 def _shares(occurrences: DataFrame, levels: list[str]) -> DataFrame:
     counts = (
-        occurrences.selectExpr(*_upper_cased(levels))
+        occurrences.groupBy(*levels)
+        .count()
+        .selectExpr(*_upper_cased(levels), "count")
         .groupBy(*levels)
-        .agg(*named(occurrences="count(*)"))
+        .agg(*named(occurrences="sum(count)"))
     )
     return with_grand_total(counts, "occurrences", "total").selectExpr(
         *levels, "occurrences", f"{rounded_ratio('occurrences', 'total', 2, per=100)} AS share_pct"

@@ -9,7 +9,7 @@ from stormledger.functions.numbers import rounded_ratio
 from stormledger.functions.sql import named
 from stormledger.model.access import open_model
 from stormledger.model.dimensions import HAS_MUNICIPALITY, HAS_NETWORK_SET
-from stormledger.model.facts import TOTAL_MIN, key_of, occurrence_no_of
+from stormledger.model.facts import OCCURRENCE_NUMBER, TOTAL_MIN, with_occurrence_no
 from stormledger.operators.ranking import top
 from stormledger.operators.statistics import median, summarize
 from stormledger.reports.common import (
@@ -54,13 +54,15 @@ def top_municipalities_by_consumers(
     One whose impact is wholly unknown comes first, so that the gap is noticed.
     """
     model = open_model(spark, folder)
-    impact = model.distinct_interruptions.groupBy(
-        *named(occurrence_key=key_of(occurrence_no_of("order_no")))
-    ).agg(*named(consumers="sum(consumers)"))
+    impact = (
+        with_occurrence_no(model.distinct_interruptions)
+        .groupBy(*OCCURRENCE_NUMBER)
+        .agg(*named(consumers="sum(consumers)"))
+    )
     by_code = (
         settled_occurrences(model)
         .where(HAS_MUNICIPALITY)
-        .join(impact, "occurrence_key")
+        .join(impact, OCCURRENCE_NUMBER)
         .groupBy("municipality_code")
         .agg(*named(occurrences="count(*)", consumers="sum(consumers)"))
     )

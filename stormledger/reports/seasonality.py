@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stormledger.functions.causes import cause_levels
 from stormledger.functions.numbers import rounded_ratio
 from stormledger.functions.sql import literals, named
+from stormledger.model import facts
 from stormledger.model.access import Model, open_model
-from stormledger.model.facts import join_by_occurrence, occurrence_no_of
 from stormledger.operators.frames import spread_to_rows
 from stormledger.operators.ranking import top
 
@@ -19,6 +19,10 @@ MARCH = 3
 OCTOBER = 10
 
 _YEAR_AND_MONTH = {"start_year": "year(started_at)", "month_no": "month(started_at)"}
+# The cause of an interruption's occurrence. A surrogate has that of its one interruption.
+_OCCURRENCE_CAUSE = (
+    f"if(called, called_group, {cause_levels('cause_text')['cause_group']}) AS cause_group"
+)
 
 
 def interruptions_by_month_of_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +90,13 @@ def largest_interruptions_in_month(model: Model, month: int, limit: int) -> Data
     in_month = _in_complete_years(model).where(f"month(started_at) = {month}")
     order = [F.desc("consumers"), "file_year", "order_no"]
     largest = top(in_month.where("consumers IS NOT NULL"), order, limit)
-    return _with_occurrence_cause(largest, model).selectExpr(
+    return facts.join_few_by_occurrence(largest, _called_causes(model)).selectExpr(
         "rank_no",
         "file_year",
         "order_no",
         "consumers",
         "year(started_at) AS start_year",
-        "cause_group",
+        _OCCURRENCE_CAUSE,
     )
 
 
@@ -107,15 +111,14 @@ def _in_complete_years(model: Model) -> DataFrame:
     return model.distinct_interruptions.where(model.study.is_complete_year("year(started_at)"))
 
 
-def _with_occurrence_cause(interruptions: DataFrame, model: Model) -> DataFrame:
-    """Add the ``cause_group`` of each interruption's occurrence; a surrogate has its own."""
-    causes = model.called_occurrences.selectExpr(
-        f"{occurrence_no_of('occurrence_key')} AS occurrence_no",
-        "file_year",
-        "cause_group AS called_group",
-        "true AS called",
+def _called_causes(model: Model) -> DataFrame:
+    return model.called_occurrences.selectExpr(
+        *facts.OCCURRENCE_NUMBER, "cause_group AS called_group", "true AS called"
     )
-    own_group = cause_levels("cause_text")["cause_group"]
-    return join_by_occurrence(interruptions, causes, probe=model.staged_interruptions).selectExpr(
-        "*", f"if(called, called_group, {own_group}) AS cause_group"
+
+
+def _with_occurrence_cause(interruptions: DataFrame, model: Model) -> DataFrame:
+    linked = facts.join_by_occurrence(
+        interruptions, _called_causes(model), probe=model.staged_interruptions
     )
+    return linked.selectExpr("*", _OCCURRENCE_CAUSE)

@@ -98,8 +98,10 @@ def largest_critical_interruptions(
     """The critical interruptions that hit the most consumers, with their municipality."""
     model = open_model(spark, folder)
     critical = classify(model.staged_interruptions).where(_IS_CRITICAL)
-    largest = top(critical, [F.desc("consumers"), "file_year", F.asc_nulls_last("order_no")], limit)
-    return _with_municipality(largest, model).selectExpr(
+    order = [F.desc("consumers"), "file_year", F.asc_nulls_last("order_no")]
+    largest = top(critical.select("file_year", "order_no", "consumers"), order, limit)
+    located = facts.join_few_by_occurrence(largest, _called_places(model))
+    return with_municipality_name(located, model).selectExpr(
         "rank_no", "file_year", "order_no", "consumers", *_NAMED_MUNICIPALITY
     )
 

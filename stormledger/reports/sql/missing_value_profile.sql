@@ -19,7 +19,7 @@ SELECT
     dataset,
     field_name,
     count(*) AS row_count,
-    count(*) FILTER (coalesce(text, '') ~ ' *') AS missing,
+    count(*) FILTER (coalesce(text, '') SIMILAR TO ' *') AS missing,
     100 * missing / row_count AS missing_pct
 FROM fields
 WHERE file_year BETWEEN 2021 AND 2025

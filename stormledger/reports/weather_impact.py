@@ -19,6 +19,7 @@ from stormledger.model.weather import municipality_days
 from stormledger.operators.frames import union_tagged
 from stormledger.operators.joins import join_dimension
 from stormledger.operators.ranking import mark_top, top
+from stormledger.operators.sizing import materialize_if_large
 from stormledger.reports.common import (
     daily_occurrences,
     settled_occurrences,
@@ -39,7 +40,8 @@ def occurrence_day_weather(spark: SparkSession, folder: str) -> DataFrame:
     The station may have reported without measuring; ``occurrence_day_rain`` then tries the next.
     """
     model = open_model(spark, folder)
-    return _with_day_weather(model, _reported_weather(model))
+    days = municipality_days(model.station_links, model.daily_weather, model.study.reach_km)
+    return _with_day_weather(model, days)
 
 
 def occurrence_day_rain(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def weather_hotspot_months(spark: SparkSession, folder: str, *, limit: int = 30)
     """The municipality-months with the most weather-caused occurrences, and the weather at them."""
     model = open_model(spark, folder)
     months = (
-        with_municipality_name(_event_days(model), model)
+        with_municipality_name(_event_days(model, model.daily_weather), model)
         .groupBy("municipality_name", *named(month_start=month_start("local_date")))
         .agg(*named(occurrences="sum(weight)", **_mean_weather("weight")))
     )
@@ -63,15 +65,17 @@ def weather_hotspot_months(spark: SparkSession, folder: str, *, limit: int = 30)
 def weather_on_event_days(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rain and gusts at weather-caused occurrences, beside those of all station-days."""
     model = open_model(spark, folder)
-    all_days = model.daily_weather.where(model.study.is_before_partial_year("local_date"))
+    daily = materialize_if_large(
+        model.daily_weather.select("station_code", "local_date", "rain_mm", "gust_max_ms")
+    )
+    all_days = daily.where(model.study.is_before_partial_year("local_date"))
+    event_days = _event_days(model, daily)
 
     def means(days: DataFrame, weight: str) -> DataFrame:
         return days.agg(*named(observations=f"coalesce(sum({weight}), 0)", **_mean_weather(weight)))
 
-    return union_tagged(
-        "population",
-        {"event_days": means(_event_days(model), "weight"), "all_days": means(all_days, "1")},
-    )
+    populations = {"event_days": means(event_days, "weight"), "all_days": means(all_days, "1")}
+    return union_tagged("population", populations)
 
 
 def weather_occurrences_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,10 +176,6 @@ def rain_and_occurrences(model: Model) -> DataFrame:
     return days.fillna(0, ["occurrences", "weather_occurrences"])
 
 
-def _reported_weather(model: Model) -> DataFrame:
-    return municipality_days(model.station_links, model.daily_weather, model.study.reach_km)
-
-
 def _with_day_weather(model: Model, days: DataFrame) -> DataFrame:
     def dated(rows: DataFrame) -> DataFrame:
         return rows.where(HAS_MUNICIPALITY).selectExpr("*", "date(started_at) AS local_date")
@@ -190,14 +190,14 @@ def _with_day_weather(model: Model, days: DataFrame) -> DataFrame:
     ).select("occurrence_key", *_DAY, "station_code", "distance_km", "rain_mm", "gust_max_ms")
 
 
-def _event_days(model: Model) -> DataFrame:
+def _event_days(model: Model, daily_weather: DataFrame) -> DataFrame:
     """The weather of municipality-days, with their weather-caused occurrences as ``weight``."""
     return (
         settled_occurrences(model)
         .where(f"{HAS_MUNICIPALITY} AND {IS_WEATHER_CAUSED}")
         .groupBy("municipality_code", *named(local_date="date(started_at)"))
         .agg(*named(weight="count(*)"))
-        .join(_reported_weather(model), _DAY)
+        .join(municipality_days(model.station_links, daily_weather, model.study.reach_km), _DAY)
     )
 
 

@@ -16,7 +16,7 @@ from stormledger.functions.sql import literal
 from stormledger.functions.text import strip, strip_to_null
 from stormledger.operators.picking import first_per_key
 
-# Each in order of preference.
+# In each list, an earlier entry wins over a later one.
 SEPARATORS = ("\t", ";", ",")
 CODE_TITLES = ("codigo_ibge", "cod_ibge", "codigoibge", "ibge", "codigo")
 NAME_TITLES = ("nome_municipio", "municipio", "nome")
@@ -62,7 +62,7 @@ def read_coordinates_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lists(files: DataFrame, default_state: str) -> DataFrame:
-    """Each file's first entry per code: code, name, state and ``line_no``, its place in the file."""
+    """Each file's first entry per code: code, name, state and ``line_no``, its position."""
     records = f"regexp_extract_all(text, {_for_separator(_RECORD)})"
     state = f"if(state_at IS NULL, {literal(default_state)}, {_field_at('state_at')})"
     entries = (

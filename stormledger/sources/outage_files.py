@@ -219,7 +219,9 @@ def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def is_of_utility(study: Study) -> str:
     """Condition on conformed rows: the studied utility reported it."""
-    return contains_any("agent_name", [study.utility])
+    # The byte search spares most rows the slower pattern.
+    as_written = f"contains(agent_name, {literal(study.utility)})"
+    return f"({as_written} OR {contains_any('agent_name', [study.utility])})"
 
 
 def is_in_period(study: Study) -> str:

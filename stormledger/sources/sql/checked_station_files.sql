@@ -8,7 +8,7 @@ WITH stripped AS (
         file_year,
         rtrim(split_part(entry, ';', 1), ':') AS label,
         substr(entry, strpos(entry, ';') + 1) AS text,
-        CASE WHEN replace(text, ',', '.') ~ (SELECT pattern FROM numeric_text)
+        CASE WHEN replace(text, ',', '.') SIMILAR TO (SELECT pattern FROM numeric_text)
              THEN TRY_CAST(replace(text, ',', '.') AS DOUBLE) END AS number
     FROM stripped
     WHERE contains(entry, ';')

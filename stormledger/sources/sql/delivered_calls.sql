@@ -25,9 +25,9 @@ WITH both_layouts AS (
         concat(dsc_fato_gerador_origem, ';', dsc_fato_gerador_tipo, ';',
                dsc_fato_gerador_causa, ';', dsc_fato_gerador_detalhe),
         dsc_interrupcao_associada,
-        if(num_tempo_preparacao ~ pattern, TRY_CAST(num_tempo_preparacao AS DOUBLE), NULL),
-        if(num_tempo_deslocamento ~ pattern, TRY_CAST(num_tempo_deslocamento AS DOUBLE), NULL),
-        if(num_tempo_execucao ~ pattern, TRY_CAST(num_tempo_execucao AS DOUBLE), NULL),
+        if(num_tempo_preparacao SIMILAR TO pattern, TRY_CAST(num_tempo_preparacao AS DOUBLE), NULL),
+        if(num_tempo_deslocamento SIMILAR TO pattern, TRY_CAST(num_tempo_deslocamento AS DOUBLE), NULL),
+        if(num_tempo_execucao SIMILAR TO pattern, TRY_CAST(num_tempo_execucao AS DOUBLE), NULL),
         NULL, cod_municipio_ibge
     FROM (SELECT *, (SELECT pattern FROM numeric_text) AS pattern FROM service_calls_v2)
 )

@@ -1,9 +1,9 @@
 WITH new_layout AS (
     SELECT
         *,
-        if(num_nivel_tensao ~ pattern, TRY_CAST(num_nivel_tensao AS DOUBLE), NULL) AS volts,
+        if(num_nivel_tensao SIMILAR TO pattern, TRY_CAST(num_nivel_tensao AS DOUBLE), NULL) AS volts,
         [
-            if(text ~ pattern AND TRY_CAST(text AS DOUBLE) % 1 = 0, TRY_CAST(text AS BIGINT), NULL)
+            if(text SIMILAR TO pattern AND TRY_CAST(text AS DOUBLE) % 1 = 0, TRY_CAST(text AS BIGINT), NULL)
             FOR text IN [qtd_consumidores_afetados, qtd_consumidores_ativos, ano_competencia]
         ] AS wholes
     FROM (SELECT *, (SELECT pattern FROM numeric_text) AS pattern FROM interruptions_v2)

@@ -2,7 +2,7 @@ WITH typed AS (
     SELECT
         *,
         [
-            CASE WHEN field ~ ' *[-+]?([0-9]+[.,]?[0-9]*|[.,][0-9]+) *'
+            CASE WHEN field SIMILAR TO ' *[-+]?([0-9]+[.,]?[0-9]*|[.,][0-9]+) *'
                  THEN TRY_CAST(replace(field, ',', '.') AS DECIMAL(18, 4)) END
             FOR field IN fields
         ] AS measures

@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from stormledger.errors import LayoutError
-from stormledger.functions.numbers import parse_comma_number
+from stormledger.functions.numbers import parse_comma_decimal, parse_comma_number
 from stormledger.functions.sql import literal, literals, named
 from stormledger.functions.text import strip
-from stormledger.operators.joins import join_dimension, join_lookup
+from stormledger.operators.joins import join_lookup
 from stormledger.storage.tables import HOURLY_MEASURES, MEASURE, STAGING_STATION_HOURS
 from stormledger.study import Study
 
@@ -60,12 +60,11 @@ STANDARD_HEADER = ";".join(HEADER_TITLES)
 # Files with these statuses are damaged; the other refused ones are merely out of scope.
 BROKEN_STATUSES = ("bad_archive", "bad_preamble", "bad_header")
 
-_STARTS_WITH_DATE = literal(r"\A(?!0000)\d{4}/\d\d/\d\d(;|\z)")
-_LINE_DATE = (
-    f"if(line_text RLIKE {_STARTS_WITH_DATE},"
-    " try_cast(replace(left(line_text, 10), '/', '-') AS DATE), NULL)"
-)
-_LINE_HAS_HOUR = "line_text RLIKE " + literal(r"\A[^;]*+;([01]\d|2[0-3])")
+_DATE = r"\A(?!0000)\d{4}/\d\d/\d\d"
+_HAS_DATE = "line_text RLIKE " + literal(_DATE + r"(?:;|\z)")
+_HAS_DATE_AND_HOUR = "line_text RLIKE " + literal(_DATE + r";(?:[01]\d|2[0-3])")
+# Null for a day that the calendar lacks.
+_LINE_DATE = "try_cast(replace(left(line_text, 10), '/', '-') AS DATE)"
 
 
 def read_heads(lines: DataFrame, study: Study) -> DataFrame:
@@ -105,7 +104,8 @@ def check_files(lines: DataFrame, study: Study) -> DataFrame:
 
     For a broken file, ``detail`` says what is missing or which header was found.
     """
-    has_data = f"bool_or(line_no > {HEADER_LINE} AND {_is_usable(study)})"
+    is_usable = f"{_HAS_DATE_AND_HOUR} AND {_LINE_DATE} <= {_last_utc_day(study)}"
+    has_data = f"bool_or(line_no > {HEADER_LINE} AND {is_usable})"
     unusable_keys = ", ".join(
         f"if({column} IS NULL, {literal(key)}, NULL)" for column, key in PREAMBLE_KEYS.items()
     )
@@ -150,22 +150,17 @@ def require_standard_headers(files: DataFrame) -> None:
 
 def parse_readings(lines: DataFrame, study: Study) -> DataFrame:
     """Type the usable measurement lines of a table or stream, whatever their file's status."""
-    # Spark's cast would also read exponents and other scripts' digits; one pass spoils all those.
-    plain_numbers = "replace(regexp_replace(line_text, '[^-+0-9.,; ]', '?'), ',', '.')"
     measures = (
-        f"try_cast(nullif(get(fields, {position}), '') AS {MEASURE}) AS {measure}"
+        f"{parse_comma_decimal(f'get(fields, {position})', MEASURE)} AS {measure}"
         for position, measure in enumerate(HOURLY_MEASURES, 2)
     )
+    # As a generated column the date is parsed once, not again by every filter on it.
     return (
-        lines.where(f"line_no > {HEADER_LINE} AND {_is_usable(study)}")
-        .selectExpr("*", f"split({plain_numbers}, ';', {len(HEADER_TITLES) + 1}) AS fields")
-        .selectExpr(
-            *FILE_KEY,
-            "line_no",
-            f"{_LINE_DATE} AS date_utc",
-            "substring_index(substring_index(line_text, ';', 2), ';', -1) AS hour_utc",
-            *measures,
-        )
+        lines.where(f"line_no > {HEADER_LINE} AND {_HAS_DATE_AND_HOUR}")
+        .selectExpr("*", f"explode(array({_LINE_DATE})) AS date_utc")
+        .where(f"date_utc <= {_last_utc_day(study)}")
+        .selectExpr("*", f"split(line_text, ';', {len(HEADER_TITLES) + 1}) AS fields")
+        .selectExpr(*FILE_KEY, "line_no", "date_utc", "fields[1] AS hour_utc", *measures)
     )
 
 
@@ -173,31 +168,24 @@ def station_hours(lines: DataFrame, files: DataFrame, study: Study) -> DataFrame
     """The hourly staging rows: readings of accepted files with their station's code."""
     stations = accepted(files).select(*FILE_KEY, "station_code")
     readings = parse_readings(lines, study)
-    hours = join_dimension(readings, stations, FILE_KEY, "inner", spread_by="line_no", probe=lines)
+    hours = join_lookup(readings, stations, FILE_KEY, "inner", spread_by="line_no", probe=lines)
     return hours.selectExpr(*STAGING_STATION_HOURS.columns)
 
 
 def unreadable_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines under a sound head that cannot be placed in time, with the ``reason``."""
-    reason = (
-        f"CASE WHEN {_LINE_DATE} IS NULL THEN 'bad_date' WHEN NOT {_LINE_HAS_HOUR} THEN 'bad_hour' END"
-    )
-    flawed = (
-        lines.where(f"line_no > {HEADER_LINE}")
-        .selectExpr(*FILE_KEY, "line_no", "line_text", f"{reason} AS reason")
-        .where("reason IS NOT NULL")
+    is_placed = f"{_HAS_DATE_AND_HOUR} AND {_LINE_DATE} IS NOT NULL"
+    reason = f"if({_HAS_DATE} AND {_LINE_DATE} IS NOT NULL, 'bad_hour', 'bad_date')"
+    flawed = lines.where(f"line_no > {HEADER_LINE} AND NOT ({is_placed})").selectExpr(
+        *FILE_KEY, "line_no", "line_text", f"{reason} AS reason"
     )
     sound = files.where("status IN ('ok', 'no_data')").select(*FILE_KEY)
     return join_lookup(flawed, sound, FILE_KEY, "left_semi", spread_by="line_no", probe=lines)
 
 
-def _is_usable(study: Study) -> str:
-    """Condition: the line has a real date and an hour, and may belong to the study.
-
-    The last local hours of the study carry the UTC date of the day after.
-    """
-    last_utc_day = literal(study.last_day + timedelta(days=1))
-    return f"{_LINE_DATE} <= {last_utc_day} AND {_LINE_HAS_HOUR}"
+def _last_utc_day(study: Study) -> str:
+    """The last local hours of the study carry the UTC date of the day after."""
+    return literal(study.last_day + timedelta(days=1))
 
 
 def _status(study: Study, has_data: str) -> str:

@@ -54,7 +54,7 @@ def _mentions(table: Table, rows: DataFrame) -> DataFrame:
 
 def _mention(table: Table, key: tuple[str, ...], is_owner: bool) -> dict[str, str]:
     # With its length in front of each value, no two keys are spelled alike, nulls included.
-    values = [f"coalesce(octet_length(string({name})) || ':' || string({name}), '-')" for name in key]
+    values = [f"coalesce(length(string({name})) || ':' || string({name}), '-')" for name in key]
     return {
         "key_name": literal(f"{table.name}({', '.join(key)})"),
         "key_value": " || ".join(values),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.errors import WarehouseError
 from stormledger.functions.sql import literal, literals
 from stormledger.operators.frames import fixed_rows
+from stormledger.operators.sizing import is_small
 from stormledger.storage.files import SharedPath
 from stormledger.storage.scratch import new_scratch_folder
 from stormledger.storage.tables import ALL_TABLES, DELIVERY, Table
@@ -142,6 +143,9 @@ class Warehouse:
         rows = table.conform(rows)
         if DELIVERY in table.partitions:
             rows = rows.selectExpr("*", f"{literal(delivery)} AS {DELIVERY}")
+        if table.partitions and is_small(rows):
+            # One file per year, rather than a sliver of every year from every task.
+            rows = rows.repartition("file_year")
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
             str(self.folder / table.name), "overwrite", list(table.partitions) or None
         )

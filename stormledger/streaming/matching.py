@@ -36,8 +36,9 @@ def stream_interruption_matching(
     calls = job.staged(CALLS).select(*facts.OCCURRENCE_NUMBER)
     interruptions = facts.with_occurrence_no(job.staged(INTERRUPTIONS))
     # One aggregation serves both: a call is a row without an order number.
+    both = interruptions.unionByName(calls, allowMissingColumns=True)
     arrivals = first_per_key(
-        interruptions.unionByName(calls, allowMissingColumns=True).where("occurrence_no IS NOT NULL"),
+        both.where("occurrence_no IS NOT NULL"),
         [*facts.OCCURRENCE_NUMBER, "order_no"],
         facts.INTERRUPTION_FIELDS,
     )

@@ -33,7 +33,7 @@ class UpsertTable:
     ) -> None:
         self._spark = spark
         self._folder = folder / table.name
-        self._table = table
+        self.table = table
         self._compact_after = compact_after
 
     def read(self, before: int | None = None, batch_column: str | None = None) -> DataFrame:
@@ -49,14 +49,14 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's new and changed rows, at most one per key."""
         side, batches = self._committed(before=batch_id)
-        rows = self._table.conform(changes)
+        rows = self.table.conform(changes)
         if len(batches) < self._compact_after:
             rows.write.parquet(str(self._batch_folder(side, batch_id)), "overwrite")
         else:
             in_batch = f"{batch_id}L AS batch"
             both = self._scan(side, batches).unionByName(rows.selectExpr("*", in_batch))
             side = next(other for other in _SIDES if other != side)
-            compacted = self._latest(both).selectExpr(*self._table.columns, in_batch)
+            compacted = self._latest(both).selectExpr(*self.table.columns, in_batch)
             compacted.write.option("partitionOverwriteMode", "static").parquet(
                 str(self._folder / side), "overwrite", partitionBy="batch"
             )
@@ -77,13 +77,13 @@ class UpsertTable:
 
     def _scan(self, side: str, batches: list[int]) -> DataFrame:
         if not batches:
-            return fixed_rows(self._spark, {**self._table.columns, "batch": "bigint"})
+            return fixed_rows(self._spark, {**self.table.columns, "batch": "bigint"})
         return (
-            self._spark.read.schema(f"{self._table.schema}, batch bigint")
+            self._spark.read.schema(f"{self.table.schema}, batch bigint")
             .option("basePath", str(self._folder / side))
             .parquet(*(str(self._batch_folder(side, batch_id)) for batch_id in batches))
         )
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = f"max_by(struct({', '.join(rows.columns)}), batch)"
-        return rows.groupBy(*self._table.keys[0]).agg(*named(latest=latest)).select("latest.*")
+        return rows.groupBy(*self.table.keys[0]).agg(*named(latest=latest)).select("latest.*")

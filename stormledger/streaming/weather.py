@@ -11,16 +11,22 @@ from stormledger.sources.station_files import FILE_KEY
 from stormledger.storage.tables import DAILY_MEASURES, DAILY_WEATHER, Table
 from stormledger.streaming.runner import Pace, StreamJob
 
+_FILE = {"file_name": "string", "file_year": "int"}
+_ASSIGNMENT = [*FILE_KEY, "station_code"]
+
 FILE_DAY = Table(
-    "file_day",
-    {"file_name": "string", "file_year": "int", "local_date": "date", **DAILY_MEASURES},
-    keys=((*FILE_KEY, "local_date"),),
+    "file_day", {**_FILE, "local_date": "date", **DAILY_MEASURES}, keys=((*FILE_KEY, "local_date"),)
 )
 
+# A late preamble line can take a file, and so whole days, away from a station. Such rows stay
+# stored but are no longer current.
 FILE_STATION = Table(
     "file_station",
-    {"file_name": "string", "file_year": "int", "station_code": "string"},
-    keys=(tuple(FILE_KEY),),
+    {**_FILE, "station_code": "string", "is_current": "boolean"},
+    keys=(tuple(_ASSIGNMENT),),
+)
+STATION_DAY = Table(
+    DAILY_WEATHER.name, {**DAILY_WEATHER.columns, "is_current": "boolean"}, DAILY_WEATHER.keys
 )
 
 
@@ -31,28 +37,46 @@ def stream_daily_weather(
 
     A file's measurements may arrive before the preamble that names its station. The stream
     therefore rolls lines up per file and day. Each batch then looks the preambles up among all
-    lines delivered so far, and upserts the station-days that have gained lines or a whole file.
+    lines delivered so far, and upserts the station-days whose lines or files have changed.
     """
     job = StreamJob("daily_weather", spark, folder, warehouse_folder, pace)
     study = job.deliveries.study
-    file_days, file_stations, days = map(job.table, (FILE_DAY, FILE_STATION, DAILY_WEATHER))
+    file_days, file_stations, days = map(job.table, (FILE_DAY, FILE_STATION, STATION_DAY))
 
     def store(changed_file_days: DataFrame, batch_id: int) -> None:
-        heads = station_files.read_heads(job.deliveries.read("station_lines"), study)
-        known = file_stations.read(before=batch_id)
-        recognised = station_files.accepted(heads).join(known, FILE_KEY, "left_anti")
-        run_together(
-            spark,
-            lambda: file_days.upsert(changed_file_days, batch_id),
-            lambda: file_stations.upsert(recognised, batch_id),
-        )
+        def assign_files() -> None:
+            heads = station_files.read_heads(job.deliveries.read("station_lines"), study)
+            known = file_stations.read(before=batch_id)
+            file_stations.upsert(_changed_assignments(known, heads), batch_id)
 
+        run_together(spark, lambda: file_days.upsert(changed_file_days, batch_id), assign_files)
         parts = file_days.read(batch_column="lines_batch").join(
             file_stations.read(batch_column="file_batch"), FILE_KEY
         )
-        combined = weather.combine_days(parts, batch="max(greatest(lines_batch, file_batch))")
-        days.upsert(combined.where(f"batch = {batch_id}"), batch_id)
+        days.upsert(_station_days(parts).where(f"batch = {batch_id}"), batch_id)
 
     readings = station_files.parse_readings(job.raw("station_lines"), study)
     job.run(weather.roll_up_days(readings, study, FILE_KEY), store)
-    return days.read()
+    return days.read().where("is_current").drop("is_current")
+
+
+def _changed_assignments(known: DataFrame, heads: DataFrame) -> DataFrame:
+    """The pairs of file and station that have begun or ceased to hold."""
+    before = known.where("is_current").selectExpr(*_ASSIGNMENT, "true AS held")
+    now = station_files.accepted(heads).selectExpr(*_ASSIGNMENT, "true AS holds")
+    return (
+        before.join(now, _ASSIGNMENT, "full")
+        .where("held IS NULL OR holds IS NULL")
+        .selectExpr(*_ASSIGNMENT, "holds IS NOT NULL AS is_current")
+    )
+
+
+def _station_days(parts: DataFrame) -> DataFrame:
+    """Station-days from their current files, with the last ``batch`` that changed each."""
+    counted = parts.selectExpr(
+        f"* EXCEPT ({', '.join(DAILY_MEASURES)})",
+        *(f"if(is_current, {measure}, NULL) AS {measure}" for measure in DAILY_MEASURES),
+    )
+    return weather.combine_days(
+        counted, is_current="bool_or(is_current)", batch="max(greatest(lines_batch, file_batch))"
+    )
