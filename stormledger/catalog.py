@@ -1,30 +1,149 @@
-"""The read-only queries by name, for the command line and for notebooks."""
+"""The read-only queries by topic, for the command line and for notebooks."""
 
 from __future__ import annotations
 
-import inspect
-import pkgutil
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("sources", "model", "reports", "learning")
+from stormledger.learning import cause_group, profiles, service_time, weather_risk
+from stormledger.model import queries as model_queries
+from stormledger.reports import (
+    calls,
+    cause_tree,
+    causes,
+    crew_bases,
+    estimates,
+    geography,
+    network,
+    overview,
+    quality,
+    seasonality,
+    service_times,
+    severity,
+    storms,
+    weather,
+    weather_impact,
+)
+from stormledger.sources import queries as source_queries
 
+# Takes a session, a folder and perhaps options by keyword.
+Query = Callable[..., DataFrame]
 
-def read_only_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that makes a DataFrame of ``(spark, folder)`` and stores nothing."""
-    queries = {}
-    for package in (import_module(f"stormledger.{name}") for name in _PACKAGES):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(import_module(module.name), _is_query)
-            queries.update((name, query) for name, query in members if not name.startswith("_"))
-    return queries
+TOPICS: dict[str, tuple[Query, ...]] = {
+    "Raw deliveries": (
+        source_queries.check_station_files,
+        source_queries.unreadable_station_lines,
+        source_queries.unpack_weather_archives,
+        source_queries.unreadable_weather_archives,
+        source_queries.read_municipality_lists,
+        source_queries.refused_municipality_lists,
+    ),
+    "Tables of the model": (
+        model_queries.build_municipality_dimension,
+        model_queries.build_cause_dimension,
+        model_queries.build_network_set_dimension,
+        model_queries.first_call_per_occurrence,
+        model_queries.build_occurrence_fact,
+        model_queries.build_station_dimension,
+        model_queries.build_daily_weather,
+        model_queries.link_nearest_stations,
+    ),
+    "Data quality": (
+        quality.audit_staged_outages,
+        quality.interruption_match_rate,
+        quality.occurrence_completeness,
+        quality.occurrence_column_profile,
+        quality.preview_occurrences,
+        overview.missing_value_profile,
+        overview.overview_top_labels,
+        calls.open_calls_by_year,
+    ),
+    "Where": (
+        geography.dashboard_occurrence_counts,
+        geography.top_municipalities,
+        geography.top_municipalities_by_consumers,
+        geography.top_network_set_names,
+        geography.network_set_failure_rate,
+        crew_bases.crew_base_locations,
+    ),
+    "When": (
+        seasonality.interruptions_by_hour,
+        seasonality.interruptions_by_month_of_year,
+        seasonality.interruptions_by_year_month,
+        seasonality.largest_october_interruptions,
+        seasonality.cause_groups_october_vs_march,
+        calls.monthly_call_volume,
+    ),
+    "Why": (
+        causes.cause_group_shares,
+        causes.top_specific_causes,
+        seasonality.consumers_per_cause_group,
+        cause_tree.cause_tree_monthly,
+        cause_tree.cause_tree_ranking,
+        cause_tree.cause_seasonal_index,
+        cause_tree.cause_peak_month,
+    ),
+    "How long": (
+        service_times.occurrence_service_times,
+        service_times.service_time_summary,
+        service_times.service_time_by_year,
+        service_times.service_time_by_municipality,
+        service_times.service_time_by_network_set,
+        service_times.service_time_by_network_set_name,
+        service_times.persistently_slow_municipalities,
+        causes.service_time_by_cause_group,
+        causes.service_time_by_specific_cause,
+        calls.call_time_summary,
+        calls.call_duration_bands,
+        calls.longest_call_causes,
+        calls.travel_time_outliers,
+    ),
+    "How severe": (
+        severity.classify_interruption_severity,
+        severity.severity_summary,
+        severity.severe_impact_by_municipality,
+        severity.largest_critical_interruptions,
+        severity.infrastructure_ranking,
+    ),
+    "The network": (
+        network.feeder_recurrence,
+        network.network_set_yearly_impact,
+        network.network_set_code_history,
+        network.linked_network_sets,
+    ),
+    "The weather": (
+        weather.monthly_climate,
+        weather.municipality_daily_rain,
+        weather.nearest_station_coverage,
+        weather.station_rain_coverage,
+        weather.station_rain_gaps,
+    ),
+    "Weather and outages": (
+        weather_impact.occurrence_day_weather,
+        weather_impact.occurrence_day_rain,
+        weather_impact.weather_occurrences_by_month,
+        weather_impact.weather_share_by_municipality,
+        weather_impact.weather_hotspot_months,
+        weather_impact.weather_on_event_days,
+        weather_impact.outage_rate_by_rain_band,
+        weather_impact.rain_outage_regression,
+        storms.storm_clusters,
+    ),
+    "Estimates": (
+        estimates.approx_service_time_percentiles,
+        estimates.approx_distinct_occurrences,
+        estimates.approx_severity_thresholds,
+    ),
+    "Learned models": (
+        service_time.predict_service_time,
+        cause_group.predict_missing_cause_group,
+        weather_risk.predict_weather_outage_risk,
+        profiles.municipality_outage_profiles,
+    ),
+}
 
 
-def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member):
-        return False
-    signature = inspect.signature(member)
-    takes_folder = list(signature.parameters)[:2] == ["spark", "folder"]
-    return takes_folder and signature.return_annotation == "DataFrame"
+def read_only_queries() -> dict[str, Query]:
+    """Every query that leaves the warehouse as it is, by name."""
+    return {query.__name__: query for queries in TOPICS.values() for query in queries}

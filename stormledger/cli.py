@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.catalog import read_only_queries
+from stormledger.catalog import TOPICS, Query, read_only_queries
 from stormledger.errors import StormledgerError
 from stormledger.plans import load_outages, load_weather, merge, publish, rebuild
 from stormledger.reports.extract import ExtractProfile
@@ -37,10 +39,9 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show or save its result. Returns the exit status."""
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     if args.command == "list":
-        for name, query in read_only_queries().items():
-            print(f"{name}: {_summary(query)}")
+        _list_reports()
         return 0
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -57,6 +58,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _list_reports() -> None:
+    for topic, queries in TOPICS.items():
+        print(topic)
+        for query in queries:
+            print(f"  {query.__name__}: {_summary(query)}")
+            for name, default in _options(query).items():
+                print(f"      --set {name}={json.dumps(default)}")
+
+
 def _create(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create an empty warehouse, for another study than the default if a file describes one."""
     study = Study.from_json(SharedPath(spark, args.study).read_text()) if args.study else None
@@ -106,7 +116,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
         if path
     }
     changes = merge.merge_delivery(Warehouse.open(spark, args.warehouse), args.delivery, files)
-    return changes.where("change_type <> 'unchanged'")
+    return changes.where(F.col("change_type") != "unchanged")
 
 
 def _publish_overview(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,7 +131,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on a warehouse or on a folder of raw deliveries."""
-    return read_only_queries()[args.name](spark, args.folder)
+    return read_only_queries()[args.name](spark, args.folder, **dict(args.options))
 
 
 def _profile_extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,6 +147,31 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _options(query: Query) -> dict[str, object]:
+    """A report's options with their defaults."""
+    return inspect.getfullargspec(query).kwonlydefaults or {}
+
+
+def _option(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError as error:
+        raise ArgumentTypeError(f"{text!r} is not like limit=5 or years=[2024,2025]") from error
+
+
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "report":
+        known = _options(read_only_queries()[args.name])
+        for name in dict(args.options).keys() - known.keys():
+            parser.error(f"{args.name} has no option {name}; its options are {sorted(known)}")
+    if args.command == "merge" and not (args.calls or args.interruptions):
+        parser.error("merge needs --calls, --interruptions or both")
+    return args
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stormledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -187,6 +222,9 @@ def _parser() -> ArgumentParser:
 
     sub = command("report", _report, "folder")
     sub.add_argument("name", choices=read_only_queries(), metavar="name")
+    sub.add_argument(
+        "--set", dest="options", type=_option, action="append", default=[], metavar="NAME=VALUE"
+    )
 
     command("profile-extract", _profile_extract, "path")
     return parser

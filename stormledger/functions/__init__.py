@@ -1,7 +1,5 @@
-"""Row-level expressions.
+"""Row-level column expressions.
 
-Each function takes Spark SQL expressions as text, a column name being the simplest, and returns
-one. The result fits ``selectExpr``, ``where`` and ``spark.sql`` alike, and reaches the JVM in one
-call however large it is. Values go in through ``sql.literal``. Everything is built from Spark's own
-functions and is independent of the session's time zone and ANSI mode.
+Like Spark's own functions they take a column or its name. All are built from those functions, so
+they run in the JVM, and none depends on the session's time zone or ANSI mode.
 """

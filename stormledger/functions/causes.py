@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from stormledger.functions.sql import literal
-from stormledger.functions.text import contains_any, pieces, strip, strip_to_null
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stormledger.functions.columns import ColumnOrName
+from stormledger.functions.text import contains_any, empty_to_null, pieces, strip, strip_to_null
 
 LEVELS = ("origin", "cause_type", "cause_group", "cause_detail")
 
@@ -16,27 +19,34 @@ UNKNOWN_ORIGIN = "NAO IDENTIFICADA"
 # Parts of the cause details that stand for wind, lightning, flooding and vegetation.
 WEATHER_WORDS = ("VENTO", "DESCARGA ATMOSF", "INUNDA", "VEGETA")
 
-IS_WEATHER_CAUSED = contains_any("cause_detail", WEATHER_WORDS)
+
+def is_weather_caused() -> Column:
+    """Condition: a row's ``cause_detail`` names wind, lightning, flooding or vegetation."""
+    return contains_any("cause_detail", WEATHER_WORDS)
 
 
-def cause_levels(cause_text: str) -> dict[str, str]:
+def cause_levels(cause_text: ColumnOrName) -> dict[str, Column]:
     """An interruption's cause by level, stripped. Without a text, only the origin is filled."""
-    text = f"coalesce({cause_text}, {literal(UNKNOWN_ORIGIN)})"
-    return dict(zip(LEVELS, map(strip, pieces(text, INTERRUPTION_SEPARATOR, len(LEVELS)))))
+    levels = _split(F.coalesce(cause_text, F.lit(UNKNOWN_ORIGIN)), INTERRUPTION_SEPARATOR)
+    return {level: strip(piece) for level, piece in levels.items()}
 
 
-def reported_levels(cause_text: str, separator: str) -> dict[str, str]:
+def reported_levels(cause_text: ColumnOrName, separator: str) -> dict[str, Column]:
     """A cause by level as it was reported: only plain spaces trimmed, blank levels null."""
-    levels = zip(LEVELS, pieces(cause_text, separator, len(LEVELS)))
-    return {level: f"nullif(trim({piece}), '')" for level, piece in levels}
+    levels = _split(cause_text, separator)
+    return {level: empty_to_null(F.trim(piece)) for level, piece in levels.items()}
 
 
-def reported_specific_cause(cause_text: str, separator: str) -> str:
+def reported_specific_cause(cause_text: ColumnOrName, separator: str) -> Column:
     """A reported cause's group and detail in one label; null if either is blank."""
     levels = reported_levels(cause_text, separator)
-    return f"({levels['cause_group']} || ' / ' || {levels['cause_detail']})"
+    return F.concat(levels["cause_group"], F.lit(" / "), levels["cause_detail"])
+
+
+def call_cause_group(cause_text: ColumnOrName) -> Column:
+    """The group of a call's cause, stripped; null if it is absent or blank."""
+    return strip_to_null(_split(cause_text, CALL_SEPARATOR)["cause_group"])
 
 
-def call_cause_level(cause_text: str, level: str) -> str:
-    """One level of a call's cause, stripped; null if it is absent or blank."""
-    return strip_to_null(pieces(cause_text, CALL_SEPARATOR, len(LEVELS))[LEVELS.index(level)])
+def _split(cause_text: ColumnOrName, separator: str) -> dict[str, Column]:
+    return dict(zip(LEVELS, pieces(cause_text, separator, len(LEVELS))))

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stormledger.functions.columns import ColumnOrName, to_column
+from stormledger.functions.numbers import clamp
+
 EARTH_RADIUS_KM = 6371
 
 
-def great_circle_km(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> str:
-    """The distance between two points along the surface, by the haversine formula."""
-    haversine = (
-        f"pow(sin(radians({latitude_b} - {latitude_a}) / 2), 2)"
-        f" + cos(radians({latitude_a})) * cos(radians({latitude_b}))"
-        f" * pow(sin(radians({longitude_b} - {longitude_a}) / 2), 2)"
-    )
-    # Floating-point noise can carry the haversine just outside 0..1.
-    within_range = f"least(greatest({haversine}, 0), 1)"
-    return f"(2 * {EARTH_RADIUS_KM} * asin(sqrt({within_range})))"
+def great_circle_km(
+    latitude_a: ColumnOrName,
+    longitude_a: ColumnOrName,
+    latitude_b: ColumnOrName,
+    longitude_b: ColumnOrName,
+) -> Column:
+    """The distance between two known points along the surface, by the haversine formula."""
+    narrowing = F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b))
+    north, east = _haversine(latitude_a, latitude_b), _haversine(longitude_a, longitude_b)
+    # Floating-point noise can carry the sum just outside 0..1.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(north + narrowing * east, 0.0, 1.0)))
 
 
-def position_km(latitude: str, longitude: str) -> tuple[str, str, str]:
+def position_km(latitude: ColumnOrName, longitude: ColumnOrName) -> list[Column]:
     """A point's x, y and z in space, measured from a corner of the cube around the Earth."""
-    directions = (
-        f"cos(radians({latitude})) * cos(radians({longitude}))",
-        f"cos(radians({latitude})) * sin(radians({longitude}))",
-        f"sin(radians({latitude}))",
-    )
-    x, y, z = (f"({EARTH_RADIUS_KM} * (1 + {direction}))" for direction in directions)
-    return x, y, z
+    north, east = F.radians(latitude), F.radians(longitude)
+    directions = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return [EARTH_RADIUS_KM * (1 + direction) for direction in directions]
+
+
+def _haversine(angle_a: ColumnOrName, angle_b: ColumnOrName) -> Column:
+    return F.sin(F.radians(to_column(angle_b) - to_column(angle_a)) / 2) ** 2

@@ -2,62 +2,92 @@
 
 from __future__ import annotations
 
-from stormledger.functions.sql import literal
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stormledger.functions.columns import ColumnOrName, to_column
 
 # Stricter than Spark's cast, which also reads 'NaN', '12d' and hexadecimal numbers.
 _NUMERIC_TEXT = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,3})? *\z"
-_COMMA_DECIMAL_TEXT = r"\A *[+-]?(?:\d++[.,]?\d*+|[.,]\d++) *\z"
 
 
-def finite(number: str) -> str:
+def is_finite(number: ColumnOrName) -> Column:
+    """Condition: a double is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.abs(number) < math.inf
+
+
+def finite(number: ColumnOrName) -> Column:
     """The number as a double; null for NaN and the infinities."""
-    return f"if({is_finite(number)}, double({number}), NULL)"
+    value = to_column(number).try_cast("double")
+    return F.when(is_finite(value), value)
 
 
-def is_finite(number: str) -> str:
-    """Condition: the number is neither infinite nor NaN, which Spark orders above infinity."""
-    return f"abs(double({number})) < double('Infinity')"
+def clamp(number: ColumnOrName, least: float, greatest: float) -> Column:
+    """A non-null number, moved into the range if it lies outside."""
+    return F.least(F.greatest(number, F.lit(least)), F.lit(greatest))
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: ColumnOrName) -> Column:
     """The finite double that a text spells, spaces around allowed; otherwise null."""
-    number = finite(f"try_cast({text} AS DOUBLE)")
-    return f"if({text} RLIKE {literal(_NUMERIC_TEXT)}, {number}, NULL)"
+    text = to_column(text)
+    return F.when(text.rlike(_NUMERIC_TEXT), finite(text))
 
 
-def parse_comma_number(text: str) -> str:
+def parse_comma_number(text: ColumnOrName) -> Column:
     """Like ``parse_number``, with a decimal comma or point."""
-    return parse_number(f"replace({text}, ',', '.')")
+    return parse_number(_with_decimal_points(text))
 
 
-def parse_comma_decimal(text: str, decimal_type: str) -> str:
-    """The decimal that digits with a comma or point spell, such as ',2'; null if it is too big."""
-    number = f"try_cast(replace({text}, ',', '.') AS {decimal_type})"
-    return f"if({text} RLIKE {literal(_COMMA_DECIMAL_TEXT)}, {number}, NULL)"
+def parse_whole_number(text: ColumnOrName) -> Column:
+    """The bigint that a text spells, such as '12' or '12.0'; null if it is not whole or too big."""
+    text = to_column(text)
+    exact = text.try_cast("decimal(38,19)")
+    return F.when(text.rlike(_NUMERIC_TEXT) & (exact % 1 == 0), exact.try_cast("bigint"))
 
 
-def parse_whole_number(text: str) -> str:
-    """The bigint that a text spells, such as '12' or '12.0'; null if it is not whole or too big."""
-    exact = f"try_cast({text} AS DECIMAL(38, 19))"
-    is_whole = f"{text} RLIKE {literal(_NUMERIC_TEXT)} AND {exact} % 1 = 0"
-    return f"if({is_whole}, try_cast({exact} AS BIGINT), NULL)"
+def parse_decimal_fields(
+    line: ColumnOrName, positions: Iterable[int], decimal_type: str
+) -> list[Column]:
+    """The decimals in some fields, counted from 0, of a line separated by semicolons.
 
+    A number is digits with an optional sign and decimal comma or point, such as ',2'. Fields that
+    are absent, empty, too big or anything else give null.
+    """
+    # Spark's cast also reads exponents and the digits of other scripts. Marking such characters in
+    # the whole line is about three times as fast as testing each field against a pattern.
+    marked = F.regexp_replace(_with_decimal_points(line), "[^0-9;.+ -]+", "?")
+    fields = F.split(marked, ";")
+
+    def parse(field: Column) -> Column:
+        return F.when((field != "") & ~field.contains("?"), field.try_cast(decimal_type))
+
+    return [parse(F.get(fields, position)) for position in positions]
 
-def percent(part: str, whole: str) -> str:
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null if that is zero."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(100.0 * to_column(part), whole)
 
 
-def exact_mean(decimal: str, weight: str = "1") -> str:
+def exact_mean(decimal: str, weight: Column | int = 1) -> Column:
     """An aggregate: the weighted mean of decimals as a double. ``avg`` would cut off its digits."""
-    weights = f"sum(if({decimal} IS NULL, NULL, {weight}))"
-    return f"try_divide(double(sum({decimal} * {weight})), {weights})"
+    value = F.col(decimal)
+    weights = F.sum(F.when(value.isNotNull(), weight))
+    return F.try_divide(F.sum(value * weight).cast("double"), weights)
 
 
-def rounded_ratio(count: str, base: str, digits: int, per: int = 1) -> str:
+def rounded_ratio(count: ColumnOrName, base: ColumnOrName, digits: int, per: int = 1) -> Column:
     """``per`` times ``count`` over ``base``, both whole, as a decimal; null for a zero base.
 
     The division is decimal, so exact halves go away from zero, which doubles cannot promise.
     """
-    ratio = f"try_divide(CAST({count} AS DECIMAL(20, 0)) * {per}, CAST({base} AS DECIMAL(19, 0)))"
-    return f"CAST({ratio} AS DECIMAL(18, {digits}))"
+    dividend = to_column(count).cast("decimal(20,0)") * per
+    ratio = F.try_divide(dividend, to_column(base).cast("decimal(19,0)"))
+    return ratio.cast(f"decimal(18,{digits})")
+
+
+def _with_decimal_points(text: ColumnOrName) -> Column:
+    return F.replace(text, F.lit(","), F.lit("."))

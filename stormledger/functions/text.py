@@ -4,48 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from stormledger.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stormledger.functions.columns import ColumnOrName, to_column
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(
-        chr,
-        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
-        + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
-    )
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
-def strip(text: str) -> str:
+def strip(text: ColumnOrName) -> Column:
     """The text without surrounding white space of any kind; ``trim`` takes only plain spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def empty_to_null(text: ColumnOrName) -> Column:
+    """The text, or null if it is empty."""
+    return F.nullif(text, F.lit(""))
 
 
-def strip_to_null(text: str) -> str:
+def strip_to_null(text: ColumnOrName) -> Column:
     """Like ``strip``, and null if nothing is left."""
-    return f"nullif({strip(text)}, '')"
+    return empty_to_null(strip(text))
 
 
-def or_label(text: str, label: str) -> str:
+def or_label(text: ColumnOrName, label: str) -> Column:
     """The text, or ``label`` if it is null or empty."""
-    return f"coalesce(nullif({text}, ''), {literal(label)})"
+    return F.coalesce(empty_to_null(text), F.lit(label))
 
 
-def pieces(text: str, separator: str, count: int) -> list[str]:
+def pieces(text: ColumnOrName, separator: str, count: int) -> list[Column]:
     """The first ``count`` pieces of a separated text. Empty ones stay; absent ones are null."""
-    parts = f"split({text}, {literal(_verbatim(separator))}, {count + 1})"
-    return [f"get({parts}, {position})" for position in range(count)]
+    parts = F.split(text, _verbatim(separator), count + 1)
+    return [F.get(parts, position) for position in range(count)]
 
 
-def join_in_place(texts: Sequence[str], separator: str) -> str:
+def join_in_place(texts: Sequence[ColumnOrName], separator: str) -> Column:
     """Join texts with nulls as empty pieces, so that every piece keeps its position."""
-    filled = ", ".join(f"coalesce(string({text}), '')" for text in texts)
-    return f"concat_ws({literal(separator)}, {filled})"
+    return F.array_join(F.array(*texts), separator, null_replacement="")
 
 
-def contains_any(text: str, words: Sequence[str]) -> str:
+def contains_any(text: ColumnOrName, words: Sequence[str]) -> Column:
     """Condition: one of the words occurs in the text, in any case. Null for a null text."""
-    return f"({text} RLIKE {literal('(?iu)' + '|'.join(map(_verbatim, words)))})"
+    return to_column(text).rlike("(?iu)" + "|".join(map(_verbatim, words)))
 
 
 def _verbatim(text: str) -> str:

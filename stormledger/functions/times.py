@@ -6,38 +6,51 @@ change of clocks would shift them. These expressions do not.
 
 from __future__ import annotations
 
-# Condition: a row's start and end are both known and in order.
-HAS_VALID_SPAN = "ended_at >= started_at"
+from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def minutes_between(start: str, end: str) -> str:
+from stormledger.functions.columns import ColumnOrName, to_column
+
+
+def local_time(moment: datetime) -> Column:
+    """A constant time without a zone. ``lit`` would read it in the zone of this machine."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative if the end comes first."""
-    return f"(double(CAST({end} - {start} AS DECIMAL(18, 6))) / 60)"
+    seconds = (to_column(end) - to_column(start)).cast("decimal(18,6)")
+    return seconds.cast("double") / 60
 
 
-def at_hour(day: str, hour: str) -> str:
-    """The time ``hour`` hours after the midnight that begins ``day``."""
-    return f"(CAST({day} AS TIMESTAMP_NTZ) + make_dt_interval(0, {hour}))"
+def duration_min() -> Column:
+    """The minutes from a row's ``started_at`` to its ``ended_at``."""
+    return minutes_between("started_at", "ended_at")
 
 
-def hour_start(moment: str) -> str:
+def has_valid_span() -> Column:
+    """Condition: a row's start and end are both known and in order."""
+    return F.col("ended_at") >= F.col("started_at")
+
+
+def hour_start(moment: ColumnOrName) -> Column:
     """The time cut down to its full hour."""
-    return at_hour(f"date({moment})", f"hour({moment})")
+    midnight = F.to_date(moment).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
-def month_start(moment: str) -> str:
+def month_start(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or time."""
-    return f"trunc(date({moment}), 'MM')"
+    return F.trunc(F.to_date(moment), "month")
 
 
-def month_number(moment: str) -> str:
+def month_number(moment: ColumnOrName) -> Column:
     """A number that grows by one from each calendar month to the next."""
-    return f"(12 * year({moment}) + month({moment}))"
+    return 12 * F.year(moment) + F.month(moment)
 
 
-def day_number(moment: str) -> str:
+def day_number(moment: ColumnOrName) -> Column:
     """A number that grows by one from each day to the next."""
-    return f"unix_date(date({moment}))"
-
-
-DURATION_MIN = minutes_between("started_at", "ended_at")
+    return F.unix_date(F.to_date(moment))

@@ -3,25 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.causes import call_cause_level
-from stormledger.functions.sql import label_at, literal, literals, named
-from stormledger.learning.features import CALENDAR, category_hasher, minutes_class
+from stormledger.functions.causes import call_cause_group
+from stormledger.functions.columns import aliased, label_at
+from stormledger.learning.features import category_hasher, minutes_class, time_of_day
 from stormledger.model.access import open_model
 from stormledger.storage.scratch import materialize
 
 # The group that the utility writes for a call that nobody classified.
 UNCLASSIFIED = "SEM TRIAGEM"
 
-FEATURES = {
-    "prep_class": minutes_class("prep_min"),
-    "travel_class": minutes_class("travel_min"),
-    "work_class": minutes_class("work_min"),
-    "channel_feature": "upper(trim(channel))",
-    **CALENDAR,
-}
 HASHED_FEATURES = 1 << 12
 # Groups are free text. Stray spellings beyond the commonest ones would never be the best guess.
 MAX_GROUPS = 200
@@ -35,11 +28,10 @@ def predict_missing_cause_group(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = open_model(spark, folder)
     year = model.study.last_complete_year
-    group = f"upper({call_cause_level('cause_text', 'cause_group')})"
-    known_group = f"nullif({group}, {literal(UNCLASSIFIED)}) AS known_group"
-    calls = model.staged_calls.selectExpr("*", known_group)
-    wanted = calls.where(f"file_year = {year} OR known_group IS NULL")
-    return predict_groups(calls.where(f"file_year < {year}"), wanted).select(
+    known_group = F.nullif(F.upper(call_cause_group("cause_text")), F.lit(UNCLASSIFIED))
+    calls = model.staged_calls.withColumn("known_group", known_group)
+    wanted = calls.where((F.col("file_year") == year) | F.col("known_group").isNull())
+    return predict_groups(calls.where(F.col("file_year") < year), wanted).select(
         "file_year", "occurrence_no", "started_at", "known_group", "predicted_group"
     )
 
@@ -50,22 +42,36 @@ def predict_groups(history: DataFrame, calls: DataFrame) -> DataFrame:
     What tells causes apart is mostly how long the repair took. The cause text is never a feature.
     Without a classified call the prediction is null.
     """
-    cells = materialize(
-        history.groupBy("known_group", *named(**FEATURES)).agg(*named(weight="count(known_group)"))
-    ).where("weight > 0")
-    sizes = cells.groupBy("known_group").agg(*named(calls="sum(weight)"))
-    commonest = sizes.orderBy(F.desc("calls"), "known_group").take(MAX_GROUPS)
-    groups = [row.known_group for row in commonest]
+    features = _features()
+    weight = F.count("known_group").alias("weight")
+    cells = materialize(history.groupBy("known_group", *aliased(features)).agg(weight))
+    groups = _commonest_groups(cells)
     if not groups:
-        return calls.selectExpr("*", "string(NULL) AS predicted_group")
+        return calls.withColumn("predicted_group", F.lit(None).cast("string"))
 
-    hasher = category_hasher(FEATURES, HASHED_FEATURES)
-    label = f"array_position(array({literals(groups)}), known_group) - 1 AS label"
-    labelled = cells.selectExpr("*", label).where("label >= 0")
-    classifier = NaiveBayes(weightCol="weight", smoothing=0.05, probabilityCol="").fit(
-        hasher.transform(labelled)
-    )
-    scored = classifier.transform(hasher.transform(calls.select("*", *named(**FEATURES))))
-    return scored.selectExpr(
-        *calls.columns, f"{label_at('int(prediction) + 1', groups)} AS predicted_group"
-    )
+    hasher = category_hasher(features, HASHED_FEATURES)
+    label = F.array_position(F.lit(groups), F.col("known_group")) - 1
+    labelled = cells.withColumn("label", label).where(F.col("label") >= 0)
+    bayes = NaiveBayes(weightCol="weight", smoothing=0.05, probabilityCol="", rawPredictionCol="")
+    classifier = bayes.fit(hasher.transform(labelled))
+    scored = classifier.transform(hasher.transform(calls.withColumns(features)))
+    predicted_group = label_at(F.col("prediction") + 1, groups)
+    return scored.select(*calls.columns, predicted_group.alias("predicted_group"))
+
+
+def _features() -> dict[str, Column]:
+    return {
+        "prep_class": minutes_class("prep_min"),
+        "travel_class": minutes_class("travel_min"),
+        "work_class": minutes_class("work_min"),
+        "channel_feature": F.upper(F.trim("channel")),
+        "time_of_day": time_of_day("started_at"),
+        "is_weekend": F.weekday("started_at") >= 5,
+        "month_no": F.month("started_at"),
+    }
+
+
+def _commonest_groups(cells: DataFrame) -> list[str]:
+    sizes = cells.groupBy("known_group").agg(F.sum("weight").alias("calls"))
+    ordered = sizes.where(F.col("calls") > 0).orderBy(F.desc("calls"), "known_group")
+    return [row.known_group for row in ordered.take(MAX_GROUPS)]

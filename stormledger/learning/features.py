@@ -5,12 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml.feature import FeatureHasher
-
-CALENDAR = {
-    "time_of_day": "hour(started_at) div 3",
-    "is_weekend": "weekday(started_at) >= 5",
-    "month_no": "month(started_at)",
-}
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def category_hasher(columns: Iterable[str], width: int) -> FeatureHasher:
@@ -21,6 +17,12 @@ def category_hasher(columns: Iterable[str], width: int) -> FeatureHasher:
     )
 
 
-def minutes_class(minutes: str) -> str:
+def minutes_class(minutes: str) -> Column:
     """A class for a length of time; two classes further means twice as long."""
-    return f"floor(2 * log2(1 + if({minutes} < 0, 0, {minutes})))"
+    length = F.when(F.col(minutes) < 0, 0).otherwise(F.col(minutes))
+    return F.floor(2 * F.log2(1 + length))
+
+
+def time_of_day(moment: str) -> Column:
+    """In which eighth of the day a time lies."""
+    return F.floor(F.hour(moment) / 3)

@@ -6,15 +6,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.columns import label_at
 from stormledger.functions.numbers import finite
-from stormledger.functions.sql import label_at, literal, literals, named
 from stormledger.model.access import open_model
-from stormledger.model.dimensions import HAS_MUNICIPALITY
-from stormledger.model.facts import TOTAL_MIN
-from stormledger.reports.common import settled_occurrences, with_municipality_name
+from stormledger.reports.common import (
+    STAGE_MINUTES,
+    located_occurrences,
+    total_min,
+    with_municipality_name,
+)
 from stormledger.storage.scratch import materialize
 
 LEADING_CAUSES = 5
@@ -32,7 +35,7 @@ def municipality_outage_profiles(
 ) -> DataFrame:
     """Each municipality with its region and the traits that put it there, for regional planning."""
     model = open_model(spark, folder)
-    occurrences = settled_occurrences(model).where(HAS_MUNICIPALITY)
+    occurrences = located_occurrences(model, "cause_group", *STAGE_MINUTES)
     return with_municipality_name(form_regions(occurrences, model.places, regions, seed), model)
 
 
@@ -42,90 +45,105 @@ def form_regions(occurrences: DataFrame, places: DataFrame, regions: int, seed:
     Regions are numbered from the one with the most occurrences. ``typical_service_min`` is the
     geometric mean of the positive service times.
     """
-    log_minutes = finite(f"ln({TOTAL_MIN})")
-    cells = materialize(
-        occurrences.groupBy(
-            "municipality_code", *named(cause="upper(cause_group)", quarter="quarter(started_at)")
-        ).agg(*named(events="count(*)", timed=f"count({log_minutes})", logs=f"sum({log_minutes})"))
-    )
+    cells = materialize(_count_cells(occurrences))
     causes = _leading_causes(cells)
-    sums = named(
-        **{name: f"sum(if(cause = {literal(each)}, events, 0))" for name, each in causes.items()},
-        **{name: f"sum(if(quarter = {each}, events, 0))" for name, each in _QUARTERS.items()},
-        **{name: f"coalesce(sum({name}), 0)" for name in ("events", "timed", "logs")},
-    )
-    state = cells.agg(*sums).first()
+    totals = [
+        *_events_by("cause", causes),
+        *_events_by("quarter", _QUARTERS),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("events", "timed", "logs")),
+    ]
+    state = cells.agg(*totals).first()
     # Sorted, because the first centres are drawn by position.
     traits = materialize(
         cells.groupBy("municipality_code")
-        .agg(*sums)
+        .agg(*totals)
         .join(places, "municipality_code", "left")
         .sortWithinPartitions("municipality_code")
     )
 
-    def steadied(part: str, whole: str) -> str:
+    def steadied(part: str, whole: str) -> Column:
         prior = SHRINKAGE_OCCURRENCES * state[part] / state[whole] if state[whole] else 0.0
-        return f"({part} + {literal(prior)}) / ({whole} + {SHRINKAGE_OCCURRENCES})"
+        return (F.col(part) + prior) / (F.col(whole) + SHRINKAGE_OCCURRENCES)
 
     aspects = {
         "causes": [steadied(name, "events") for name in causes],
         "seasons": [steadied(name, "events") for name in _QUARTERS],
         "service_time": [steadied("logs", "timed")],
-        "location": ["latitude", "longitude"],
+        "location": [F.col("latitude"), F.col("longitude")],
     }
-    return _cluster(_with_features(traits, aspects), regions, seed).selectExpr(
+    return _cluster(_with_features(traits, aspects), regions, seed).select(
         "municipality_code",
         "region_no",
-        "events AS occurrences",
-        f"string({_label_of_greatest(causes)}) AS leading_cause_group",
-        f"{_label_of_greatest(_QUARTERS)} AS peak_quarter",
-        "exp(try_divide(logs, timed)) AS typical_service_min",
+        F.col("events").alias("occurrences"),
+        _label_of_greatest(causes).cast("string").alias("leading_cause_group"),
+        _label_of_greatest(_QUARTERS).alias("peak_quarter"),
+        F.exp(F.try_divide("logs", "timed")).alias("typical_service_min"),
+    )
+
+
+def _count_cells(occurrences: DataFrame) -> DataFrame:
+    """Per municipality, cause and quarter: all events, the timed ones and their log minutes."""
+    cause = F.upper("cause_group").alias("cause")
+    quarter = F.quarter("started_at").alias("quarter")
+    log_minutes = finite(F.ln(total_min()))
+    return occurrences.groupBy("municipality_code", cause, quarter).agg(
+        F.count("*").alias("events"),
+        F.count(log_minutes).alias("timed"),
+        F.sum(log_minutes).alias("logs"),
     )
 
 
 def _leading_causes(cells: DataFrame) -> dict[str, str]:
     """The state's commonest cause groups, by the names of the columns that will count them."""
-    sizes = cells.where("cause <> ''").groupBy("cause").agg(*named(events="sum(events)"))
+    sizes = cells.where(F.col("cause") != "").groupBy("cause").agg(F.sum("events").alias("events"))
     leading = sizes.orderBy(F.desc("events"), "cause").take(LEADING_CAUSES)
     return {f"cause{place}": row.cause for place, row in enumerate(leading)}
 
 
-def _with_features(traits: DataFrame, aspects: Mapping[str, Sequence[str]]) -> DataFrame:
+def _events_by(column: str, values: Mapping[str, str | int]) -> list[Column]:
+    """Aggregates that count the events with each of the values, under that value's key."""
+    return [
+        F.sum(F.when(F.col(column) == value, F.col("events")).otherwise(0)).alias(name)
+        for name, value in values.items()
+    ]
+
+
+def _with_features(traits: DataFrame, aspects: Mapping[str, Sequence[Column]]) -> DataFrame:
     """Add ``features``: centred, and scaled so that each aspect varies as much as its weight."""
-    values = [value for aspect in aspects.values() for value in aspect]
-    moments = traits.selectExpr(
-        *(f"array(coalesce(avg({value}), 0), coalesce(var_pop({value}), 0))" for value in values)
+    values = [(aspect, value) for aspect, members in aspects.items() for value in members]
+    means, variances = traits.agg(
+        F.array(*(F.zeroifnull(F.avg(value)) for _, value in values)),
+        F.array(*(F.zeroifnull(F.var_pop(value)) for _, value in values)),
     ).first()
-    means, variances = (dict(zip(values, column)) for column in zip(*moments))
+    aspect_variances = dict.fromkeys(aspects, 0.0)
+    for (aspect, _), variance in zip(values, variances):
+        aspect_variances[aspect] += variance
 
     features = {}
-    for aspect, members in aspects.items():
-        spread = sum(variances[value] for value in members) ** 0.5
+    for (aspect, value), mean in zip(values, means):
+        spread = aspect_variances[aspect] ** 0.5
         scale = ASPECT_WEIGHTS[aspect] / spread if spread > 1e-9 else 0.0
-        for value in members:
-            centred = f"coalesce({value} - {literal(means[value])}, 0)"
-            features[f"feature{len(features)}"] = f"{centred} * {literal(scale)}"
+        features[f"feature{len(features)}"] = F.zeroifnull(value - mean) * scale
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(traits.select("*", *named(**features)))
+    return assembler.transform(traits.withColumns(features))
 
 
 def _cluster(points: DataFrame, regions: int, seed: int) -> DataFrame:
     # Spark's k-means fails if it has fewer distinct points than clusters.
     regions = min(regions, points.select("features").distinct().count())
     if regions < 2:
-        return points.selectExpr("*", "1 AS region_no")
+        return points.withColumn("region_no", F.lit(1))
     clustered = KMeans(k=regions, seed=seed, tol=1e-2).fit(points).transform(points)
-    sizes = clustered.groupBy("prediction").agg(*named(events="sum(events)"))
+    sizes = clustered.groupBy("prediction").agg(F.sum("events").alias("events"))
     largest_first = sizes.orderBy(F.desc("events"), "prediction").take(regions)
-    clusters = literals(row.prediction for row in largest_first)
-    region_no = f"int(array_position(array({clusters}), prediction))"
-    return clustered.selectExpr("*", f"{region_no} AS region_no")
+    clusters = F.lit([row.prediction for row in largest_first])
+    region_no = F.array_position(clusters, F.col("prediction")).cast("int")
+    return clustered.withColumn("region_no", region_no)
 
 
-def _label_of_greatest(labels: Mapping[str, str | int]) -> str:
+def _label_of_greatest(labels: Mapping[str, str | int]) -> Column:
     """The label of the column with the greatest count; null if there is none above zero."""
     if not labels:
-        return "NULL"
-    counts = f"array({', '.join(labels)})"
-    position = f"int(array_position({counts}, nullif(array_max({counts}), 0)))"
-    return label_at(position, labels.values())
+        return F.lit(None)
+    counts = F.array(*labels)
+    return label_at(F.array_position(counts, F.nullifzero(F.array_max(counts))), labels.values())

@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.numbers import is_finite
-from stormledger.functions.sql import literal, named
-from stormledger.learning.features import CALENDAR, category_hasher
+from stormledger.functions.columns import aliased
+from stormledger.functions.numbers import clamp, is_finite
+from stormledger.learning.features import category_hasher, time_of_day
 from stormledger.model.access import open_model
-from stormledger.model.facts import TOTAL_MIN
+from stormledger.reports.common import STAGE_MINUTES, total_min
 from stormledger.storage.scratch import materialize
 
-FEATURES = {
-    "group_feature": "upper(cause_group)",
-    "detail_feature": "upper(cause_detail)",
-    "place_feature": "municipality_code",
-    "set_feature": "set_code",
-    "time_of_day": CALENDAR["time_of_day"],
-}
+PREDICTORS = ("cause_group", "cause_detail", "municipality_code", "set_code", "started_at")
 HASHED_FEATURES = 1 << 15
 # A place or cause with this many occurrences is given half of the effect that they suggest.
 SHRINKAGE_OCCURRENCES = 30
@@ -28,11 +23,14 @@ def predict_service_time(spark: SparkSession, folder: str) -> DataFrame:
     """The last complete year's timed occurrences with the minutes that earlier years predict."""
     model = open_model(spark, folder)
     year = model.study.last_complete_year
-    timed = model.called_occurrences.selectExpr("*", f"{TOTAL_MIN} AS actual_min").where(
-        "actual_min > 0"
+    file_year = F.col("file_year")
+    timed = materialize(
+        model.called_occurrences("occurrence_key", "file_year", *PREDICTORS, *STAGE_MINUTES)
+        .withColumn("actual_min", total_min())
+        .where((F.col("actual_min") > 0) & (file_year <= year))
+        .drop(*STAGE_MINUTES)
     )
-    history, held_out = timed.where(f"file_year < {year}"), timed.where(f"file_year = {year}")
-    predicted = predict_minutes(history, held_out)
+    predicted = predict_minutes(timed.where(file_year < year), timed.where(file_year == year))
     return predicted.select("occurrence_key", "actual_min", "predicted_min")
 
 
@@ -42,16 +40,17 @@ def predict_minutes(history: DataFrame, occurrences: DataFrame) -> DataFrame:
     Service times have a long tail, so this is a ridge regression of their logarithm: cause, place
     and time of day each multiply the typical time. Without a history the prediction is null.
     """
+    features = _features()
     cells = materialize(
         history.where(is_finite("actual_min"))
-        .groupBy(*named(**FEATURES))
-        .agg(*named(label="avg(ln(actual_min))", weight="count(*)"))
+        .groupBy(*aliased(features))
+        .agg(F.avg(F.ln("actual_min")).alias("label"), F.count("*").alias("weight"))
     )
-    learned, shortest, longest = cells.selectExpr("sum(weight)", "min(label)", "max(label)").first()
+    learned, shortest, longest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if not learned:
-        return occurrences.selectExpr("*", "double(NULL) AS predicted_min")
+        return occurrences.withColumn("predicted_min", F.lit(None).cast("double"))
 
-    hasher = category_hasher(FEATURES, HASHED_FEATURES)
+    hasher = category_hasher(features, HASHED_FEATURES)
     regression = LinearRegression(
         weightCol="weight",
         regParam=SHRINKAGE_OCCURRENCES / learned,
@@ -59,6 +58,16 @@ def predict_minutes(history: DataFrame, occurrences: DataFrame) -> DataFrame:
         maxIter=30,
         tol=1e-4,
     ).fit(hasher.transform(cells))
-    scored = regression.transform(hasher.transform(occurrences.select("*", *named(**FEATURES))))
-    within_experience = f"least(greatest(prediction, {literal(shortest)}), {literal(longest)})"
-    return scored.selectExpr(*occurrences.columns, f"exp({within_experience}) AS predicted_min")
+    scored = regression.transform(hasher.transform(occurrences.withColumns(features)))
+    within_experience = clamp("prediction", shortest, longest)
+    return scored.select(*occurrences.columns, F.exp(within_experience).alias("predicted_min"))
+
+
+def _features() -> dict[str, Column]:
+    return {
+        "group_feature": F.upper("cause_group"),
+        "detail_feature": F.upper("cause_detail"),
+        "place_feature": F.col("municipality_code"),
+        "set_feature": F.col("set_code"),
+        "time_of_day": time_of_day("started_at"),
+    }

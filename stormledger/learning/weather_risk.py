@@ -4,21 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literal, named
 from stormledger.model.access import open_model
 from stormledger.reports.weather_impact import rain_and_occurrences
 from stormledger.storage.scratch import materialize
 
 HARMLESS_GUST_MS = 10
 
-# An unmeasured gust counts as a harmless one.
-FEATURES = {
-    "wetness": "log1p(greatest(double(rain_mm), 0))",
-    "storminess": f"log1p(greatest(double(gust_max_ms) - {HARMLESS_GUST_MS}, 0))",
-}
-
 
 def predict_weather_outage_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Expected and actual weather-caused occurrences per municipality-day with measured rain.
@@ -27,16 +21,16 @@ def predict_weather_outage_risk(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = open_model(spark, folder)
     days = materialize(
-        rain_and_occurrences(model).selectExpr(
+        rain_and_occurrences(model).select(
             "municipality_code",
             "local_date",
             "rain_mm",
             "gust_max_ms",
-            "weather_occurrences AS actual_occurrences",
+            F.col("weather_occurrences").alias("actual_occurrences"),
         )
     )
-    is_history = f"year(local_date) < {model.study.last_complete_year}"
-    return expect_occurrences(days.where(is_history), days.where(f"NOT {is_history}")).select(
+    is_history = F.year("local_date") < model.study.last_complete_year
+    return expect_occurrences(days.where(is_history), days.where(~is_history)).select(
         "municipality_code", "local_date", "actual_occurrences", "expected_occurrences"
     )
 
@@ -48,25 +42,35 @@ def expect_occurrences(history: DataFrame, days: DataFrame) -> DataFrame:
     from the state's, as if one occurrence had been seen at it, so a quiet or unseen municipality
     is not taken to be immune. Without a history the expectation is null.
     """
-    state_rate, worst_day = history.selectExpr(
-        "avg(actual_occurrences)", "max(actual_occurrences)"
-    ).first()
+    actual = F.col("actual_occurrences")
+    state_rate, worst_day = history.agg(F.avg(actual), F.max(actual)).first()
     if not state_rate:
-        return days.selectExpr("*", f"double({literal(state_rate)}) AS expected_occurrences")
+        return days.withColumn("expected_occurrences", F.lit(state_rate).cast("double"))
 
-    rates = history.groupBy("municipality_code").agg(
-        *named(rate=f"(sum(actual_occurrences) + 1) / (count(*) + {literal(1 / state_rate)})")
-    )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    rate = (F.sum(actual) + 1) / (F.count("*") + 1 / state_rate)
+    rates = history.groupBy("municipality_code").agg(rate.alias("rate"))
+    usual = F.ln(F.coalesce("rate", F.lit(state_rate)))
+    features = _features()
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
 
     def prepared(rows: DataFrame) -> DataFrame:
-        usual = f"ln(coalesce(rate, {literal(state_rate)}))"
         rated = rows.join(rates, "municipality_code", "left")
-        return assembler.transform(rated.select("*", *named(usual=usual, **FEATURES)))
+        return assembler.transform(rated.withColumns({"usual": usual, **features}))
 
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="actual_occurrences", offsetCol="usual", regParam=0.01, tol=1e-3
     ).fit(prepared(history))
     # A faulty gauge must not send the expectation far beyond anything that has happened.
-    plausible = f"least(prediction, {2 * worst_day}D) AS expected_occurrences"
-    return regression.transform(prepared(days)).selectExpr(*days.columns, plausible)
+    plausible = F.least("prediction", F.lit(2.0 * worst_day)).alias("expected_occurrences")
+    return regression.transform(prepared(days)).select(*days.columns, plausible)
+
+
+def _features() -> dict[str, Column]:
+    def log_excess(measure: str, harmless: float) -> Column:
+        """How far the measure exceeds what is harmless; not at all if it was not measured."""
+        return F.log1p(F.greatest(F.col(measure).cast("double") - harmless, F.lit(0)))
+
+    return {
+        "wetness": log_excess("rain_mm", 0),
+        "storminess": log_excess("gust_max_ms", HARMLESS_GUST_MS),
+    }

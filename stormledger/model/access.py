@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.model import dimensions, facts, weather
 from stormledger.sources import station_files
@@ -27,7 +28,11 @@ def open_model(spark: SparkSession, folder: str) -> Model:
 
 
 class Model(ABC):
-    """The tables that reports read. Both kinds of model give the same rows."""
+    """The tables that reports read. Both kinds of model give the same rows.
+
+    Facts are asked for by column. Choosing a first row ties its columns together, so Spark alone
+    could not leave out the unused ones when it derives a fact.
+    """
 
     study: Study
 
@@ -56,25 +61,17 @@ class Model(ABC):
     def network_sets(self) -> DataFrame:
         """The network set dimension."""
 
-    @property
     @abstractmethod
-    def distinct_interruptions(self) -> DataFrame:
-        """The rows of the interruption fact without their link to an occurrence."""
+    def interruptions(self, *fields: str) -> DataFrame:
+        """Each interruption once, with its order number, its year and those of its own fields."""
 
-    @property
     @abstractmethod
-    def interruptions(self) -> DataFrame:
-        """The interruption fact."""
+    def called_occurrences(self, *columns: str) -> DataFrame:
+        """Those columns, or ``occurrence_no``, of the occurrences with a call and so with times."""
 
-    @property
     @abstractmethod
-    def called_occurrences(self) -> DataFrame:
-        """The occurrences with a call, and so a place and times, and their ``occurrence_no``."""
-
-    @property
-    @abstractmethod
-    def occurrences(self) -> DataFrame:
-        """The occurrence fact."""
+    def occurrences(self, *columns: str) -> DataFrame:
+        """Those columns of the occurrence fact; all if none is named."""
 
     @property
     @abstractmethod
@@ -125,26 +122,20 @@ class DerivedModel(Model):
     def network_sets(self) -> DataFrame:
         return dimensions.network_set_dimension(self.staged_interruptions)
 
-    @cached_property
-    def distinct_interruptions(self) -> DataFrame:
-        return facts.distinct_interruptions(self.staged_interruptions)
+    def interruptions(self, *fields: str) -> DataFrame:
+        return facts.distinct_interruptions(self.staged_interruptions, fields)
 
-    @cached_property
-    def interruptions(self) -> DataFrame:
-        called = facts.called_numbers(self.staged_calls)
-        return facts.interruption_fact(
-            self.distinct_interruptions, called, probe=self.staged_interruptions
-        )
-
-    @cached_property
-    def called_occurrences(self) -> DataFrame:
+    def called_occurrences(self, *columns: str) -> DataFrame:
         return facts.called_occurrences(
-            self.staged_interruptions, self.staged_calls, self.municipalities
+            self.staged_interruptions, self.staged_calls, self.municipalities, columns
         )
 
-    @cached_property
-    def occurrences(self) -> DataFrame:
-        return facts.with_surrogates(self.called_occurrences, self.interruptions)
+    def occurrences(self, *columns: str) -> DataFrame:
+        columns = columns or tuple(tables.OCCURRENCE_COLUMNS)
+        called = facts.called_numbers(self.staged_calls)
+        unmatched = facts.unmatched_interruptions(self.staged_interruptions, called)
+        surrogates = facts.surrogate_occurrences(unmatched, columns)
+        return self.called_occurrences(*columns).unionByName(surrogates)
 
     @cached_property
     def places(self) -> DataFrame:
@@ -157,10 +148,8 @@ class DerivedModel(Model):
 
     @cached_property
     def daily_weather(self) -> DataFrame:
-        readings = station_files.parse_readings(self._station_lines, self.study)
-        file_days = weather.roll_up_days(readings, self.study, station_files.FILE_KEY)
         files = station_files.read_heads(self._station_lines, self.study)
-        return weather.combine_days(weather.with_station(file_days, files))
+        return weather.station_days(weather.file_days(self._station_lines, self.study), files)
 
     @cached_property
     def station_links(self) -> DataFrame:
@@ -198,22 +187,19 @@ class StoredModel(Model):
     def network_sets(self) -> DataFrame:
         return self._read(OUTAGE, tables.NETWORK_SET)
 
-    @cached_property
-    def distinct_interruptions(self) -> DataFrame:
-        return self.interruptions.select(*facts.ORDER_NUMBER, *facts.INTERRUPTION_FIELDS)
-
-    @cached_property
-    def interruptions(self) -> DataFrame:
-        return self._read(OUTAGE, tables.INTERRUPTION).select(*tables.INTERRUPTION_COLUMNS)
+    def interruptions(self, *fields: str) -> DataFrame:
+        return self._read(OUTAGE, tables.INTERRUPTION).select(*facts.ORDER_NUMBER, *fields)
 
-    @cached_property
-    def called_occurrences(self) -> DataFrame:
-        number = f"{facts.occurrence_no_of('occurrence_key')} AS occurrence_no"
-        return self.occurrences.where("NOT is_surrogate").selectExpr("*", number)
+    def called_occurrences(self, *columns: str) -> DataFrame:
+        return (
+            self._read(OUTAGE, tables.OCCURRENCE)
+            .where(~F.col("is_surrogate"))
+            .withColumn("occurrence_no", facts.occurrence_no_of("occurrence_key"))
+            .select(*columns)
+        )
 
-    @cached_property
-    def occurrences(self) -> DataFrame:
-        return self._read(OUTAGE, tables.OCCURRENCE).select(*tables.OCCURRENCE_COLUMNS)
+    def occurrences(self, *columns: str) -> DataFrame:
+        return self._read(OUTAGE, tables.OCCURRENCE).select(*(columns or tables.OCCURRENCE_COLUMNS))
 
     @cached_property
     def places(self) -> DataFrame:

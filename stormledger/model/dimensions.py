@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stormledger.functions.causes import LEVELS, cause_levels
-from stormledger.functions.sql import literal, named
+from stormledger.functions.columns import aliased
 from stormledger.functions.text import strip
 from stormledger.operators.frames import with_row
 from stormledger.operators.picking import first_per_key, last_per_key
 
+# The code and the name of an unknown municipality or network set.
 UNKNOWN_CODE = "0000000"
 UNKNOWN_NAME = "Não identificado"
 
-HAS_MUNICIPALITY = f"municipality_code <> {literal(UNKNOWN_CODE)}"
-HAS_NETWORK_SET = f"set_code <> {literal(UNKNOWN_CODE)}"
 
-# A cause's id follows from its levels, so it is stable across rebuilds and facts need no lookup.
-CAUSE_ID = "xxhash64(" + ", ".join(f"{level} IS NULL, {level}" for level in LEVELS) + ")"
+def has_municipality() -> Column:
+    """Condition: a row's municipality is known."""
+    return F.col("municipality_code") != UNKNOWN_CODE
+
+
+def has_network_set() -> Column:
+    """Condition: a row's network set is known."""
+    return F.col("set_code") != UNKNOWN_CODE
+
+
+def cause_id() -> Column:
+    """The id of a row's cause. As it follows from the levels, facts need not look it up."""
+    # A hash skips nulls, so whether a level is null is hashed too.
+    return F.xxhash64(*(part for level in LEVELS for part in (F.isnull(level), level)))
 
 
 def municipality_dimension(entries: DataFrame, default_state: str) -> DataFrame:
@@ -25,16 +37,14 @@ def municipality_dimension(entries: DataFrame, default_state: str) -> DataFrame:
 
     Codes are stripped and stay text. The first line of a repeated code wins.
     """
-    state = "state" if "state" in entries.columns else literal(default_state)
-    usable = entries.selectExpr(
-        f"{strip('municipality_code')} AS municipality_code",
-        "line_no",
-        "municipality_name",
-        f"{state} AS state",
-    ).where(f"municipality_code <> '' AND {HAS_MUNICIPALITY}")
-    listed = first_per_key(usable, ["municipality_code"], ["line_no", "municipality_name", "state"])
+    if "state" not in entries.columns:
+        entries = entries.withColumn("state", F.lit(default_state))
+    usable = entries.withColumn("municipality_code", strip("municipality_code")).where(
+        ~F.col("municipality_code").isin("", UNKNOWN_CODE)
+    )
+    attributes = ["municipality_name", "state"]
     return with_row(
-        listed.drop("line_no"),
+        first_per_key(usable, ["municipality_code"], ["line_no", *attributes], keep=attributes),
         municipality_code=UNKNOWN_CODE,
         municipality_name=UNKNOWN_NAME,
         state=None,
@@ -44,18 +54,14 @@ def municipality_dimension(entries: DataFrame, default_state: str) -> DataFrame:
 def cause_dimension(staged_interruptions: DataFrame) -> DataFrame:
     """One row per distinct four levels. A missing text splits into the unknown cause."""
     texts = with_row(staged_interruptions.select("cause_text"), cause_text=None).distinct()
-    causes = texts.select(*named(**cause_levels("cause_text"))).distinct()
-    return causes.selectExpr(f"{CAUSE_ID} AS cause_id", *LEVELS)
+    causes = texts.select(*aliased(cause_levels("cause_text"))).distinct()
+    return causes.select(cause_id().alias("cause_id"), *LEVELS)
 
 
 def network_set_dimension(staged_interruptions: DataFrame) -> DataFrame:
     """One row per set with the name and size of its latest report; an undated one is the latest."""
-    reports = staged_interruptions.where(HAS_NETWORK_SET).selectExpr(
-        "set_code",
-        "started_at IS NULL AS undated",
-        "started_at",
-        "set_name",
-        "set_consumers AS total_consumers",
+    reports = staged_interruptions.where(has_network_set()).withColumns(
+        {"undated": F.col("started_at").isNull(), "total_consumers": F.col("set_consumers")}
     )
     latest = last_per_key(
         reports, ["set_code"], ["undated", "started_at", "set_name", "total_consumers"]

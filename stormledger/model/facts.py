@@ -7,15 +7,20 @@ Numbers start afresh with every yearly file. An interruption for which no call e
 
 A blackout puts a great many calls and interruptions under one occurrence. Both sides are therefore
 reduced to one row per key before they are joined, or the join is salted.
+
+Functions that take ``fields`` or ``columns`` read and shuffle only what these depend on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stormledger.functions.causes import cause_levels
-from stormledger.functions.sql import literal, literals
-from stormledger.model.dimensions import CAUSE_ID, UNKNOWN_CODE
+from stormledger.functions.causes import LEVELS, cause_levels
+from stormledger.functions.columns import ColumnOrName
+from stormledger.model.dimensions import UNKNOWN_CODE, cause_id
 from stormledger.operators.joins import join_dimension, join_lookup
 from stormledger.operators.picking import first_per_key
 from stormledger.storage.scratch import materialize
@@ -25,75 +30,92 @@ OCCURRENCE_NUMBER = ["occurrence_no", "file_year"]
 ORDER_NUMBER = ["order_no", "file_year"]
 
 # The columns that the model takes from a call and an interruption, in the order that breaks ties.
-CALL_FIELDS = ["started_at", "ended_at", "municipality_code", "prep_min", "travel_min", "work_min"]
-INTERRUPTION_FIELDS = ["started_at", "set_code", "cause_text", "ended_at", "consumers"]
-
-TOTAL_MIN = "prep_min + travel_min + work_min"
+CALL_FIELDS = ("started_at", "ended_at", "municipality_code", "prep_min", "travel_min", "work_min")
+INTERRUPTION_FIELDS = ("started_at", "set_code", "cause_text", "ended_at", "consumers")
+# The order that makes one of an occurrence's interruptions its first, with or without repeats.
+_FIRST_INTERRUPTION_ORDER = ("started_at", "order_no", "set_code", "cause_text")
 
 
-def key_of(number: str) -> str:
-    """A number together with its year, which makes it unique."""
-    return f"({number} || '_' || string(file_year))"
+def occurrence_no_of(order_no_or_key: ColumnOrName) -> Column:
+    """The occurrence number with which an order number or an occurrence key begins."""
+    return F.substring_index(order_no_or_key, "_", 1)
 
 
-def occurrence_no_of(order_no_or_key: str) -> str:
-    """The occurrence number with which an order number or an occurrence key begins."""
-    return f"substring_index({order_no_or_key}, '_', 1)"
+def with_occurrence_no(interruptions: DataFrame) -> DataFrame:
+    """Add the ``occurrence_no`` by which interruptions meet their calls."""
+    return interruptions.withColumn("occurrence_no", occurrence_no_of("order_no"))
 
 
-def first_calls(staged_calls: DataFrame) -> DataFrame:
-    """Each occurrence's earliest call and its number of ``calls``. Works on streams too."""
-    numbered = staged_calls.where("occurrence_no IS NOT NULL")
-    first = first_per_key(numbered, OCCURRENCE_NUMBER, CALL_FIELDS, calls="count(*)")
-    return first.selectExpr("file_year", "occurrence_no", "calls", *CALL_FIELDS)
+def numbered_calls(staged_calls: DataFrame) -> DataFrame:
+    """The calls that name their occurrence."""
+    return staged_calls.where(F.col("occurrence_no").isNotNull())
 
 
-def called_numbers(staged_calls: DataFrame) -> DataFrame:
-    """The distinct occurrence numbers of each year for which a call exists."""
-    return staged_calls.where("occurrence_no IS NOT NULL").select(*OCCURRENCE_NUMBER).distinct()
+def numbered_interruptions(staged_interruptions: DataFrame) -> DataFrame:
+    """The staged rows that can enter the model, with their ``occurrence_no``."""
+    return with_occurrence_no(staged_interruptions.where(F.col("order_no").isNotNull()))
 
 
-def with_occurrence_no(interruptions: DataFrame) -> DataFrame:
-    return interruptions.selectExpr("*", f"{occurrence_no_of('order_no')} AS occurrence_no")
+def unnumbered_interruptions(staged_interruptions: DataFrame) -> DataFrame:
+    """The staged rows that cannot enter the model, with the ``reason``."""
+    unnumbered = staged_interruptions.where(F.col("order_no").isNull())
+    return unnumbered.withColumn("reason", F.lit("no_order_no"))
 
 
-def distinct_interruptions(staged_interruptions: DataFrame) -> DataFrame:
-    """One row per year and order number: the earliest of its reports."""
-    numbered = staged_interruptions.where("order_no IS NOT NULL")
-    return first_per_key(numbered, ORDER_NUMBER, INTERRUPTION_FIELDS)
+def first_calls(staged_calls: DataFrame, fields: Collection[str] = CALL_FIELDS) -> DataFrame:
+    """Each occurrence's number of ``calls`` and the ``fields`` of the earliest one."""
+    calls = numbered_calls(staged_calls)
+    first = first_per_key(calls, OCCURRENCE_NUMBER, CALL_FIELDS, keep=fields, calls=F.count("*"))
+    return first.select("file_year", "occurrence_no", "calls", *fields)
 
 
-def unnumbered_interruptions(staged_interruptions: DataFrame) -> DataFrame:
-    """The staged rows that cannot enter the model, with the ``reason``."""
-    unnumbered = staged_interruptions.where("order_no IS NULL")
-    return unnumbered.selectExpr("*", "'no_order_no' AS reason")
+def called_numbers(staged_calls: DataFrame) -> DataFrame:
+    """The distinct occurrence numbers of each year for which a call exists."""
+    return numbered_calls(staged_calls).select(*OCCURRENCE_NUMBER).distinct()
 
 
-def interruption_fact(
-    interruptions: DataFrame, called: DataFrame, probe: DataFrame | None = None
+def distinct_interruptions(
+    staged_interruptions: DataFrame, fields: Collection[str] = INTERRUPTION_FIELDS
 ) -> DataFrame:
-    """Link distinct interruptions to their occurrence if it is ``called``, else to a surrogate.
+    """One row per year and order number with the ``fields`` of the earliest of its reports."""
+    numbered = numbered_interruptions(staged_interruptions)
+    return first_per_key(numbered, ORDER_NUMBER, INTERRUPTION_FIELDS, keep=fields)
 
-    ``probe`` may be the staged rows behind the interruptions, where hot keys are cheaper to find.
+
+def interruption_fact(staged_interruptions: DataFrame, called: DataFrame) -> DataFrame:
+    """Each interruption once, linked to its occurrence if that is ``called``, else to a surrogate.
+
+    The join brings an order number's repeats together, so unless it has to be salted, removing
+    them afterwards takes no second shuffle.
     """
-    linked = join_by_occurrence(interruptions, called.selectExpr("*", "true AS called"), probe)
-    return linked.selectExpr(
-        "*",
-        "called IS NOT NULL AS matched",
-        f"{key_of('if(matched, occurrence_no, order_no)')} AS occurrence_key",
-    ).selectExpr(*INTERRUPTION_COLUMNS)
+    linked = join_by_occurrence(
+        numbered_interruptions(staged_interruptions), called.withColumn("has_call", F.lit(True))
+    )
+    keys = [*OCCURRENCE_NUMBER, "order_no"]
+    earliest = first_per_key(linked, keys, INTERRUPTION_FIELDS, matched=F.count("has_call") > 0)
+    number = F.when(F.col("matched"), F.col("occurrence_no")).otherwise(F.col("order_no"))
+    return earliest.withColumn("occurrence_key", _key_of(number)).select(*INTERRUPTION_COLUMNS)
+
+
+def unmatched_interruptions(staged_interruptions: DataFrame, called: DataFrame) -> DataFrame:
+    """The staged rows, repeats included, whose occurrence number is not ``called``."""
+    return join_by_occurrence(numbered_interruptions(staged_interruptions), called, "left_anti")
 
 
 def join_by_occurrence(
-    interruptions: DataFrame, lookup: DataFrame, probe: DataFrame | None = None
+    interruptions: DataFrame, lookup: DataFrame, how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:
-    """Left join rows with an order number to a lookup with one row per occurrence."""
+    """Join rows with an order number to a lookup with one row per occurrence.
+
+    ``probe`` may be the staged rows behind the interruptions, where hot keys are cheaper to find.
+    """
+    # Staged rows may be exact copies, which only the split that they were read from tells apart.
     return join_lookup(
         with_occurrence_no(interruptions),
         lookup,
         OCCURRENCE_NUMBER,
-        "left",
-        spread_by="order_no",
+        how,
+        spread_by=F.hash(F.spark_partition_id(), "order_no"),
         probe=None if probe is None else with_occurrence_no(probe),
     )
 
@@ -104,74 +126,96 @@ def join_few_by_occurrence(few_interruptions: DataFrame, lookup: DataFrame) -> D
     Its numbers become a filter that reaches the scans, so only their lookup rows are computed.
     """
     few = materialize(with_occurrence_no(few_interruptions))
-    numbers = literals(row.occurrence_no for row in few.select("occurrence_no").collect())
-    wanted = lookup.where(f"occurrence_no IN ({numbers or 'NULL'})")
-    return few.join(wanted, OCCURRENCE_NUMBER, "left")
+    numbers = [row.occurrence_no for row in few.select("occurrence_no").collect()]
+    return few.join(lookup.where(F.col("occurrence_no").isin(numbers)), OCCURRENCE_NUMBER, "left")
 
 
 def called_occurrences(
-    interruptions: DataFrame, staged_calls: DataFrame, municipalities: DataFrame
+    interruptions: DataFrame,
+    staged_calls: DataFrame,
+    municipalities: DataFrame,
+    columns: Sequence[str],
 ) -> DataFrame:
-    """The occurrences that have both a call and an interruption, with their ``occurrence_no``.
+    """The occurrences with both a call and an interruption. A column may be ``occurrence_no``.
 
     Place and times come from the first call, network set and cause from the first interruption.
     That is the same row before and after repeats are removed, so staged interruptions will do.
     """
     first_interruptions = first_per_key(
-        with_occurrence_no(interruptions.where("order_no IS NOT NULL")),
+        numbered_interruptions(interruptions),
         OCCURRENCE_NUMBER,
-        ["started_at", "order_no", "set_code", "cause_text"],
-    ).drop("started_at", "order_no")
-    listed = municipalities.selectExpr("municipality_code", "municipality_code AS listed_code")
-    paired = first_interruptions.join(first_calls(staged_calls), OCCURRENCE_NUMBER)
-    located = join_dimension(
-        paired, listed, ["municipality_code"], "left", spread_by="occurrence_no", probe=staged_calls
-    )
-    return _as_occurrences(
-        located,
-        occurrence_key=key_of("occurrence_no"),
-        occurrence_no="occurrence_no",
-        is_surrogate="false",
-        municipality_code=f"coalesce(listed_code, {literal(UNKNOWN_CODE)})",
+        _FIRST_INTERRUPTION_ORDER,
+        keep=_interruption_fields_behind(columns),
     )
+    calls = first_calls(staged_calls, [field for field in CALL_FIELDS if field in columns])
+    paired = first_interruptions.join(calls, OCCURRENCE_NUMBER)
+    if "municipality_code" in columns:
+        paired = _with_listed_municipality(paired, municipalities, probe=staged_calls)
+    return _as_occurrences(paired, columns, is_surrogate=False)
 
 
-def with_surrogates(called: DataFrame, linked_interruptions: DataFrame) -> DataFrame:
-    """The called occurrences, and one without place or times for each unmatched interruption."""
-    unknown = {name: f"CAST(NULL AS {OCCURRENCE_COLUMNS[name]})" for name in CALL_FIELDS}
-    unknown["municipality_code"] = literal(UNKNOWN_CODE)
-    unmatched = linked_interruptions.where("NOT matched")
-    surrogates = _as_occurrences(unmatched, is_surrogate="true", **unknown)
-    return called.drop("occurrence_no").unionByName(surrogates)
+def surrogate_occurrences(unmatched: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """An occurrence without place or times for each of the interruptions, which may repeat."""
+    unknown = {field: F.lit(None).cast(OCCURRENCE_COLUMNS[field]) for field in CALL_FIELDS}
+    unknown["municipality_code"] = F.lit(UNKNOWN_CODE)
+    once = distinct_interruptions(unmatched, _interruption_fields_behind(columns))
+    return _as_occurrences(once.withColumns(unknown), columns, is_surrogate=True)
 
 
 def occurrence_fact(
     linked_interruptions: DataFrame, staged_calls: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
     """The occurrences, called and surrogate, behind stored rows of the interruption fact."""
-    called = called_occurrences(linked_interruptions.where("matched"), staged_calls, municipalities)
-    return with_surrogates(called, linked_interruptions)
+    columns = list(OCCURRENCE_COLUMNS)
+    matched = linked_interruptions.where(F.col("matched"))
+    unmatched = linked_interruptions.where(~F.col("matched"))
+    called = called_occurrences(matched, staged_calls, municipalities, columns)
+    return called.unionByName(surrogate_occurrences(unmatched, columns))
 
 
 def with_occurrence_ids(occurrences: DataFrame) -> DataFrame:
     """Add the ids that the stored occurrence table carries."""
-    return occurrences.selectExpr(
-        "*", f"{_id_of('occurrence_key')} AS occurrence_id", f"{CAUSE_ID} AS cause_id"
-    )
+    ids = {"occurrence_id": _id_of("occurrence_key"), "cause_id": cause_id()}
+    return occurrences.withColumns(ids)
 
 
 def with_interruption_ids(interruptions: DataFrame) -> DataFrame:
     """Add the id that the stored interruption table carries."""
-    return interruptions.selectExpr("*", f"{_id_of(key_of('order_no'))} AS interruption_id")
+    return interruptions.withColumn("interruption_id", _id_of(_key_of("order_no")))
 
 
-def _as_occurrences(rows: DataFrame, **values: str) -> DataFrame:
-    columns = {name: name for name in OCCURRENCE_COLUMNS}
-    columns.update(cause_levels("cause_text"), **values)
-    columns["set_code"] = f"coalesce(set_code, {literal(UNKNOWN_CODE)})"
-    return rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+def _interruption_fields_behind(columns: Collection[str]) -> set[str]:
+    sources = {"set_code": "set_code"} | dict.fromkeys(LEVELS, "cause_text")
+    return {sources[column] for column in columns if column in sources}
+
+
+def _with_listed_municipality(
+    occurrences: DataFrame, municipalities: DataFrame, probe: DataFrame
+) -> DataFrame:
+    """Replace the municipality codes that the dimension lacks by that of its unknown member."""
+    code = "municipality_code"
+    listed = municipalities.select(code, F.col(code).alias("listed_code"))
+    found = join_dimension(
+        occurrences, listed, [code], "left", spread_by="occurrence_no", probe=probe
+    )
+    return found.withColumn(code, F.coalesce("listed_code", F.lit(UNKNOWN_CODE)))
+
+
+def _as_occurrences(rows: DataFrame, columns: Sequence[str], is_surrogate: bool) -> DataFrame:
+    key = _key_of("order_no" if is_surrogate else "occurrence_no")
+    derived = {"occurrence_key": key, "is_surrogate": F.lit(is_surrogate)}
+    if "set_code" in rows.columns:
+        derived["set_code"] = F.coalesce("set_code", F.lit(UNKNOWN_CODE))
+    if "cause_text" in rows.columns:
+        derived |= cause_levels("cause_text")
+    return rows.withColumns(derived).select(*columns)
+
+
+def _key_of(number: ColumnOrName) -> Column:
+    """A number together with its year, which makes it unique."""
+    return F.concat(number, F.lit("_"), F.col("file_year").cast("string"))
 
 
-def _id_of(key: str) -> str:
+def _id_of(key: ColumnOrName) -> Column:
     """A fixed-width id that needs no sequence. Among billions of facts, 64 bits would collide."""
-    return f"unhex(md5({key}))"
+    return F.unhex(F.md5(key))

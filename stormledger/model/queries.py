@@ -30,7 +30,7 @@ def first_call_per_occurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_occurrence_fact(spark: SparkSession, folder: str) -> DataFrame:
     """One row per called occurrence with an interruption, and per interruption without a call."""
-    return open_model(spark, folder).occurrences
+    return open_model(spark, folder).occurrences()
 
 
 def build_station_dimension(spark: SparkSession, folder: str) -> DataFrame:

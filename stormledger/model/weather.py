@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import is_finite
-from stormledger.functions.sql import literal, named
 from stormledger.operators.picking import first_per_key, last_per_key
 from stormledger.operators.spatial import nearest
-from stormledger.sources.station_files import FILE_KEY, accepted
+from stormledger.sources.station_files import FILE_KEY, accepted, parse_readings
 from stormledger.storage.tables import MEASURE, MUNICIPALITY_STATION, STATION
 from stormledger.study import Study
 
 STATIONS_PER_MUNICIPALITY = 3
 
+_ROLLED_UP_MEASURES = ("rain_mm", "gust_ms", "temp_max_c", "temp_min_c")
+
 
 def station_dimension(station_files: DataFrame) -> DataFrame:
     """One row per station and year, since stations move. Of its files, the last by name wins."""
@@ -23,66 +25,66 @@ def station_dimension(station_files: DataFrame) -> DataFrame:
         station_files,
         ["station_code", "file_year"],
         ["file_name", "station_name", "latitude", "longitude", "altitude"],
-        file_count="count(*)",
+        file_count=F.count("*"),
     )
-    return latest.selectExpr(*STATION.columns)
+    return latest.select(*STATION.columns)
 
 
 def roll_up_days(
     hours: DataFrame, study: Study, keys: Sequence[str] = ("station_code",)
 ) -> DataFrame:
-    """Roll a table or stream of UTC hours up to the local days of the study.
+    """Roll UTC hours up to the local days of the study.
 
     A day begins in one yearly file and may end in the next, so give all years together. What was
     not measured stays null, and the counts of hours say how much each figure rests on.
     """
-    local_hour = f"int(left(hour_utc, 2)) + {study.utc_offset_hours}"
-    in_period = f"local_date BETWEEN {literal(study.first_day)} AND {literal(study.last_day)}"
+    local_hour = F.substring("hour_utc", 1, 2).try_cast("int") + study.utc_offset_hours
     return (
-        hours.selectExpr("*", f"date_add(date_utc, int(floor(({local_hour}) / 24))) AS local_date")
-        .where(in_period)
+        hours.withColumn("local_date", F.date_add("date_utc", F.floor(local_hour / 24).cast("int")))
+        .where(study.covers("local_date"))
         .groupBy(*keys, "local_date")
         .agg(
-            *named(
-                rain_mm=f"try_cast(sum(rain_mm) AS {MEASURE})",
-                rain_hours="count(rain_mm)",
-                gust_max_ms="max(gust_ms)",
-                gust_hours="count(gust_ms)",
-                temp_max_c="max(temp_max_c)",
-                temp_min_c="min(temp_min_c)",
-                temp_hours="count(temp_max_c)",
-            )
+            F.sum("rain_mm").try_cast(MEASURE).alias("rain_mm"),
+            F.count("rain_mm").alias("rain_hours"),
+            F.max("gust_ms").alias("gust_max_ms"),
+            F.count("gust_ms").alias("gust_hours"),
+            F.max("temp_max_c").alias("temp_max_c"),
+            F.min("temp_min_c").alias("temp_min_c"),
+            F.count("temp_max_c").alias("temp_hours"),
         )
     )
 
 
-def with_station(file_days: DataFrame, files: DataFrame) -> DataFrame:
-    """Days rolled up per file with their station's code; those of refused files drop out.
+def combine_days(partial_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine the parts of a day that were rolled up apart, in different files or batches."""
+    return partial_days.groupBy(*keys, "local_date").agg(
+        F.sum("rain_mm").try_cast(MEASURE).alias("rain_mm"),
+        F.sum("rain_hours").alias("rain_hours"),
+        F.max("gust_max_ms").alias("gust_max_ms"),
+        F.sum("gust_hours").alias("gust_hours"),
+        F.max("temp_max_c").alias("temp_max_c"),
+        F.min("temp_min_c").alias("temp_min_c"),
+        F.sum("temp_hours").alias("temp_hours"),
+    )
+
+
+def file_days(lines: DataFrame, study: Study) -> DataFrame:
+    """The lines of weather files rolled up per file and local day, whatever the file's status."""
+    return roll_up_days(parse_readings(lines, study, _ROLLED_UP_MEASURES), study, FILE_KEY)
+
+
+def station_days(days_by_file: DataFrame, files: DataFrame) -> DataFrame:
+    """The days of the accepted files, combined per station.
 
     A file has at most one row per day here, however many lines it has, so no key is hot.
     """
-    return file_days.join(accepted(files).select(*FILE_KEY, "station_code"), FILE_KEY)
-
-
-def combine_days(partial_days: DataFrame, **aggregates: str) -> DataFrame:
-    """Combine the parts of a station's day that come from different files."""
-    return partial_days.groupBy("station_code", "local_date").agg(
-        *named(
-            rain_mm=f"try_cast(sum(rain_mm) AS {MEASURE})",
-            rain_hours="sum(rain_hours)",
-            gust_max_ms="max(gust_max_ms)",
-            gust_hours="sum(gust_hours)",
-            temp_max_c="max(temp_max_c)",
-            temp_min_c="min(temp_min_c)",
-            temp_hours="sum(temp_hours)",
-            **aggregates,
-        )
-    )
+    stations = accepted(files).select(*FILE_KEY, "station_code")
+    return combine_days(days_by_file.join(stations, FILE_KEY), ["station_code"])
 
 
 def located_places(points: DataFrame) -> DataFrame:
     """The municipalities whose centre is known."""
-    return points.where(f"{is_finite('latitude')} AND {is_finite('longitude')}")
+    return points.where(is_finite("latitude") & is_finite("longitude"))
 
 
 def station_links(
@@ -92,7 +94,7 @@ def station_links(
     links = nearest(
         places, "municipality_code", stations, "station_code", count=count, per=["file_year"]
     )
-    return links.selectExpr(*MUNICIPALITY_STATION.columns)
+    return links.select(*MUNICIPALITY_STATION.columns)
 
 
 def municipality_days(
@@ -103,9 +105,9 @@ def municipality_days(
     With ``measured``, a station has reported only if it has a value in that column. All figures of
     a day come from one station. Days without a station within reach are left out.
     """
-    days = daily_weather.where(f"{measured} IS NOT NULL") if measured else daily_weather
-    candidates = links.where(f"distance_km <= {literal(float(reach_km))}").join(
-        days.selectExpr("*", "year(local_date) AS file_year"), ["station_code", "file_year"]
+    days = daily_weather.where(F.col(measured).isNotNull()) if measured else daily_weather
+    candidates = links.where(F.col("distance_km") <= reach_km).join(
+        days.withColumn("file_year", F.year("local_date")), ["station_code", "file_year"]
     )
     return first_per_key(
         candidates,

@@ -5,9 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
-from stormledger.operators.frames import spread_to_rows
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.sizing import has_few_rows
 from stormledger.storage.scratch import materialize
@@ -28,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not _can_finish(edges):
         merged = materialize(_least_neighbours(edges, seed=len(merges)))
-        edges = materialize(_simplified(_relabel(_relabel(edges, "a", merged), "b", merged, edges)))
+        contracted = _relabel(_relabel(edges, "a", merged), "b", merged, probe=edges)
+        edges = materialize(_simplified(contracted))
         merges.append(merged)
 
     labels = _label_in_one_task(edges)
@@ -38,7 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
+    return (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
 
 
 def _can_finish(edges: DataFrame) -> bool:
@@ -46,19 +50,25 @@ def _can_finish(edges: DataFrame) -> bool:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    least = f"least(struct(xxhash64({seed}, a), a AS node), struct(xxhash64({seed}, b), b AS node))"
-    ends = spread_to_rows(edges, [f"{least} AS choice"], [{"node": "a"}, {"node": "b"}])
-    return ends.groupBy("node").agg(*named(component="min(choice).node"))
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+        .groupBy("node")
+        .agg(F.min("choice")["node"].alias("component"))
+    )
 
 
 def _relabel(
-    rows: DataFrame, column: str, labels: DataFrame, probe: DataFrame | None = None
+    pairs: DataFrame, column: str, labels: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the nodes in ``column`` by their components, where they have one."""
-    others = [other for other in rows.columns if other != column]
-    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
-    joined = join_lookup(rows, lookup, [column], "left", spread_by=others[0], probe=probe)
-    return joined.selectExpr(*others, f"coalesce(_label, {column}) AS {column}")
+    """Replace the nodes in one of two columns by their components, where they have one."""
+    (other,) = set(pairs.columns) - {column}
+    lookup = labels.withColumnsRenamed({"component": "_label", "node": column})
+    joined = join_lookup(pairs, lookup, [column], "left", spread_by=other, probe=probe)
+    return joined.select(other, F.coalesce("_label", column).alias(column))
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:

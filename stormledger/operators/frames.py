@@ -5,25 +5,32 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stormledger.functions.sql import literal, literals, named
+from stormledger.functions.columns import ColumnOrName
 from stormledger.operators.sizing import is_small
 from stormledger.storage.scratch import materialize
 
 
 def fixed_rows(
-    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Iterable] = ()
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()
 ) -> DataFrame:
-    """A few constant rows as part of the plan, so that no Python worker has to produce them.
+    """A few constant rows as part of the plan.
 
-    ``columns`` maps names to types.
+    Unlike ``createDataFrame`` this starts no Python worker, and Spark knows the result's size.
     """
-    typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-    values = ", ".join(f"({literals(row)})" for row in rows)
-    placeholder = f"({literals([None] * len(columns))})"
-    source = f"VALUES {values or placeholder} AS fixed({', '.join(columns)})"
-    return spark.sql(f"SELECT {typed} FROM {source} WHERE {bool(values)}")
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    rows = list(rows)
+    if not rows:
+        return fixed_rows(spark, schema, [[None] * len(schema)]).limit(0)
+    constants = [
+        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(schema, row)}
+        for row in rows
+    ]
+    return spread_to_rows(spark.range(1, numPartitions=1), [], constants)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,31 +40,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_tagged(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the frames, each led by a ``column`` that names its frame."""
-    return union_all(
-        frame.selectExpr(f"{literal(tag)} AS {column}", "*") for tag, frame in frames.items()
-    )
+    return union_all(frame.select(F.lit(tag).alias(column), "*") for tag, frame in frames.items())
 
 
 def with_row(rows: DataFrame, **values: str | int | None) -> DataFrame:
     """The rows and one more, such as the member of a dimension that stands for the unknown."""
-    columns = dict(rows.dtypes)
-    return rows.union(fixed_rows(rows.sparkSession, columns, [[values[name] for name in columns]]))
+    row = [values[name] for name in rows.columns]
+    return rows.union(fixed_rows(rows.sparkSession, rows.schema, [row]))
 
 
 def with_grand_total(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over all rows. Only small inputs meet in one task for that."""
     if is_small(rows):
-        return rows.selectExpr("*", f"sum({column}) OVER () AS {name}")
+        return rows.withColumn(name, F.sum(column).over(Window.partitionBy()))
     rows = materialize(rows)
-    return rows.withColumn(name, rows.agg(*named(total=f"sum({column})")).scalar())
+    return rows.withColumn(name, rows.agg(F.sum(column)).scalar())
 
 
 def spread_to_rows(
-    rows: DataFrame, keep: Sequence[str], parts: Iterable[Mapping[str, str]]
+    rows: DataFrame, keep: Sequence[ColumnOrName], parts: Sequence[Mapping[str, ColumnOrName]]
 ) -> DataFrame:
-    """Turn each row into one row per part. Every part maps the same new columns to expressions."""
-    structs = ", ".join(
-        "struct(" + ", ".join(f"{value} AS {name}" for name, value in part.items()) + ")"
-        for part in parts
-    )
-    return rows.selectExpr(*keep, f"inline(array({structs}))")
+    """Turn each row into one row per part. Every part fills the same new columns and types."""
+    names = list(parts[0])
+    values = [part[name] for part in parts for name in names]
+    return rows.select(*keep, F.stack(F.lit(len(parts)), *values).alias(*names))

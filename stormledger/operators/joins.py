@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.functions.columns import ColumnOrName, all_of
 from stormledger.operators.sizing import (
     has_few_rows,
     hot_key_condition,
@@ -23,9 +24,8 @@ def join_null_safe(
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    condition = all_of(F.equal_null(key, other) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def join_lookup(
@@ -34,28 +34,30 @@ def join_lookup(
     keys: Sequence[str],
     how: str,
     *,
-    spread_by: str,
+    spread_by: ColumnOrName,
     probe: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many ``rows`` to a ``lookup`` with few rows per key.
 
-    A lookup that proves small is broadcast. Otherwise the rows of a hot key are salted by the
-    expression ``spread_by`` and its lookup rows are repeated for each salt, while other keys join
-    as usual. ``probe`` is a frame with roughly the keys of ``rows`` that is cheaper to sample.
+    A lookup that proves small is broadcast. Otherwise the rows of a hot key are salted by
+    ``spread_by`` and its lookup rows are repeated for each salt, while other keys join as usual.
+    ``probe`` is a frame with roughly the keys of ``rows`` that is cheaper to sample.
     """
+    join = join_null_safe if null_safe else DataFrame.join
     if is_small(rows):
-        return rows.join(lookup, list(keys), how)
+        return join(rows, lookup, list(keys), how)
     if has_few_rows(lookup, MAX_BROADCAST_ROWS):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return join(rows, F.broadcast(lookup), list(keys), how)
     is_hot = hot_key_condition(rows if probe is None else probe, keys)
     if is_hot is None:
-        return rows.join(lookup, list(keys), how)
+        return join(rows, lookup, list(keys), how)
 
     shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"if({is_hot}, {max(shuffle_partitions, _MIN_SALTS)}, 1)"
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salts = F.when(is_hot, max(shuffle_partitions, _MIN_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_dimension(
@@ -64,7 +66,7 @@ def join_dimension(
     keys: Sequence[str],
     how: str,
     *,
-    spread_by: str,
+    spread_by: ColumnOrName,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``join_lookup``, for a lookup that is usually small enough to spare ``rows`` a shuffle.

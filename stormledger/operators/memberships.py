@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
 from stormledger.operators.components import connected_components
 from stormledger.operators.joins import join_lookup
 from stormledger.storage.scratch import materialize
@@ -26,11 +26,13 @@ def tied_members(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     shared = materialize(_in_shared_groups(memberships, group))
     # A star around one member connects a group as well as all its pairs would.
-    labels = connected_components(shared.selectExpr("member AS a", "_hub AS b"))
-    sizes = labels.groupBy("component").agg(*named(members="count(*)", least_member="min(node)"))
+    labels = connected_components(shared.select("member", "_hub").toDF("a", "b"))
+    sizes = labels.groupBy("component").agg(
+        F.count("*").alias("members"), F.min("node").alias("least_member")
+    )
     tied = join_lookup(labels, sizes, ["component"], "inner", spread_by="node")
     return _count_partners(shared, group).join(
-        tied.selectExpr("node AS member", "members", "least_member"), "member"
+        tied.select(F.col("node").alias("member"), "members", "least_member"), "member"
     )
 
 
@@ -38,26 +40,24 @@ def _in_shared_groups(memberships: DataFrame, group: Sequence[str]) -> DataFrame
     distinct = memberships.distinct()
     groups = (
         distinct.groupBy(*group)
-        .agg(*named(_members="count(*)", _hub="min(member)"))
-        .where("_members > 1")
+        .agg(F.count("*").alias("_members"), F.min("member").alias("_hub"))
+        .where(F.col("_members") > 1)
     )
     return join_lookup(distinct, groups, group, "inner", spread_by="member", probe=memberships)
 
 
 def _count_partners(shared: DataFrame, group: Sequence[str]) -> DataFrame:
-    tiny = shared.where(f"_members <= {TINY_GROUP}").select(*group, "member")
+    is_tiny = F.col("_members") <= TINY_GROUP
+    tiny = shared.where(is_tiny).select(*group, "member")
+    large = shared.where(~is_tiny).select(*group, "member")
     met = (
         tiny.join(tiny.withColumnRenamed("member", "partner"), list(group))
         .select("member", "partner")
         .distinct()
     )
-    large = shared.where(f"_members > {TINY_GROUP}").select(*group, "member")
-    if large.isEmpty():
-        counts = met.selectExpr("member", "1L AS known")
-    else:
-        counts = _add_large_groups(met, large, group)
+    counts = _one_known_each(met) if large.isEmpty() else _add_large_groups(met, large, group)
     # Every member has also met itself.
-    return counts.groupBy("member").agg(*named(partners="sum(known) - 1"))
+    return counts.groupBy("member").agg((F.sum("known") - 1).alias("partners"))
 
 
 def _add_large_groups(met: DataFrame, large: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -66,9 +66,9 @@ def _add_large_groups(met: DataFrame, large: DataFrame, group: Sequence[str]) ->
     Members of the very same large groups form a circle and know the same members through them, so
     these are listed once per circle. Circles are told by a 128-bit fingerprint of their groups.
     """
-    hashes = ", ".join(f"bit_xor(xxhash64({seed}, {', '.join(group)}))" for seed in (1, 2))
-    circles = materialize(large.groupBy("member").agg(*named(circle=f"concat_ws(':', {hashes})")))
-    speakers = circles.groupBy("circle").agg(*named(member="min(member)"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *group)) for seed in (1, 2)]
+    circles = materialize(large.groupBy("member").agg(F.concat_ws(":", *halves).alias("circle")))
+    speakers = circles.groupBy("circle").agg(F.min("member").alias("member"))
     circle_groups = speakers.join(large, "member").drop("member")
     partners = large.withColumnRenamed("member", "partner")
     circle_partners = materialize(
@@ -76,11 +76,13 @@ def _add_large_groups(met: DataFrame, large: DataFrame, group: Sequence[str]) ->
         .select("circle", "partner")
         .distinct()
     )
-    circle_sizes = circle_partners.groupBy("circle").agg(*named(known="count(*)"))
+    circle_sizes = circle_partners.groupBy("circle").agg(F.count("*").alias("known"))
     through_circle = join_lookup(circles, circle_sizes, ["circle"], "inner", spread_by="member")
     only_elsewhere = join_lookup(met, circles, ["member"], "left", spread_by="partner").join(
         circle_partners, ["circle", "partner"], "left_anti"
     )
-    return through_circle.select("member", "known").unionByName(
-        only_elsewhere.selectExpr("member", "1L AS known")
-    )
+    return through_circle.select("member", "known").unionByName(_one_known_each(only_elsewhere))
+
+
+def _one_known_each(pairs: DataFrame) -> DataFrame:
+    return pairs.select("member", F.lit(1).alias("known"))

@@ -1,40 +1,51 @@
-"""Choosing one row per key by a stated order."""
+"""Choosing one row per key by a stated order.
+
+These are aggregations rather than windows, so each task forwards one candidate per key however
+often the key repeats. The choice depends on values alone, so a retried task makes the same one.
+Naming the most selective key first makes the sorting cheaper.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
+from stormledger.functions.columns import aliased
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    keep: Collection[str] | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """The ``order`` columns of each key's least row, nulls last, and any other ``aggregates``.
+    """Per key, any ``aggregates`` and the ``order`` columns of its least row, nulls last.
 
-    This is an aggregation rather than a window, so each task forwards one candidate per key
-    however often the key repeats, and it works on streams. The choice depends on values alone, so
-    a retried task makes the same one. Naming the most selective key first makes sorting cheaper.
+    With ``keep``, only those of the order columns are returned. The ones after the last of them
+    can no longer change the result and are not even read, which Spark could not work out itself.
     """
-    fields = [f"{column} IS NULL AS no_{column}, {column}" for column in order]
-    return _pick(rows, keys, order, f"min(struct({', '.join(fields)}))", aggregates)
+    kept = [column for column in order if keep is None or column in keep]
+    deciding = order[: order.index(kept[-1]) + 1] if kept else []
+    if len(deciding) > 1:
+        nulls_last = [field for column in deciding for field in (F.isnull(column), column)]
+        least = F.min(F.struct(*nulls_last))
+        return _per_key(rows, keys, aggregates | {column: least[column] for column in kept})
+    return _per_key(rows, keys, aggregates | {column: F.min(column) for column in kept})
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Like ``first_per_key`` for the greatest row. Here too, a null loses to any value."""
-    return _pick(rows, keys, order, f"max(struct({', '.join(order)}))", aggregates)
+    greatest = F.max(F.struct(*order))
+    return _per_key(rows, keys, aggregates | {column: greatest[column] for column in order})
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choice: str,
-    aggregates: dict[str, str],
-) -> DataFrame:
-    picked = rows.groupBy(*keys).agg(*named(picked=choice, **aggregates))
-    return picked.selectExpr(*keys, *aggregates, *(f"picked.{column}" for column in order))
+def _per_key(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
+    if not aggregates:
+        return rows.select(*keys).distinct()
+    return rows.groupBy(*keys).agg(*aliased(aggregates))

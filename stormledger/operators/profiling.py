@@ -4,71 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from stormledger.functions.columns import aliased
 from stormledger.functions.numbers import percent
-from stormledger.functions.sql import literal, named
 from stormledger.operators.frames import spread_to_rows
 from stormledger.operators.statistics import Percentile, summarize
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its position, type and share of nulls, from a single pass."""
-    filled = {f"_filled{number}": f"count(`{name}`)" for number, name in enumerate(rows.columns)}
-    columns = [
-        {
-            "ordinal_no": literal(number),
-            "column_name": literal(name),
-            "column_type": literal(data_type),
-            "row_count": "_rows",
-            "filled": count,
-            "missing_pct": percent(f"_rows - {count}", "_rows"),
-        }
-        for number, ((name, data_type), count) in enumerate(zip(rows.dtypes, filled), 1)
-    ]
-    return spread_to_rows(rows.agg(*named(_rows="count(*)", **filled)), [], columns)
+    counts = rows.agg(
+        F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled")
+    )
+    names, types = (F.lit(list(each)) for each in zip(*rows.dtypes))
+    place = F.col("place")
+    return counts.select("row_count", F.posexplode("filled").alias("place", "filled")).select(
+        (place + 1).alias("ordinal_no"),
+        names[place].alias("column_name"),
+        types[place].alias("column_type"),
+        "row_count",
+        "filled",
+        percent(F.col("row_count") - F.col("filled"), "row_count").alias("missing_pct"),
+    )
 
 
-def describe(rows: DataFrame, measures: Mapping[str, str], label: str, unit: str) -> DataFrame:
+def describe(rows: DataFrame, measures: Mapping[str, Column], label: str, unit: str) -> DataFrame:
     """One row per named measure: how many values it has, their moments, extremes and quartiles.
 
     ``label`` names the first column, and ``unit`` ends the names of the figures.
     """
-
-    def figures(measure: str) -> dict[str, Percentile | str]:
-        value = f"`{measure}`"
-        return {
-            "measured": f"count({value})",
-            f"mean_{unit}": f"avg({value})",
-            f"stddev_{unit}": f"stddev_samp({value})",
-            f"least_{unit}": f"min({value})",
-            f"q1_{unit}": Percentile(value, 0.25),
-            f"median_{unit}": Percentile(value, 0.5),
-            f"q3_{unit}": Percentile(value, 0.75),
-            f"greatest_{unit}": f"max({value})",
+    statistics, parts = {}, []
+    for measure in measures:
+        figures = {
+            "measured": F.count(measure),
+            f"mean_{unit}": F.avg(measure),
+            f"stddev_{unit}": F.stddev_samp(measure),
+            f"least_{unit}": F.min(measure),
+            f"q1_{unit}": Percentile(measure, 0.25),
+            f"median_{unit}": Percentile(measure, 0.5),
+            f"q3_{unit}": Percentile(measure, 0.75),
+            f"greatest_{unit}": F.max(measure),
         }
-
-    statistics = {
-        f"{measure}_{name}": figure
-        for measure in measures
-        for name, figure in figures(measure).items()
-    }
-    parts = [
-        {label: literal(measure), **{name: f"{measure}_{name}" for name in figures(measure)}}
-        for measure in measures
-    ]
-    return spread_to_rows(summarize(rows.select(*named(**measures)), [], **statistics), [], parts)
+        statistics |= {f"{measure}_{name}": figure for name, figure in figures.items()}
+        parts.append({label: F.lit(measure)} | {name: f"{measure}_{name}" for name in figures})
+    return spread_to_rows(summarize(rows.select(*aliased(measures)), [], **statistics), [], parts)
 
 
-def value_counts(rows: DataFrame, labels: Mapping[str, str], weight: str = "1") -> DataFrame:
-    """Count the values of several expressions in one pass: ``panel``, ``label`` and ``events``.
+def value_counts(counted: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
+    """Add up the ``count`` of rows by several labels in one pass: panel, label and ``events``.
 
-    ``labels`` maps the name of each panel to its expression. Null is a label too. ``weight`` is
-    how many events a row stands for.
+    ``labels`` maps the name of each panel to its label. Null is a label too.
     """
-    panels = [{"panel": literal(panel), "label": label} for panel, label in labels.items()]
+    panels = [{"panel": F.lit(panel), "label": label} for panel, label in labels.items()]
     return (
-        spread_to_rows(rows, [f"{weight} AS _weight"], panels)
+        spread_to_rows(counted, ["count"], panels)
         .groupBy("panel", "label")
-        .agg(*named(events="sum(_weight)"))
+        .agg(F.sum("count").alias("events"))
     )

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named, over_earlier_rows
+from stormledger.functions.columns import ColumnOrName
 from stormledger.operators.joins import join_null_safe
+from stormledger.operators.sequences import earlier_rows
 from stormledger.operators.sizing import has_few_rows, is_small
 from stormledger.storage.scratch import materialize
 
-Order = Sequence[Column | str]
+Order = Sequence[ColumnOrName]
 
 MAX_WINDOW_ROWS = 1_000_000
 
@@ -27,7 +28,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
 
     Spark applies a small constant limit before the shuffle as well, so groups may be of any size.
     """
-    return rows.withColumn("rank_no", _rank(keys, order)).where(f"rank_no <= {limit}")
+    return rows.withColumn("rank_no", _rank(keys, order)).where(F.col("rank_no") <= limit)
 
 
 def rank_all(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -39,14 +40,11 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return rows.withColumn("rank_no", _rank(keys, order))
 
 
-def mark_top(
-    rows: DataFrame, order: Order, limit: int, name: str, eligible: str = "true"
-) -> DataFrame:
+def mark_top(rows: DataFrame, order: Order, limit: int, name: str, eligible: Column) -> DataFrame:
     """All rows, with the rank of the first ``limit`` eligible ones and null for the others."""
-    flagged = rows.selectExpr("*", f"({eligible}) IS NOT TRUE AS _excluded")
-    return rank_all(flagged, [], ["_excluded", *order]).selectExpr(
-        *rows.columns, f"if(_excluded OR rank_no > {limit}, NULL, rank_no) AS {name}"
-    )
+    ranked = rank_all(rows, [], [eligible.desc_nulls_last(), *order])
+    rank = F.col("rank_no")
+    return ranked.select(*rows.columns, F.when(eligible & (rank <= limit), rank).alias(name))
 
 
 def _rank(keys: Sequence[str], order: Order) -> Column:
@@ -60,16 +58,16 @@ def _rank_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     positions are stored before use, so both readers of them see the same ones after a retry.
     """
     ranges = materialize(
-        rows.orderBy(*keys, *order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"
+        rows.orderBy(*keys, *order).withColumns(
+            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    rows_before = f"coalesce(sum(_rows) {over_earlier_rows(keys, ['_range'])}, 0)"
+    rows_before = F.zeroifnull(F.sum("_rows").over(earlier_rows(keys, ["_range"])))
     shifts = (
         ranges.groupBy(*keys, "_range")
-        .agg(*named(_rows="count(*)", _first="min(_position)"))
-        .selectExpr(*keys, "_range", f"{rows_before} + 1 - _first AS _shift")
-    )
-    return join_null_safe(ranges, shifts, [*keys, "_range"]).selectExpr(
-        *rows.columns, "int(_position + _shift) AS rank_no"
+        .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
+        .select(*keys, "_range", (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
+    rank = (F.col("_position") + F.col("_shift")).cast("int")
+    shifted = join_null_safe(ranges, shifts, [*keys, "_range"])
+    return shifted.select(*rows.columns, rank.alias("rank_no"))

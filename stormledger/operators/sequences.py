@@ -8,39 +8,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named, over, over_earlier_rows
+from stormledger.functions.columns import ColumnOrName, to_column
 from stormledger.functions.times import day_number
 from stormledger.operators.joins import join_null_safe
-from stormledger.operators.sizing import hot_key_condition
+from stormledger.operators.sizing import hot_key_condition, materialize_if_large
 
 SLICE_DAYS = 7
 
-_OPENS_EPISODE = "previous_end IS NULL OR started_at > previous_end"
-_EPISODE = ("started_at", "coalesce(_end, _final_end) AS ended_at", "previous_end")
 
+def earlier_rows(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    """The window of all rows before the current one."""
+    window = Window.partitionBy(*partition).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-def time_slice(moment: str) -> str:
+
+def time_slice(moment: ColumnOrName) -> Column:
     """The number of the slice in which a time lies."""
-    return f"floor({day_number(moment)} / {SLICE_DAYS})"
+    return F.floor(day_number(moment) / SLICE_DAYS)
+
+
+def run_number(keys: Sequence[str], step: str) -> Column:
+    """A number that is equal within each run of consecutive ``step`` numbers of a key.
+
+    Meant for one row per key and calendar day or month, so the calendar bounds the window.
+    """
+    return F.col(step) - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slice_by: ColumnOrName,
+    value: ColumnOrName,
+    name: str,
 ) -> DataFrame:
     """Add ``value`` of the key's previous row, like ``lag``; a descending order gives ``lead``.
 
     Rows with the same ``slice_by`` must be consecutive in the order.
     """
-    in_slice = over([*keys, "_slice"], order)
+    # The struct tells a previous row without a value from no previous row.
+    boxed = F.struct(to_column(value).alias("value"))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    before, after = F.lag("_value").over(in_slice), F.lead("_value").over(in_slice)
     # The first and last row of every slice share the null lane, where the first rows look back.
-    lane = f"if(lag(1) {in_slice} IS NULL OR lead(1) {in_slice} IS NULL, NULL, _slice)"
-    across_slices = f"lag(_value) {over([*keys, '_lane'], order)}"
+    lane = F.when(before.isNotNull() & after.isNotNull(), F.col("_slice"))
+    across_slices = F.lag("_value").over(Window.partitionBy(*keys, "_lane").orderBy(*order))
     return (
-        rows.selectExpr("*", f"{slice_by} AS _slice", f"struct({value} AS value) AS _value")
-        .selectExpr("*", f"lag(_value) {in_slice} AS _previous", f"{lane} AS _lane")
-        .selectExpr(*rows.columns, f"coalesce(_previous, {across_slices}).value AS {name}")
+        rows.withColumns({"_slice": to_column(slice_by), "_value": boxed})
+        .withColumns({"_previous": before, "_lane": lane})
+        .select(*rows.columns, F.coalesce("_previous", across_slices)["value"].alias(name))
     )
 
 
@@ -53,55 +73,56 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     A span opens an episode if it starts after all earlier ones have ended, and an episode ends
     where the next one says that its predecessor did.
     """
+    spans = materialize_if_large(spans.select(*keys, "started_at", "ended_at"))
     is_hot = hot_key_condition(spans, keys)
     if is_hot is None:
         return _merge_whole_keys(spans, keys)
-    usual = _merge_whole_keys(spans.where(f"NOT {is_hot}"), keys)
+    usual = _merge_whole_keys(spans.where(~is_hot), keys)
     return usual.unionByName(_merge_in_slices(spans.where(is_hot), keys))
 
 
-def run_number(keys: Sequence[str], step: str) -> str:
-    """An expression that is equal within each run of consecutive ``step`` numbers of a key.
-
-    Meant for one row per key and calendar day or month, so the calendar bounds the window.
-    """
-    return f"({step} - row_number() {over(keys, [step])})"
-
-
 def _merge_whole_keys(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        spans.selectExpr(
+    of_key = Window.partitionBy(*keys)
+    openings = _openings(
+        spans.select(
             "*",
-            f"max(ended_at) {over_earlier_rows(keys, ['started_at'])} AS previous_end",
-            f"max(ended_at) {over(keys)} AS _final_end",
+            F.max("ended_at").over(earlier_rows(keys, ["started_at"])).alias("previous_end"),
+            F.max("ended_at").over(of_key).alias("_final_end"),
         )
-        .where(_OPENS_EPISODE)
-        .selectExpr("*", f"lead(previous_end) {over(keys, ['started_at'])} AS _end")
-        .selectExpr(*keys, *_EPISODE)
     )
+    closed = openings.withColumn("_end", F.lead("previous_end").over(of_key.orderBy("started_at")))
+    return _as_episodes(closed, keys)
 
 
 def _merge_in_slices(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     longest = (
         spans.groupBy(*keys, "started_at")
-        .agg(*named(ended_at="max(ended_at)"))
-        .selectExpr("*", f"{time_slice('started_at')} AS _period")
+        .agg(F.max("ended_at").alias("ended_at"))
+        .withColumn("_period", time_slice("started_at"))
     )
     carried = (
         longest.groupBy(*keys, "_period")
-        .agg(*named(_reach="max(ended_at)"))
-        .selectExpr(
+        .agg(F.max("ended_at").alias("_reach"))
+        .select(
             *keys,
             "_period",
-            f"max(_reach) {over_earlier_rows(keys, ['_period'])} AS _carried_end",
-            f"max(_reach) {over(keys)} AS _final_end",
+            F.max("_reach").over(earlier_rows(keys, ["_period"])).alias("_carried_end"),
+            F.max("_reach").over(Window.partitionBy(*keys)).alias("_final_end"),
         )
     )
-    earlier_end = f"max(ended_at) {over_earlier_rows([*keys, '_period'], ['started_at'])}"
-    openings = (
-        join_null_safe(longest, carried, [*keys, "_period"])
-        .selectExpr("*", f"greatest(_carried_end, {earlier_end}) AS previous_end")
-        .where(_OPENS_EPISODE)
-    )
-    closed = with_previous(openings, keys, ["started_at DESC"], "_period", "previous_end", "_end")
-    return closed.selectExpr(*keys, *_EPISODE)
+    earlier_end = F.max("ended_at").over(earlier_rows([*keys, "_period"], ["started_at"]))
+    sliced = join_null_safe(longest, carried, [*keys, "_period"])
+    openings = _openings(sliced.withColumn("previous_end", F.greatest("_carried_end", earlier_end)))
+    latest_first = [F.desc("started_at")]
+    closed = with_previous(openings, keys, latest_first, "_period", "previous_end", "_end")
+    return _as_episodes(closed, keys)
+
+
+def _openings(spans: DataFrame) -> DataFrame:
+    previous_end = F.col("previous_end")
+    return spans.where(previous_end.isNull() | (F.col("started_at") > previous_end))
+
+
+def _as_episodes(openings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ended_at = F.coalesce("_end", "_final_end").alias("ended_at")
+    return openings.select(*keys, "started_at", ended_at, "previous_end")

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literals, named
+from stormledger.functions.columns import ColumnOrName
 from stormledger.storage.scratch import materialize
 
 SMALL_INPUT_BYTES = "spark.stormledger.smallInputBytes"
@@ -25,14 +26,9 @@ _SAMPLE_HITS = 50
 def is_small(rows: DataFrame) -> bool:
     """Whether all files behind the rows together are a fraction of what one task usually reads.
 
-    This uses the file sizes by which Spark decides on broadcasts, so it runs no job. A source of
-    unknown size is not small. With the setting at 0, only an empty input is.
+    With the setting at 0, only an empty input is.
     """
-    budget = _setting(rows, SMALL_INPUT_BYTES)
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget >= 0 and sources.hasNext():
-        budget -= int(str(sources.next().computeStats().sizeInBytes()))
-    return budget >= 0
+    return _source_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
 def has_few_rows(rows: DataFrame, limit: int) -> bool:
@@ -45,23 +41,46 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+def fill_idle_cores(rows: DataFrame, *spread_by: ColumnOrName) -> DataFrame:
+    """Deal rows out before costly work on each, if their files are too small to occupy all cores.
+
+    Such files often have one row group, which one task reads alone. Larger inputs stay in place.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _source_bytes(rows) > cores * _setting(rows, SMALL_INPUT_BYTES):
+        return rows
+    return rows.repartition(cores, *spread_by)
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys with very many rows, if a sample shows any."""
     if is_small(rows):
         return None
-    key_hash = f"xxhash64({', '.join(keys)})"
+    key_hash = F.xxhash64(*keys)
     hot_rows = _setting(rows, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     hottest = (
-        rows.select(*named(key_hash=key_hash))
-        .sample(fraction=fraction, seed=0)
+        rows.select(key_hash.alias("key_hash"))
+        .sample(fraction=min(1.0, _SAMPLE_HITS / hot_rows), seed=0)
         .groupBy("key_hash")
         .count()
-        .where(f"count >= {min(hot_rows, _SAMPLE_HITS)}")
-        .orderBy("count", ascending=False)
+        .where(F.col("count") >= min(hot_rows, _SAMPLE_HITS))
+        .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return f"{key_hash} IN ({literals(row.key_hash for row in hottest)})" if hottest else None
+    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The sizes by which Spark decides on broadcasts, added up. Unknown ones count as huge.
+
+    This runs no job. PySpark has no wrapper for these statistics, and its ``inputFiles`` would
+    fetch the name of every file.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    total = 0
+    while sources.hasNext():
+        total += int(str(sources.next().computeStats().sizeInBytes()))
+    return total
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -9,33 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stormledger.functions.geo import great_circle_km, position_km
-from stormledger.functions.sql import literal, named
+from stormledger.functions.numbers import clamp
 from stormledger.operators.ranking import top_per_group
 
-_AXES = ("x", "y", "z")
-_CELL = [f"_cell_{axis}" for axis in _AXES]
+_AXES = ["_x", "_y", "_z"]
+_CELL = [f"_cell{axis}" for axis in _AXES]
 
 # Cells double in width from level to level; the one cell of the top level holds the whole Earth.
 _FINEST_CELL_KM = 0.25
 _TOP_LEVEL = 16
-_CELL_KM = f"({_FINEST_CELL_KM}D * shiftleft(1, _level))"
 
-_DISTANCE_KM = great_circle_km("latitude", "longitude", "_latitude", "_longitude")
 _AS_TARGET = {"latitude": "_latitude", "longitude": "_longitude"}
 
 
 def neighbours_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
     """Each point's ``key`` with every ``neighbour`` at most ``radius_km`` away, itself included."""
-    reach = literal(max(float(radius_km), _FINEST_CELL_KM))
+    reach = F.lit(max(radius_km, _FINEST_CELL_KM))
     located = _with_position(points.select(key, "latitude", "longitude"))
-    targets = _in_own_cell(located, reach).select(key, "latitude", "longitude", *_CELL)
+    targets = _in_own_cell(located, reach).drop(*_AXES)
     return (
         _in_cells_around(located, reach, reach)
         .join(targets.withColumnsRenamed({key: "neighbour", **_AS_TARGET}), _CELL)
-        .where(f"{_DISTANCE_KM} <= {literal(float(radius_km))}")
+        .where(_distance_km() <= radius_km)
         .select(key, "neighbour")
     )
 
@@ -62,21 +61,14 @@ def nearest(
     located = _with_position(places.select(place_key, "latitude", "longitude"))
 
     # A target just beyond the sure reach may still tie once distances are rounded.
-    searches = _sure_reach(located, target_cells, per, count).selectExpr(
-        "*",
-        f"_reach + {literal(1.1 * 10.0**-digits)} AS _radius",
-        f"int(least(greatest(ceil(log2(_radius / {_FINEST_CELL_KM})), 0), {_TOP_LEVEL})) AS _level",
-    )
-    found = target_cells.select(target_key, *site, "_level", *_CELL).withColumnsRenamed(_AS_TARGET)
+    radius = F.col("_reach") + 1.1 * 10.0**-digits
+    level = clamp(F.ceil(F.log2(radius / _FINEST_CELL_KM)), 0, _TOP_LEVEL).cast("int")
+    searches = _sure_reach(located, target_cells, per, count).withColumn("_level", level)
+    distance = F.bround(_distance_km(), digits).cast(f"decimal(18,{digits})")
     candidates = (
-        _in_cells_around(searches, "_radius", _CELL_KM)
-        .join(found, [*_CELL, "_level", *per])
-        .selectExpr(
-            place_key,
-            *per,
-            target_key,
-            f"CAST(bround({_DISTANCE_KM}, {digits}) AS DECIMAL(18, {digits})) AS distance_km",
-        )
+        _in_cells_around(searches, radius, _cell_km())
+        .join(target_cells.drop(*_AXES).withColumnsRenamed(_AS_TARGET), [*_CELL, "_level", *per])
+        .select(place_key, *per, target_key, distance.alias("distance_km"))
     )
     return top_per_group(candidates, [place_key, *per], ["distance_km", target_key], count)
 
@@ -89,41 +81,53 @@ def _sure_reach(
     Any cell around the place that holds enough targets proves such a reach: the far corner of the
     box around them. The smallest proof wins, so searches are narrow where targets are dense.
     """
-    box = {f"_{end}_{axis}": f"{end}(_{axis})" for axis in _AXES for end in ("min", "max")}
     full_cells = (
         target_cells.groupBy(*per, "_level", *_CELL)
-        .agg(*named(_targets="count(*)", **box))
-        .where(f"_targets >= {count} OR _level = {_TOP_LEVEL}")
+        .agg(
+            F.count("*").alias("_targets"),
+            *(F.min(axis).alias(f"_min{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"_max{axis}") for axis in _AXES),
+        )
+        .where((F.col("_targets") >= count) | (F.col("_level") == _TOP_LEVEL))
     )
-    far_corner = " + ".join(
-        f"pow(greatest(_{axis} - _min_{axis}, _max_{axis} - _{axis}), 2)" for axis in _AXES
+    x, y, z = (
+        F.greatest(F.col(axis) - F.col(f"_min{axis}"), F.col(f"_max{axis}") - F.col(axis))
+        for axis in _AXES
     )
     return (
         _on_all_levels(places)
         .join(full_cells, [*_CELL, "_level"])
         .groupBy(*places.columns, *per)
-        .agg(*named(_reach=f"sqrt(min({far_corner}))"))
+        .agg(F.sqrt(F.min(x**2 + y**2 + z**2)).alias("_reach"))
     )
 
 
+def _distance_km() -> Column:
+    return great_circle_km(*_AS_TARGET, *_AS_TARGET.values())
+
+
+def _cell_km() -> Column:
+    return _FINEST_CELL_KM * F.pow(2.0, "_level")
+
+
 def _with_position(points: DataFrame) -> DataFrame:
-    position = zip(_AXES, position_km("latitude", "longitude"))
-    return points.selectExpr("*", *(f"{value} AS _{axis}" for axis, value in position))
+    return points.withColumns(dict(zip(_AXES, position_km("latitude", "longitude"))))
 
 
-def _in_own_cell(points: DataFrame, cell_km: str) -> DataFrame:
-    cell = (f"floor(_{axis} / {cell_km}) AS _cell_{axis}" for axis in _AXES)
-    return points.selectExpr("*", *cell)
+def _in_own_cell(points: DataFrame, cell_km: Column) -> DataFrame:
+    return points.withColumns(
+        {cell: F.floor(F.col(axis) / cell_km) for cell, axis in zip(_CELL, _AXES)}
+    )
 
 
 def _on_all_levels(points: DataFrame) -> DataFrame:
-    levels = points.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS _level")
-    return _in_own_cell(levels, _CELL_KM)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
+    return _in_own_cell(points.withColumn("_level", levels), _cell_km())
 
 
-def _in_cells_around(points: DataFrame, radius_km: str, cell_km: str) -> DataFrame:
+def _in_cells_around(points: DataFrame, radius_km: Column, cell_km: Column) -> DataFrame:
     """One row per point and cell within the radius: 27 at most, if cells are at least that wide."""
-    for axis in _AXES:
-        first, last = (f"floor((_{axis} {sign} {radius_km}) / {cell_km})" for sign in "-+")
-        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
+    for cell, axis in zip(_CELL, map(F.col, _AXES)):
+        first, last = F.floor((axis - radius_km) / cell_km), F.floor((axis + radius_km) / cell_km)
+        points = points.withColumn(cell, F.explode(F.sequence(first, last)))
     return points

@@ -16,10 +16,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literal, literals, named, over, over_earlier_rows
-from stormledger.operators.joins import join_null_safe
+from stormledger.functions.columns import aliased, any_of
+from stormledger.functions.numbers import clamp
+from stormledger.operators.joins import join_lookup
+from stormledger.operators.sequences import earlier_rows
 from stormledger.operators.sizing import has_few_rows, is_small
 from stormledger.storage.scratch import materialize
 
@@ -43,123 +46,149 @@ class Percentile:
 
 
 def median(column: str) -> Percentile:
+    """The middle value, or the mean of the middle two."""
     return Percentile(column, 0.5)
 
 
 def summarize(
-    rows: DataFrame, keys: Sequence[str], weight: str = "1", /, **statistics: Percentile | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    weight: str | None = None,
+    **statistics: Percentile | Column,
 ) -> DataFrame:
-    """One row per group with the named statistics: percentiles or any SQL aggregates.
+    """One row per group with the named statistics: percentiles or any of Spark's aggregates.
 
     As in SQL, null keys form groups, a percentile skips nulls, and without keys there is always
     one row. Values must be finite. Large inputs are stored once, so pass only the needed columns.
     For rows that were counted beforehand, ``weight`` tells percentiles how many each stands for.
     """
     percentiles = {name: each for name, each in statistics.items() if isinstance(each, Percentile)}
+    repeats = F.col(weight) if weight else F.lit(1)
     fits_in_memory = not percentiles or is_small(rows)
     if not fits_in_memory:
         rows = materialize(rows)
         fits_in_memory = has_few_rows(rows, MAX_IN_MEMORY_ROWS)
     if fits_in_memory:
-        return rows.groupBy(*keys).agg(*named(**statistics | _in_memory(percentiles, weight)))
+        return rows.groupBy(*keys).agg(*aliased(statistics | _in_memory(percentiles, repeats)))
 
-    summary = _select_percentiles(rows, keys, percentiles, weight)
     aggregates = {name: each for name, each in statistics.items() if name not in percentiles}
-    others = rows.groupBy(*keys).agg(*named(_rows="count(*)", **aggregates))
+    others = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aliased(aggregates))
     # A group now has up to two rows, which fill different columns.
     return (
-        summary.unionByName(others, allowMissingColumns=True)
+        _select_percentiles(rows, keys, percentiles, repeats)
+        .unionByName(others, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*named(**{name: f"max({name})" for name in statistics}))
+        .agg(*(F.max(name).alias(name) for name in statistics))
     )
 
 
-def percentiles_of(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float | None]:
+def percentiles_of(
+    rows: DataFrame, column: str, fractions: Sequence[float], weight: str | None = None
+) -> list[float | None]:
     """Exact percentiles of one column over all rows, as numbers to compare rows with."""
     wanted = {f"p{place}": Percentile(column, each) for place, each in enumerate(fractions)}
-    counted = rows.groupBy(column).agg(*named(_count="count(*)"))
-    return list(summarize(counted, [], "_count", **wanted).first())
+    counted = rows.groupBy(column).agg(F.sum(weight or F.lit(1)).alias("_count"))
+    return list(summarize(counted, [], weight="_count", **wanted).first())
 
 
-def _in_memory(percentiles: Mapping[str, Percentile], weight: str) -> dict[str, str]:
+def _in_memory(percentiles: Mapping[str, Percentile], repeats: Column) -> dict[str, Column]:
     """Spark's aggregate, written so that all percentiles of a column share one buffer."""
     fractions = sorted({float(each.fraction) for each in percentiles.values()})
-    return {
-        name: f"percentile(double({each.column}), array({literals(fractions)}), {weight})"
-        f"[{fractions.index(each.fraction)}]"
-        for name, each in percentiles.items()
-    }
+
+    def pick(wanted: Percentile) -> Column:
+        found = F.percentile(F.col(wanted.column).cast("double"), fractions, repeats)
+        return found[fractions.index(wanted.fraction)]
+
+    return {name: pick(each) for name, each in percentiles.items()}
 
 
 def _select_percentiles(
-    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, Percentile], weight: str
+    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, Percentile], repeats: Column
 ) -> DataFrame:
     columns = list(dict.fromkeys(each.column for each in percentiles.values()))
-    positions = {
-        name: f"if(_column = {columns.index(each.column)},"
-        f" {literal(float(each.fraction))} * (_values - 1), NULL)"
-        for name, each in percentiles.items()
-    }
-    holds_position = " OR ".join(
-        f"_before <= ceil({position}) AND floor({position}) < _before + _size"
-        for position in positions.values()
-    )
-    as_doubles = ", ".join(f"double({column})" for column in columns)
-    values = rows.selectExpr(
-        *keys, f"{weight} AS _weight", f"posexplode(array({as_doubles})) AS (_column, _value)"
-    )
-    neighbours = _narrow(values.where("_value IS NOT NULL"), [*keys, "_column"], holds_position)
-    return neighbours.groupBy(*keys).agg(
-        *named(**{name: _interpolate(position) for name, position in positions.items()})
+    as_doubles = F.array(*(F.col(column).cast("double") for column in columns))
+    values = rows.select(
+        *keys, repeats.alias("_weight"), F.posexplode(as_doubles).alias("_column", "_value")
+    ).where(F.col("_value").isNotNull())
+
+    def position_of(wanted: Percentile) -> Column:
+        is_its_column = F.col("_column") == columns.index(wanted.column)
+        return F.when(is_its_column, float(wanted.fraction) * (F.col("_total") - 1))
+
+    positions = {name: position_of(each) for name, each in percentiles.items()}
+    is_wanted = any_of(map(_band_holds, positions.values()))
+    return (
+        _narrow(values, [*keys, "_column"], is_wanted)
+        .groupBy(*keys)
+        .agg(*(_interpolate(position).alias(name) for name, position in positions.items()))
     )
 
 
-def _narrow(values: DataFrame, group: list[str], holds_position: str) -> DataFrame:
+def _narrow(values: DataFrame, group: list[str], is_wanted: Column) -> DataFrame:
     """The single values, as ``_band``, that stand at a wanted position of their group."""
-    candidates = values.selectExpr("*", "0L AS _before", "bigint(NULL) AS _values")
+    candidates = values.withColumns({"_before": F.lit(0), "_total": F.lit(None).cast("bigint")})
     for bits in BAND_BITS:
         band = _leading_digits("_value", bits)
-        wanted = materialize(_count_bands(candidates, group, band).where(holds_position))
-        banded = values.selectExpr("*", f"{band} AS _band")
-        candidates = join_null_safe(banded, wanted, [*group, "_band"]).drop("_band")
-        if wanted.where(f"_size > {MAX_SORTED_VALUES} AND NOT _one_value").isEmpty():
+        wanted = materialize(_count_bands(candidates, group, band).where(is_wanted))
+        candidates = join_lookup(
+            values.withColumn("_band", band),
+            wanted,
+            [*group, "_band"],
+            "inner",
+            spread_by=F.spark_partition_id(),
+            null_safe=True,
+        ).drop("_band")
+        if wanted.where((F.col("_size") > MAX_SORTED_VALUES) & ~F.col("_one_value")).isEmpty():
             break
-    return _count_bands(candidates, group, "_value").where(holds_position)
+    return _count_bands(candidates, group, F.col("_value")).where(is_wanted)
 
 
-def _count_bands(candidates: DataFrame, group: list[str], band: str) -> DataFrame:
+def _count_bands(candidates: DataFrame, group: list[str], band: Column) -> DataFrame:
     """Split the candidates' bands, which are told apart by ``_before``, into narrower ones.
 
-    ``_size`` counts a band's values, ``_before`` the group's lesser ones and ``_values`` all.
+    ``_size`` counts a band's values, ``_before`` the group's lesser ones and ``_total`` all.
     """
     parent = [*group, "_before"]
+    lesser_in_parent = F.zeroifnull(F.sum("_size").over(earlier_rows(parent, ["_band"])))
+    all_in_parent = F.sum("_size").over(Window.partitionBy(*parent))
     return (
-        candidates.groupBy(*parent, "_values", *named(_band=band))
-        .agg(*named(_size="sum(_weight)", _one_value="min(_value) = max(_value)"))
-        .selectExpr(
+        candidates.groupBy(*parent, "_total", band.alias("_band"))
+        .agg(
+            F.sum("_weight").alias("_size"),
+            (F.min("_value") == F.max("_value")).alias("_one_value"),
+        )
+        .select(
             *group,
             "_band",
             "_size",
             "_one_value",
-            f"_before + coalesce(sum(_size) {over_earlier_rows(parent, ['_band'])}, 0) AS _before",
-            f"coalesce(_values, sum(_size) {over(parent)}) AS _values",
+            (F.col("_before") + lesser_in_parent).alias("_before"),
+            F.coalesce("_total", all_in_parent).alias("_total"),
         )
     )
 
 
-def _leading_digits(value: str, bits: int) -> str:
+def _band_holds(position: Column) -> Column:
+    """Condition: a counted band has one of the two values around the position."""
+    first = F.col("_before")
+    return (first <= F.ceil(position)) & (F.floor(position) < first + F.col("_size"))
+
+
+def _leading_digits(value: str, bits: int) -> Column:
     """The nearest number with ``bits`` binary digits, by Veltkamp's splitting.
 
     Unlike a logarithm this is exact, so a greater value never falls into a lower band.
     """
-    bounded = f"least(greatest({value}, -1e290D), 1e290D)"
-    scaled = f"({bounded} * {2 ** (53 - bits) + 1}D)"
-    return f"{scaled} - ({scaled} - {bounded})"
+    bounded = clamp(value, -1e290, 1e290)
+    scaled = bounded * float(2 ** (53 - bits) + 1)
+    return scaled - (scaled - bounded)
 
 
-def _interpolate(position: str) -> str:
+def _interpolate(position: Column) -> Column:
     """An aggregate over the selected values: the percentile between its two neighbours."""
     lower, upper = (
-        f"max(if(_before <= {side}({position}), _band, NULL))" for side in ("floor", "ceil")
+        F.max(F.when(F.col("_before") <= whole_position, F.col("_band")))
+        for whole_position in (F.floor(position), F.ceil(position))
     )
-    return f"{lower} + ({upper} - {lower}) * max({position} % 1)"
+    return lower + (upper - lower) * F.max(position % 1)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
+from stormledger.functions.columns import aliased
 from stormledger.operators.frames import fixed_rows, union_tagged
 from stormledger.sources.deliveries import Deliveries
 from stormledger.storage.tables import Table
 from stormledger.storage.warehouse import Warehouse
-
-Years = Collection[int] | None
+from stormledger.study import Years, years_in
 
 
 def open_folders(
@@ -32,16 +32,16 @@ def years_to_replace(
     """
     if years is not None or not any(map(warehouse.years, tables)):
         return years
-    return [row.file_year for row in raw.select("file_year").distinct().collect()]
+    return years_in(raw)
 
 
-def count_rows(tables: Mapping[Table, DataFrame], **counts: str) -> DataFrame:
+def count_rows(tables: Mapping[Table, DataFrame], **counts: Column) -> DataFrame:
     """One row per table, empty ones too, with its ``row_count`` and further counting aggregates."""
     rows = union_tagged("table_name", {table.name: each for table, each in tables.items()})
     names = [[table.name] for table in tables]
     return (
-        fixed_rows(rows.sparkSession, {"table_name": "string"}, names)
-        .unionByName(rows.selectExpr("*", "true AS is_row"), allowMissingColumns=True)
+        fixed_rows(rows.sparkSession, "table_name string", names)
+        .unionByName(rows.withColumn("is_row", F.lit(True)), allowMissingColumns=True)
         .groupBy("table_name")
-        .agg(*named(row_count="count(is_row)", **counts))
+        .agg(F.count("is_row").alias("row_count"), *aliased(counts))
     )

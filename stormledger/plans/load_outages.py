@@ -6,14 +6,16 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
+from stormledger.functions.columns import sums
 from stormledger.operators.frames import union_all, union_tagged
-from stormledger.plans.common import Years, open_folders, years_to_replace
+from stormledger.plans.common import open_folders, years_to_replace
 from stormledger.session import run_together
 from stormledger.sources import outage_files
 from stormledger.sources.outage_files import CALLS, DATASETS, INTERRUPTIONS, Dataset
-from stormledger.storage.warehouse import Warehouse, of_years
+from stormledger.storage.warehouse import Warehouse
+from stormledger.study import Years, of_years
 
 # Per dataset, its raw files, each in either layout and with a ``file_year``.
 OutageFiles = Mapping[Dataset, Sequence[DataFrame]]
@@ -70,10 +72,8 @@ def store_outage_files(warehouse: Warehouse, files: OutageFiles, years: Years =
 
 def staging_rows(warehouse: Warehouse, files: OutageFiles) -> dict[Dataset, DataFrame]:
     """Per dataset, the rows of the files that belong to the warehouse's study."""
-    return {
-        dataset: union_all(outage_files.stage(raw, dataset, warehouse.study) for raw in raws)
-        for dataset, raws in files.items()
-    }
+    study = warehouse.study
+    return {dataset: outage_files.stage(raws, dataset, study) for dataset, raws in files.items()}
 
 
 def load_report(warehouse: Warehouse, files: OutageFiles, years: Years = None) -> DataFrame:
@@ -81,39 +81,31 @@ def load_report(warehouse: Warehouse, files: OutageFiles, years: Years = None) -
 
     ``agent_names`` shows every spelling taken for the utility, so that a wrong match stands out.
     """
+    agent = F.when(outage_files.is_of_utility(warehouse.study), F.col("agent_name"))
+    is_cut = ~outage_files.is_in_period(warehouse.study).eqNullSafe(True)
     read = {
-        dataset.name: union_all(outage_files.conform(raw, dataset) for raw in raws).selectExpr(
-            "file_year",
-            f"if({outage_files.is_of_utility(warehouse.study)}, agent_name, NULL) AS agent_name",
-            f"{outage_files.is_in_period(warehouse.study)} IS NOT TRUE AS is_cut",
+        dataset.name: union_all(outage_files.conform(raw, dataset) for raw in raws).select(
+            "file_year", agent.alias("agent"), is_cut.alias("is_cut")
         )
         for dataset, raws in files.items()
     }
     stored = {each.name: warehouse.read(each.table, years).select("file_year") for each in files}
+
     key = ["dataset", "file_year"]
-    staged = union_tagged("dataset", stored).groupBy(*key).agg(*named(rows_staged="count(*)"))
+    counts = ["rows_read", "rows_of_agent", "rows_cut"]
+    spellings = F.array_join(F.sort_array(F.collect_list("agent")), "|")
     return (
         of_years(union_tagged("dataset", read), years)
-        .groupBy(*key, "agent_name")
-        .agg(*named(read="count(*)", cut="count_if(is_cut)"))
-        .groupBy(*key)
+        .groupBy(*key, "agent")
         .agg(
-            *named(
-                rows_read="sum(read)",
-                rows_of_agent="sum(if(agent_name IS NULL, 0, read))",
-                rows_cut="sum(if(agent_name IS NULL, 0, cut))",
-                agent_names="array_join(sort_array(collect_list(agent_name)), '|')",
-            )
-        )
-        .join(staged, key, "left")
-        .selectExpr(
-            *key,
-            "rows_read",
-            "rows_of_agent",
-            "rows_cut",
-            "coalesce(rows_staged, 0) AS rows_staged",
-            "agent_names",
+            F.count("*").alias("rows_read"),
+            F.count("agent").alias("rows_of_agent"),
+            F.count_if(F.col("agent").isNotNull() & F.col("is_cut")).alias("rows_cut"),
         )
+        .groupBy(*key)
+        .agg(*sums(*counts), spellings.alias("agent_names"))
+        .join(union_tagged("dataset", stored).groupBy(*key).count(), key, "left")
+        .select(*key, *counts, F.zeroifnull("count").alias("rows_staged"), "agent_names")
     )
 
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import percent
-from stormledger.functions.sql import named
-from stormledger.plans.common import Years, open_folders, years_to_replace
+from stormledger.plans.common import open_folders, years_to_replace
 from stormledger.session import run_together
 from stormledger.sources import station_files
 from stormledger.sources.archives import Unpacked, read_archive_files, unpack
 from stormledger.sources.station_files import FILE_KEY
 from stormledger.storage import tables
 from stormledger.storage.scratch import materialize
-from stormledger.storage.warehouse import Warehouse, of_years
+from stormledger.storage.warehouse import Warehouse
+from stormledger.study import Years, of_years
 
 _LOADED_TABLES = (
     tables.STAGING_STATIONS,
@@ -25,8 +26,8 @@ _LOADED_TABLES = (
     tables.QUARANTINE_STATION_LINES,
 )
 
-# Members of different archives may have the same name.
-_STAGED_NAME = "member_name || '#' || string(archive_id) AS file_name"
+# Members of different archives may have the same name, so they are staged as member#archive.
+_MEMBER_AND_ARCHIVE = r"(?s)\A(.*)#(-?\d+)\z"
 
 
 def stage_station_hours(
@@ -103,36 +104,42 @@ def store_archives(
     unpacked = Unpacked(
         materialize(blocks.repartition("archive_id", "member_name", "first_line_no"))
     )
-    unreadable = unpacked.unreadable.selectExpr(
-        "archive_id", "'' AS member_name", "file_year", "'bad_archive' AS status", "error AS detail"
-    )
-    empty = unpacked.empty_members.selectExpr("*", "'bad_preamble' AS status", "'empty' AS detail")
-    files = store_station_lines(
-        warehouse,
-        unpacked.lines.selectExpr(_STAGED_NAME, "file_year", "line_no", "line_text"),
-        years,
-        strict,
-        unreadable.unionByName(empty).selectExpr(_STAGED_NAME, "file_year", "status", "detail"),
-    )
+    file_name = _staged_name(F.col("member_name"))
+    lines = unpacked.lines.select(file_name, "file_year", "line_no", "line_text")
+    files = store_station_lines(warehouse, lines, years, strict, _lineless_files(unpacked))
     return _archive_report(files, warehouse.read(tables.STAGING_STATION_HOURS, years))
 
 
+def _staged_name(member_name: Column) -> Column:
+    return F.concat_ws("#", member_name, "archive_id").alias("file_name")
+
+
+def _lineless_files(unpacked: Unpacked) -> DataFrame:
+    """The unreadable archives and the empty members, as refused files."""
+
+    def refused(rows: DataFrame, member_name: Column, status: str, detail: Column) -> DataFrame:
+        verdict = (F.lit(status).alias("status"), detail.alias("detail"))
+        return rows.select(_staged_name(member_name), "file_year", *verdict)
+
+    unreadable = refused(unpacked.unreadable, F.lit(""), "bad_archive", F.col("error"))
+    empty = refused(unpacked.empty_members, F.col("member_name"), "bad_preamble", F.lit("empty"))
+    return unreadable.unionByName(empty)
+
+
 def _archive_report(files: DataFrame, hours: DataFrame) -> DataFrame:
     coverage = hours.groupBy(*FILE_KEY).agg(
-        *named(
-            hour_rows="count(*)",
-            missing_rain_pct=percent("count_if(rain_mm IS NULL)", "count(*)"),
-            rain_mm=f"try_cast(sum(rain_mm) AS {tables.MEASURE})",
-        )
+        F.count("*").alias("hour_rows"),
+        percent(F.count_if(F.col("rain_mm").isNull()), F.count("*")).alias("missing_rain_pct"),
+        F.sum("rain_mm").try_cast(tables.MEASURE).alias("rain_mm"),
     )
-    archive = "substring_index(file_name, '#', -1)"
-    return files.join(coverage, FILE_KEY, "left").selectExpr(
-        f"bigint({archive}) AS archive_id",
-        f"left(file_name, length(file_name) - length({archive}) - 1) AS member_name",
+    member, archive = (F.regexp_extract("file_name", _MEMBER_AND_ARCHIVE, part) for part in (1, 2))
+    return files.join(coverage, FILE_KEY, "left").select(
+        archive.cast("bigint").alias("archive_id"),
+        member.alias("member_name"),
         "file_year",
         "status",
         "station_code",
-        "coalesce(hour_rows, 0) AS hour_rows",
+        F.zeroifnull("hour_rows").alias("hour_rows"),
         "missing_rain_pct",
         "rain_mm",
     )

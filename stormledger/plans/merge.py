@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stormledger.errors import WarehouseError
 from stormledger.model import facts
 from stormledger.model.access import OUTAGE
 from stormledger.operators.frames import union_all
-from stormledger.operators.joins import join_dimension
+from stormledger.operators.joins import join_lookup
 from stormledger.plans.load_outages import OutageFiles, staging_rows
 from stormledger.plans.rebuild import replace_causes_and_sets
 from stormledger.session import run_together
@@ -27,13 +29,14 @@ from stormledger.storage.constraints import require_constraints
 from stormledger.storage.scratch import materialize
 from stormledger.storage.warehouse import MAIN_DELIVERY, Warehouse
 
-_REPORTED = ["is_surrogate", "municipality_code", "set_code", "started_at"]
-
-_OCCURRENCE_NO = {
-    tables.STAGING_CALLS: "occurrence_no",
-    tables.STAGING_INTERRUPTIONS: facts.occurrence_no_of("order_no"),
-    tables.OCCURRENCE: facts.occurrence_no_of("occurrence_key"),
-}
+_REPORTED = (
+    "occurrence_key",
+    "change_type",
+    "is_surrogate",
+    "municipality_code",
+    "set_code",
+    "started_at",
+)
 
 
 def merge_delivery(warehouse: Warehouse, delivery: str, files: OutageFiles) -> DataFrame:
@@ -44,7 +47,7 @@ def merge_delivery(warehouse: Warehouse, delivery: str, files: OutageFiles) -> D
     derived anew in full, because a stopped merge may have left them half written.
     """
     if delivery == MAIN_DELIVERY or not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
-        raise ValueError(f"{delivery!r} cannot name a late delivery")
+        raise WarehouseError(f"{delivery!r} cannot name a late delivery")
     change = f"merge of {delivery}"
     if warehouse.unfinished_change(OUTAGE) != change:
         warehouse.require_ready(OUTAGE)
@@ -71,23 +74,23 @@ def merge_delivery(warehouse: Warehouse, delivery: str, files: OutageFiles) -> D
         )
 
     untouched = warehouse.read(tables.OCCURRENCE).join(changes, "occurrence_key", "left_anti")
-    return changes.select("occurrence_key", "change_type", *_REPORTED).unionByName(
-        untouched.selectExpr("occurrence_key", "'unchanged' AS change_type", *_REPORTED)
-    )
+    unchanged = untouched.withColumn("change_type", F.lit("unchanged"))
+    return changes.select(*_REPORTED).unionByName(unchanged.select(*_REPORTED))
 
 
 def compare_occurrences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each occurrence of either side with its latest values and its ``change_type``."""
-    row = f"struct({', '.join(tables.OCCURRENCE_COLUMNS)})"
-    change_type = """CASE
-        WHEN before IS NULL THEN 'inserted'
-        WHEN after IS NULL THEN 'deleted'
-        WHEN before <=> after THEN 'unchanged'
-        ELSE 'updated' END"""
+    row = F.struct(*tables.OCCURRENCE_COLUMNS)
+    change_type = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("after").isNull(), "deleted")
+        .when(F.equal_null("before", "after"), "unchanged")
+        .otherwise("updated")
+    )
     return (
-        before.selectExpr("occurrence_key", f"{row} AS before")
-        .join(after.selectExpr("occurrence_key", f"{row} AS after"), "occurrence_key", "full")
-        .selectExpr("coalesce(after, before) AS latest", f"{change_type} AS change_type")
+        before.select("occurrence_key", row.alias("before"))
+        .join(after.select("occurrence_key", row.alias("after")), "occurrence_key", "full")
+        .select(F.coalesce("after", "before").alias("latest"), change_type.alias("change_type"))
         .select("latest.*", "change_type")
     )
 
@@ -104,13 +107,13 @@ class _Scope:
         rows = self.warehouse.read(table, self.years)
         if self.numbers is None:
             return rows
-        return join_dimension(
-            rows.selectExpr("*", f"{_OCCURRENCE_NO[table]} AS number"),
+        return join_lookup(
+            _with_occurrence_no(table, rows),
             self.numbers,
-            ["number", "file_year"],
+            facts.OCCURRENCE_NUMBER,
             "left_semi",
-            spread_by="spark_partition_id()",
-        ).drop("number")
+            spread_by=F.spark_partition_id(),
+        ).select(*table.columns)
 
     def upsert(self, table: tables.Table, outdated: DataFrame, rows: DataFrame) -> None:
         """Store ``rows`` in place of those stored rows that have the key of an ``outdated`` one."""
@@ -125,24 +128,25 @@ def _years_of(warehouse: Warehouse, delivery: str) -> set[int]:
 
 
 def _numbers_of(warehouse: Warehouse, delivery: str) -> DataFrame:
-    numbers = union_all(
-        warehouse.read_delivery(dataset.table, delivery).selectExpr(
-            f"{_OCCURRENCE_NO[dataset.table]} AS number", "file_year"
-        )
-        for dataset in DATASETS
-    )
-    return materialize(numbers.distinct())
+    def numbers_in(table: tables.Table) -> DataFrame:
+        delivered = warehouse.read_delivery(table, delivery)
+        return _with_occurrence_no(table, delivered).select(*facts.OCCURRENCE_NUMBER)
+
+    return materialize(union_all(numbers_in(dataset.table) for dataset in DATASETS).distinct())
+
+
+def _with_occurrence_no(table: tables.Table, rows: DataFrame) -> DataFrame:
+    if "occurrence_no" in table.columns:
+        return rows
+    begins_with_it = "order_no" if "order_no" in table.columns else "occurrence_key"
+    return rows.withColumn("occurrence_no", facts.occurrence_no_of(begins_with_it))
 
 
 def _upsert_facts(scope: _Scope) -> DataFrame:
     """Derive and store both facts for the scope; returns how its occurrences have changed."""
     calls = scope.read(tables.STAGING_CALLS)
     staged = scope.read(tables.STAGING_INTERRUPTIONS)
-    interruptions = materialize(
-        facts.interruption_fact(
-            facts.distinct_interruptions(staged), facts.called_numbers(calls), probe=staged
-        )
-    )
+    interruptions = materialize(facts.interruption_fact(staged, facts.called_numbers(calls)))
 
     def upsert_interruptions() -> None:
         scope.upsert(tables.INTERRUPTION, interruptions, facts.with_interruption_ids(interruptions))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.functions.causes import UNKNOWN_ORIGIN
 from stormledger.functions.numbers import percent
-from stormledger.functions.sql import literal, named
 from stormledger.model import dimensions, facts, weather
 from stormledger.model.access import OUTAGE, WEATHER, DerivedModel
-from stormledger.plans.common import Years, count_rows, open_folders
+from stormledger.plans.common import count_rows, open_folders
 from stormledger.plans.load_outages import store_outage_files
 from stormledger.plans.load_weather import store_station_lines
 from stormledger.session import run_together
@@ -20,18 +20,10 @@ from stormledger.sources.outage_files import DATASETS
 from stormledger.storage import tables
 from stormledger.storage.constraints import require_constraints
 from stormledger.storage.warehouse import Warehouse
+from stormledger.study import Years
 
 _log = logging.getLogger(__name__)
 
-# The rows of each table that stand in for something unknown.
-_IS_FALLBACK = {
-    tables.MUNICIPALITY: f"NOT {dimensions.HAS_MUNICIPALITY}",
-    tables.CAUSE: f"origin = {literal(UNKNOWN_ORIGIN)} AND cause_type IS NULL",
-    tables.NETWORK_SET: f"NOT {dimensions.HAS_NETWORK_SET}",
-    tables.OCCURRENCE: "is_surrogate",
-    tables.INTERRUPTION: "NOT matched",
-}
-
 
 def run_warehouse_end_to_end(
     spark: SparkSession, folder: str, warehouse_folder: str | None = None, years: Years = None
@@ -79,7 +71,8 @@ def build_interruption_fact(
     model = DerivedModel(deliveries)
     unnumbered = facts.unnumbered_interruptions(model.staged_interruptions)
     warehouse.replace(tables.QUARANTINE_INTERRUPTIONS, unnumbered)
-    return model.interruptions
+    called = facts.called_numbers(model.staged_calls)
+    return facts.interruption_fact(model.staged_interruptions, called)
 
 
 def build_outage_tables(warehouse: Warehouse, municipality_list: DataFrame) -> None:
@@ -122,8 +115,8 @@ def build_weather_tables(warehouse: Warehouse, municipality_points: DataFrame) -
     def replace_days() -> float | None:
         hours = warehouse.read(tables.STAGING_STATION_HOURS)
         warehouse.replace(tables.DAILY_WEATHER, weather.roll_up_days(hours, warehouse.study))
-        share = percent("count_if(rain_mm IS NULL)", "count(*)")
-        return warehouse.read(tables.DAILY_WEATHER).agg(*named(share=share)).first().share
+        share = percent(F.count_if(F.col("rain_mm").isNull()), F.count("*"))
+        return warehouse.read(tables.DAILY_WEATHER).agg(share).first()[0]
 
     with warehouse.changing(WEATHER, "rebuild"):
         *_, without_rain_pct = run_together(
@@ -146,17 +139,24 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
 
 def outage_model_counts(warehouse: Warehouse) -> DataFrame:
     """The stored rows of each outage table, and how many of them stand in for the unknown."""
+    is_fallback = {
+        tables.MUNICIPALITY: ~dimensions.has_municipality(),
+        tables.CAUSE: (F.col("origin") == UNKNOWN_ORIGIN) & F.col("cause_type").isNull(),
+        tables.NETWORK_SET: ~dimensions.has_network_set(),
+        tables.OCCURRENCE: F.col("is_surrogate"),
+        tables.INTERRUPTION: ~F.col("matched"),
+    }
     flagged = {
-        table: warehouse.read(table).selectExpr(f"{condition} AS is_fallback")
-        for table, condition in _IS_FALLBACK.items()
+        table: warehouse.read(table).select(condition.alias("is_fallback"))
+        for table, condition in is_fallback.items()
     }
-    return count_rows(flagged, fallback_rows="count_if(is_fallback)")
+    return count_rows(flagged, fallback_rows=F.count_if("is_fallback"))
 
 
 def weather_model_counts(warehouse: Warehouse) -> DataFrame:
     """The stored rows and distinct stations of each weather table."""
     codes = {table: warehouse.read(table).select("station_code") for table in tables.WEATHER_MODEL}
-    return count_rows(codes, stations="count(DISTINCT station_code)")
+    return count_rows(codes, stations=F.count_distinct("station_code"))
 
 
 def _load_and_build_outages(deliveries: Deliveries, warehouse: Warehouse, years: Years) -> None:
@@ -174,9 +174,7 @@ def _replace_places_and_facts(warehouse: Warehouse, municipality_list: DataFrame
     calls = warehouse.read(tables.STAGING_CALLS)
     staged = warehouse.read(tables.STAGING_INTERRUPTIONS)
     municipalities = dimensions.municipality_dimension(municipality_list, warehouse.study.state)
-    linked = facts.interruption_fact(
-        facts.distinct_interruptions(staged), facts.called_numbers(calls), probe=staged
-    )
+    linked = facts.interruption_fact(staged, facts.called_numbers(calls))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(tables.INTERRUPTION, facts.with_interruption_ids(linked)),

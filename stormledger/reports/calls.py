@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.functions.causes import CALL_SEPARATOR, reported_specific_cause
+from stormledger.functions.columns import first_true, label_at
 from stormledger.functions.numbers import percent
-from stormledger.functions.sql import first_true, label_at, literal, named
 from stormledger.functions.text import or_label
-from stormledger.functions.times import DURATION_MIN, HAS_VALID_SPAN, hour_start, month_start
+from stormledger.functions.times import duration_min, has_valid_span, hour_start, month_start
 from stormledger.model.access import Model, open_model
 from stormledger.operators.profiling import describe
 from stormledger.operators.ranking import top
+from stormledger.operators.sizing import materialize_if_large
 from stormledger.operators.statistics import median, percentiles_of, summarize
 from stormledger.reports.common import (
     MIN_GROUP_SIZE,
@@ -19,6 +21,7 @@ from stormledger.reports.common import (
     slowest_first,
     with_municipality_name,
 )
+from stormledger.study import Years, of_years
 
 # The dashboard's labels, and the minutes below which each band but the last ends.
 DURATION_BANDS = ("Até 30 min", "30 min a 2 h", "2 h a 6 h", "6 h a 24 h", "24 h ou mais")
@@ -29,38 +32,43 @@ NAMELESS_MUNICIPALITY = "Município sem nome"
 _OUTLIER_TOLERANCE_MIN = 1e-6
 
 
-def call_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+def call_time_summary(spark: SparkSession, folder: str, *, years: Years = None) -> DataFrame:
     """The distribution of each stage's minutes and of the whole duration, over all calls."""
-    return describe_call_times(open_model(spark, folder).staged_calls)
+    return describe_call_times(of_years(open_model(spark, folder).staged_calls, years))
 
 
 def travel_time_outliers(
-    spark: SparkSession, folder: str, *, min_calls: int = MIN_GROUP_SIZE
+    spark: SparkSession, folder: str, *, min_calls: int = MIN_GROUP_SIZE, years: Years = None
 ) -> DataFrame:
     """Per municipality, how often crews travel exceptionally long by the standard of the state.
 
     The limit is Tukey's: the upper quartile plus one and a half times the interquartile range.
     """
     model = open_model(spark, folder)
-    trips = model.staged_calls.select("municipality_code", "travel_min").where(
-        "municipality_code IS NOT NULL AND travel_min > 0"
+    trips = materialize_if_large(
+        of_years(model.staged_calls, years)
+        .where(F.col("municipality_code").isNotNull() & (F.col("travel_min") > 0))
+        .groupBy("municipality_code", "travel_min")
+        .count()
     )
-    q1, q3 = percentiles_of(trips, "travel_min", [0.25, 0.75])
-    limit = literal(None if q1 is None else q3 + 1.5 * (q3 - q1))
+    q1, q3 = percentiles_of(trips, "travel_min", [0.25, 0.75], weight="count")
+    limit = F.lit(None if q1 is None else q3 + 1.5 * (q3 - q1)).cast("double")
+    is_outlier = F.col("travel_min") - limit > _OUTLIER_TOLERANCE_MIN
     by_code = summarize(
         trips,
         ["municipality_code"],
-        calls="count(*)",
+        weight="count",
+        calls=F.sum("count"),
         median_travel_min=median("travel_min"),
-        max_travel_min="max(travel_min)",
-        outliers=f"count_if(travel_min - {limit} > {literal(_OUTLIER_TOLERANCE_MIN)})",
-    ).where(f"calls >= {min_calls}")
-    return with_municipality_name(by_code, model).selectExpr(
-        "municipality_code",
-        f"{or_label('municipality_name', NAMELESS_MUNICIPALITY)} AS municipality_name",
-        "* EXCEPT (municipality_code, municipality_name)",
-        f"{percent('outliers', 'calls')} AS outlier_pct",
-        f"double({limit}) AS limit_min",
+        max_travel_min=F.max("travel_min"),
+        outliers=F.sum(F.when(is_outlier, F.col("count")).otherwise(0)),
+    ).where(F.col("calls") >= min_calls)
+    return with_municipality_name(by_code, model).withColumns(
+        {
+            "municipality_name": or_label("municipality_name", NAMELESS_MUNICIPALITY),
+            "outlier_pct": percent("outliers", "calls"),
+            "limit_min": limit,
+        }
     )
 
 
@@ -87,7 +95,7 @@ def open_calls_by_year(spark: SparkSession, folder: str) -> DataFrame:
     Many open calls mean that a corrected delivery of that year is due.
     """
     calls = open_model(spark, folder).staged_calls
-    return count_open_calls(calls, "file_year", "municipality_code")
+    return _count_open_calls(calls, "file_year", "municipality_code")
 
 
 def complete_year_calls(model: Model) -> DataFrame:
@@ -97,55 +105,52 @@ def complete_year_calls(model: Model) -> DataFrame:
 
 def describe_call_times(calls: DataFrame) -> DataFrame:
     """One row of statistics per stage and one for the time from opening to closing."""
-    minutes = {stage: f"{stage}_min" for stage in STAGES} | {"duration": DURATION_MIN}
+    minutes = {stage: F.col(f"{stage}_min") for stage in STAGES} | {"duration": duration_min()}
     return describe(calls, minutes, label="stage", unit="min")
 
 
 def count_by_duration(calls: DataFrame) -> DataFrame:
     """Calls per duration band. Those that lack a time or end before they start are left out."""
-    band = first_true([f"minutes < {limit}" for limit in DURATION_LIMITS_MIN])
+    band_no = first_true([F.col("minutes") < limit for limit in DURATION_LIMITS_MIN])
     return (
-        calls.where(HAS_VALID_SPAN)
-        .select(*named(minutes=DURATION_MIN))
-        .groupBy(*named(band_no=band))
-        .count()
-        .selectExpr("band_no", f"{label_at('band_no', DURATION_BANDS)} AS band", "count AS calls")
+        calls.where(has_valid_span())
+        .select(duration_min().alias("minutes"))
+        .groupBy(band_no.alias("band_no"))
+        .agg(F.count("*").alias("calls"))
+        .select("band_no", label_at("band_no", DURATION_BANDS).alias("band"), "calls")
     )
 
 
 def rank_causes_by_duration(calls: DataFrame, limit: int = 8, min_calls: int = 100) -> DataFrame:
     """The specific causes with enough calls, by their median duration."""
     cause = or_label(reported_specific_cause("cause_text", CALL_SEPARATOR), CAUSE_NOT_STATED)
-    durations = summarize(
-        calls.where(HAS_VALID_SPAN).select(*named(specific_cause=cause, minutes=DURATION_MIN)),
-        ["specific_cause"],
-        calls="count(*)",
-        median_min=median("minutes"),
+    timed = calls.where(has_valid_span()).select(
+        cause.alias("specific_cause"), duration_min().alias("minutes")
     )
+    causes = summarize(timed, ["specific_cause"], calls=F.count("*"), median_min=median("minutes"))
     order = [slowest_first("median_min"), "specific_cause"]
-    return top(durations.where(f"calls >= {min_calls}"), order, limit)
+    return top(causes.where(F.col("calls") >= min_calls), order, limit)
 
 
 def count_by_month(calls: DataFrame) -> DataFrame:
     """Calls per calendar month of their start."""
+    label = F.date_format("month_start", "yyyy-MM")
     return (
-        calls.where("started_at IS NOT NULL")
-        .groupBy(*named(month_start=month_start("started_at")))
-        .count()
-        .selectExpr(
-            "month_start", "date_format(month_start, 'yyyy-MM') AS month_label", "count AS calls"
-        )
+        calls.where(F.col("started_at").isNotNull())
+        .groupBy(month_start("started_at").alias("month_start"))
+        .agg(F.count("*").alias("calls"))
+        .select("month_start", label.alias("month_label"), "calls")
     )
 
 
 def count_by_hour(calls: DataFrame) -> DataFrame:
     """All and open calls per municipality and clock hour of their start. Works on streams too."""
-    dated = calls.where("started_at IS NOT NULL")
-    hourly = dated.selectExpr("*", f"{hour_start('started_at')} AS hour_start")
-    return count_open_calls(hourly, "municipality_code", "hour_start")
+    dated = calls.where(F.col("started_at").isNotNull())
+    hourly = dated.withColumn("hour_start", hour_start("started_at"))
+    return _count_open_calls(hourly, "municipality_code", "hour_start")
 
 
-def count_open_calls(calls: DataFrame, *keys: str) -> DataFrame:
-    """Per group, all calls and those without an end."""
-    counts = named(calls="count(*)", open_calls="count_if(ended_at IS NULL)")
-    return calls.groupBy(*keys).agg(*counts)
+def _count_open_calls(calls: DataFrame, *keys: str) -> DataFrame:
+    return calls.groupBy(*keys).agg(
+        F.count("*").alias("calls"), F.count_if(F.col("ended_at").isNull()).alias("open_calls")
+    )

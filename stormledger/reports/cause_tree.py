@@ -5,7 +5,7 @@ The two datasets describe the same events, so they are shown side by side and ne
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import (
@@ -14,8 +14,8 @@ from stormledger.functions.causes import (
     LEVELS,
     reported_levels,
 )
+from stormledger.functions.columns import aliased, label_at, sums
 from stormledger.functions.numbers import percent
-from stormledger.functions.sql import label_at, literal, named
 from stormledger.model.access import Model, open_model
 from stormledger.operators.frames import union_tagged
 from stormledger.operators.ranking import rank_all, top_per_group
@@ -25,27 +25,23 @@ from stormledger.reports.common import NOT_STATED
 MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez")
 
 _PATH = ["dataset", *LEVELS]
-_CAUSE_PATH = f"concat_ws(' / ', {', '.join(LEVELS)}) AS cause_path"
 _INDEX_TOLERANCE = 1e-9
 
 
 def cause_tree_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Calls and interruptions per month and cause path, in the complete years."""
-    return _monthly(open_model(spark, folder))
+    counts = _monthly_counts(open_model(spark, folder))
+    return counts.groupBy("dataset", "start_year", "month_no", *LEVELS).agg(*sums("events"))
 
 
 def cause_tree_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All cause paths of each dataset, ranked by frequency and with their share of it."""
-    paths = _monthly(open_model(spark, folder)).groupBy(*_PATH).agg(*named(events="sum(events)"))
+    paths = _monthly_counts(open_model(spark, folder)).groupBy(*_PATH).agg(*sums("events"))
     ranked = rank_all(paths, ["dataset"], [F.desc("events"), *LEVELS])
-    one_per_dataset = ranked.groupBy("dataset").agg(*named(total="sum(events)"))
-    return ranked.join(F.broadcast(one_per_dataset), "dataset").selectExpr(
-        "dataset",
-        "rank_no",
-        *LEVELS,
-        _CAUSE_PATH,
-        "events",
-        f"{percent('events', 'total')} AS share_pct",
+    one_per_dataset = ranked.groupBy("dataset").agg(F.sum("events").alias("total"))
+    share = percent("events", "total").alias("share_pct")
+    return ranked.join(F.broadcast(one_per_dataset), "dataset").select(
+        "dataset", "rank_no", *LEVELS, _cause_path(), "events", share
     )
 
 
@@ -54,70 +50,73 @@ def cause_seasonal_index(spark: SparkSession, folder: str, *, causes: int = 6) -
 
     Every year is scaled by its own total first, so a busy year weighs no more than a quiet one.
     """
+    month_no = (F.col("offset") + 1).alias("month_no")
     return (
         _seasons(open_model(spark, folder), causes)
-        .selectExpr("*", "posexplode(indices) AS (month_offset, seasonal_index)")
-        .selectExpr(
-            "dataset", "rank_no", "month_offset + 1 AS month_no", "cause_path", "seasonal_index"
-        )
+        .select("*", F.posexplode("indices").alias("offset", "seasonal_index"))
+        .select("dataset", "rank_no", month_no, "cause_path", "seasonal_index")
     )
 
 
 def cause_peak_month(spark: SparkSession, folder: str, *, causes: int = 6) -> DataFrame:
     """The month in which each leading cause is most concentrated; of equal months, the first."""
-    peak = f"array_max(indices) - {literal(_INDEX_TOLERANCE)}"
-    return _seasons(open_model(spark, folder), causes).selectExpr(
-        "dataset",
-        "rank_no",
-        "cause_path",
-        f"int(array_position(transform(indices, index -> index >= {peak}), true)) AS peak_month",
-        f"{label_at('peak_month', MONTH_NAMES)} AS peak_month_name",
-        "element_at(indices, peak_month) AS seasonal_index",
-        "events",
+    highest = F.array_max("indices") - _INDEX_TOLERANCE
+    is_peak = F.transform("indices", lambda index: index >= highest)
+    return (
+        _seasons(open_model(spark, folder), causes)
+        .withColumn("peak_month", F.array_position(is_peak, True).cast("int"))
+        .select(
+            "dataset",
+            "rank_no",
+            "cause_path",
+            "peak_month",
+            label_at("peak_month", MONTH_NAMES).alias("peak_month_name"),
+            F.element_at("indices", F.col("peak_month")).alias("seasonal_index"),
+            "events",
+        )
     )
 
 
-def _monthly(model: Model) -> DataFrame:
+def _monthly_counts(model: Model) -> DataFrame:
+    """``events`` per dataset, month and cause text, with its levels. Texts may share a path."""
+    year, month = F.year("started_at"), F.month("started_at")
+    is_complete = model.study.is_complete_year("file_year") & model.study.is_complete_year(year)
+
     def per_text(staged: DataFrame, separator: str) -> DataFrame:
         levels = {
-            level: f"coalesce({value}, {literal(NOT_STATED)})"
+            level: F.coalesce(value, F.lit(NOT_STATED))
             for level, value in reported_levels("cause_text", separator).items()
         }
         # Few texts make up most rows, so they are counted before they are split.
         return (
-            staged.where(model.study.is_complete_year("file_year"))
-            .where(model.study.is_complete_year("year(started_at)"))
-            .groupBy(
-                "cause_text", *named(start_year="year(started_at)", month_no="month(started_at)")
-            )
-            .count()
-            .select("start_year", "month_no", "count", *named(**levels))
+            staged.where(is_complete)
+            .groupBy("cause_text", year.alias("start_year"), month.alias("month_no"))
+            .agg(F.count("*").alias("events"))
+            .select("start_year", "month_no", "events", *aliased(levels))
         )
 
     datasets = {
         "calls": per_text(model.staged_calls, CALL_SEPARATOR),
         "interruptions": per_text(model.staged_interruptions, INTERRUPTION_SEPARATOR),
     }
-    return (
-        union_tagged("dataset", datasets)
-        .groupBy("dataset", "start_year", "month_no", *LEVELS)
-        .agg(*named(events="sum(count)"))
-    )
+    return union_tagged("dataset", datasets)
 
 
 def _seasons(model: Model, causes: int) -> DataFrame:
     """One row per leading cause with its rank, ``events`` and twelve monthly ``indices``."""
-    per_year = {
-        f"month{month}": f"12 * sum(if(month_no = {month}, events, 0)) / sum(events)"
-        for month in range(1, 13)
-    }
-    indices = "array(" + ", ".join(f"avg({month})" for month in per_year) + ")"
+    events, month_no = F.col("events"), F.col("month_no")
+    months = {f"month{each}": F.sum(F.when(month_no == each, events)) for each in range(1, 13)}
+    indices = F.array(*(F.avg(12 * F.zeroifnull(month) / events) for month in months))
     paths = (
-        _monthly(model)
+        _monthly_counts(model)
         .groupBy(*_PATH, "start_year")
-        .agg(*named(**per_year, events="sum(events)"))
+        .agg(*aliased(months), *sums("events"))
         .groupBy(*_PATH)
-        .agg(*named(indices=indices, events="sum(events)"))
+        .agg(indices.alias("indices"), *sums("events"))
     )
     leading = top_per_group(paths, ["dataset"], [F.desc("events"), *LEVELS], causes)
-    return leading.selectExpr("dataset", "rank_no", _CAUSE_PATH, "indices", "events")
+    return leading.select("dataset", "rank_no", _cause_path(), "indices", "events")
+
+
+def _cause_path() -> Column:
+    return F.concat_ws(" / ", *LEVELS).alias("cause_path")

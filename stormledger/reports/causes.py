@@ -6,44 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import rounded_ratio
-from stormledger.functions.sql import named
-from stormledger.model.access import open_model
+from stormledger.model.access import Model, open_model
 from stormledger.operators.frames import with_grand_total
 from stormledger.operators.ranking import rank_all, top
 from stormledger.operators.statistics import Percentile, median, summarize
 from stormledger.reports.common import (
     MIN_GROUP_SIZE,
-    MINUTE_COLUMNS,
-    STAGES,
+    STAGE_MINUTES,
     settled_occurrences,
     slowest_first,
+    stage_means,
+    total_min,
 )
 
 _GROUP = ["cause_group"]
 _SPECIFIC_CAUSE = ["cause_group", "cause_detail"]
-_STAGE_MEANS = {f"mean_{stage}_min": f"avg({stage}_min)" for stage in STAGES}
 
 
 def cause_group_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each cause group's number and share of occurrences."""
-    return _shares(settled_occurrences(open_model(spark, folder)), _GROUP)
+    return _shares(settled_occurrences(open_model(spark, folder), *_GROUP), _GROUP)
 
 
 def top_specific_causes(spark: SparkSession, folder: str, *, limit: int = 20) -> DataFrame:
     """The most frequent specific causes, with their share of all occurrences that name one."""
-    specific = settled_occurrences(open_model(spark, folder)).where("cause_detail IS NOT NULL")
-    return top(_shares(specific, _SPECIFIC_CAUSE), [F.desc("occurrences"), *_SPECIFIC_CAUSE], limit)
+    occurrences = settled_occurrences(open_model(spark, folder), *_SPECIFIC_CAUSE)
+    shares = _shares(occurrences.where(F.col("cause_detail").isNotNull()), _SPECIFIC_CAUSE)
+    return top(shares, [F.desc("occurrences"), *_SPECIFIC_CAUSE], limit)
 
 
 def service_time_by_cause_group(spark: SparkSession, folder: str) -> DataFrame:
     """Typical service time per cause group and its split into preparation, travel and work."""
     return summarize(
-        _fully_timed(settled_occurrences(open_model(spark, folder)), _GROUP),
+        _fully_timed(open_model(spark, folder), _GROUP),
         _GROUP,
-        occurrences="count(*)",
-        mean_total_min="avg(total_min)",
+        occurrences=F.count("*"),
+        mean_total_min=F.avg("total_min"),
         median_total_min=median("total_min"),
-        **_STAGE_MEANS,
+        **stage_means(),
     )
 
 
@@ -51,47 +51,36 @@ def service_time_by_specific_cause(
     spark: SparkSession, folder: str, *, min_occurrences: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """How frequent and how slow each specific cause is, with the tail of its service times."""
-    specific = settled_occurrences(open_model(spark, folder)).where("cause_detail IS NOT NULL")
-    summary = summarize(
-        _fully_timed(specific, _SPECIFIC_CAUSE),
-        _SPECIFIC_CAUSE,
-        occurrences="count(*)",
-        **_STAGE_MEANS,
-        mean_total_min="avg(total_min)",
-        p50_min=Percentile("total_min", 0.5),
-        p75_min=Percentile("total_min", 0.75),
-        p90_min=Percentile("total_min", 0.9),
-    ).where(f"occurrences >= {min_occurrences}")
+    timed = _fully_timed(open_model(spark, folder), _SPECIFIC_CAUSE)
+    specific = timed.where(F.col("cause_detail").isNotNull())
+    times = {
+        **stage_means(),
+        "mean_total_min": F.avg("total_min"),
+        "p50_min": Percentile("total_min", 0.5),
+        "p75_min": Percentile("total_min", 0.75),
+        "p90_min": Percentile("total_min", 0.9),
+    }
+    causes = summarize(specific, _SPECIFIC_CAUSE, occurrences=F.count("*"), **times)
     order = [F.desc("occurrences"), slowest_first("p50_min"), *_SPECIFIC_CAUSE]
-    return rank_all(summary, [], order).selectExpr(
-        *_SPECIFIC_CAUSE,
-        "occurrences",
-        "rank_no AS frequency_rank",
-        *_STAGE_MEANS,
-        "mean_total_min",
-        "p50_min",
-        "p75_min",
-        "p90_min",
+    return rank_all(causes.where(F.col("occurrences") >= min_occurrences), [], order).select(
+        *_SPECIFIC_CAUSE, "occurrences", F.col("rank_no").alias("frequency_rank"), *times
     )
 
 
-def _upper_cased(levels: list[str]) -> list[str]:
-    return [f"upper({level}) AS {level}" for level in levels]
+def _upper_cased(rows: DataFrame, levels: list[str]) -> DataFrame:
+    return rows.withColumns({level: F.upper(level) for level in levels})
 
 
 def _shares(occurrences: DataFrame, levels: list[str]) -> DataFrame:
-    counts = (
-        occurrences.groupBy(*levels)
-        .count()
-        .selectExpr(*_upper_cased(levels), "count")
-        .groupBy(*levels)
-        .agg(*named(occurrences="sum(count)"))
-    )
-    return with_grand_total(counts, "occurrences", "total").selectExpr(
-        *levels, "occurrences", f"{rounded_ratio('occurrences', 'total', 2, per=100)} AS share_pct"
-    )
+    spellings = _upper_cased(occurrences.groupBy(*levels).count(), levels)
+    counts = spellings.groupBy(*levels).agg(F.sum("count").alias("occurrences"))
+    share = rounded_ratio("occurrences", "total", 2, per=100).alias("share_pct")
+    return with_grand_total(counts, "occurrences", "total").select(*levels, "occurrences", share)
 
 
-def _fully_timed(occurrences: DataFrame, levels: list[str]) -> DataFrame:
-    timed = occurrences.selectExpr(*_upper_cased(levels), *MINUTE_COLUMNS)
-    return timed.where("total_min IS NOT NULL")
+def _fully_timed(model: Model, levels: list[str]) -> DataFrame:
+    return (
+        _upper_cased(settled_occurrences(model, *levels, *STAGE_MINUTES), levels)
+        .select(*levels, *STAGE_MINUTES, total_min().alias("total_min"))
+        .where(F.col("total_min").isNotNull())
+    )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.causes import IS_WEATHER_CAUSED
-from stormledger.functions.sql import named
+from stormledger.functions.causes import is_weather_caused
 from stormledger.model.access import Model
-from stormledger.model.facts import TOTAL_MIN
+from stormledger.model.dimensions import has_municipality
 
 # Labels for missing values, as the dashboards show them.
 NOT_STATED = "Não informado"
@@ -18,39 +17,60 @@ UNKNOWN_MUNICIPALITY = "Município não identificado"
 MIN_GROUP_SIZE = 30
 
 STAGES = ("prep", "travel", "work")
-MINUTE_COLUMNS = ("prep_min", "travel_min", "work_min", f"{TOTAL_MIN} AS total_min")
+STAGE_MINUTES = ("prep_min", "travel_min", "work_min")
 
+MUNICIPALITY_DAY = ["municipality_code", "local_date"]
 
-def settled_occurrences(model: Model) -> DataFrame:
-    """The occurrences that began before the year that the study covers only in part."""
-    return model.called_occurrences.where(model.study.is_before_partial_year("started_at"))
+
+def total_min() -> Column:
+    """A row's service time; null unless all three stages are timed."""
+    return F.col("prep_min") + F.col("travel_min") + F.col("work_min")
+
+
+def stage_means() -> dict[str, Column]:
+    """The mean of each stage's minutes, as named aggregates."""
+    return {f"mean_{minutes}": F.avg(minutes) for minutes in STAGE_MINUTES}
+
+
+def slowest_first(minutes: str) -> Column:
+    """A descending order in which floating-point noise breaks no tie. Unknown times lead."""
+    return F.round(minutes, 4).desc_nulls_first()
+
+
+def settled_occurrences(model: Model, *columns: str) -> DataFrame:
+    """``started_at`` and those columns of the occurrences that began before the partial year."""
+    occurrences = model.called_occurrences("started_at", *columns)
+    return occurrences.where(model.study.is_before_partial_year("started_at"))
+
+
+def located_occurrences(model: Model, *columns: str) -> DataFrame:
+    """The settled occurrences whose municipality is known, with its code."""
+    return settled_occurrences(model, "municipality_code", *columns).where(has_municipality())
 
 
 def daily_occurrences(model: Model) -> DataFrame:
     """Per municipality and day with any: all ``occurrences`` and the ``weather_occurrences``."""
     return (
-        model.called_occurrences.where("started_at IS NOT NULL")
-        .groupBy("municipality_code", *named(local_date="date(started_at)"))
-        .agg(*named(occurrences="count(*)", weather_occurrences=f"count_if({IS_WEATHER_CAUSED})"))
+        model.called_occurrences("municipality_code", "started_at", "cause_detail")
+        .where(F.col("started_at").isNotNull())
+        .groupBy("municipality_code", F.to_date("started_at").alias("local_date"))
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_if(is_weather_caused()).alias("weather_occurrences"),
+        )
     )
 
 
 def with_municipality_name(totals: DataFrame, model: Model) -> DataFrame:
     """Name rows that are aggregated already, among which the busiest place is like any other."""
-    names = model.municipalities.select("municipality_code", "municipality_name")
-    return totals.join(names, "municipality_code", "left").selectExpr(
-        "municipality_code", "municipality_name", "* EXCEPT (municipality_code, municipality_name)"
-    )
+    return _with_attributes(totals, model.municipalities, "municipality_code", "municipality_name")
 
 
 def with_network_set(totals: DataFrame, model: Model, *attributes: str) -> DataFrame:
     """Like ``with_municipality_name``, for columns of the network set dimension."""
-    leading = ["set_code", *attributes]
-    return totals.join(model.network_sets.select(*leading), "set_code", "left").selectExpr(
-        *leading, f"* EXCEPT ({', '.join(leading)})"
-    )
+    return _with_attributes(totals, model.network_sets, "set_code", *attributes)
 
 
-def slowest_first(minutes: str) -> Column:
-    """A descending order in which floating-point noise breaks no tie. Unknown times lead."""
-    return F.expr(f"round({minutes}, 4)").desc_nulls_first()
+def _with_attributes(totals: DataFrame, dimension: DataFrame, key: str, *names: str) -> DataFrame:
+    figures = [column for column in totals.columns if column != key]
+    return totals.join(dimension.select(key, *names), key, "left").select(key, *names, *figures)

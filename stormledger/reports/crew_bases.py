@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literals, named
 from stormledger.model.access import open_model
-from stormledger.model.dimensions import HAS_MUNICIPALITY
 from stormledger.operators.frames import fixed_rows
 from stormledger.operators.spatial import neighbours_within
-from stormledger.reports.common import settled_occurrences
+from stormledger.reports.common import located_occurrences
 from stormledger.storage.scratch import materialize
 
-_COLUMNS = {
-    "round_no": "int",
-    "municipality_code": "string",
-    "new_occurrences": "bigint",
-    "covered_pct": "double",
-}
+_SCHEMA = "round_no int, municipality_code string, new_occurrences bigint, covered_pct double"
 
 
 def crew_base_locations(
@@ -26,13 +19,8 @@ def crew_base_locations(
 ) -> DataFrame:
     """Sites for bases in the order of their worth, with the share of occurrences reached so far."""
     model = open_model(spark, folder)
-    demand = (
-        settled_occurrences(model)
-        .where(HAS_MUNICIPALITY)
-        .groupBy("municipality_code")
-        .agg(*named(demand="count(*)"))
-    )
-    return choose_bases(model.places, demand, bases, radius_km)
+    by_place = located_occurrences(model).groupBy("municipality_code")
+    return choose_bases(model.places, by_place.agg(F.count("*").alias("demand")), bases, radius_km)
 
 
 def choose_bases(places: DataFrame, demand: DataFrame, bases: int, radius_km: float) -> DataFrame:
@@ -41,28 +29,25 @@ def choose_bases(places: DataFrame, demand: DataFrame, bases: int, radius_km: fl
     This greedy choice covers at least 63% of what the best one would. Every step is a Spark job
     over the municipalities, of which only the winning row is fetched.
     """
-    sites = materialize(
+    uncovered = materialize(
         neighbours_within(places, "municipality_code", radius_km)
         .groupBy("municipality_code")
-        .agg(*named(in_reach_of="collect_list(neighbour)"))
-        .join(demand.where("demand > 0"), "municipality_code")
+        .agg(F.collect_list("neighbour").alias("in_reach_of"))
+        .join(demand.where(F.col("demand") > 0), "municipality_code")
     )
-    total = sites.agg(*named(total="coalesce(sum(demand), 0)")).first().total
-    best_first = [F.desc("gain"), "base"]
+    total = uncovered.agg(F.zeroifnull(F.sum("demand"))).first()[0]
 
-    chosen: list[str] = []
     steps = []
     covered = 0
-    while covered < total and len(chosen) < bases:
+    while covered < total and len(steps) < bases:
         best = (
-            sites.where(f"NOT arrays_overlap(in_reach_of, array({literals(chosen)}))")
-            .selectExpr("explode(in_reach_of) AS base", "demand")
+            uncovered.select(F.explode("in_reach_of").alias("base"), "demand")
             .groupBy("base")
-            .agg(*named(gain="sum(demand)"))
-            .orderBy(*best_first)
+            .agg(F.sum("demand").alias("gain"))
+            .orderBy(F.desc("gain"), "base")
             .first()
         )
-        chosen.append(best.base)
         covered += best.gain
-        steps.append((len(chosen), best.base, best.gain, 100 * covered / total))
-    return fixed_rows(places.sparkSession, _COLUMNS, steps)
+        steps.append((len(steps) + 1, best.base, best.gain, 100 * covered / total))
+        uncovered = uncovered.where(~F.array_contains("in_reach_of", best.base))
+    return fixed_rows(places.sparkSession, _SCHEMA, steps)

@@ -3,37 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literal, literals, named
 from stormledger.model.access import open_model
-from stormledger.model.facts import TOTAL_MIN
+from stormledger.model.facts import OCCURRENCE_NUMBER, numbered_calls
 from stormledger.operators.frames import spread_to_rows, union_tagged
+from stormledger.reports.common import total_min
 from stormledger.reports.severity import SEVERITY_PERCENTILES
 
+SERVICE_TIME_PERCENTILES = {"p50_min": 0.5, "p75_min": 0.75, "p90_min": 0.9}
+
 
 def approx_service_time_percentiles(
     spark: SparkSession, folder: str, *, accuracy: int = 1_000
 ) -> DataFrame:
     """Percentiles of the calls' service time per municipality, off by ``1 / accuracy`` in rank."""
-    return (
-        open_model(spark, folder)
-        .staged_calls.selectExpr("municipality_code", f"{TOTAL_MIN} AS total_min")
-        .where("total_min IS NOT NULL")
-        .groupBy("municipality_code")
-        .agg(
-            *named(
-                calls="count(*)",
-                estimates=f"percentile_approx(total_min, array(0.5, 0.75, 0.9), {accuracy})",
-            )
-        )
-        .selectExpr(
-            "municipality_code",
-            "calls",
-            "estimates[0] AS p50_min",
-            "estimates[1] AS p75_min",
-            "estimates[2] AS p90_min",
-        )
-    )
+    found = F.percentile_approx(total_min(), list(SERVICE_TIME_PERCENTILES.values()), accuracy)
+    estimates = (found[place].alias(name) for place, name in enumerate(SERVICE_TIME_PERCENTILES))
+    timed = open_model(spark, folder).staged_calls.where(total_min().isNotNull())
+    return timed.groupBy("municipality_code").agg(F.count("*").alias("calls"), *estimates)
 
 
 def approx_distinct_occurrences(
@@ -45,26 +33,21 @@ def approx_distinct_occurrences(
     occurrences, beyond that about 1% off, and the order and repetition of rows do not affect it.
     The state's figure comes from merging the municipalities' sketches.
     """
-    sketches = (
-        open_model(spark, folder)
-        .staged_calls.where("occurrence_no IS NOT NULL")
+    sketch = F.theta_sketch_agg(F.xxhash64(*OCCURRENCE_NUMBER), sketch_bits)
+    municipalities = (
+        numbered_calls(open_model(spark, folder).staged_calls)
         .groupBy("municipality_code")
-        .agg(
-            *named(
-                calls="count(*)",
-                sketch=f"theta_sketch_agg(xxhash64(file_year, occurrence_no), {sketch_bits})",
-            )
-        )
+        .agg(F.count("*").alias("calls"), sketch.alias("sketch"))
     )
-    state = sketches.agg(
-        *named(
-            municipality_code="string(NULL)",
-            calls="coalesce(sum(calls), 0)",
-            sketch=f"theta_union_agg(sketch, {sketch_bits})",
-        )
+    state = municipalities.agg(
+        F.lit(None).cast("string").alias("municipality_code"),
+        F.zeroifnull(F.sum("calls")).alias("calls"),
+        F.theta_union_agg("sketch", sketch_bits).alias("sketch"),
     )
-    return union_tagged("area_level", {"municipality": sketches, "state": state}).selectExpr(
-        "* EXCEPT (sketch)", "theta_sketch_estimate(sketch) AS approx_occurrences"
+    return (
+        union_tagged("area_level", {"municipality": municipalities, "state": state})
+        .withColumn("approx_occurrences", F.theta_sketch_estimate("sketch"))
+        .drop("sketch")
     )
 
 
@@ -72,25 +55,26 @@ def approx_severity_thresholds(
     spark: SparkSession, folder: str, *, accuracy: int = 10_000
 ) -> DataFrame:
     """Estimates of the limits between the severity classes, and the exact count above each."""
-    sized = open_model(spark, folder).staged_interruptions.where("consumers > 0")
-    fractions = literals(number / 100 for number in SEVERITY_PERCENTILES)
-    sketch = f"percentile_approx(consumers, array({fractions}), {accuracy})"
+    consumers = F.col("consumers")
+    sized = open_model(spark, folder).staged_interruptions.where(consumers > 0)
+    fractions = [number / 100 for number in SEVERITY_PERCENTILES]
     # Estimates vary with the order of merging, so they are fixed before rows are compared to them.
-    estimates = sized.selectExpr(
-        *(f"{sketch}[{place}]" for place in range(len(SEVERITY_PERCENTILES)))
-    ).first()
+    estimates = sized.agg(F.percentile_approx(consumers, fractions, accuracy)).first()[0]
     limits = {
-        number: f"double({literal(estimate)})"
-        for number, estimate in zip(SEVERITY_PERCENTILES, estimates)
+        number: F.lit(estimate).cast("double")
+        for number, estimate in zip(SEVERITY_PERCENTILES, estimates or [None] * len(fractions))
     }
-    above = {f"above_{n}": f"count_if(consumers > {limit})" for n, limit in limits.items()}
+    counts = sized.agg(
+        F.count("*").alias("all_events"),
+        *(F.count_if(consumers > limit).alias(f"above_{each}") for each, limit in limits.items()),
+    )
     rows = [
         {
-            "percentile_no": literal(number),
+            "percentile_no": F.lit(number),
             "events": "all_events",
             "limit_consumers": limit,
             "events_above": f"above_{number}",
         }
         for number, limit in limits.items()
     ]
-    return spread_to_rows(sized.agg(*named(all_events="count(*)", **above)), [], rows)
+    return spread_to_rows(counts, [], rows)

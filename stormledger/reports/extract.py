@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
-from stormledger.functions.times import DURATION_MIN
+from stormledger.functions.times import duration_min
 from stormledger.operators.profiling import column_profile
+from stormledger.operators.sizing import materialize_if_large
 from stormledger.operators.statistics import median, summarize
 from stormledger.reports.calls import count_by_month, describe_call_times
-from stormledger.reports.common import STAGES
+from stormledger.reports.common import STAGE_MINUTES, stage_means
 from stormledger.sources.call_extract import read_call_extract
 
+_log = logging.getLogger(__name__)
+
+
+def profile_extract(spark: SparkSession, path: str) -> DataFrame:
+    """An extract's times by cause group. Its missing values, which these skip, are logged."""
+    profile = ExtractProfile.of_files(spark, path)
+    for column in profile.missing_values().collect():
+        missing = column.row_count - column.filled
+        _log.info("%s is missing in %d of %d rows", column.column_name, missing, column.row_count)
+    return profile.times_by_cause_group()
+
 
 @dataclass(frozen=True)
 class ExtractProfile:
@@ -23,7 +36,8 @@ class ExtractProfile:
 
     @classmethod
     def of_files(cls, spark: SparkSession, path: str) -> ExtractProfile:
-        return cls(read_call_extract(spark, path))
+        """The profile of the CSV files at a path. Large ones are parsed once for all parts."""
+        return cls(materialize_if_large(read_call_extract(spark, path)))
 
     def missing_values(self) -> DataFrame:
         """Each column's type and how often it is empty."""
@@ -31,7 +45,7 @@ class ExtractProfile:
 
     def cause_counts(self) -> DataFrame:
         """Calls per cause group; those without one form a group too."""
-        return self.calls.groupBy("cause_group").agg(*named(calls="count(*)"))
+        return self.calls.groupBy("cause_group").agg(F.count("*").alias("calls"))
 
     def times(self) -> DataFrame:
         """The distribution of each stage's minutes and of the whole duration."""
@@ -43,17 +57,15 @@ class ExtractProfile:
 
     def times_by_cause_group(self) -> DataFrame:
         """Durations and mean stage times of the calls of each known cause group."""
-        classified = self.calls.where("cause_group IS NOT NULL").selectExpr(
-            "* EXCEPT (started_at, ended_at)", f"{DURATION_MIN} AS minutes"
-        )
+        classified = self.calls.where(F.col("cause_group").isNotNull())
         return summarize(
-            classified,
+            classified.select("cause_group", *STAGE_MINUTES, duration_min().alias("minutes")),
             ["cause_group"],
-            calls="count(*)",
-            timed_calls="count(minutes)",
-            mean_min="avg(minutes)",
+            calls=F.count("*"),
+            timed_calls=F.count("minutes"),
+            mean_min=F.avg("minutes"),
             median_min=median("minutes"),
-            least_min="min(minutes)",
-            greatest_min="max(minutes)",
-            **{f"mean_{stage}_min": f"avg({stage}_min)" for stage in STAGES},
+            least_min=F.min("minutes"),
+            greatest_min=F.max("minutes"),
+            **stage_means(),
         )

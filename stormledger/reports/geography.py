@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.columns import sums
 from stormledger.functions.numbers import rounded_ratio
-from stormledger.functions.sql import named
 from stormledger.model.access import open_model
-from stormledger.model.dimensions import HAS_MUNICIPALITY, HAS_NETWORK_SET
-from stormledger.model.facts import OCCURRENCE_NUMBER, TOTAL_MIN, with_occurrence_no
+from stormledger.model.dimensions import has_municipality, has_network_set
+from stormledger.model.facts import OCCURRENCE_NUMBER, with_occurrence_no
 from stormledger.operators.ranking import top
 from stormledger.operators.statistics import median, summarize
 from stormledger.reports.common import (
     MIN_GROUP_SIZE,
+    STAGE_MINUTES,
+    located_occurrences,
     settled_occurrences,
+    total_min,
     with_municipality_name,
     with_network_set,
 )
@@ -23,26 +26,27 @@ from stormledger.reports.common import (
 def dashboard_occurrence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All occurrences, surrogates too, counted by the names of municipality and network set."""
     model = open_model(spark, folder)
-    by_code = model.occurrences.groupBy("municipality_code", "set_code").count()
+    codes = ["municipality_code", "set_code"]
+    by_code = model.occurrences(*codes).groupBy(*codes).count()
     return (
         with_network_set(with_municipality_name(by_code, model), model, "set_name")
         .groupBy("municipality_name", "set_name")
-        .agg(*named(occurrences="sum(count)"))
+        .agg(F.sum("count").alias("occurrences"))
     )
 
 
 def top_municipalities(spark: SparkSession, folder: str, *, limit: int = 20) -> DataFrame:
     """The municipalities, by name, with the most occurrences."""
     model = open_model(spark, folder)
-    located = settled_occurrences(model).where(HAS_MUNICIPALITY)
-    by_code = located.groupBy("municipality_code").count()
+    by_code = located_occurrences(model).groupBy("municipality_code").count()
     return _most_frequent(with_municipality_name(by_code, model), "municipality_name", limit)
 
 
 def top_network_set_names(spark: SparkSession, folder: str, *, limit: int = 20) -> DataFrame:
     """The network sets with the most occurrences. By name, so that a change of code splits none."""
     model = open_model(spark, folder)
-    by_code = settled_occurrences(model).where(HAS_NETWORK_SET).groupBy("set_code").count()
+    known = settled_occurrences(model, "set_code").where(has_network_set())
+    by_code = known.groupBy("set_code").count()
     return _most_frequent(with_network_set(by_code, model, "set_name"), "set_name", limit)
 
 
@@ -54,22 +58,18 @@ def top_municipalities_by_consumers(
     One whose impact is wholly unknown comes first, so that the gap is noticed.
     """
     model = open_model(spark, folder)
-    impact = (
-        with_occurrence_no(model.distinct_interruptions)
-        .groupBy(*OCCURRENCE_NUMBER)
-        .agg(*named(consumers="sum(consumers)"))
-    )
+    interruptions = with_occurrence_no(model.interruptions("consumers"))
+    impact = interruptions.groupBy(*OCCURRENCE_NUMBER).agg(*sums("consumers"))
     by_code = (
-        settled_occurrences(model)
-        .where(HAS_MUNICIPALITY)
+        located_occurrences(model, *OCCURRENCE_NUMBER)
         .join(impact, OCCURRENCE_NUMBER)
         .groupBy("municipality_code")
-        .agg(*named(occurrences="count(*)", consumers="sum(consumers)"))
+        .agg(F.count("*").alias("occurrences"), *sums("consumers"))
     )
     by_name = (
         with_municipality_name(by_code, model)
         .groupBy("municipality_name")
-        .agg(*named(occurrences="sum(occurrences)", consumers="sum(consumers)"))
+        .agg(*sums("occurrences", "consumers"))
     )
     order = [F.desc_nulls_first("consumers"), F.asc_nulls_last("municipality_name")]
     return top(by_name, order, limit)
@@ -80,20 +80,23 @@ def network_set_failure_rate(
 ) -> DataFrame:
     """Occurrences per thousand consumers and median service time, to compare sets of any size."""
     model = open_model(spark, folder)
-    located = model.called_occurrences.where(HAS_MUNICIPALITY)
+    occurrences = model.called_occurrences("municipality_code", "set_code", *STAGE_MINUTES)
     by_set = summarize(
-        located.selectExpr("set_code", f"{TOTAL_MIN} AS total_min"),
+        occurrences.where(has_municipality()).select("set_code", total_min().alias("total_min")),
         ["set_code"],
-        occurrences="count(*)",
+        occurrences=F.count("*"),
         median_total_min=median("total_min"),
-    ).where(f"occurrences >= {min_occurrences}")
-    return with_network_set(by_set, model, "set_name", "total_consumers").selectExpr(
-        "* EXCEPT (median_total_min)",
-        f"{rounded_ratio('occurrences', 'total_consumers', 1, per=1000)} AS per_1000_consumers",
+    ).where(F.col("occurrences") >= min_occurrences)
+    return with_network_set(by_set, model, "set_name", "total_consumers").select(
+        "set_code",
+        "set_name",
+        "total_consumers",
+        "occurrences",
+        rounded_ratio("occurrences", "total_consumers", 1, per=1000).alias("per_1000_consumers"),
         "median_total_min",
     )
 
 
 def _most_frequent(counts: DataFrame, name: str, limit: int) -> DataFrame:
-    by_name = counts.groupBy(name).agg(*named(occurrences="sum(count)"))
+    by_name = counts.groupBy(name).agg(F.sum("count").alias("occurrences"))
     return top(by_name, [F.desc("occurrences"), F.asc_nulls_last(name)], limit)

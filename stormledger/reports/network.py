@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
 from stormledger.functions.text import strip_to_null
-from stormledger.functions.times import DURATION_MIN, HAS_VALID_SPAN, minutes_between
+from stormledger.functions.times import duration_min, has_valid_span, minutes_between
 from stormledger.model.access import open_model
-from stormledger.model.dimensions import HAS_NETWORK_SET
+from stormledger.model.dimensions import has_network_set
 from stormledger.model.facts import ORDER_NUMBER
 from stormledger.operators.memberships import tied_members
 from stormledger.operators.sequences import merge_spans, time_slice, with_previous
@@ -25,67 +25,67 @@ def feeder_recurrence(spark: SparkSession, folder: str) -> DataFrame:
     """
     spans = (
         open_model(spark, folder)
-        .staged_interruptions.where(HAS_VALID_SPAN)
-        .select("started_at", "ended_at", *named(**{name: strip_to_null(name) for name in _FEEDER}))
-        .where("substation IS NOT NULL AND feeder IS NOT NULL")
-    )
-    episodes = merge_spans(spans, _FEEDER).select(
-        *_FEEDER, *named(minutes=DURATION_MIN, gap=minutes_between("previous_end", "started_at"))
+        .staged_interruptions.where(has_valid_span())
+        .withColumns({name: strip_to_null(name) for name in _FEEDER})
+        .dropna(subset=_FEEDER)
     )
+    gap = minutes_between("previous_end", "started_at").alias("gap")
     return summarize(
-        episodes,
+        merge_spans(spans, _FEEDER).select(*_FEEDER, duration_min().alias("minutes"), gap),
         _FEEDER,
-        episodes="count(*)",
-        outage_min="sum(minutes)",
-        longest_min="max(minutes)",
+        episodes=F.count("*"),
+        outage_min=F.sum("minutes"),
+        longest_min=F.max("minutes"),
         median_gap_min=median("gap"),
     )
 
 
 def network_set_code_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each set name went by which code. ``is_handover`` marks a clean change of code."""
-    seen = named(first_seen="min(started_at)", last_seen="max(started_at)", row_count="count(*)")
     uses = (
         open_model(spark, folder)
         .staged_interruptions.dropna(subset=["set_name", "set_code", "started_at"])
         .groupBy("set_name", "set_code")
-        .agg(*seen)
+        .agg(
+            F.min("started_at").alias("first_seen"),
+            F.max("started_at").alias("last_seen"),
+            F.count("*").alias("row_count"),
+        )
     )
     return with_previous(
         uses,
         ["set_name"],
         order=["first_seen", "set_code"],
         slice_by=time_slice("first_seen"),
-        value="struct(set_code, last_seen)",
+        value=F.struct("set_code", "last_seen"),
         name="previous",
-    ).selectExpr(
+    ).select(
         *uses.columns,
-        "previous.set_code AS previous_code",
-        "previous.last_seen < first_seen AS is_handover",
+        F.col("previous.set_code").alias("previous_code"),
+        (F.col("previous.last_seen") < F.col("first_seen")).alias("is_handover"),
     )
 
 
 def network_set_yearly_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per set and year, how often and for how many hours its average consumer was without power."""
     model = open_model(spark, folder)
+    consumers = F.col("consumers")
     impact = (
-        model.distinct_interruptions.where(f"{HAS_NETWORK_SET} AND consumers >= 0")
-        .where(HAS_VALID_SPAN)
+        model.interruptions("set_code", "started_at", "ended_at", "consumers")
+        .where(has_network_set() & has_valid_span() & (consumers >= 0))
         .groupBy("set_code", "file_year")
         .agg(
-            *named(
-                interruptions="count(*)",
-                consumers="sum(consumers)",
-                consumer_hours=f"sum(consumers * {DURATION_MIN} / 60)",
-            )
+            F.count("*").alias("interruptions"),
+            F.sum(consumers).alias("consumers"),
+            F.sum(consumers * duration_min() / 60).alias("consumer_hours"),
         )
     )
-    size = "if(total_consumers > 0, total_consumers, NULL)"
-    return with_network_set(impact, model, "total_consumers").selectExpr(
+    size = F.when(F.col("total_consumers") > 0, F.col("total_consumers"))
+    return with_network_set(impact, model, "total_consumers").select(
         *impact.columns,
         "total_consumers",
-        f"consumers / {size} AS interruptions_per_consumer",
-        f"consumer_hours / {size} AS hours_per_consumer",
+        (consumers / size).alias("interruptions_per_consumer"),
+        (F.col("consumer_hours") / size).alias("hours_per_consumer"),
     )
 
 
@@ -94,17 +94,18 @@ def linked_network_sets(spark: SparkSession, folder: str) -> DataFrame:
 
     A group is named after its least code. ``direct_links`` counts a set's immediate partners.
     """
-    reports = open_model(spark, folder).staged_interruptions.where(HAS_NETWORK_SET)
-    memberships = reports.where("order_no <> ''").selectExpr(*ORDER_NUMBER, "set_code AS member")
+    reports = open_model(spark, folder).staged_interruptions.where(has_network_set())
+    numbered = reports.where(F.col("order_no") != "")
+    memberships = numbered.select(*ORDER_NUMBER, F.col("set_code").alias("member"))
     tied = tied_members(memberships, ORDER_NUMBER).withColumnRenamed("member", "set_code")
     return (
         reports.select("set_code")
         .distinct()
         .join(tied, "set_code", "left")
-        .selectExpr(
+        .select(
             "set_code",
-            "coalesce(least_member, set_code) AS group_code",
-            "coalesce(members, 1) AS group_size",
-            "coalesce(partners, 0) AS direct_links",
+            F.coalesce("least_member", "set_code").alias("group_code"),
+            F.coalesce("members", F.lit(1)).alias("group_size"),
+            F.zeroifnull("partners").alias("direct_links"),
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import (
@@ -10,16 +10,22 @@ from stormledger.functions.causes import (
     reported_levels,
     reported_specific_cause,
 )
-from stormledger.functions.sql import literal, named
-from stormledger.functions.text import or_label
+from stormledger.functions.columns import ColumnOrName
+from stormledger.functions.text import empty_to_null, or_label
 from stormledger.model.access import Model, open_model
-from stormledger.operators.frames import spread_to_rows, union_all, union_tagged
+from stormledger.operators.frames import union_all, union_tagged
 from stormledger.operators.profiling import column_profile, value_counts
 from stormledger.operators.ranking import top_per_group
 from stormledger.operators.statistics import median, summarize
-from stormledger.reports import calls as call_reports
+from stormledger.reports.calls import (
+    complete_year_calls,
+    count_by_duration,
+    count_by_month,
+    rank_causes_by_duration,
+)
 from stormledger.reports.common import (
     NOT_STATED,
+    STAGE_MINUTES,
     STAGES,
     UNKNOWN_MUNICIPALITY,
     with_municipality_name,
@@ -42,57 +48,58 @@ def overview_top_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def overview_panels(model: Model) -> DataFrame:
     """The figures of all nine panels as rows of ``panel``, ``label`` and ``figure``."""
-    calls = call_reports.complete_year_calls(model)
+    calls = complete_year_calls(model)
     missing, top_labels, slowest_causes, stage_medians = run_together(
         calls.sparkSession,
         lambda: _missing_values(model),
         lambda: _top_labels(model),
-        lambda: call_reports.rank_causes_by_duration(calls),
+        lambda: rank_causes_by_duration(calls),
         lambda: _stage_medians(calls),
     )
-
-    def panel(rows: DataFrame, name: str, label: str, figure: str) -> DataFrame:
-        return rows.select(*named(panel=name, label=label, figure=f"double({figure})"))
-
+    field = F.concat_ws(".", "dataset", "field_name")
     return union_all(
         [
-            panel(missing, "'missing'", "dataset || '.' || field_name", "missing_pct"),
-            panel(top_labels, "panel", "label", "events"),
-            panel(call_reports.count_by_duration(calls), "'duration_bands'", "band", "calls"),
-            panel(slowest_causes, "'duration_by_cause'", "specific_cause", "median_min"),
-            panel(call_reports.count_by_month(calls), "'monthly_calls'", "month_label", "calls"),
-            panel(stage_medians, "'stage_medians'", "stage", "median_min"),
+            _panel(missing, F.lit("missing"), field, "missing_pct"),
+            _panel(top_labels, F.col("panel"), "label", "events"),
+            _panel(count_by_duration(calls), F.lit("duration_bands"), "band", "calls"),
+            _panel(slowest_causes, F.lit("duration_by_cause"), "specific_cause", "median_min"),
+            _panel(count_by_month(calls), F.lit("monthly_calls"), "month_label", "calls"),
+            _panel(stage_medians, F.lit("stage_medians"), "stage", "median_min"),
         ]
     )
 
 
+def _panel(rows: DataFrame, name: Column, label: ColumnOrName, figure: str) -> DataFrame:
+    return rows.select(name, label, F.col(figure).cast("double")).toDF("panel", "label", "figure")
+
+
 def _complete_year_interruptions(model: Model) -> DataFrame:
     return model.staged_interruptions.where(model.study.is_complete_year("file_year"))
 
 
 def _missing_values(model: Model) -> DataFrame:
-    def unless_blank(*texts: str) -> list[str]:
-        return [f"nullif(trim({text}), '') AS {text}" for text in texts]
+    def unless_blank(*texts: str) -> list[Column]:
+        return [empty_to_null(F.trim(text)).alias(text) for text in texts]
 
-    calls = call_reports.complete_year_calls(model).selectExpr(
+    calls = complete_year_calls(model).select(
         "started_at",
         "ended_at",
         *unless_blank("channel", "municipality_code"),
-        *(f"{stage}_min" for stage in STAGES),
-        "ended_at - started_at AS duration",
+        *STAGE_MINUTES,
+        (F.col("ended_at") - F.col("started_at")).alias("duration"),
     )
-    interruptions = _complete_year_interruptions(model).selectExpr(
+    interruptions = _complete_year_interruptions(model).select(
         "started_at", "ended_at", "consumers", *unless_blank("cause_text", "substation", "feeder")
     )
     profiles = {"calls": column_profile(calls), "interruptions": column_profile(interruptions)}
     return (
         union_tagged("dataset", profiles)
-        .where("row_count > 0")
-        .selectExpr(
+        .where(F.col("row_count") > 0)
+        .select(
             "dataset",
-            "column_name AS field_name",
+            F.col("column_name").alias("field_name"),
             "row_count",
-            "row_count - filled AS missing",
+            (F.col("row_count") - F.col("filled")).alias("missing"),
             "missing_pct",
         )
     )
@@ -106,26 +113,26 @@ def _top_labels(model: Model) -> DataFrame:
     }
     cause_labels = {panel: or_label(label, NOT_STATED) for panel, label in causes.items()}
 
-    calls = call_reports.complete_year_calls(model).groupBy("municipality_code", "channel").count()
+    calls = complete_year_calls(model).groupBy("municipality_code", "channel").count()
     call_labels = {
-        "channels": or_label("trim(channel)", NOT_STATED),
-        "municipalities": or_label("trim(municipality_name)", UNKNOWN_MUNICIPALITY),
+        "channels": or_label(F.trim("channel"), NOT_STATED),
+        "municipalities": or_label(F.trim("municipality_name"), UNKNOWN_MUNICIPALITY),
     }
 
-    counts = value_counts(texts, cause_labels, "count").unionByName(
-        value_counts(with_municipality_name(calls, model), call_labels, "count")
+    counts = value_counts(texts, cause_labels).unionByName(
+        value_counts(with_municipality_name(calls, model), call_labels)
     )
     most = max(LABELS_PER_PANEL, MUNICIPALITIES_PER_PANEL)
-    wanted = f"if(panel = 'municipalities', {MUNICIPALITIES_PER_PANEL}, {LABELS_PER_PANEL})"
+    shows_places = F.col("panel") == "municipalities"
+    wanted = F.when(shows_places, MUNICIPALITIES_PER_PANEL).otherwise(LABELS_PER_PANEL)
     return (
         top_per_group(counts, ["panel"], [F.desc("events"), "label"], most)
-        .where(f"rank_no <= {wanted}")
+        .where(F.col("rank_no") <= wanted)
         .select("panel", "rank_no", "label", "events")
     )
 
 
 def _stage_medians(calls: DataFrame) -> DataFrame:
-    minutes = calls.select(*(f"{stage}_min" for stage in STAGES))
-    medians = summarize(minutes, [], **{stage: median(f"{stage}_min") for stage in STAGES})
-    stages = [{"stage": literal(stage), "median_min": f"`{stage}`"} for stage in STAGES]
-    return spread_to_rows(medians, [], stages)
+    medians = {stage: median(f"{stage}_min") for stage in STAGES}
+    side_by_side = summarize(calls.select(*STAGE_MINUTES), [], **medians)
+    return side_by_side.unpivot([], list(STAGES), "stage", "median_min")

@@ -2,69 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stormledger.functions.columns import aliased, sums
 from stormledger.functions.numbers import rounded_ratio
-from stormledger.functions.sql import literal, named
+from stormledger.model import facts
 from stormledger.model.access import open_model
-from stormledger.model.dimensions import HAS_MUNICIPALITY, HAS_NETWORK_SET
-from stormledger.model.facts import occurrence_no_of
-from stormledger.operators.frames import spread_to_rows, union_tagged
+from stormledger.model.dimensions import has_municipality, has_network_set
+from stormledger.operators.frames import spread_to_rows
 from stormledger.operators.profiling import column_profile
 
-# Aggregates over the staged rows that share one ``key``.
-_KEY_AUDIT = {
-    "row_count": "count(*)",
-    "null_key": "count(*) - count(key)",
-    "repeated_key": "greatest(count(key) - 1, 0)",
-    "several_sets": "if(min(set_code) <> max(set_code), count(key), 0)",
-    "end_before_start": "count_if(ended_at < started_at)",
-    "outside_file_year": "count_if(year(started_at) <> file_year)",
-}
-
-_GAPS = {
-    "occurrences": "true",
-    "surrogates": "is_surrogate",
-    "no_municipality": f"NOT {HAS_MUNICIPALITY}",
-    "no_set": f"NOT {HAS_NETWORK_SET}",
-    "no_prep": "prep_min IS NULL",
-    "no_travel": "travel_min IS NULL",
-    "no_work": "work_min IS NULL",
-    "no_start_or_end": "started_at IS NULL OR ended_at IS NULL",
-}
+_log = logging.getLogger(__name__)
 
 
 def interruption_match_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Per year, what became of every staged interruption, and how many found their call."""
+    """Per year, what became of every staged interruption, and how many found their call.
+
+    Rows are counted per occurrence before they meet the calls, so a blackout is one row too.
+    """
     model = open_model(spark, folder)
-    staged = model.staged_interruptions.groupBy("file_year").agg(
-        *named(staged_rows="count(*)", without_order_no="count_if(order_no IS NULL)")
+    called = facts.called_numbers(model.staged_calls).withColumn("has_call", F.lit(True))
+    orders = model.staged_interruptions.groupBy(*facts.ORDER_NUMBER).agg(
+        F.count("*").alias("staged_rows"), F.count("order_no").alias("numbered_rows")
     )
-    modelled = (
-        model.interruptions.groupBy("occurrence_key", "file_year", "matched")
-        .count()
+    interruptions, matched, numbered = map(F.col, ("interruptions", "matched", "numbered_rows"))
+    return (
+        facts.with_occurrence_no(orders)
+        .groupBy(*facts.OCCURRENCE_NUMBER)
+        .agg(*sums("staged_rows", "numbered_rows"), F.count("order_no").alias("interruptions"))
+        .join(called, facts.OCCURRENCE_NUMBER, "left")
         .groupBy("file_year")
         .agg(
-            *named(
-                interruptions="sum(count)",
-                with_call="sum(if(matched, count, 0))",
-                matched_occurrences="count_if(matched)",
-            )
+            *sums("staged_rows", "numbered_rows", "interruptions"),
+            F.sum(F.when(F.col("has_call"), interruptions).otherwise(0)).alias("matched"),
+            F.count("has_call").alias("matched_occurrences"),
         )
-    )
-    return (
-        staged.join(modelled, "file_year", "left")
-        .fillna(0)
-        .selectExpr(
+        .select(
             "file_year",
             "staged_rows",
-            "without_order_no",
-            "staged_rows - without_order_no - interruptions AS repeats_removed",
-            "interruptions",
-            "with_call AS matched",
-            "interruptions - with_call AS surrogates",
+            (F.col("staged_rows") - numbered).alias("without_order_no"),
+            (numbered - interruptions).alias("repeats_removed"),
+            interruptions,
+            matched,
+            (interruptions - matched).alias("surrogates"),
             "matched_occurrences",
-            f"{rounded_ratio('with_call', 'interruptions', 1, per=100)} AS match_pct",
+            rounded_ratio(matched, interruptions, 1, per=100).alias("match_pct"),
         )
     )
 
@@ -72,38 +57,33 @@ def interruption_match_rate(spark: SparkSession, folder: str) -> DataFrame:
 def audit_staged_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Per staging table and year, the rows with a doubtful key, doubtful times or no counterpart.
 
-    Needs only staging, so it can run before the model is built. Both tables are rolled up to their
-    occurrence numbers together, which shows counterparts without a join.
+    Needs only staging, so it can run before the model is built. Each table is rolled up to one row
+    per occurrence number before the two meet.
     """
     model = open_model(spark, folder)
-    datasets = {
-        "calls": _audit_keys(model.staged_calls, "occurrence_no", number="key"),
-        "interruptions": _audit_keys(
-            model.staged_interruptions, "order_no", number=occurrence_no_of("key")
-        ),
-    }
-    side_by_side = {
-        f"{dataset}_{figure}": f"sum(if(dataset = {literal(dataset)}, {figure}, 0))"
-        for dataset in datasets
-        for figure in _KEY_AUDIT
-    }
-    numbers = (
-        union_tagged("dataset", datasets).groupBy("number", "file_year").agg(*named(**side_by_side))
+    audit = _key_audit("occurrence_no")
+    calls = model.staged_calls.groupBy(*facts.OCCURRENCE_NUMBER).agg(*aliased(audit))
+    orders = model.staged_interruptions.groupBy(*facts.ORDER_NUMBER)
+    interruptions = (
+        facts.with_occurrence_no(orders.agg(*aliased(_key_audit("order_no"))))
+        .groupBy(*facts.OCCURRENCE_NUMBER)
+        .agg(*sums(*audit))
     )
-    is_one_sided = "number IS NOT NULL AND least(calls_row_count, interruptions_row_count) = 0"
-    sides = [
-        {
-            "dataset": literal(dataset),
-            **{figure: f"{dataset}_{figure}" for figure in _KEY_AUDIT},
-            "no_counterpart": f"if({is_one_sided}, {dataset}_row_count, 0)",
-        }
-        for dataset in datasets
-    ]
+
+    def packed(numbers: DataFrame, name: str) -> DataFrame:
+        return numbers.select(*facts.OCCURRENCE_NUMBER, F.struct(*audit).alias(name))
+
+    is_one_sided = F.col("calls").isNull() | F.col("interruptions").isNull()
+    alone = F.when(F.col("is_alone"), F.col("audit.row_count")).otherwise(0)
     return (
-        spread_to_rows(numbers, ["file_year"], sides)
-        .where("row_count > 0")
+        packed(calls, "calls")
+        .join(packed(interruptions, "interruptions"), facts.OCCURRENCE_NUMBER, "full")
+        .withColumn("is_alone", F.col("occurrence_no").isNotNull() & is_one_sided)
+        .unpivot(["file_year", "is_alone"], ["calls", "interruptions"], "dataset", "audit")
+        .where(F.col("audit").isNotNull())
+        .select("dataset", "file_year", "audit.*", alone.alias("no_counterpart"))
         .groupBy("dataset", "file_year")
-        .agg(*named(**{figure: f"sum({figure})" for figure in [*_KEY_AUDIT, "no_counterpart"]}))
+        .agg(*sums(*audit, "no_counterpart"))
     )
 
 
@@ -113,35 +93,55 @@ def occurrence_completeness(spark: SparkSession, folder: str) -> DataFrame:
     Rankings select by start, which silently drops every surrogate; the second row shows them.
     """
     model = open_model(spark, folder)
-    populations = {f"before_{model.study.last_complete_year + 1}": "is_settled", "all": "true"}
-    counts = {
-        f"{gap}_{population}": f"count_if({belongs} AND ({condition}))"
-        for population, belongs in populations.items()
-        for gap, condition in _GAPS.items()
+    gaps = {
+        "occurrences": F.lit(True),
+        "surrogates": F.col("is_surrogate"),
+        "no_municipality": ~has_municipality(),
+        "no_set": ~has_network_set(),
+        "no_prep": F.col("prep_min").isNull(),
+        "no_travel": F.col("travel_min").isNull(),
+        "no_work": F.col("work_min").isNull(),
+        "no_start_or_end": F.col("started_at").isNull() | F.col("ended_at").isNull(),
     }
+    is_settled = model.study.is_before_partial_year("started_at")
+    populations = {f"before_{model.study.last_complete_year + 1}": is_settled, "all": F.lit(True)}
+    counts = [
+        F.count_if(belongs & condition).alias(f"{gap}_{population}")
+        for population, belongs in populations.items()
+        for gap, condition in gaps.items()
+    ]
     rows = [
-        {"population": literal(population), **{gap: f"{gap}_{population}" for gap in _GAPS}}
+        {"population": F.lit(population), **{gap: f"{gap}_{population}" for gap in gaps}}
         for population in populations
     ]
-    is_settled = model.study.is_before_partial_year("started_at")
-    flagged = model.occurrences.selectExpr("*", f"{is_settled} AS is_settled")
-    return spread_to_rows(flagged.agg(*named(**counts)), [], rows)
+    occurrences = model.occurrences("is_surrogate", "set_code", *facts.CALL_FIELDS)
+    return spread_to_rows(occurrences.agg(*counts), [], rows)
 
 
 def occurrence_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The occurrence fact's columns, their types and how well they are filled.
 
-    ``preview_occurrences`` shows what the rows look like.
+    Where informational messages are logged, as on the command line, a preview of rows is too.
     """
-    return column_profile(open_model(spark, folder).occurrences)
+    if _log.isEnabledFor(logging.INFO):
+        for row in preview_occurrences(spark, folder).collect():
+            _log.info("Preview: %s", row)
+    return column_profile(open_model(spark, folder).occurrences())
 
 
 def preview_occurrences(spark: SparkSession, folder: str, *, limit: int = 10) -> DataFrame:
     """A few occurrences to look at: the first by key, so always the same ones."""
-    return open_model(spark, folder).occurrences.orderBy("occurrence_key").limit(limit)
-
-
-def _audit_keys(staged: DataFrame, key: str, number: str) -> DataFrame:
-    """The audit's figures for each key and year, with the ``number`` of the key's occurrence."""
-    keyed = staged.withColumnRenamed(key, "key").groupBy("key", "file_year")
-    return keyed.agg(*named(number=number, **_KEY_AUDIT))
+    return open_model(spark, folder).occurrences().orderBy("occurrence_key").limit(limit)
+
+
+def _key_audit(key: str) -> dict[str, Column]:
+    """Aggregates over the staged rows that share one key and year."""
+    rows, keyed_rows = F.count("*"), F.count(key)
+    return {
+        "row_count": rows,
+        "null_key": rows - keyed_rows,
+        "repeated_key": F.greatest(keyed_rows - 1, F.lit(0)),
+        "several_sets": F.when(F.min("set_code") != F.max("set_code"), keyed_rows).otherwise(0),
+        "end_before_start": F.count_if(F.col("ended_at") < F.col("started_at")),
+        "outside_file_year": F.count_if(F.year("started_at") != F.col("file_year")),
+    }

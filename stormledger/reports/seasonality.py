@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import cause_levels
+from stormledger.functions.columns import sums
 from stormledger.functions.numbers import rounded_ratio
-from stormledger.functions.sql import literals, named
 from stormledger.model import facts
 from stormledger.model.access import Model, open_model
 from stormledger.operators.frames import spread_to_rows
@@ -18,12 +18,6 @@ from stormledger.operators.ranking import top
 MARCH = 3
 OCTOBER = 10
 
-_YEAR_AND_MONTH = {"start_year": "year(started_at)", "month_no": "month(started_at)"}
-# The cause of an interruption's occurrence. A surrogate has that of its one interruption.
-_OCCURRENCE_CAUSE = (
-    f"if(called, called_group, {cause_levels('cause_text')['cause_group']}) AS cause_group"
-)
-
 
 def interruptions_by_month_of_year(spark: SparkSession, folder: str) -> DataFrame:
     """Interruptions and affected consumers per month, over the complete years and over all.
@@ -31,34 +25,33 @@ def interruptions_by_month_of_year(spark: SparkSession, folder: str) -> DataFram
     Only the first population is fair to all months: a partial year adds to some of them alone.
     """
     model = open_model(spark, folder)
-    monthly = (
-        model.distinct_interruptions.where("started_at IS NOT NULL")
-        .groupBy(*named(**_YEAR_AND_MONTH))
-        .agg(*named(interruptions="count(*)", consumers="sum(consumers)"))
-    )
+    monthly = _count_by_month(model.interruptions("started_at", "consumers"), *sums("consumers"))
+    is_complete = model.study.is_complete_year("start_year")
     populations = [
-        {"population": "'complete_years'", "belongs": model.study.is_complete_year("start_year")},
-        {"population": "'all_years'", "belongs": "true"},
+        {"population": F.lit("complete_years"), "belongs": is_complete},
+        {"population": F.lit("all_years"), "belongs": F.lit(True)},
     ]
     return (
         spread_to_rows(monthly, ["*"], populations)
-        .where("belongs")
+        .where(F.col("belongs"))
         .groupBy("population", "month_no")
-        .agg(*named(interruptions="sum(interruptions)", consumers="sum(consumers)"))
+        .agg(*sums("interruptions", "consumers"))
     )
 
 
 def interruptions_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Interruptions per local hour of day, for planning shifts. Those without a start have none."""
-    interruptions = open_model(spark, folder).distinct_interruptions
-    by_hour = interruptions.groupBy(*named(hour_no="hour(started_at)"))
-    return by_hour.agg(*named(interruptions="count(*)"))
+    return (
+        open_model(spark, folder)
+        .interruptions("started_at")
+        .groupBy(F.hour("started_at").alias("hour_no"))
+        .agg(F.count("*").alias("interruptions"))
+    )
 
 
 def interruptions_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
     """Interruptions month by month, to see whether the seasons repeat."""
-    dated = open_model(spark, folder).distinct_interruptions.where("started_at IS NOT NULL")
-    return dated.groupBy(*named(**_YEAR_AND_MONTH)).agg(*named(interruptions="count(*)"))
+    return _count_by_month(open_model(spark, folder).interruptions("started_at"))
 
 
 def largest_october_interruptions(
@@ -77,48 +70,62 @@ def cause_groups_october_vs_march(spark: SparkSession, folder: str) -> DataFrame
 def consumers_per_cause_group(spark: SparkSession, folder: str) -> DataFrame:
     """How many consumers an interruption affects on average, by the cause of its occurrence."""
     model = open_model(spark, folder)
-    mean = rounded_ratio("sum(consumers)", "count(consumers)", 1)
+    mean = rounded_ratio(F.sum("consumers"), F.count("consumers"), 1)
     return (
-        _with_occurrence_cause(_in_complete_years(model), model)
+        _with_occurrence_cause(_in_complete_years(model, "consumers"), model)
         .groupBy("cause_group")
-        .agg(*named(interruptions="count(*)", mean_consumers=mean))
+        .agg(F.count("*").alias("interruptions"), mean.alias("mean_consumers"))
     )
 
 
 def largest_interruptions_in_month(model: Model, month: int, limit: int) -> DataFrame:
     """The interruptions that hit the most consumers in one month of the complete years."""
-    in_month = _in_complete_years(model).where(f"month(started_at) = {month}")
+    in_month = _in_complete_years(model, "consumers").where(F.month("started_at") == month)
     order = [F.desc("consumers"), "file_year", "order_no"]
-    largest = top(in_month.where("consumers IS NOT NULL"), order, limit)
-    return facts.join_few_by_occurrence(largest, _called_causes(model)).selectExpr(
+    largest = top(in_month.where(F.col("consumers").isNotNull()), order, limit)
+    return facts.join_few_by_occurrence(largest, _called_causes(model)).select(
         "rank_no",
         "file_year",
         "order_no",
         "consumers",
-        "year(started_at) AS start_year",
-        _OCCURRENCE_CAUSE,
+        F.year("started_at").alias("start_year"),
+        _occurrence_cause().alias("cause_group"),
     )
 
 
 def cause_groups_by_month(model: Model, months: Mapping[str, int]) -> DataFrame:
     """Interruptions of the complete years per cause group, with one named column per month."""
-    chosen = _in_complete_years(model).where(f"month(started_at) IN ({literals(months.values())})")
-    counts = {name: f"count_if(month(started_at) = {month})" for name, month in months.items()}
-    return _with_occurrence_cause(chosen, model).groupBy("cause_group").agg(*named(**counts))
+    month = F.month("started_at")
+    chosen = _in_complete_years(model).where(month.isin(*months.values()))
+    counts = [F.count_if(month == number).alias(name) for name, number in months.items()]
+    return _with_occurrence_cause(chosen, model).groupBy("cause_group").agg(*counts)
 
 
-def _in_complete_years(model: Model) -> DataFrame:
-    return model.distinct_interruptions.where(model.study.is_complete_year("year(started_at)"))
+def _count_by_month(interruptions: DataFrame, *aggregates: Column) -> DataFrame:
+    return (
+        interruptions.where(F.col("started_at").isNotNull())
+        .groupBy(F.year("started_at").alias("start_year"), F.month("started_at").alias("month_no"))
+        .agg(F.count("*").alias("interruptions"), *aggregates)
+    )
+
+
+def _in_complete_years(model: Model, *fields: str) -> DataFrame:
+    interruptions = model.interruptions("started_at", "cause_text", *fields)
+    return interruptions.where(model.study.is_complete_year(F.year("started_at")))
 
 
 def _called_causes(model: Model) -> DataFrame:
-    return model.called_occurrences.selectExpr(
-        *facts.OCCURRENCE_NUMBER, "cause_group AS called_group", "true AS called"
-    )
+    return model.called_occurrences(*facts.OCCURRENCE_NUMBER, "cause_group", "is_surrogate")
+
+
+def _occurrence_cause() -> Column:
+    """The cause group of an interruption's called occurrence, or else its own."""
+    own_group = cause_levels("cause_text")["cause_group"]
+    return F.when(~F.col("is_surrogate"), F.col("cause_group")).otherwise(own_group)
 
 
 def _with_occurrence_cause(interruptions: DataFrame, model: Model) -> DataFrame:
     linked = facts.join_by_occurrence(
         interruptions, _called_causes(model), probe=model.staged_interruptions
     )
-    return linked.selectExpr("*", _OCCURRENCE_CAUSE)
+    return linked.withColumn("cause_group", _occurrence_cause())

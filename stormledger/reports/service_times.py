@@ -1,15 +1,17 @@
-"""How long crews take to prepare, to travel and to work on an occurrence."""
+"""How long crews take to prepare, to travel and to work on an occurrence.
+
+With ``years``, a report covers only those yearly files.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import percent
-from stormledger.functions.sql import literal, named, over
 from stormledger.functions.times import month_number
-from stormledger.model.access import open_model
-from stormledger.model.dimensions import HAS_MUNICIPALITY
-from stormledger.model.facts import TOTAL_MIN
+from stormledger.model.access import Model, open_model
+from stormledger.model.dimensions import has_municipality
 from stormledger.operators.frames import spread_to_rows
 from stormledger.operators.joins import join_dimension
 from stormledger.operators.ranking import mark_top
@@ -17,96 +19,105 @@ from stormledger.operators.sequences import run_number
 from stormledger.operators.statistics import median, summarize
 from stormledger.reports.common import (
     MIN_GROUP_SIZE,
-    MINUTE_COLUMNS,
+    STAGE_MINUTES,
     STAGES,
     settled_occurrences,
     slowest_first,
+    total_min,
     with_municipality_name,
     with_network_set,
 )
+from stormledger.study import Years, of_years
 
-_IS_TIMED = "prep_min IS NOT NULL"
-_STAGES_AND_TOTAL = (*STAGES, "total")
+_MINUTES = (*STAGE_MINUTES, "total_min")
 _SLOWER_BY_MIN = 1e-6
 
 
-def occurrence_service_times(spark: SparkSession, folder: str) -> DataFrame:
+def occurrence_service_times(spark: SparkSession, folder: str, *, years: Years = None) -> DataFrame:
     """Every timed occurrence with its municipality, stage times and total, to check or export."""
     model = open_model(spark, folder)
     return join_dimension(
-        model.called_occurrences.where(_IS_TIMED),
+        _timed_occurrences(model, years, "occurrence_key", "municipality_code"),
         model.municipalities,
         ["municipality_code"],
         "left",
         spread_by="occurrence_key",
-    ).selectExpr("occurrence_key", "municipality_name", *MINUTE_COLUMNS)
+    ).select("occurrence_key", "municipality_name", *_MINUTES)
 
 
-def service_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+def service_time_summary(spark: SparkSession, folder: str, *, years: Years = None) -> DataFrame:
     """Statewide mean and median of each stage and of the total, and its share of all time."""
-    timed = open_model(spark, folder).called_occurrences.where(_IS_TIMED)
-    statistics = {}
-    for stage in _STAGES_AND_TOTAL:
-        statistics[f"mean_{stage}"] = f"avg({stage}_min)"
-        statistics[f"median_{stage}"] = median(f"{stage}_min")
-        statistics[f"sum_{stage}"] = f"sum({stage}_min)"
-    summary = summarize(timed.selectExpr(*MINUTE_COLUMNS), [], timed="count(*)", **statistics)
-    stages = [
-        {
-            "stage": literal(stage),
-            "occurrences": "timed",
-            "mean_min": f"mean_{stage}",
-            "median_min": f"median_{stage}",
-            "share_pct": percent(f"sum_{stage}", "sum_total"),
-        }
-        for stage in _STAGES_AND_TOTAL
-    ]
-    return spread_to_rows(summary, [], stages)
-
-
-def service_time_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    timed = _timed_occurrences(open_model(spark, folder), years)
+    statistics, rows = {"timed": F.count("*")}, []
+    for stage, minutes in zip((*STAGES, "total"), _MINUTES):
+        statistics[f"mean_{stage}"] = F.avg(minutes)
+        statistics[f"median_{stage}"] = median(minutes)
+        statistics[f"share_{stage}"] = percent(F.sum(minutes), F.sum("total_min"))
+        rows.append(
+            {
+                "stage": F.lit(stage),
+                "occurrences": "timed",
+                "mean_min": f"mean_{stage}",
+                "median_min": f"median_{stage}",
+                "share_pct": f"share_{stage}",
+            }
+        )
+    return spread_to_rows(summarize(timed.select(*_MINUTES), [], **statistics), [], rows)
+
+
+def service_time_by_year(spark: SparkSession, folder: str, *, years: Years = None) -> DataFrame:
     """Median service times per yearly file, to see whether they hold or drift."""
-    return _medians_by(open_model(spark, folder).called_occurrences.where(_IS_TIMED), "file_year")
+    return _medians_by(_timed_occurrences(open_model(spark, folder), years), "file_year")
 
 
 def service_time_by_municipality(
-    spark: SparkSession, folder: str, *, limit: int = 20, min_occurrences: int = MIN_GROUP_SIZE
+    spark: SparkSession,
+    folder: str,
+    *,
+    limit: int = 20,
+    min_occurrences: int = MIN_GROUP_SIZE,
+    years: Years = None,
 ) -> DataFrame:
     """Volume and median service times of every municipality; ``slow_rank`` marks the slowest."""
     model = open_model(spark, folder)
-    medians = _medians_by(model.called_occurrences.where(HAS_MUNICIPALITY), "municipality_code")
-    order = [slowest_first("median_total_min"), "municipality_code"]
-    marked = mark_top(medians, order, limit, "slow_rank", f"occurrences >= {min_occurrences}")
+    located = _occurrences(model, years, "municipality_code").where(has_municipality())
+    marked = _slowest_marked(located, "municipality_code", limit, min_occurrences)
     return with_municipality_name(marked, model)
 
 
 def service_time_by_network_set(
-    spark: SparkSession, folder: str, *, limit: int = 20, min_occurrences: int = MIN_GROUP_SIZE
+    spark: SparkSession,
+    folder: str,
+    *,
+    limit: int = 20,
+    min_occurrences: int = MIN_GROUP_SIZE,
+    years: Years = None,
 ) -> DataFrame:
     """Median service times per network set code; ``slow_rank`` marks the slowest."""
     model = open_model(spark, folder)
-    medians = _medians_by(model.called_occurrences.where(_IS_TIMED), "set_code")
-    order = [slowest_first("median_total_min"), "set_code"]
-    marked = mark_top(medians.where(f"occurrences >= {min_occurrences}"), order, limit, "slow_rank")
-    return with_network_set(marked, model, "set_name")
+    timed = _timed_occurrences(model, years, "set_code")
+    marked = _slowest_marked(timed, "set_code", limit, min_occurrences)
+    comparable = marked.where(F.col("occurrences") >= min_occurrences)
+    return with_network_set(comparable, model, "set_name")
 
 
 def service_time_by_network_set_name(
-    spark: SparkSession, folder: str, *, min_occurrences: int = MIN_GROUP_SIZE
+    spark: SparkSession, folder: str, *, min_occurrences: int = MIN_GROUP_SIZE, years: Years = None
 ) -> DataFrame:
     """Median service times per set name, which keeps an area whole across a change of its code.
 
     Counts the occurrences with a known municipality, timed or not.
     """
     model = open_model(spark, folder)
+    occurrences = _occurrences(model, years, "occurrence_key", "municipality_code", "set_code")
     named_sets = join_dimension(
-        model.called_occurrences.where(HAS_MUNICIPALITY),
+        occurrences.where(has_municipality()),
         model.network_sets,
         ["set_code"],
         "left",
         spread_by="occurrence_key",
     )
-    return _medians_by(named_sets, "set_name").where(f"occurrences >= {min_occurrences}")
+    return _medians_by(named_sets, "set_name").where(F.col("occurrences") >= min_occurrences)
 
 
 def persistently_slow_municipalities(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,43 +125,63 @@ def persistently_slow_municipalities(spark: SparkSession, folder: str) -> DataFr
 
     This tells a lasting problem from a few bad months, which an overall median cannot.
     """
-    # Every occurrence counts for its municipality and, under the null code, for the state.
-    timed = (
-        settled_occurrences(open_model(spark, folder))
-        .selectExpr(
-            "explode(array(municipality_code, NULL)) AS municipality_code",
-            f"{month_number('started_at')} AS month",
-            f"{TOTAL_MIN} AS total_min",
-        )
-        .where("total_min IS NOT NULL")
-    )
-    state_median = f"max(if(municipality_code IS NULL, median_min, NULL)) {over(['month'])}"
-    months = (
-        summarize(timed, ["municipality_code", "month"], median_min=median("total_min"))
-        .selectExpr("*", f"median_min - {state_median} > {literal(_SLOWER_BY_MIN)} AS is_slow")
-        .where(HAS_MUNICIPALITY)
-    )
     return (
-        months.selectExpr("*", f"{run_number(['municipality_code', 'is_slow'], 'month')} AS run")
+        _judged_months(open_model(spark, folder))
+        .withColumn("run", run_number(["municipality_code", "is_slow"], "month"))
         .groupBy("municipality_code", "is_slow", "run")
-        .agg(*named(months="count(*)", slow="count_if(is_slow)"))
+        .agg(F.count("*").alias("months"), F.count_if("is_slow").alias("slow"))
         .groupBy("municipality_code")
         .agg(
-            *named(
-                active_months="sum(months)",
-                slow_months="sum(slow)",
-                slow_pct=percent("sum(slow)", "sum(months)"),
-                longest_slow_run="max(slow)",
-            )
+            F.sum("months").alias("active_months"),
+            F.sum("slow").alias("slow_months"),
+            percent(F.sum("slow"), F.sum("months")).alias("slow_pct"),
+            F.max("slow").alias("longest_slow_run"),
         )
     )
 
 
+def _judged_months(model: Model) -> DataFrame:
+    """One row per municipality and ``month`` with timed occurrences, and whether it ``is_slow``."""
+    # Every occurrence counts for its municipality and, under the null code, for the state.
+    timed = (
+        settled_occurrences(model, "municipality_code", *STAGE_MINUTES)
+        .where(total_min().isNotNull())
+        .select(
+            F.explode(F.array("municipality_code", F.lit(None))).alias("municipality_code"),
+            month_number("started_at").alias("month"),
+            total_min().alias("total_min"),
+        )
+    )
+    own_median = F.col("median_min")
+    is_state = F.col("municipality_code").isNull()
+    state_median = F.max(F.when(is_state, own_median)).over(Window.partitionBy("month"))
+    return (
+        summarize(timed, ["municipality_code", "month"], median_min=median("total_min"))
+        .withColumn("is_slow", own_median - state_median > _SLOWER_BY_MIN)
+        .where(has_municipality())
+    )
+
+
+def _occurrences(model: Model, years: Years, *columns: str) -> DataFrame:
+    occurrences = model.called_occurrences("file_year", *STAGE_MINUTES, *columns)
+    return of_years(occurrences, years).withColumn("total_min", total_min())
+
+
+def _timed_occurrences(model: Model, years: Years, *columns: str) -> DataFrame:
+    return _occurrences(model, years, *columns).where(F.col("prep_min").isNotNull())
+
+
 def _medians_by(occurrences: DataFrame, key: str) -> DataFrame:
     return summarize(
-        occurrences.selectExpr(key, *MINUTE_COLUMNS),
+        occurrences.select(key, *_MINUTES),
         [key],
-        occurrences="count(*)",
-        **{f"median_{stage}_min": median(f"{stage}_min") for stage in _STAGES_AND_TOTAL},
-        mean_total_min="avg(total_min)",
+        occurrences=F.count("*"),
+        **{f"median_{minutes}": median(minutes) for minutes in _MINUTES},
+        mean_total_min=F.avg("total_min"),
     )
+
+
+def _slowest_marked(occurrences: DataFrame, key: str, limit: int, min_size: int) -> DataFrame:
+    order = [slowest_first("median_total_min"), key]
+    is_comparable = F.col("occurrences") >= min_size
+    return mark_top(_medians_by(occurrences, key), order, limit, "slow_rank", is_comparable)

@@ -1,28 +1,32 @@
 """How severe interruptions are, relative to one another, and where the severe ones strike.
 
-These reports count staged rows, so an interruption that was reported twice counts twice.
+These reports count staged rows, so an interruption that was reported twice counts twice. With
+``years``, both the classes and the counts rest on those yearly files alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormledger.functions.columns import aliased, all_of, first_true, label_at, sums
 from stormledger.functions.numbers import percent
-from stormledger.functions.sql import first_true, label_at, literal, literals, named
 from stormledger.functions.text import or_label, strip_to_null
 from stormledger.model import facts
 from stormledger.model.access import Model, open_model
 from stormledger.operators.frames import fixed_rows, spread_to_rows
-from stormledger.operators.joins import join_dimension, join_lookup
+from stormledger.operators.joins import join_dimension
 from stormledger.operators.ranking import rank_all, top
+from stormledger.operators.sizing import materialize_if_large
 from stormledger.operators.statistics import median, percentiles_of, summarize
 from stormledger.reports.common import UNKNOWN_MUNICIPALITY, with_municipality_name
+from stormledger.study import Years, of_years
 
 # The classes as the dashboards name them, the worst first.
 SEVERITIES = ("Crítica", "Alta", "Moderada", "Baixa", "Sem impacto", "Sem dado")
+CRITICAL, HIGH = SEVERITIES[:2]
 # The percentiles of affected consumers at which the low, moderate and high class end.
 SEVERITY_PERCENTILES = (50, 75, 95)
 
@@ -32,120 +36,124 @@ ASSET_LEVELS = {
     "pair": ["substation", "feeder"],
 }
 
-_IS_CRITICAL = f"severity = {literal(SEVERITIES[0])}"
-_IS_SEVERE = f"severity IN ({literals(SEVERITIES[:2])})"
-_NAMED_MUNICIPALITY = (
-    "municipality_code",
-    f"{or_label('municipality_name', UNKNOWN_MUNICIPALITY)} AS municipality_name",
-)
 
-
-def classify_interruption_severity(spark: SparkSession, folder: str) -> DataFrame:
+def classify_interruption_severity(
+    spark: SparkSession, folder: str, *, years: Years = None
+) -> DataFrame:
     """Every staged interruption with its severity and the municipality of its first call."""
     model = open_model(spark, folder)
-    return _with_municipality(classify(model.staged_interruptions), model).selectExpr(
-        "file_year", "order_no", "consumers", "severity", *_NAMED_MUNICIPALITY
+    places = join_dimension(
+        _called_places(model, years),
+        model.municipalities,
+        ["municipality_code"],
+        "left",
+        spread_by="occurrence_no",
+        probe=model.staged_calls,
+    )
+    return facts.join_by_occurrence(_classified(model, years), places).select(
+        "file_year", "order_no", "consumers", "severity", *_named_municipality()
     )
 
 
-def severity_summary(spark: SparkSession, folder: str) -> DataFrame:
+def severity_summary(spark: SparkSession, folder: str, *, years: Years = None) -> DataFrame:
     """Interruptions and affected consumers per severity class, empty classes included."""
-    staged = open_model(spark, folder).staged_interruptions
+    staged = of_years(open_model(spark, folder).staged_interruptions, years)
+    sizes = materialize_if_large(staged.groupBy("consumers").count())
     by_class = summarize(
-        classify(staged).groupBy("consumers", "severity").count(),
+        classify(sizes, weight="count"),
         ["severity"],
-        "count",
-        events="sum(count)",
-        all_consumers="sum(consumers * count)",
+        weight="count",
+        events=F.sum("count"),
+        consumers=F.sum(F.col("consumers") * F.col("count")),
         median_consumers=median("consumers"),
     )
-    numbered = enumerate(SEVERITIES, 1)
-    classes = fixed_rows(spark, {"class_no": "int", "severity": "string"}, numbered)
-    return classes.join(by_class, "severity", "left").selectExpr(
-        "class_no",
-        "severity",
-        "coalesce(events, 0) AS events",
-        "coalesce(all_consumers, 0) AS consumers",
-        "median_consumers",
-        f"{percent('coalesce(events, 0)', 'sum(events) OVER ()')} AS events_pct",
+    share = percent("events", F.sum("events").over(Window.partitionBy()))
+    return (
+        fixed_rows(spark, "class_no int, severity string", enumerate(SEVERITIES, 1))
+        .join(by_class, "severity", "left")
+        .fillna(0, ["events", "consumers"])
+        .select("class_no", *by_class.columns, share.alias("events_pct"))
     )
 
 
-def severe_impact_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+def severe_impact_by_municipality(
+    spark: SparkSession, folder: str, *, years: Years = None
+) -> DataFrame:
     """All municipalities, ranked by the consumers hit in high and critical interruptions."""
     model = open_model(spark, folder)
-    impact = _impact(times="1")
+    impact = _impact(times=F.lit(1))
     by_code = (
-        facts.with_occurrence_no(classify(model.staged_interruptions))
+        facts.with_occurrence_no(_classified(model, years))
         .groupBy(*facts.OCCURRENCE_NUMBER)
-        .agg(*named(**impact))
-        .join(_called_places(model), facts.OCCURRENCE_NUMBER, "left")
+        .agg(*aliased(impact))
+        .join(_called_places(model, years), facts.OCCURRENCE_NUMBER, "left")
         .groupBy("municipality_code")
-        .agg(*named(**{figure: f"sum({figure})" for figure in impact}))
+        .agg(*sums(*impact))
     )
     ranked = rank_all(by_code, [], [*_most_severe_first(), F.asc_nulls_last("municipality_code")])
-    return with_municipality_name(ranked, model).selectExpr(
-        *_NAMED_MUNICIPALITY,
-        *impact,
-        f"{percent('severe_events', 'events')} AS severe_pct",
-        "rank_no",
+    share = percent("severe_events", "events").alias("severe_pct")
+    return with_municipality_name(ranked, model).select(
+        *_named_municipality(), *impact, share, "rank_no"
     )
 
 
 def largest_critical_interruptions(
-    spark: SparkSession, folder: str, *, limit: int = 20
+    spark: SparkSession, folder: str, *, limit: int = 20, years: Years = None
 ) -> DataFrame:
     """The critical interruptions that hit the most consumers, with their municipality."""
     model = open_model(spark, folder)
-    critical = classify(model.staged_interruptions).where(_IS_CRITICAL)
+    critical = _classified(model, years).where(F.col("severity") == CRITICAL)
     order = [F.desc("consumers"), "file_year", F.asc_nulls_last("order_no")]
     largest = top(critical.select("file_year", "order_no", "consumers"), order, limit)
-    located = facts.join_few_by_occurrence(largest, _called_places(model))
-    return with_municipality_name(located, model).selectExpr(
-        "rank_no", "file_year", "order_no", "consumers", *_NAMED_MUNICIPALITY
-    )
+    located = facts.join_few_by_occurrence(largest, _called_places(model, years))
+    return with_municipality_name(located, model).select(*largest.columns, *_named_municipality())
 
 
-def infrastructure_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def infrastructure_ranking(spark: SparkSession, folder: str, *, years: Years = None) -> DataFrame:
     """Substations, feeders and their pairs, ranked by severe impact, for planning maintenance."""
-    return rank_assets(classify(open_model(spark, folder).staged_interruptions), ASSET_LEVELS)
+    staged = open_model(spark, folder).staged_interruptions
+    return rank_assets(of_years(staged, years), ASSET_LEVELS)
 
 
-def classify(interruptions: DataFrame) -> DataFrame:
+def classify(interruptions: DataFrame, weight: str | None = None) -> DataFrame:
     """Add ``severity``, by where a row's consumers lie among all positive ones.
 
-    A negative number of consumers is an error of the source and becomes null.
+    A negative number of consumers is an error of the source and becomes null. For rows that were
+    counted beforehand, ``weight`` tells how many interruptions each stands for.
     """
+    consumers = F.col("consumers")
     fractions = [number / 100 for number in SEVERITY_PERCENTILES]
-    limits = percentiles_of(interruptions.where("consumers > 0"), "consumers", fractions)
+    limits = percentiles_of(interruptions.where(consumers > 0), "consumers", fractions, weight)
     # Between whole numbers these percentiles have two decimals; any more are floating-point noise.
-    within_limits = [f"consumers <= round(double({literal(limit)}), 2)" for limit in limits]
-    mildest_first = first_true(["consumers IS NULL", "consumers = 0", *within_limits])
-    cleaned = interruptions.withColumn("consumers", F.expr("if(consumers >= 0, consumers, NULL)"))
-    return cleaned.selectExpr("*", f"{label_at(mildest_first, reversed(SEVERITIES))} AS severity")
+    within_limits = [consumers <= round(limit or 0, 2) for limit in limits]
+    mildest_first = first_true([consumers.isNull(), consumers == 0, *within_limits])
+    cleaned = interruptions.withColumn("consumers", F.when(consumers >= 0, consumers))
+    return cleaned.withColumn("severity", label_at(mildest_first, reversed(SEVERITIES)))
 
 
-def rank_assets(classified: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+def rank_assets(interruptions: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rank assets by severe impact. ``levels`` names each ranking and the columns it groups by."""
     assets = list(dict.fromkeys(column for columns in levels.values() for column in columns))
-    counted = (
-        classified.groupBy(*assets, "consumers", "severity")
+    sizes = materialize_if_large(
+        interruptions.groupBy(*assets, "consumers")
         .count()
-        .withColumns({asset: F.expr(strip_to_null(asset)) for asset in assets})
+        .withColumns({asset: strip_to_null(asset) for asset in assets})
     )
     groupings = [
         {
-            "asset_level": literal(level),
-            **{asset: asset if asset in columns else "string(NULL)" for asset in assets},
-            "is_known": " AND ".join(f"{column} IS NOT NULL" for column in columns),
+            "asset_level": F.lit(level),
+            **{asset: asset if asset in columns else F.lit(None) for asset in assets},
+            "is_known": all_of(map(F.isnotnull, columns)),
         }
         for level, columns in levels.items()
     ]
-    impact = _impact(times="count")
+    classified = classify(sizes, weight="count")
+    grouped = spread_to_rows(classified, ["consumers", "severity", "count"], groupings)
+    impact = _impact(times=F.col("count"))
     summary = summarize(
-        spread_to_rows(counted, ["consumers", "severity", "count"], groupings).where("is_known"),
+        grouped.where(F.col("is_known")),
         ["asset_level", *assets],
-        "count",
+        weight="count",
         **impact,
         severe_pct=percent(impact["severe_events"], impact["events"]),
         median_consumers=median("consumers"),
@@ -153,13 +161,19 @@ def rank_assets(classified: DataFrame, levels: Mapping[str, Sequence[str]]) -> D
     return rank_all(summary, ["asset_level"], [*_most_severe_first(), *assets])
 
 
-def _impact(times: str) -> dict[str, str]:
+def _classified(model: Model, years: Years) -> DataFrame:
+    return classify(of_years(model.staged_interruptions, years))
+
+
+def _impact(times: Column) -> dict[str, Column]:
     """Aggregates over classified rows, each of which stands for ``times`` interruptions."""
+    is_severe = F.col("severity").isin(CRITICAL, HIGH)
+    consumers = F.col("consumers") * times
     return {
-        "events": f"sum({times})",
-        "consumers": f"coalesce(sum(consumers * {times}), 0)",
-        "severe_events": f"sum(if({_IS_SEVERE}, {times}, 0))",
-        "severe_consumers": f"sum(if({_IS_SEVERE}, consumers * {times}, 0))",
+        "events": F.sum(times),
+        "consumers": F.zeroifnull(F.sum(consumers)),
+        "severe_events": F.sum(F.when(is_severe, times).otherwise(0)),
+        "severe_consumers": F.sum(F.when(is_severe, consumers).otherwise(0)),
     }
 
 
@@ -167,27 +181,12 @@ def _most_severe_first() -> list[Column]:
     return [F.desc("severe_consumers"), F.desc("severe_events")]
 
 
-def _called_places(model: Model) -> DataFrame:
+def _called_places(model: Model, years: Years) -> DataFrame:
     """The municipality of each occurrence's first call, listed or not."""
-    first_calls = facts.first_calls(model.staged_calls.where("occurrence_no <> ''"))
-    return first_calls.select(*facts.OCCURRENCE_NUMBER, "municipality_code")
+    calls = of_years(model.staged_calls, years).where(F.col("occurrence_no") != "")
+    return facts.first_calls(calls, ["municipality_code"]).drop("calls")
 
 
-def _with_municipality(interruptions: DataFrame, model: Model) -> DataFrame:
-    places = join_dimension(
-        _called_places(model),
-        model.municipalities,
-        ["municipality_code"],
-        "left",
-        spread_by="occurrence_no",
-        probe=model.staged_calls,
-    )
-    # Staged rows may be exact copies, which only the split that they were read from tells apart.
-    return join_lookup(
-        facts.with_occurrence_no(interruptions),
-        places,
-        facts.OCCURRENCE_NUMBER,
-        "left",
-        spread_by="spark_partition_id(), order_no",
-        probe=facts.with_occurrence_no(model.staged_interruptions),
-    )
+def _named_municipality() -> list[Column]:
+    name = or_label("municipality_name", UNKNOWN_MUNICIPALITY)
+    return [F.col("municipality_code"), name.alias("municipality_name")]

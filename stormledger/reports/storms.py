@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import literal, named, over
 from stormledger.model.access import Model, open_model
 from stormledger.operators.components import connected_components
 from stormledger.operators.spatial import neighbours_within
-from stormledger.reports.common import daily_occurrences
+from stormledger.reports.common import MUNICIPALITY_DAY, daily_occurrences
 from stormledger.storage.scratch import materialize
 
 
@@ -25,55 +25,46 @@ def storm_clusters(
     stormy = materialize(_stormy_days(model, times_usual))
     neighbours = neighbours_within(model.places, "municipality_code", radius_km)
     storms = connected_components(_touching(stormy, neighbours))
+    landfall = F.min(F.struct("arrival", "municipality_code"))
     return (
         stormy.join(storms, "node", "left")
-        .groupBy("municipality_code", *named(storm="coalesce(component, node)"))
+        .groupBy("municipality_code", F.coalesce("component", "node").alias("storm"))
         .agg(
-            *named(
-                arrival="min(local_date)",
-                departure="max(local_date)",
-                days="count(*)",
-                damage="sum(weather_occurrences)",
-            )
+            F.min("local_date").alias("arrival"),
+            F.max("local_date").alias("departure"),
+            F.count("*").alias("days"),
+            F.sum("weather_occurrences").alias("damage"),
         )
         .groupBy("storm")
         .agg(
-            *named(
-                first_day="min(arrival)",
-                first_municipality="min(struct(arrival, municipality_code)).municipality_code",
-                last_day="max(departure)",
-                municipalities="count(*)",
-                municipality_days="sum(days)",
-                occurrences="sum(damage)",
-            )
+            landfall["arrival"].alias("first_day"),
+            landfall["municipality_code"].alias("first_municipality"),
+            F.max("departure").alias("last_day"),
+            F.count("*").alias("municipalities"),
+            F.sum("days").alias("municipality_days"),
+            F.sum("damage").alias("occurrences"),
         )
         .drop("storm")
     )
 
 
 def _stormy_days(model: Model, times_usual: int) -> DataFrame:
-    study = model.study
-    in_period = f"local_date BETWEEN {literal(study.first_day)} AND {literal(study.last_day)}"
+    damage = F.col("weather_occurrences")
     return (
         daily_occurrences(model)
-        .where(f"weather_occurrences > 0 AND {in_period}")
+        .where((damage > 0) & model.study.covers("local_date"))
         .join(model.places, "municipality_code", "left_semi")
-        .selectExpr("*", f"sum(weather_occurrences) {over(['municipality_code'])} AS in_period")
-        .where(f"{study.days} * weather_occurrences > {times_usual} * in_period")
-        .selectExpr(
-            "municipality_code",
-            "local_date",
-            "weather_occurrences",
-            "string(local_date) || municipality_code AS node",
-        )
+        .withColumn("in_period", F.sum(damage).over(Window.partitionBy("municipality_code")))
+        .where(model.study.days * damage > times_usual * F.col("in_period"))
+        .select(*MUNICIPALITY_DAY, damage, F.concat_ws(" ", *MUNICIPALITY_DAY).alias("node"))
     )
 
 
 def _touching(stormy: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Edges from each stormy day to those around it on the same day and on the next."""
-    reached = stormy.join(neighbours, "municipality_code").selectExpr(
-        "node AS a",
-        "neighbour AS municipality_code",
-        "explode(array(local_date, date_add(local_date, 1))) AS local_date",
+    reached = stormy.join(neighbours, "municipality_code").select(
+        F.col("node").alias("a"),
+        F.col("neighbour").alias("municipality_code"),
+        F.explode(F.array("local_date", F.date_add("local_date", 1))).alias("local_date"),
     )
-    return reached.join(stormy, ["municipality_code", "local_date"]).selectExpr("a", "node AS b")
+    return reached.join(stormy, MUNICIPALITY_DAY).select("a", F.col("node").alias("b"))

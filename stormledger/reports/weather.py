@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import exact_mean, percent
-from stormledger.functions.sql import literal, named, over
 from stormledger.model.access import Model, open_model
 from stormledger.model.weather import municipality_days
 from stormledger.operators.statistics import median, summarize
@@ -14,14 +14,14 @@ from stormledger.operators.statistics import median, summarize
 def nearest_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, how far municipalities lie from their nearest station, and how many too far."""
     model = open_model(spark, folder)
-    reach_km = float(model.study.reach_km)
+    reach_km = model.study.reach_km
     return summarize(
-        model.station_links.where("rank_no = 1").select("file_year", "distance_km"),
+        model.station_links.where(F.col("rank_no") == 1).select("file_year", "distance_km"),
         ["file_year"],
-        municipalities="count(*)",
+        municipalities=F.count("*"),
         median_km=median("distance_km"),
-        max_km="max(distance_km)",
-        **{f"beyond_{reach_km:.0f}_km": f"count_if(distance_km > {literal(reach_km)})"},
+        max_km=F.max("distance_km"),
+        **{f"beyond_{reach_km:.0f}_km": F.count_if(F.col("distance_km") > reach_km)},
     )
 
 
@@ -34,32 +34,29 @@ def municipality_daily_rain(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_rain_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of days, between a station's first and last, without a rain measurement."""
-    by_day = over(["station_code"], ["local_date"])
+    day, is_missing = F.col("local_date"), F.col("rain_mm").isNull()
+    # A station has one row per day at most, so the calendar bounds this window.
+    by_day = Window.partitionBy("station_code").orderBy(day)
     # Each measured day opens a stretch; whatever else the stretch covers is a gap.
-    days = open_model(spark, folder).daily_weather.selectExpr(
-        "station_code",
-        "rain_mm IS NULL AS is_missing",
-        "if(rain_mm IS NULL, local_date, date_add(local_date, 1)) AS missing_from",
-        f"coalesce(date_sub(lead(local_date) {by_day}, 1), local_date) AS covers_until",
-        f"count(rain_mm) {by_day} AS stretch",
+    days = open_model(spark, folder).daily_weather.withColumns(
+        {
+            "missing_from": F.when(is_missing, day).otherwise(F.date_add(day, 1)),
+            "covers_until": F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), day),
+            "stretch": F.count("rain_mm").over(by_day),
+        }
     )
+    first_day, last_day = F.min("missing_from"), F.max("covers_until")
+    missing_days = F.datediff(last_day, first_day).cast("bigint") + 1
     return (
         days.groupBy("station_code", "stretch")
         .agg(
-            *named(
-                first_day="min(missing_from)",
-                last_day="max(covers_until)",
-                empty_rows="count_if(is_missing)",
-            )
-        )
-        .where("first_day <= last_day")
-        .selectExpr(
-            "station_code",
-            "first_day",
-            "last_day",
-            "bigint(datediff(last_day, first_day) + 1) AS missing_days",
-            "missing_days - empty_rows AS days_without_row",
+            first_day.alias("first_day"),
+            last_day.alias("last_day"),
+            missing_days.alias("missing_days"),
+            (missing_days - F.count_if(is_missing)).alias("days_without_row"),
         )
+        .where(F.col("missing_days") > 0)
+        .drop("stretch")
     )
 
 
@@ -67,14 +64,12 @@ def station_rain_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and year, the share of its reported days that lack a rain measurement."""
     return (
         open_model(spark, folder)
-        .daily_weather.groupBy("station_code", *named(local_year="year(local_date)"))
+        .daily_weather.groupBy("station_code", F.year("local_date").alias("local_year"))
         .agg(
-            *named(
-                station_days="count(*)",
-                unmeasured_days="count_if(rain_mm IS NULL)",
-                unmeasured_pct=percent("count_if(rain_mm IS NULL)", "count(*)"),
-            )
+            F.count("*").alias("station_days"),
+            F.count_if(F.col("rain_mm").isNull()).alias("unmeasured_days"),
         )
+        .withColumn("unmeasured_pct", percent("unmeasured_days", "station_days"))
     )
 
 
@@ -82,18 +77,16 @@ def monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature, rain and gusts by month over the station-days of the complete years."""
     model = open_model(spark, folder)
     return (
-        model.daily_weather.where(model.study.is_complete_year("year(local_date)"))
-        .groupBy(*named(month_no="month(local_date)"))
+        model.daily_weather.where(model.study.is_complete_year(F.year("local_date")))
+        .groupBy(F.month("local_date").alias("month_no"))
         .agg(
-            *named(
-                mean_temp_max_c=exact_mean("temp_max_c"),
-                mean_temp_min_c=exact_mean("temp_min_c"),
-                mean_rain_mm=exact_mean("rain_mm"),
-                mean_gust_ms=exact_mean("gust_max_ms"),
-                max_gust_ms="max(gust_max_ms)",
-                rain_measured_days="count(rain_mm)",
-                station_days="count(*)",
-            )
+            exact_mean("temp_max_c").alias("mean_temp_max_c"),
+            exact_mean("temp_min_c").alias("mean_temp_min_c"),
+            exact_mean("rain_mm").alias("mean_rain_mm"),
+            exact_mean("gust_max_ms").alias("mean_gust_ms"),
+            F.max("gust_max_ms").alias("max_gust_ms"),
+            F.count("rain_mm").alias("rain_measured_days"),
+            F.count("*").alias("station_days"),
         )
     )
 

@@ -6,23 +6,24 @@ they meet the weather, so a stormy day in the capital is one row like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.causes import IS_WEATHER_CAUSED
+from stormledger.functions.causes import is_weather_caused
+from stormledger.functions.columns import first_true, sums
 from stormledger.functions.numbers import exact_mean, rounded_ratio
-from stormledger.functions.sql import first_true, literal, named
 from stormledger.functions.times import month_start
 from stormledger.model.access import Model, open_model
-from stormledger.model.dimensions import HAS_MUNICIPALITY
+from stormledger.model.dimensions import has_municipality
 from stormledger.model.weather import municipality_days
 from stormledger.operators.frames import union_tagged
 from stormledger.operators.joins import join_dimension
 from stormledger.operators.ranking import mark_top, top
 from stormledger.operators.sizing import materialize_if_large
 from stormledger.reports.common import (
+    MUNICIPALITY_DAY,
     daily_occurrences,
-    settled_occurrences,
+    located_occurrences,
     with_municipality_name,
 )
 from stormledger.reports.weather import measured_rain
@@ -30,7 +31,7 @@ from stormledger.reports.weather import measured_rain
 # The most rain in a day of each band but the last: dry, light, moderate and heavy.
 RAIN_LIMITS_MM = (0, 5, 25, 50)
 
-_DAY = ["municipality_code", "local_date"]
+_DAY_WEATHER = ("station_code", "distance_km", "rain_mm", "gust_max_ms")
 _NEGLIGIBLE = 1e-9
 
 
@@ -55,8 +56,8 @@ def weather_hotspot_months(spark: SparkSession, folder: str, *, limit: int = 30)
     model = open_model(spark, folder)
     months = (
         with_municipality_name(_event_days(model, model.daily_weather), model)
-        .groupBy("municipality_name", *named(month_start=month_start("local_date")))
-        .agg(*named(occurrences="sum(weight)", **_mean_weather("weight")))
+        .groupBy("municipality_name", month_start("local_date").alias("month_start"))
+        .agg(*sums("occurrences"), *_mean_weather(F.col("occurrences")))
     )
     order = [F.desc("occurrences"), F.asc_nulls_last("municipality_name"), "month_start"]
     return top(months, order, limit)
@@ -65,26 +66,28 @@ def weather_hotspot_months(spark: SparkSession, folder: str, *, limit: int = 30)
 def weather_on_event_days(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rain and gusts at weather-caused occurrences, beside those of all station-days."""
     model = open_model(spark, folder)
-    daily = materialize_if_large(
-        model.daily_weather.select("station_code", "local_date", "rain_mm", "gust_max_ms")
+    all_days = materialize_if_large(
+        model.daily_weather.where(model.study.is_before_partial_year("local_date")).select(
+            "station_code", "local_date", "rain_mm", "gust_max_ms"
+        )
     )
-    all_days = daily.where(model.study.is_before_partial_year("local_date"))
-    event_days = _event_days(model, daily)
 
-    def means(days: DataFrame, weight: str) -> DataFrame:
-        return days.agg(*named(observations=f"coalesce(sum({weight}), 0)", **_mean_weather(weight)))
+    def means(days: DataFrame, weight: Column) -> DataFrame:
+        return days.agg(F.zeroifnull(F.sum(weight)).alias("observations"), *_mean_weather(weight))
 
-    populations = {"event_days": means(event_days, "weight"), "all_days": means(all_days, "1")}
+    populations = {
+        "event_days": means(_event_days(model, all_days), F.col("occurrences")),
+        "all_days": means(all_days, F.lit(1)),
+    }
     return union_tagged("population", populations)
 
 
 def weather_occurrences_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The occurrences caused by wind, lightning, flooding or vegetation, by month of year."""
     return (
-        settled_occurrences(open_model(spark, folder))
-        .where(f"{HAS_MUNICIPALITY} AND {IS_WEATHER_CAUSED}")
-        .groupBy(*named(month_no="month(started_at)"))
-        .agg(*named(occurrences="count(*)"))
+        _weather_caused(open_model(spark, folder))
+        .groupBy(F.month("started_at").alias("month_no"))
+        .agg(F.count("*").alias("occurrences"))
     )
 
 
@@ -96,41 +99,34 @@ def weather_share_by_municipality(
     ``share_rank`` marks the most exposed among those with enough occurrences.
     """
     model = open_model(spark, folder)
-    weather_caused = f"count_if({IS_WEATHER_CAUSED})"
     shares = (
-        settled_occurrences(model)
-        .where(HAS_MUNICIPALITY)
+        located_occurrences(model, "cause_detail")
         .groupBy("municipality_code")
         .agg(
-            *named(
-                occurrences="count(*)",
-                weather_occurrences=weather_caused,
-                weather_pct=rounded_ratio(weather_caused, "count(*)", 1, per=100),
-            )
+            F.count("*").alias("occurrences"),
+            F.count_if(is_weather_caused()).alias("weather_occurrences"),
         )
-        .where("weather_occurrences > 0")
+        .where(F.col("weather_occurrences") > 0)
+        .withColumn("weather_pct", rounded_ratio("weather_occurrences", "occurrences", 1, per=100))
     )
     order = [F.desc("weather_pct"), "municipality_code"]
-    marked = mark_top(shares, order, limit, "share_rank", f"occurrences >= {min_occurrences}")
+    marked = mark_top(shares, order, limit, "share_rank", F.col("occurrences") >= min_occurrences)
     return with_municipality_name(marked, model)
 
 
 def outage_rate_by_rain_band(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences per municipality-day by how much it rained. Quiet days count too."""
     model = open_model(spark, folder)
-    band = first_true([f"rain_mm <= {limit}" for limit in RAIN_LIMITS_MM])
+    band_no = first_true([F.col("rain_mm") <= limit for limit in RAIN_LIMITS_MM])
     return (
         rain_and_occurrences(model)
         .where(model.study.is_before_partial_year("local_date"))
-        .groupBy(*named(band_no=band))
+        .groupBy(band_no.alias("band_no"))
         .agg(
-            *named(
-                municipality_days="count(*)",
-                occurrences="sum(occurrences)",
-                weather_occurrences="sum(weather_occurrences)",
-                occurrences_per_day="avg(occurrences)",
-                weather_per_day="avg(weather_occurrences)",
-            )
+            F.count("*").alias("municipality_days"),
+            *sums("occurrences", "weather_occurrences"),
+            F.avg("occurrences").alias("occurrences_per_day"),
+            F.avg("weather_occurrences").alias("weather_per_day"),
         )
     )
 
@@ -138,71 +134,72 @@ def outage_rate_by_rain_band(spark: SparkSession, folder: str) -> DataFrame:
 def rain_outage_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Per municipality, the least-squares line of daily occurrences on millimetres of rain."""
     model = open_model(spark, folder)
-    moments = (
+    x, y = F.col("rain_mm").cast("double"), F.col("occurrences").cast("double")
+    slope = F.try_divide(F.covar_pop(x, y), _variance(x))
+    return (
         rain_and_occurrences(model)
         .where(model.study.is_before_partial_year("local_date"))
-        .selectExpr("municipality_code", "double(rain_mm) AS x", "double(occurrences) AS y")
         .groupBy("municipality_code")
         .agg(
-            *named(
-                observed_days="count(*)",
-                mean_x="avg(x)",
-                mean_y="avg(y)",
-                covariance="covar_pop(x, y)",
-                variance_x="if(min(x) < max(x), var_pop(x), NULL)",
-                variance_y="if(min(y) < max(y), var_pop(y), NULL)",
-            )
+            F.count("*").alias("observed_days"),
+            _without_noise(slope).alias("slope"),
+            _without_noise(F.avg(y) - slope * F.avg(x)).alias("intercept"),
+            _without_noise(_correlation(x, y)).alias("correlation"),
         )
     )
-    slope = "try_divide(covariance, variance_x)"
-    fit = {
-        "slope": slope,
-        "intercept": f"mean_y - {slope} * mean_x",
-        "correlation": "try_divide(covariance, sqrt(variance_x * variance_y))",
-    }
-    return moments.selectExpr(
-        "municipality_code",
-        "observed_days",
-        *(
-            f"if(abs({value}) < {literal(_NEGLIGIBLE)}, 0D, {value}) AS {name}"
-            for name, value in fit.items()
-        ),
-    )
 
 
 def rain_and_occurrences(model: Model) -> DataFrame:
     """Every municipality-day with measured rain and its counts of occurrences, which may be 0."""
-    days = measured_rain(model).join(daily_occurrences(model), _DAY, "left")
+    days = measured_rain(model).join(daily_occurrences(model), MUNICIPALITY_DAY, "left")
     return days.fillna(0, ["occurrences", "weather_occurrences"])
 
 
 def _with_day_weather(model: Model, days: DataFrame) -> DataFrame:
     def dated(rows: DataFrame) -> DataFrame:
-        return rows.where(HAS_MUNICIPALITY).selectExpr("*", "date(started_at) AS local_date")
+        return rows.where(has_municipality()).withColumn("local_date", F.to_date("started_at"))
 
     return join_dimension(
-        dated(model.called_occurrences),
+        dated(model.called_occurrences("occurrence_key", "municipality_code", "started_at")),
         days,
-        _DAY,
+        MUNICIPALITY_DAY,
         "inner",
         spread_by="occurrence_key",
         probe=dated(model.staged_calls),
-    ).select("occurrence_key", *_DAY, "station_code", "distance_km", "rain_mm", "gust_max_ms")
+    ).select("occurrence_key", *MUNICIPALITY_DAY, *_DAY_WEATHER)
+
+
+def _weather_caused(model: Model) -> DataFrame:
+    return located_occurrences(model, "cause_detail").where(is_weather_caused())
 
 
 def _event_days(model: Model, daily_weather: DataFrame) -> DataFrame:
-    """The weather of municipality-days, with their weather-caused occurrences as ``weight``."""
+    """The weather of the municipality-days with weather-caused ``occurrences``."""
+    days = municipality_days(model.station_links, daily_weather, model.study.reach_km)
     return (
-        settled_occurrences(model)
-        .where(f"{HAS_MUNICIPALITY} AND {IS_WEATHER_CAUSED}")
-        .groupBy("municipality_code", *named(local_date="date(started_at)"))
-        .agg(*named(weight="count(*)"))
-        .join(municipality_days(model.station_links, daily_weather, model.study.reach_km), _DAY)
+        _weather_caused(model)
+        .groupBy("municipality_code", F.to_date("started_at").alias("local_date"))
+        .agg(F.count("*").alias("occurrences"))
+        .join(days, MUNICIPALITY_DAY)
     )
 
 
-def _mean_weather(weight: str) -> dict[str, str]:
-    return {
-        "mean_rain_mm": exact_mean("rain_mm", weight),
-        "mean_gust_ms": exact_mean("gust_max_ms", weight),
-    }
+def _mean_weather(weight: Column) -> list[Column]:
+    return [
+        exact_mean("rain_mm", weight).alias("mean_rain_mm"),
+        exact_mean("gust_max_ms", weight).alias("mean_gust_ms"),
+    ]
+
+
+def _variance(value: Column) -> Column:
+    """An aggregate that is null, rather than next to zero, for a value that never changes."""
+    return F.when(F.min(value) < F.max(value), F.var_pop(value))
+
+
+def _correlation(x: Column, y: Column) -> Column:
+    """Like Spark's ``corr``, but null instead of an error if a side never changes."""
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(_variance(x) * _variance(y)))
+
+
+def _without_noise(value: Column) -> Column:
+    return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)

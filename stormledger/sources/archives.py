@@ -8,16 +8,16 @@ of one very large archive does not stay in the task that opened it.
 from __future__ import annotations
 
 import io
+import logging
 import zipfile
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stormledger.functions.sql import literal
-
 ENCODING = "iso-8859-1"
 BLOCK_BYTES = 1 << 20
 
@@ -47,21 +47,23 @@ class Unpacked:
     @property
     def lines(self) -> DataFrame:
         """One row per archive, member and line."""
-        split = self.blocks.selectExpr("*", r"posexplode(split(text, '\n')) AS (at, line_text)")
-        return split.selectExpr(
-            "archive_id", "member_name", "first_line_no + at AS line_no", "file_year", "line_text"
+        numbered = F.posexplode(F.split("text", "\n")).alias("offset", "line_text")
+        line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
+        return self.blocks.select("*", numbered).select(
+            "archive_id", "member_name", line_no, "file_year", "line_text"
         )
 
     @property
     def empty_members(self) -> DataFrame:
         """One row per archive and member without a line."""
-        empty = self.blocks.where("member_name IS NOT NULL AND text IS NULL")
+        empty = self.blocks.where(F.col("member_name").isNotNull() & F.col("text").isNull())
         return empty.select("archive_id", "member_name", "file_year")
 
     @property
     def unreadable(self) -> DataFrame:
         """One row per archive that gave nothing, with its ``error``."""
-        return self.blocks.where("error IS NOT NULL").select("archive_id", "file_year", "error")
+        failed = self.blocks.where(F.col("error").isNotNull())
+        return failed.select("archive_id", "file_year", "error")
 
 
 def read_archive_files(spark: SparkSession, paths: Sequence[str], year: int) -> DataFrame:
@@ -69,16 +71,19 @@ def read_archive_files(spark: SparkSession, paths: Sequence[str], year: int) ->
     return (
         spark.read.format("binaryFile")
         .load(list(paths))
-        .selectExpr(
-            "shiftrightunsigned(xxhash64(path), 1) AS archive_id",
-            f"{literal(year)} AS file_year",
-            "content AS zip_bytes",
+        .select(
+            F.shiftrightunsigned(F.xxhash64("path"), 1).alias("archive_id"),
+            F.lit(year).alias("file_year"),
+            F.col("content").alias("zip_bytes"),
         )
     )
 
 
 def unpack(archives: DataFrame, name_tag: str, block_bytes: int = BLOCK_BYTES) -> Unpacked:
-    """Unpack the members whose name contains ``name_tag``; of equally named ones, the last."""
+    """Unpack the members whose name contains ``name_tag``; of equally named ones, the last.
+
+    The task that meets an unreadable archive also logs a warning about it.
+    """
 
     # Defined here so that they are sent by value and executors need not have this package.
     def open_checked(zip_bytes):
@@ -89,13 +94,14 @@ def unpack(archives: DataFrame, name_tag: str, block_bytes: int = BLOCK_BYTES) -
                     pass
         return archive
 
-    def blocks_of(zip_bytes):
+    def blocks_of(archive_id, zip_bytes):
         try:
             archive = open_checked(zip_bytes)
         except MemoryError:
             raise
         except Exception as error:
             # Damage surfaces as many kinds of error, from the container and from each codec.
+            logging.getLogger(__name__).warning("Archive %s is unreadable: %r", archive_id, error)
             yield {"error": f"{type(error).__name__}: {error}"}
             return
         for name in dict.fromkeys(archive.namelist()):
@@ -115,7 +121,7 @@ def unpack(archives: DataFrame, name_tag: str, block_bytes: int = BLOCK_BYTES) -
         for batch in batches:
             for archive_id, file_year, zip_bytes in zip(*batch.columns):
                 origin = {"archive_id": archive_id.as_py(), "file_year": file_year.as_py()}
-                for block in blocks_of(zip_bytes.as_py()):
+                for block in blocks_of(archive_id, zip_bytes.as_py()):
                     pending.append(origin | block)
                     pending_bytes += sum(len(str(value)) for value in block.values())
                     if pending_bytes >= block_bytes:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.functions.causes import call_cause_level
+from stormledger.functions.causes import call_cause_group
 
 SCHEMA = (
     "started_at timestamp_ntz, ended_at timestamp_ntz,"
@@ -17,13 +17,13 @@ _DIALECT = {"header": "true", "escape": '"'}
 
 def write_call_extract(staged_calls: DataFrame, folder: str) -> None:
     """Write calls as CSV files into a new folder, keeping microseconds and white space."""
-    extract = staged_calls.selectExpr(
+    extract = staged_calls.select(
         "started_at",
         "ended_at",
         "prep_min",
         "travel_min",
         "work_min",
-        f"{call_cause_level('cause_text', 'cause_group')} AS cause_group",
+        call_cause_group("cause_text").alias("cause_group"),
     )
     extract.write.options(
         **_DIALECT,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.operators.frames import union_all
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS, Dataset, stage
 from stormledger.storage.files import SharedPath
 from stormledger.study import Study
@@ -63,25 +62,23 @@ class Deliveries:
 
     def staged(self, dataset: Dataset) -> DataFrame:
         """A dataset's staging rows from both layouts."""
-        tables = map(self.read, _OUTAGE_TABLES[dataset])
-        return union_all(stage(raw, dataset, self.study) for raw in tables)
+        return stage(map(self.read, _OUTAGE_TABLES[dataset]), dataset, self.study)
 
     def staged_stream(self, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
         """Like ``staged``, as a stream."""
         tables = (self.read_stream(name, files_per_batch) for name in _OUTAGE_TABLES[dataset])
-        return union_all(stage(raw, dataset, self.study) for raw in tables)
+        return stage(tables, dataset, self.study)
 
     def municipality_list(self) -> DataFrame:
         """The state's municipalities as listed: ``line_no``, code and name."""
-        return self.read("municipalities").selectExpr(
-            "line_no", "codigo_ibge AS municipality_code", "municipio AS municipality_name"
+        return self.read("municipalities").withColumnsRenamed(
+            {"codigo_ibge": "municipality_code", "municipio": "municipality_name"}
         )
 
     def municipality_points(self) -> DataFrame:
         """The centres of the municipalities: code, ``latitude`` and ``longitude``."""
-        return self.read("municipality_points").selectExpr(
-            "codigo_ibge AS municipality_code", "latitude", "longitude"
-        )
+        points = self.read("municipality_points").drop("nome")
+        return points.withColumnRenamed("codigo_ibge", "municipality_code")
 
     def _location(self, name: str) -> str:
         return str(self.folder / f"{name}.parquet")

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.errors import LayoutError
 from stormledger.functions.numbers import parse_number
-from stormledger.functions.sql import literal
-from stormledger.functions.text import strip, strip_to_null
+from stormledger.functions.text import empty_to_null, strip, strip_to_null
 from stormledger.operators.picking import first_per_key
 
 # In each list, an earlier entry wins over a later one.
@@ -27,14 +27,14 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^{{sep}}\n]*+"
 _RECORD = rf"({_FIELD}(?:{{sep}}{_FIELD})*+)\n"
 _FIELD_AND_SEPARATOR = rf"({_FIELD}){{sep}}"
-
-_IS_USABLE = "code_at IS NOT NULL AND name_at IS NOT NULL"
+_QUOTED_PART_AND_REST = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
+_BYTE_ORDER_MARK_AND_BLANK_LINES = r"\A\x{FEFF}?(?:\r?\n)*+"
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files at a path, one row each."""
     files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS file_text")
+    return files.select("_metadata.file_name", F.col("value").alias("file_text"))
 
 
 def read_municipality_file(spark: SparkSession, path: str, default_state: str) -> DataFrame:
@@ -54,31 +54,31 @@ def read_coordinates_file(spark: SparkSession, path: str) -> DataFrame:
     missing = {"codigo_ibge", "latitude", "longitude"} - {name.lower() for name in rows.columns}
     if missing:
         raise LayoutError(f"{path} lacks {sorted(missing)}; columns found: {rows.columns}")
-    return rows.selectExpr(
-        "codigo_ibge AS municipality_code",
-        f"{parse_number('latitude')} AS latitude",
-        f"{parse_number('longitude')} AS longitude",
+    return rows.select(
+        F.col("codigo_ibge").alias("municipality_code"),
+        parse_number("latitude").alias("latitude"),
+        parse_number("longitude").alias("longitude"),
     )
 
 
 def parse_lists(files: DataFrame, default_state: str) -> DataFrame:
     """Each file's first entry per code: code, name, state and ``line_no``, its position."""
-    records = f"regexp_extract_all(text, {_for_separator(_RECORD)})"
-    state = f"if(state_at IS NULL, {literal(default_state)}, {_field_at('state_at')})"
+    records = F.regexp_extract_all("text", _for_separator(_RECORD))
+    state = F.when(F.col("state_at").isNull(), default_state).otherwise(_field_at("state_at"))
     entries = (
         _with_header(files)
-        .where(_IS_USABLE)
-        .selectExpr("*", f"posexplode({records}) AS (line_no, record)")
-        .where("line_no > 0")
-        .selectExpr(
+        .where(_refusal().isNull())
+        .select("*", F.posexplode(records).alias("line_no", "record"))
+        .where(F.col("line_no") > 0)
+        .withColumn("fields", _fields("record"))
+        .select(
             "file_name",
             "line_no",
-            f"{_fields('record')} AS fields",
-            f"{strip_to_null(_field_at('code_at'))} AS municipality_code",
-            f"{_field_at('name_at')} AS municipality_name",
-            f"{state} AS state",
+            strip_to_null(_field_at("code_at")).alias("municipality_code"),
+            _field_at("name_at").alias("municipality_name"),
+            state.alias("state"),
         )
-        .where("municipality_code IS NOT NULL")
+        .where(F.col("municipality_code").isNotNull())
     )
     return first_per_key(
         entries, ["file_name", "municipality_code"], ["line_no", "municipality_name", "state"]
@@ -87,60 +87,60 @@ def parse_lists(files: DataFrame, default_state: str) -> DataFrame:
 
 def refused_lists(files: DataFrame) -> DataFrame:
     """The files that give no entries for lack of a column, with the columns that they have."""
-    return (
-        _with_header(files)
-        .where(f"NOT ({_IS_USABLE})")
-        .selectExpr(
-            "file_name",
-            "if(code_at IS NULL, 'no_code_column', 'no_name_column') AS reason",
-            "array_join(titles, ', ') AS columns_found",
-        )
+    judged = _with_header(files).select(
+        "file_name", _refusal().alias("reason"), F.array_join("titles", ", ").alias("columns_found")
     )
+    return judged.where(F.col("reason").isNotNull())
 
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Per file: its ``text`` from the header on, its separator and where the wanted columns are."""
-    before_header = literal(r"\A\x{FEFF}?(?:\r?\n)*+")
-    votes = ", ".join(
-        f"struct(length(replace(header, {literal(separator)})) AS rest, {place} AS place,"
-        f" {literal(separator)} AS separator)"
-        for place, separator in enumerate(SEPARATORS)
-    )
-    return files.selectExpr(
-        "file_name",
-        f"regexp_replace(file_text, {before_header}, '') || '\n' AS text",
-        "substring_index(text, '\n', 1) AS header",
-        f"least({votes}).separator AS separator",
-    ).selectExpr(
-        "* EXCEPT (header)",
-        f"transform({_fields('header')}, title -> lower({strip('title')})) AS titles",
-        f"{_first_present(CODE_TITLES)} AS code_at",
-        f"{_first_present(NAME_TITLES)} AS name_at",
-        f"{_first_present(STATE_TITLES)} AS state_at",
+    text = F.regexp_replace("file_text", _BYTE_ORDER_MARK_AND_BLANK_LINES, "")
+    wanted = {"code_at": CODE_TITLES, "name_at": NAME_TITLES, "state_at": STATE_TITLES}
+    titles = F.transform(_fields("header"), lambda title: F.lower(strip(title)))
+    # As a generated column the titles are cut out once, not again by every filter on them.
+    return (
+        files.select("file_name", F.concat(text, F.lit("\n")).alias("text"))
+        .withColumn("header", F.substring_index("text", "\n", 1))
+        .withColumn("separator", _commonest_separator("header"))
+        .withColumn("titles", F.explode(F.array(titles)))
+        .withColumns({name: _first_present(candidates) for name, candidates in wanted.items()})
     )
 
 
-def _first_present(titles: Sequence[str]) -> str:
-    places = ", ".join(f"nullif(array_position(titles, {literal(title)}), 0)" for title in titles)
-    return f"int(coalesce({places}))"
+def _commonest_separator(header: str) -> Column:
+    counts = [F.regexp_count(header, F.lit(separator)) for separator in SEPARATORS]
+    most = F.greatest(*counts)
+    return F.coalesce(*(F.when(count == most, each) for count, each in zip(counts, SEPARATORS)))
+
 
+def _first_present(titles: Sequence[str]) -> Column:
+    """Where, counted from 1, the header has the first of the titles that it has at all."""
+    places = (F.nullifzero(F.array_position("titles", title)) for title in titles)
+    return F.coalesce(*places).cast("int")
 
-def _field_at(position: str) -> str:
-    return f"nullif(get(fields, {position} - 1), '')"
 
+def _refusal() -> Column:
+    lacks_code, lacks_name = F.col("code_at").isNull(), F.col("name_at").isNull()
+    return F.when(lacks_code, "no_code_column").when(lacks_name, "no_name_column")
 
-def _fields(record: str) -> str:
+
+def _field_at(position: str) -> Column:
+    return empty_to_null(F.try_element_at("fields", position))
+
+
+def _fields(record: str) -> Column:
     """A record's fields without their quotes."""
-    carriage_return = literal(r"\r\z")
-    is_quoted = literal(rf"\A{_QUOTED}")
-    quotes_and_rest = literal(r'(?s)\A"((?:[^"]++|"")*+)"(.*)')
-    inside, rest = (f"regexp_extract(field, {quotes_and_rest}, {group})" for group in (1, 2))
-    closed_record = f"regexp_replace({record}, {carriage_return}, '') || separator"
-    return (
-        f"transform(regexp_extract_all({closed_record}, {_for_separator(_FIELD_AND_SEPARATOR)}),"
-        f""" field -> if(field RLIKE {is_quoted}, replace({inside}, '""', '"') || {rest}, field))"""
-    )
+    closed_record = F.concat(F.regexp_replace(record, r"\r\z", ""), "separator")
+    fields = F.regexp_extract_all(closed_record, _for_separator(_FIELD_AND_SEPARATOR))
+    return F.transform(fields, _unquoted)
+
+
+def _unquoted(field: Column) -> Column:
+    inside, rest = (F.regexp_extract(field, _QUOTED_PART_AND_REST, group) for group in (1, 2))
+    plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.rlike(_QUOTED_PART_AND_REST), plain).otherwise(field)
 
 
-def _for_separator(pattern: str) -> str:
-    return f"replace({literal(pattern)}, '{{sep}}', separator)"
+def _for_separator(pattern: str) -> Column:
+    return F.replace(F.lit(pattern), F.lit("{sep}"), "separator")

@@ -6,27 +6,41 @@ keeps the rows of the studied utility, repeats and odd values included: cleaning
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, time
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.errors import LayoutError
 from stormledger.functions.causes import CALL_SEPARATOR, INTERRUPTION_SEPARATOR
+from stormledger.functions.columns import ColumnOrName, all_of
 from stormledger.functions.numbers import finite, parse_number, parse_whole_number
-from stormledger.functions.sql import literal
 from stormledger.functions.text import contains_any, join_in_place
+from stormledger.functions.times import local_time
+from stormledger.operators.frames import union_all
 from stormledger.storage.tables import STAGING_CALLS, STAGING_INTERRUPTIONS, Table
-from stormledger.study import Study
+from stormledger.study import Study, of_years
 
 
 @dataclass(frozen=True)
 class Combined:
-    """A staging column that a layout spreads over several columns."""
+    """A staging text that a layout spreads over several columns.
+
+    A missing piece is left empty, unless the text is a key, which would then name something else.
+    """
 
     columns: tuple[str, ...]
-    expression: str
+    separator: str
+    is_key: bool = False
+
+    def joined(self) -> Column:
+        """The pieces put together again."""
+        texts = [F.col(name).cast("string") for name in self.columns]
+        text = join_in_place(texts, self.separator)
+        return F.when(all_of(map(F.isnotnull, self.columns)), text) if self.is_key else text
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,6 +84,7 @@ class Dataset:
         return layout
 
     def schema(self, layout: Layout) -> str:
+        """One layout's columns as Spark's readers take them."""
         return ", ".join(map(" ".join, layout.columns(self.table).items()))
 
 
@@ -116,7 +131,7 @@ CALLS = Dataset(
             "started_at": "dth_ini_ocorrencia",
             "channel": "dsc_forma_conhecimento",
             "ended_at": "dth_fim_ocorrencia",
-            "cause_text": Combined(_CAUSE_COLUMNS, join_in_place(_CAUSE_COLUMNS, CALL_SEPARATOR)),
+            "cause_text": Combined(_CAUSE_COLUMNS, CALL_SEPARATOR),
             "interruption_ref": "dsc_interrupcao_associada",
             "prep_min": "num_tempo_preparacao",
             "travel_min": "num_tempo_deslocamento",
@@ -161,14 +176,10 @@ INTERRUPTIONS = Dataset(
             "published_on": "dat_geracao_conjunto_dados",
             "set_code": "cod_conj_unidade_consumidora",
             "set_name": "dsc_conjunto_unidade_consumidora",
-            "order_no": Combined(
-                ("cod_ocorrencia", "cod_interrupcao"), "cod_ocorrencia || '_' || cod_interrupcao"
-            ),
+            "order_no": Combined(("cod_ocorrencia", "cod_interrupcao"), "_", is_key=True),
             "started_at": "dat_inicio_interrupcao",
             "ended_at": "dat_fim_interrupcao",
-            "cause_text": Combined(
-                _CAUSE_COLUMNS, join_in_place(_CAUSE_COLUMNS, INTERRUPTION_SEPARATOR)
-            ),
+            "cause_text": Combined(_CAUSE_COLUMNS, INTERRUPTION_SEPARATOR),
             "voltage": "num_nivel_tensao",
             "consumers": "qtd_consumidores_afetados",
             "set_consumers": "qtd_consumidores_ativos",
@@ -188,13 +199,14 @@ def read_yearly_file(spark: SparkSession, path: str, year: int) -> DataFrame:
     """A published Parquet file as the delivery for ``year``, with whatever columns it has."""
     raw = spark.read.parquet(path)
     if "file_year" in raw.columns:
-        return raw.where(f"file_year = {literal(year)}")
-    return raw.selectExpr(f"{literal(year)} AS file_year", "*")
+        return of_years(raw, [year])
+    return raw.withColumn("file_year", F.lit(year))
 
 
-def stage(raw: DataFrame, dataset: Dataset, study: Study) -> DataFrame:
-    """The staging rows of a file or stream in either layout."""
-    return conform(raw, dataset).where(f"{is_of_utility(study)} AND {is_in_period(study)}")
+def stage(raws: Iterable[DataFrame], dataset: Dataset, study: Study) -> DataFrame:
+    """The staging rows of files or streams, each in either layout."""
+    conformed = union_all(conform(raw, dataset) for raw in raws)
+    return conformed.where(is_of_utility(study) & is_in_period(study))
 
 
 def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -208,36 +220,39 @@ def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
     raw = raw if names == raw.columns else raw.toDF(*names)
     raw_types = dict(raw.dtypes)
 
-    def column(name: str, data_type: str) -> str:
-        source = layout.fields.get(name, "NULL")
+    def column(name: str, data_type: str) -> ColumnOrName:
+        source = layout.fields.get(name)
+        if source is None:
+            return F.lit(None).cast(data_type)
         if isinstance(source, Combined):
-            return f"{source.expression} AS {name}"
-        return f"{_convert(source, raw_types.get(source), data_type)} AS {name}"
+            return source.joined()
+        return _convert(source, raw_types[source], data_type)
 
-    return raw.selectExpr(*(column(*declared) for declared in dataset.table.columns.items()))
+    declared = dataset.table.columns
+    return raw.select(*starmap(column, declared.items())).toDF(*declared)
 
 
-def is_of_utility(study: Study) -> str:
+def is_of_utility(study: Study) -> Column:
     """Condition on conformed rows: the studied utility reported it."""
+    agent = F.col("agent_name")
     # The byte search spares most rows the slower pattern.
-    as_written = f"contains(agent_name, {literal(study.utility)})"
-    return f"({as_written} OR {contains_any('agent_name', [study.utility])})"
+    return agent.contains(study.utility) | contains_any(agent, [study.utility])
 
 
-def is_in_period(study: Study) -> str:
+def is_in_period(study: Study) -> Column:
     """Condition on conformed rows. Only the last year's file runs on past the study's end."""
-    last_second = datetime.combine(study.last_day, time(23, 59, 59))
-    return f"(file_year <> {study.last_day.year} OR started_at <= {literal(last_second)})"
+    last_second = local_time(datetime.combine(study.last_day, time(23, 59, 59)))
+    return (F.col("file_year") != study.last_day.year) | (F.col("started_at") <= last_second)
 
 
-def _convert(value: str, from_type: str | None, to_type: str) -> str:
+def _convert(name: str, from_type: str, to_type: str) -> ColumnOrName:
     if to_type == "double":
-        return parse_number(value) if from_type == "string" else finite(value)
+        return parse_number(name) if from_type == "string" else finite(name)
     if from_type == to_type:
-        return value
+        return name
     if to_type == "bigint":
-        return parse_whole_number(f"string({value})")
-    return f"try_cast({value} AS {to_type})"
+        return parse_whole_number(F.col(name).cast("string"))
+    return F.col(name).try_cast(to_type)
 
 
 def _plain(column: str) -> str:

@@ -19,7 +19,8 @@ _MAX_WARNINGS = 100
 def unpack_weather_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of the state's station files in all archives.
 
-    A damaged archive gives no lines and harms no other; ``unreadable_weather_archives`` names it.
+    A damaged archive gives no lines and harms no other. It is logged as a warning, and
+    ``unreadable_weather_archives`` gives all of them as a table.
     """
     return _unpacked(spark, folder).lines
 

@@ -6,15 +6,18 @@ nine lines ever meet in one place.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stormledger.errors import LayoutError
-from stormledger.functions.numbers import parse_comma_decimal, parse_comma_number
-from stormledger.functions.sql import literal, literals, named
+from stormledger.functions.columns import any_of
+from stormledger.functions.numbers import parse_comma_number, parse_decimal_fields
 from stormledger.functions.text import strip
 from stormledger.operators.joins import join_lookup
+from stormledger.operators.sizing import fill_idle_cores
 from stormledger.storage.tables import HOURLY_MEASURES, MEASURE, STAGING_STATION_HOURS
 from stormledger.study import Study
 
@@ -61,10 +64,16 @@ STANDARD_HEADER = ";".join(HEADER_TITLES)
 BROKEN_STATUSES = ("bad_archive", "bad_preamble", "bad_header")
 
 _DATE = r"\A(?!0000)\d{4}/\d\d/\d\d"
-_HAS_DATE = "line_text RLIKE " + literal(_DATE + r"(?:;|\z)")
-_HAS_DATE_AND_HOUR = "line_text RLIKE " + literal(_DATE + r";(?:[01]\d|2[0-3])")
-# Null for a day that the calendar lacks.
-_LINE_DATE = "try_cast(replace(left(line_text, 10), '/', '-') AS DATE)"
+_DATE_FIELD = _DATE + r"(?:;|\z)"
+_DATE_AND_HOUR = _DATE + r";(?:[01]\d|2[0-3])"
+_FIRST_MEASURE_FIELD = 2
+# Lines are dealt out in blocks, so that the hours of a day can be added up where they are parsed.
+_LINES_PER_BLOCK = 1024
+
+
+def head_lines(lines: DataFrame) -> DataFrame:
+    """The lines of the preambles and headers."""
+    return lines.where(F.col("line_no").between(1, HEADER_LINE))
 
 
 def read_heads(lines: DataFrame, study: Study) -> DataFrame:
@@ -73,30 +82,7 @@ def read_heads(lines: DataFrame, study: Study) -> DataFrame:
     This suffices wherever only files with measurements can matter. Files of which no such line
     exists are left out.
     """
-    entry = strip("line_text")
-    last_values = {
-        column: f"max(if(key = {literal(key)}, struct(line_no, value), NULL)).value"
-        for column, key in PREAMBLE_KEYS.items()
-    }
-    record = [
-        f"{parse_comma_number(column)} AS {column}" if column in _NUMBERS_IN_PREAMBLE else column
-        for column in PREAMBLE_KEYS
-    ]
-    return (
-        lines.where(f"line_no BETWEEN 1 AND {HEADER_LINE}")
-        .selectExpr(
-            *FILE_KEY,
-            "line_no",
-            f"if(line_no = {HEADER_LINE}, trim(TRAILING ';' FROM line_text), NULL) AS header",
-            f"if(line_no < {HEADER_LINE}, split({entry}, ';', 2), NULL) AS parts",
-            "get(parts, 1) AS value",
-            "if(value IS NULL, NULL, trim(TRAILING ':' FROM get(parts, 0))) AS key",
-        )
-        .groupBy(*FILE_KEY)
-        .agg(*named(**last_values, header="max(header)"))
-        .selectExpr(*FILE_KEY, *record, "header")
-        .selectExpr("*", f"{_status(study, has_data='true')} AS status")
-    )
+    return _records(lines).withColumn("status", _status(study, has_data=F.lit(True)))
 
 
 def check_files(lines: DataFrame, study: Study) -> DataFrame:
@@ -104,43 +90,37 @@ def check_files(lines: DataFrame, study: Study) -> DataFrame:
 
     For a broken file, ``detail`` says what is missing or which header was found.
     """
-    is_usable = f"{_HAS_DATE_AND_HOUR} AND {_LINE_DATE} <= {_last_utc_day(study)}"
-    has_data = f"bool_or(line_no > {HEADER_LINE} AND {is_usable})"
-    unusable_keys = ", ".join(
-        f"if({column} IS NULL, {literal(key)}, NULL)" for column, key in PREAMBLE_KEYS.items()
-    )
-    detail = (
-        f"CASE status WHEN 'bad_preamble' THEN 'no usable ' || concat_ws(', ', {unusable_keys})"
-        " WHEN 'bad_header' THEN coalesce(header, '') END"
-    )
+    is_usable = _is_in_body() & _starts_with(_DATE_AND_HOUR) & (_date() <= _last_utc_day(study))
+    status = F.col("status")
+    unusable_keys = (F.when(F.isnull(column), key) for column, key in PREAMBLE_KEYS.items())
+    detail = F.when(
+        status == "bad_preamble", F.concat(F.lit("no usable "), F.concat_ws(", ", *unusable_keys))
+    ).when(status == "bad_header", F.coalesce("header", F.lit("")))
+    is_ok = status == "ok"
+    record = (F.when(is_ok, F.col(column)).alias(column) for column in PREAMBLE_KEYS)
     return (
         lines.groupBy(*FILE_KEY)
-        .agg(*named(has_data=has_data))
-        .join(read_heads(lines, study).drop("status"), FILE_KEY, "left")
-        .selectExpr("*", f"{_status(study, has_data='has_data')} AS status")
-        .selectExpr(
-            *FILE_KEY,
-            "status",
-            *(f"if(status = 'ok', {column}, NULL) AS {column}" for column in PREAMBLE_KEYS),
-            f"{detail} AS detail",
-        )
+        .agg(F.count_if(is_usable).alias("usable_lines"))
+        .join(_records(lines), FILE_KEY, "left")
+        .withColumn("status", _status(study, has_data=F.col("usable_lines") > 0))
+        .select(*FILE_KEY, status, *record, detail.alias("detail"))
     )
 
 
 def accepted(files: DataFrame) -> DataFrame:
     """The checked files that may be loaded."""
-    return files.where("status = 'ok'")
+    return files.where(F.col("status") == "ok")
 
 
 def broken_files(files: DataFrame) -> DataFrame:
     """The checked files that need repair, with ``reason`` and ``detail``."""
-    broken = files.where(f"status IN ({literals(BROKEN_STATUSES)})")
-    return broken.selectExpr(*FILE_KEY, "status AS reason", "detail")
+    broken = files.where(F.col("status").isin(*BROKEN_STATUSES))
+    return broken.select(*FILE_KEY, F.col("status").alias("reason"), "detail")
 
 
 def require_standard_headers(files: DataFrame) -> None:
     """Raise if one of the checked files has a changed header, naming it and its columns."""
-    changed = files.where("status = 'bad_header'").orderBy(*FILE_KEY).first()
+    changed = files.where(F.col("status") == "bad_header").orderBy(*FILE_KEY).first()
     if changed is not None:
         raise LayoutError(
             f"{changed.file_name} ({changed.file_year}) does not have the standard header;"
@@ -148,19 +128,21 @@ def require_standard_headers(files: DataFrame) -> None:
         )
 
 
-def parse_readings(lines: DataFrame, study: Study) -> DataFrame:
-    """Type the usable measurement lines of a table or stream, whatever their file's status."""
-    measures = (
-        f"{parse_comma_decimal(f'get(fields, {position})', MEASURE)} AS {measure}"
-        for position, measure in enumerate(HOURLY_MEASURES, 2)
-    )
+def parse_readings(
+    lines: DataFrame, study: Study, measures: Sequence[str] = HOURLY_MEASURES
+) -> DataFrame:
+    """Type the usable measurement lines, whatever their file's status."""
+    positions = (_FIRST_MEASURE_FIELD + HOURLY_MEASURES.index(measure) for measure in measures)
+    values = parse_decimal_fields("line_text", positions, MEASURE)
+    hour = F.substring_index(F.substring_index("line_text", ";", 2), ";", -1)
     # As a generated column the date is parsed once, not again by every filter on it.
     return (
-        lines.where(f"line_no > {HEADER_LINE} AND {_HAS_DATE_AND_HOUR}")
-        .selectExpr("*", f"explode(array({_LINE_DATE})) AS date_utc")
-        .where(f"date_utc <= {_last_utc_day(study)}")
-        .selectExpr("*", f"split(line_text, ';', {len(HEADER_TITLES) + 1}) AS fields")
-        .selectExpr(*FILE_KEY, "line_no", "date_utc", "fields[1] AS hour_utc", *measures)
+        fill_idle_cores(lines, *FILE_KEY, F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+        .where(_is_in_body())
+        .withColumn("date_utc", F.explode(F.array(F.when(_starts_with(_DATE_AND_HOUR), _date()))))
+        .where(F.col("date_utc") <= _last_utc_day(study))
+        .select(*FILE_KEY, "line_no", "date_utc", hour, *values)
+        .toDF(*FILE_KEY, "line_no", "date_utc", "hour_utc", *measures)
     )
 
 
@@ -169,30 +151,63 @@ def station_hours(lines: DataFrame, files: DataFrame, study: Study) -> DataFrame
     stations = accepted(files).select(*FILE_KEY, "station_code")
     readings = parse_readings(lines, study)
     hours = join_lookup(readings, stations, FILE_KEY, "inner", spread_by="line_no", probe=lines)
-    return hours.selectExpr(*STAGING_STATION_HOURS.columns)
+    return hours.select(*STAGING_STATION_HOURS.columns)
 
 
 def unreadable_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines under a sound head that cannot be placed in time, with the ``reason``."""
-    is_placed = f"{_HAS_DATE_AND_HOUR} AND {_LINE_DATE} IS NOT NULL"
-    reason = f"if({_HAS_DATE} AND {_LINE_DATE} IS NOT NULL, 'bad_hour', 'bad_date')"
-    flawed = lines.where(f"line_no > {HEADER_LINE} AND NOT ({is_placed})").selectExpr(
-        *FILE_KEY, "line_no", "line_text", f"{reason} AS reason"
+    is_real_day = _date().isNotNull()
+    reason = F.when(_starts_with(_DATE_FIELD) & is_real_day, "bad_hour").otherwise("bad_date")
+    flawed = lines.where(_is_in_body() & ~(_starts_with(_DATE_AND_HOUR) & is_real_day)).select(
+        *FILE_KEY, "line_no", "line_text", reason.alias("reason")
     )
-    sound = files.where("status IN ('ok', 'no_data')").select(*FILE_KEY)
+    sound = files.where(F.col("status").isin("ok", "no_data")).select(*FILE_KEY)
     return join_lookup(flawed, sound, FILE_KEY, "left_semi", spread_by="line_no", probe=lines)
 
 
-def _last_utc_day(study: Study) -> str:
-    """The last local hours of the study carry the UTC date of the day after."""
-    return literal(study.last_day + timedelta(days=1))
+def _records(lines: DataFrame) -> DataFrame:
+    """Per file, its ``header`` and the last value that its preamble gives for each key."""
+    is_header = F.col("line_no") == HEADER_LINE
+    entry = F.when(~is_header, F.split(strip("line_text"), ";", 2))
+    key = F.when(F.size(entry) == 2, F.rtrim(F.get(entry, 0), F.lit(":")))
 
+    def last_value(column: str) -> Column:
+        stated = F.when(F.col("key") == PREAMBLE_KEYS[column], F.struct("line_no", "value"))
+        text = F.max(stated)["value"]
+        return (parse_comma_number(text) if column in _NUMBERS_IN_PREAMBLE else text).alias(column)
 
-def _status(study: Study, has_data: str) -> str:
-    lacks_value = " OR ".join(f"{column} IS NULL" for column in PREAMBLE_KEYS)
-    return f"""CASE
-        WHEN NOT contains(file_name, {literal(study.state_tag)}) THEN 'other_state'
-        WHEN {lacks_value} THEN 'bad_preamble'
-        WHEN header IS DISTINCT FROM {literal(STANDARD_HEADER)} THEN 'bad_header'
-        WHEN {has_data} IS NOT TRUE THEN 'no_data'
-        ELSE 'ok' END"""
+    header = F.max(F.when(is_header, F.rtrim("line_text", F.lit(";"))))
+    return (
+        head_lines(lines)
+        .withColumns({"key": key, "value": F.get(entry, 1)})
+        .groupBy(*FILE_KEY)
+        .agg(*map(last_value, PREAMBLE_KEYS), header.alias("header"))
+    )
+
+
+def _status(study: Study, has_data: Column) -> Column:
+    return (
+        F.when(~F.col("file_name").contains(study.state_tag), "other_state")
+        .when(any_of(map(F.isnull, PREAMBLE_KEYS)), "bad_preamble")
+        .when(~F.col("header").eqNullSafe(STANDARD_HEADER), "bad_header")
+        .when(~has_data, "no_data")
+        .otherwise("ok")
+    )
+
+
+def _is_in_body() -> Column:
+    return F.col("line_no") > HEADER_LINE
+
+
+def _starts_with(pattern: str) -> Column:
+    return F.col("line_text").rlike(pattern)
+
+
+def _date() -> Column:
+    """The date with which a line begins; null for a day that the calendar lacks."""
+    return F.replace(F.substring("line_text", 1, 10), F.lit("/"), F.lit("-")).try_cast("date")
+
+
+def _last_utc_day(study: Study) -> date:
+    """The last local hours of the study carry the UTC date of the day after."""
+    return study.last_day + timedelta(days=1)

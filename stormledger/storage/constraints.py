@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stormledger.errors import ConstraintError
-from stormledger.functions.sql import literal, named
+from stormledger.functions.columns import label_at
 from stormledger.operators.frames import spread_to_rows, union_all
 from stormledger.storage.tables import Table
 
@@ -17,46 +18,49 @@ def audit_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     A value is missing if a link of one of the tables points to it and no row has it. Every row
     states the key values that it owns and those it points to, so one scan of each table and one
-    pre-aggregated shuffle check all rules at once, with no join on a popular value.
+    pre-aggregated shuffle check all rules at once, with no join on a popular value. The targets of
+    all links must be among the tables.
     """
-    mentions = union_all(_mentions(table, rows) for table, rows in tables.items())
+    keys = [(table, columns) for table in tables for columns in table.keys]
+
+    def mention(owner: Table, columns: tuple[str, ...], is_owner: bool) -> dict[str, Column]:
+        key_no = keys.index((owner, columns)) + 1
+        return {"key_no": F.lit(key_no), "value": _as_text(columns), "is_owner": F.lit(is_owner)}
+
+    def mentions(table: Table) -> DataFrame:
+        owned = [mention(table, columns, is_owner=True) for columns in table.keys]
+        linked = [mention(link.target, link.columns, is_owner=False) for link in table.links]
+        return spread_to_rows(tables[table], [], owned + linked)
+
+    key_names = (f"{table.name}({', '.join(columns)})" for table, columns in keys)
+    owners = F.col("owners")
     return (
-        mentions.groupBy("key_name", "key_value")
-        .agg(*named(owners="count_if(is_owner)"))
-        .groupBy("key_name")
+        union_all(map(mentions, tables))
+        .groupBy("key_no", "value")
+        .agg(F.count_if("is_owner").alias("owners"))
+        .groupBy(label_at("key_no", key_names).alias("key_name"))
         .agg(
-            *named(
-                distinct_values="count_if(owners > 0)",
-                repeated_values="count_if(owners > 1)",
-                missing_values="count_if(owners = 0)",
-            )
+            F.count_if(owners > 0).alias("distinct_values"),
+            F.count_if(owners > 1).alias("repeated_values"),
+            F.count_if(owners == 0).alias("missing_values"),
         )
     )
 
 
 def require_constraints(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise if a key repeats or a link lacks its target. All targets must be among the tables."""
-    broken = audit_constraints(tables).where("repeated_values + missing_values > 0").collect()
-    if broken:
-        raise ConstraintError(
-            "; ".join(
-                f"{key.key_name}: {key.repeated_values} repeated, {key.missing_values} missing"
-                for key in sorted(broken)
-            )
-        )
-
-
-def _mentions(table: Table, rows: DataFrame) -> DataFrame:
-    owned = [_mention(table, key, is_owner=True) for key in table.keys]
-    linked = [_mention(link.target, link.columns, is_owner=False) for link in table.links]
-    return spread_to_rows(rows, [], owned + linked)
+    """Raise if a key repeats or a link lacks its target."""
+    faults = [
+        f"{key.key_name}: {key.repeated_values} repeated, {key.missing_values} missing"
+        for key in sorted(audit_constraints(tables).collect())
+        if key.repeated_values or key.missing_values
+    ]
+    if faults:
+        raise ConstraintError("; ".join(faults))
 
 
-def _mention(table: Table, key: tuple[str, ...], is_owner: bool) -> dict[str, str]:
-    # With its length in front of each value, no two keys are spelled alike, nulls included.
-    values = [f"coalesce(length(string({name})) || ':' || string({name}), '-')" for name in key]
-    return {
-        "key_name": literal(f"{table.name}({', '.join(key)})"),
-        "key_value": " || ".join(values),
-        "is_owner": literal(is_owner),
-    }
+def _as_text(columns: tuple[str, ...]) -> Column:
+    """A key's value in one text. With the length before each part, no two are spelled alike."""
+    parts = [F.col(name).cast("string") for name in columns]
+    if len(parts) == 1:
+        return parts[0]
+    return F.concat_ws(",", *(F.concat_ws(":", F.octet_length(part), part) for part in parts))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stormledger.functions.causes import LEVELS
 
@@ -38,13 +39,12 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The columns as Spark's readers take them."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the declared columns, in order and of the declared types."""
-        return rows.selectExpr(
-            *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items())
-        )
+        return rows.select(*self.columns).to(StructType.fromDDL(self.schema))
 
 
 STAGING_CALLS = Table(
@@ -183,7 +183,7 @@ OCCURRENCE_COLUMNS = {
 OCCURRENCE = Table(
     "occurrence",
     {"occurrence_id": "binary", **OCCURRENCE_COLUMNS, "cause_id": "bigint"},
-    keys=(("occurrence_key",), ("occurrence_id",)),
+    keys=(("occurrence_key",),),
     links=(
         Link(("municipality_code",), MUNICIPALITY),
         Link(("cause_id",), CAUSE),
@@ -207,7 +207,7 @@ INTERRUPTION_COLUMNS = {
 INTERRUPTION = Table(
     "interruption",
     {"interruption_id": "binary", **INTERRUPTION_COLUMNS},
-    keys=(("order_no", "file_year"), ("interruption_id",)),
+    keys=(("order_no", "file_year"),),
     links=(Link(("occurrence_key",), OCCURRENCE),),
     partitions=BY_YEAR,
 )

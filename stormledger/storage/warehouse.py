@@ -6,27 +6,32 @@ again neither loses nor doubles rows. One job at a time may write to a table.
 
 from __future__ import annotations
 
+import json
 import traceback
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.errors import WarehouseError
-from stormledger.functions.sql import literal, literals
 from stormledger.operators.frames import fixed_rows
 from stormledger.operators.sizing import is_small
 from stormledger.storage.files import SharedPath
 from stormledger.storage.scratch import new_scratch_folder
 from stormledger.storage.tables import ALL_TABLES, DELIVERY, Table
-from stormledger.study import Study
+from stormledger.study import Study, Years, of_years
 
 MAIN_DELIVERY = "main"
 
 _STUDY_FILE = "_warehouse.json"
+_SCHEMAS_FILE = "_schemas.json"
 _READY = "ready"
 
+# A partition, given as its chain of folder names.
+_Partition = tuple[str, ...]
+
 
 class Warehouse:
     """Reads and replaces the tables in one folder. Get one from ``create`` or ``open``."""
@@ -38,14 +43,17 @@ class Warehouse:
 
     @classmethod
     def exists(cls, spark: SparkSession, folder: str) -> bool:
+        """Whether the folder holds a warehouse."""
         return (SharedPath(spark, folder) / _STUDY_FILE).exists()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """Open a warehouse. Raises if its tables were created with other columns than today's."""
         if not cls.exists(spark, folder):
             raise WarehouseError(f"{folder} is not a warehouse")
-        study_file = SharedPath(spark, folder) / _STUDY_FILE
-        return cls(spark, folder, Study.from_json(study_file.read_text()))
+        root = SharedPath(spark, folder)
+        _require_declared_schemas(root / _SCHEMAS_FILE)
+        return cls(spark, folder, Study.from_json((root / _STUDY_FILE).read_text()))
 
     @classmethod
     def create(
@@ -64,18 +72,20 @@ class Warehouse:
         warehouse = cls.open(spark, str(root))
         if study not in (None, warehouse.study):
             raise WarehouseError(f"{root} was loaded for another study: {warehouse.study}")
-        for table in ALL_TABLES:
-            (root / table.name).make_folder()
+        if not (root / _SCHEMAS_FILE).exists():
+            for table in ALL_TABLES:
+                (root / table.name).make_folder()
+            schemas = {table.name: table.columns for table in ALL_TABLES}
+            (root / _SCHEMAS_FILE).create_text(json.dumps(schemas, indent=2))
         return warehouse
 
-    def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, years: Years = None) -> DataFrame:
         """The stored rows with the declared schema, of all years or only of the given ones."""
-        return of_years(self._scan(table), years).selectExpr(*table.columns)
+        return of_years(self._scan(table), years).select(*table.columns)
 
     def read_delivery(self, table: Table, delivery: str) -> DataFrame:
         """The stored rows that came with one delivery."""
-        rows = self._scan(table).where(f"{DELIVERY} = {literal(delivery)}")
-        return rows.selectExpr(*table.columns)
+        return self._scan(table).where(F.col(DELIVERY) == delivery).select(*table.columns)
 
     def years(self, table: Table, delivery: str | None = None) -> set[int]:
         """The years that a table, or one delivery in it, has been written for."""
@@ -89,9 +99,7 @@ class Warehouse:
         """Replace the whole table."""
         self._write(table, rows, "static", MAIN_DELIVERY)
 
-    def replace_years(
-        self, table: Table, rows: DataFrame, years: Collection[int] | None = None
-    ) -> None:
+    def replace_years(self, table: Table, rows: DataFrame, years: Years = None) -> None:
         """Replace all that is stored for ``years``, by default for the years that have rows.
 
         Other years are not touched. Old rows stay until the new ones have been written in full,
@@ -113,6 +121,7 @@ class Warehouse:
         return None if change == _READY else change
 
     def require_ready(self, model: str) -> None:
+        """Raise unless the model has been built and no change to it is unfinished."""
         change = self.unfinished_change(model)
         if change is not None:
             raise WarehouseError(f"the {model} model in {self.folder} awaits its {change}")
@@ -142,7 +151,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str, delivery: str) -> None:
         rows = table.conform(rows)
         if DELIVERY in table.partitions:
-            rows = rows.selectExpr("*", f"{literal(delivery)} AS {DELIVERY}")
+            rows = rows.withColumn(DELIVERY, F.lit(delivery))
         if table.partitions and is_small(rows):
             # One file per year, rather than a sliver of every year from every task.
             rows = rows.repartition("file_year")
@@ -152,7 +161,7 @@ class Warehouse:
 
     def _write_partitions(
         self, table: Table, rows: DataFrame, delivery: str
-    ) -> tuple[list[tuple[str, ...]], list[tuple[str, ...]]]:
+    ) -> tuple[list[_Partition], list[_Partition]]:
         """Replace the partitions that have rows. Returns these and the others.
 
         Spark gives the files of every write new names, which tells the two kinds apart without a
@@ -165,8 +174,8 @@ class Warehouse:
         untouched = [partition for partition in after if after[partition] == before.get(partition)]
         return [partition for partition in after if partition not in untouched], untouched
 
-    def _file_per_partition(self, table: Table) -> dict[tuple[str, ...], str]:
-        """The name of one data file for each partition, given as its chain of folder names."""
+    def _file_per_partition(self, table: Table) -> dict[_Partition, str]:
+        """The name of one data file for each partition."""
         folders = {(): self.folder / table.name}
         for column in table.partitions:
             folders = {
@@ -177,14 +186,15 @@ class Warehouse:
         files = {partition: folder.any_data_file() for partition, folder in folders.items()}
         return {partition: file.name for partition, file in files.items() if file}
 
-    def _empty(self, table: Table, partitions: Sequence[tuple[str, ...]]) -> None:
+    def _empty(self, table: Table, partitions: Sequence[_Partition]) -> None:
         for partition in partitions:
-            no_rows = fixed_rows(self.spark, table.columns).drop(*table.partitions)
+            no_rows = fixed_rows(self.spark, table.schema).drop(*table.partitions)
             no_rows.write.parquet(str(self.folder / table.name / "/".join(partition)), "overwrite")
 
 
-def of_years(rows: DataFrame, years: Collection[int] | None) -> DataFrame:
-    """The rows delivered for the given years; all rows for ``None``."""
-    if years is None:
-        return rows
-    return rows.where(f"file_year IN ({literals(sorted(years))})" if years else "false")
+def _require_declared_schemas(schemas_file: SharedPath) -> None:
+    """Parquet would silently read a column that was added or renamed since as null."""
+    stored = json.loads(schemas_file.read_text()) if schemas_file.exists() else {}
+    for table in ALL_TABLES:
+        if stored.get(table.name, table.columns) != table.columns:
+            raise WarehouseError(f"{table.name} was created with other columns; see {schemas_file}")

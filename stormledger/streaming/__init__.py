@@ -1,6 +1,7 @@
 """Tables that are kept current as files arrive.
 
-Corrections are published months late and must still count, so these streams have no watermark:
-state is kept for every key, on disk in RocksDB unless the session names another store. Each stream
-applies the same aggregation as its batch counterpart and upserts the rows that a batch changed.
+Corrections are published months late and must still count, so these streams have no watermark and
+can never forget a key. Spark's state store therefore holds only the hourly counts, which grow with
+the calendar. What grows with the rows is kept once, in the stored table: a batch is aggregated on
+its own, combined with the stored rows of its keys, and upserted.
 """

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.model import facts
+from stormledger.operators.picking import first_per_key
 from stormledger.reports.calls import count_by_hour
 from stormledger.sources.outage_files import CALLS
-from stormledger.storage.tables import STAGING_CALLS, TIME, Table
+from stormledger.storage.tables import BY_YEAR, STAGING_CALLS, TIME, Table
 from stormledger.streaming.runner import Pace, StreamJob
 
 FIRST_CALL = Table(
@@ -19,6 +21,7 @@ FIRST_CALL = Table(
         **{field: STAGING_CALLS.columns[field] for field in facts.CALL_FIELDS},
     },
     keys=(("occurrence_no", "file_year"),),
+    partitions=BY_YEAR,
 )
 
 HOURLY_CALL_LOAD = Table(
@@ -37,7 +40,11 @@ def stream_first_calls(
     """
     job = StreamJob("first_calls", spark, folder, warehouse_folder, pace)
     stored = job.table(FIRST_CALL)
-    job.run(facts.first_calls(job.staged(CALLS)), stored.upsert)
+
+    def store(calls: DataFrame, batch_id: int) -> None:
+        stored.merge(facts.first_calls(calls), batch_id, _combine_first_calls)
+
+    job.run(job.staged(CALLS).select(*facts.OCCURRENCE_NUMBER, *facts.CALL_FIELDS), store)
     return stored.read()
 
 
@@ -52,3 +59,8 @@ def stream_hourly_call_load(
     stored = job.table(HOURLY_CALL_LOAD)
     job.run(count_by_hour(job.staged(CALLS)), stored.upsert)
     return stored.read()
+
+
+def _combine_first_calls(candidates: DataFrame) -> DataFrame:
+    all_calls = F.sum("calls")
+    return first_per_key(candidates, facts.OCCURRENCE_NUMBER, facts.CALL_FIELDS, calls=all_calls)

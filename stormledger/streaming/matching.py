@@ -5,21 +5,26 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.model import facts
-from stormledger.operators.picking import first_per_key
-from stormledger.session import cached
+from stormledger.operators.frames import union_all
+from stormledger.session import cached, run_together
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
-from stormledger.storage.tables import INTERRUPTION_COLUMNS, Table
+from stormledger.storage.tables import BY_YEAR, INTERRUPTION_COLUMNS, Table
 from stormledger.streaming.runner import Pace, StreamJob
 from stormledger.streaming.upserts import UpsertTable
+from stormledger.study import of_years, years_in
 
-LINKED_INTERRUPTION = Table("interruption", INTERRUPTION_COLUMNS, keys=(("order_no", "file_year"),))
+LINKED_INTERRUPTION = Table(
+    "interruption", INTERRUPTION_COLUMNS, keys=(("order_no", "file_year"),), partitions=BY_YEAR
+)
 
 CALLED_NUMBER = Table(
     "called_number",
     {"occurrence_no": "string", "file_year": "int"},
     keys=(("occurrence_no", "file_year"),),
+    partitions=BY_YEAR,
 )
 
 
@@ -34,29 +39,37 @@ def stream_interruption_matching(
     """
     job = StreamJob("interruption_matching", spark, folder, warehouse_folder, pace)
     calls = job.staged(CALLS).select(*facts.OCCURRENCE_NUMBER)
-    interruptions = facts.with_occurrence_no(job.staged(INTERRUPTIONS))
-    # One aggregation serves both: a call is a row without an order number.
-    both = interruptions.unionByName(calls, allowMissingColumns=True)
-    arrivals = first_per_key(
-        both.where("occurrence_no IS NOT NULL"),
-        [*facts.OCCURRENCE_NUMBER, "order_no"],
-        facts.INTERRUPTION_FIELDS,
+    interruptions = facts.numbered_interruptions(job.staged(INTERRUPTIONS)).select(
+        *facts.OCCURRENCE_NUMBER, "order_no", *facts.INTERRUPTION_FIELDS
     )
-    stored = job.table(LINKED_INTERRUPTION)
-    job.run(arrivals, partial(_link_batch, stored, job.table(CALLED_NUMBER)))
-    return stored.read()
+    # One stream carries both, so they share one order of batches. A call has no order number.
+    arrivals = interruptions.unionByName(calls, allowMissingColumns=True)
+    linked = job.table(LINKED_INTERRUPTION)
+    job.run(arrivals, partial(_link_batch, linked, job.table(CALLED_NUMBER)))
+    return linked.read()
+
 
+def _link_batch(linked: UpsertTable, called: UpsertTable, batch: DataFrame, batch_id: int) -> None:
+    """Link a batch's interruptions, and anew the stored ones that it repeats or brings a call for.
 
-def _link_batch(stored: UpsertTable, called: UpsertTable, batch: DataFrame, batch_id: int) -> None:
+    Only what earlier batches stored is read, so a batch that is repeated has the same effect.
+    """
+    is_call = F.col("order_no").isNull()
     columns = [*facts.ORDER_NUMBER, *facts.INTERRUPTION_FIELDS]
     with cached(batch):
-        called.upsert(batch.where("order_no IS NULL"), batch_id)
-        changed = batch.where("order_no IS NOT NULL").select(*columns)
-        waiting = stored.read(before=batch_id).where("NOT matched").select(*columns)
-        relinked = facts.interruption_fact(
-            waiting.join(changed, facts.ORDER_NUMBER, "left_anti"),
-            batch.where("order_no IS NULL").select(*facts.OCCURRENCE_NUMBER),
-            probe=waiting,
-        ).where("matched")
-        linked = facts.interruption_fact(changed, called.read())
-        stored.upsert(linked.unionByName(relinked), batch_id)
+        calls, reports = batch.where(is_call), batch.where(~is_call)
+        known = called.read_matching(batch, before=batch_id)
+        new = facts.called_numbers(calls).join(known, facts.OCCURRENCE_NUMBER, "left_anti")
+
+        def newly_called(stored: DataFrame) -> DataFrame:
+            return facts.join_by_occurrence(of_years(stored, years_in(calls)), new, "left_semi")
+
+        repeated = linked.read_matching(reports, before=batch_id)
+        waiting = linked.read(before=batch_id, narrow=newly_called)
+        candidates = union_all(rows.select(*columns) for rows in (reports, repeated, waiting))
+        relinked = facts.interruption_fact(candidates, known.unionByName(new))
+        run_together(
+            batch.sparkSession,
+            lambda: called.upsert(new, batch_id),
+            lambda: linked.upsert(relinked, batch_id),
+        )

@@ -59,12 +59,13 @@ class StreamJob:
         return self.deliveries.staged_stream(dataset, self._pace.files_per_batch)
 
     def table(self, table: Table) -> UpsertTable:
+        """One of the tables that this stream keeps."""
         return UpsertTable(self._spark, self._folder, table)
 
-    def run(self, aggregated: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Hand the rows that each batch changed to ``store``, until the stream ends."""
+    def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch's new or changed rows and its id to ``store``, until the stream ends."""
         writer = (
-            aggregated.writeStream.outputMode("update")
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", str(self._folder / "_checkpoint"))
             .foreachBatch(store)
         )

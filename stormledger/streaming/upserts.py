@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.functions.sql import named
 from stormledger.operators.frames import fixed_rows
+from stormledger.session import cached
 from stormledger.storage.files import SharedPath
 from stormledger.storage.tables import Table
+from stormledger.study import of_years, years_in
 
 COMPACT_AFTER_BATCHES = 20
 
 _SIDES = ("a", "b")
 _COMMITTED = "_committed"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class UpsertTable:
     """A keyed table to which a batch writes only its changed rows; a key's latest row counts.
@@ -31,37 +37,63 @@ class UpsertTable:
         table: Table,
         compact_after: int = COMPACT_AFTER_BATCHES,
     ) -> None:
+        self.table = table
         self._spark = spark
         self._folder = folder / table.name
-        self.table = table
+        self._key = list(table.keys[0])
         self._compact_after = compact_after
 
-    def read(self, before: int | None = None, batch_column: str | None = None) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Step | None = None) -> DataFrame:
         """The current rows, or those that were current when the batch ``before`` began.
 
-        A ``batch_column`` tells which batch last wrote each row.
+        ``narrow`` selects rows by their key columns. It is applied to the stored versions, so only
+        those of the selected keys are shuffled.
         """
         side, batches = self._committed(before)
-        rows = self._scan(side, batches)
-        rows = self._latest(rows) if len(batches) > 1 else rows
-        return rows.withColumnRenamed("batch", batch_column) if batch_column else rows.drop("batch")
+        versions = self._scan(side, batches)
+        if narrow and batches:
+            versions = narrow(versions)
+        current = self._latest(versions) if len(batches) > 1 else versions
+        return current.select(*self.table.columns)
+
+    def read_matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """Like ``read``, for the keys of ``rows``. Only the partitions of their years are read."""
+
+        def with_same_key(stored: DataFrame) -> DataFrame:
+            keys = rows.select(*self._key).distinct()
+            return of_years(stored, years_in(rows)).join(keys, self._key, "left_semi")
+
+        return self.read(before, with_same_key)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that the latest batch stored: its changes, or all rows if it compacted them."""
+        side, _ = self._committed(before=batch_id + 1)
+        return self._scan(side, [batch_id]).select(*self.table.columns)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's new and changed rows, at most one per key."""
         side, batches = self._committed(before=batch_id)
         rows = self.table.conform(changes)
         if len(batches) < self._compact_after:
-            rows.write.parquet(str(self._batch_folder(side, batch_id)), "overwrite")
+            self._overwrite(self._batch_folder(side, batch_id), rows)
         else:
-            in_batch = f"{batch_id}L AS batch"
-            both = self._scan(side, batches).unionByName(rows.selectExpr("*", in_batch))
+            this_batch = F.lit(batch_id)
+            versions = self._scan(side, batches).unionByName(rows.withColumn("batch", this_batch))
             side = next(other for other in _SIDES if other != side)
-            compacted = self._latest(both).selectExpr(*self.table.columns, in_batch)
-            compacted.write.option("partitionOverwriteMode", "static").parquet(
-                str(self._folder / side), "overwrite", partitionBy="batch"
-            )
+            compacted = self._latest(versions).withColumn("batch", this_batch)
+            self._overwrite(self._folder / side, compacted, "batch")
         (self._batch_folder(side, batch_id) / _COMMITTED).write_text("")
 
+    def merge(self, arrivals: DataFrame, batch_id: int, combine: Step) -> None:
+        """Upsert what ``combine`` makes of a batch's row per key and the key's stored row."""
+        _, batches = self._committed(before=batch_id)
+        if not batches:
+            self.upsert(arrivals, batch_id)
+            return
+        with cached(arrivals):
+            earlier = self.read_matching(arrivals, before=batch_id)
+            self.upsert(combine(arrivals.unionByName(earlier)), batch_id)
+
     def _committed(self, before: int | None) -> tuple[str, list[int]]:
         """The side with the newest complete batch, and the complete batches on that side."""
         found = {}
@@ -76,14 +108,16 @@ class UpsertTable:
         return self._folder / side / f"batch={batch_id}"
 
     def _scan(self, side: str, batches: list[int]) -> DataFrame:
+        schema = f"{self.table.schema}, batch bigint"
         if not batches:
-            return fixed_rows(self._spark, {**self.table.columns, "batch": "bigint"})
-        return (
-            self._spark.read.schema(f"{self.table.schema}, batch bigint")
-            .option("basePath", str(self._folder / side))
-            .parquet(*(str(self._batch_folder(side, batch_id)) for batch_id in batches))
-        )
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = f"max_by(struct({', '.join(rows.columns)}), batch)"
-        return rows.groupBy(*self.table.keys[0]).agg(*named(latest=latest)).select("latest.*")
+            return fixed_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", str(self._folder / side))
+        return reader.parquet(*(str(self._batch_folder(side, batch_id)) for batch_id in batches))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self.table.columns), "batch")
+        return versions.groupBy(*self._key).agg(latest.alias("latest")).select("latest.*")
+
+    def _overwrite(self, folder: SharedPath, rows: DataFrame, *outer_partitions: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*outer_partitions, *self.table.partitions).parquet(str(folder))

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.model import weather
 from stormledger.session import run_together
 from stormledger.sources import station_files
 from stormledger.sources.station_files import FILE_KEY
-from stormledger.storage.tables import DAILY_MEASURES, DAILY_WEATHER, Table
+from stormledger.storage.tables import BY_YEAR, DAILY_MEASURES, DAILY_WEATHER, Table
 from stormledger.streaming.runner import Pace, StreamJob
+from stormledger.streaming.upserts import UpsertTable
 
 _FILE = {"file_name": "string", "file_year": "int"}
-_ASSIGNMENT = [*FILE_KEY, "station_code"]
+
+HEAD_LINE = Table(
+    "head_line",
+    {**_FILE, "line_no": "bigint", "line_text": "string"},
+    keys=((*FILE_KEY, "line_no"),),
+)
 
 FILE_DAY = Table(
-    "file_day", {**_FILE, "local_date": "date", **DAILY_MEASURES}, keys=((*FILE_KEY, "local_date"),)
+    "file_day",
+    {**_FILE, "local_date": "date", **DAILY_MEASURES},
+    keys=((*FILE_KEY, "local_date"),),
+    partitions=BY_YEAR,
 )
 
 # A late preamble line can take a file, and so whole days, away from a station. Such rows stay
 # stored but are no longer current.
-FILE_STATION = Table(
-    "file_station",
-    {**_FILE, "station_code": "string", "is_current": "boolean"},
-    keys=(tuple(_ASSIGNMENT),),
-)
 STATION_DAY = Table(
     DAILY_WEATHER.name, {**DAILY_WEATHER.columns, "is_current": "boolean"}, DAILY_WEATHER.keys
 )
@@ -36,47 +43,53 @@ def stream_daily_weather(
     """Keep the daily weather table current; returns the stored table.
 
     A file's measurements may arrive before the preamble that names its station. The stream
-    therefore rolls lines up per file and day. Each batch then looks the preambles up among all
-    lines delivered so far, and upserts the station-days whose lines or files have changed.
+    therefore keeps each file's first lines and its measurements per day. From these two, each
+    batch derives the station-days of the dates that it touched and upserts those that changed.
     """
     job = StreamJob("daily_weather", spark, folder, warehouse_folder, pace)
     study = job.deliveries.study
-    file_days, file_stations, days = map(job.table, (FILE_DAY, FILE_STATION, STATION_DAY))
+    heads, file_days, days = map(job.table, (HEAD_LINE, FILE_DAY, STATION_DAY))
+    combine = partial(weather.combine_days, keys=FILE_KEY)
+
+    def store(lines: DataFrame, batch_id: int) -> None:
+        run_together(
+            spark,
+            lambda: heads.upsert(station_files.head_lines(lines).distinct(), batch_id),
+            lambda: file_days.merge(weather.file_days(lines, study), batch_id, combine),
+        )
+        # There are no more dates than the study has days.
+        dates = F.broadcast(_touched_dates(heads, file_days, batch_id))
 
-    def store(changed_file_days: DataFrame, batch_id: int) -> None:
-        def assign_files() -> None:
-            heads = station_files.read_heads(job.deliveries.read("station_lines"), study)
-            known = file_stations.read(before=batch_id)
-            file_stations.upsert(_changed_assignments(known, heads), batch_id)
+        def on_touched_dates(stored: DataFrame) -> DataFrame:
+            return stored.join(dates, "local_date", "left_semi")
+
+        files = station_files.read_heads(heads.read(), study)
+        after = weather.station_days(file_days.read(narrow=on_touched_dates), files)
+        before = _current(days.read(before=batch_id, narrow=on_touched_dates))
+        days.upsert(_changed_days(before, after), batch_id)
+
+    job.run(job.raw("station_lines"), store)
+    return _current(days.read())
 
-        run_together(spark, lambda: file_days.upsert(changed_file_days, batch_id), assign_files)
-        parts = file_days.read(batch_column="lines_batch").join(
-            file_stations.read(batch_column="file_batch"), FILE_KEY
-        )
-        days.upsert(_station_days(parts).where(f"batch = {batch_id}"), batch_id)
 
-    readings = station_files.parse_readings(job.raw("station_lines"), study)
-    job.run(weather.roll_up_days(readings, study, FILE_KEY), store)
-    return days.read().where("is_current").drop("is_current")
+def _touched_dates(heads: UpsertTable, file_days: UpsertTable, batch_id: int) -> DataFrame:
+    """The dates with new measurements, and all dates of the files with new first lines."""
+    judged_anew = heads.written_by(batch_id)
+    their_days = file_days.read(narrow=lambda days: days.join(judged_anew, FILE_KEY, "left_semi"))
+    return file_days.written_by(batch_id).unionByName(their_days).select("local_date").distinct()
 
 
-def _changed_assignments(known: DataFrame, heads: DataFrame) -> DataFrame:
-    """The pairs of file and station that have begun or ceased to hold."""
-    before = known.where("is_current").selectExpr(*_ASSIGNMENT, "true AS held")
-    now = station_files.accepted(heads).selectExpr(*_ASSIGNMENT, "true AS holds")
+def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The station-days that are new or differ and, as no longer current, those that are gone."""
+    key = list(DAILY_WEATHER.keys[0])
+    measures = F.struct(*DAILY_MEASURES)
     return (
-        before.join(now, _ASSIGNMENT, "full")
-        .where("held IS NULL OR holds IS NULL")
-        .selectExpr(*_ASSIGNMENT, "holds IS NOT NULL AS is_current")
+        before.select(*key, measures.alias("before"))
+        .join(after.select(*key, measures.alias("after")), key, "full")
+        .where(~F.equal_null("before", "after"))
+        .select(*key, "after.*", F.col("after").isNotNull().alias("is_current"))
     )
 
 
-def _station_days(parts: DataFrame) -> DataFrame:
-    """Station-days from their current files, with the last ``batch`` that changed each."""
-    counted = parts.selectExpr(
-        f"* EXCEPT ({', '.join(DAILY_MEASURES)})",
-        *(f"if(is_current, {measure}, NULL) AS {measure}" for measure in DAILY_MEASURES),
-    )
-    return weather.combine_days(
-        counted, is_current="bool_or(is_current)", batch="max(greatest(lines_batch, file_batch))"
-    )
+def _current(days: DataFrame) -> DataFrame:
+    return days.where(F.col("is_current")).drop("is_current")

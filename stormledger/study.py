@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from stormledger.functions.sql import literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stormledger.functions.columns import ColumnOrName, to_column
+
+# A choice of yearly files; None stands for all of them.
+Years = Collection[int] | None
 
 
 @dataclass(frozen=True)
@@ -40,15 +47,20 @@ class Study:
         """The last year that the period covers up to 31 December."""
         return (self.last_day + timedelta(days=1)).year - 1
 
-    def is_complete_year(self, year: str) -> str:
+    def covers(self, day: ColumnOrName) -> Column:
+        """Condition: the date lies in the period."""
+        return to_column(day).between(self.first_day, self.last_day)
+
+    def is_complete_year(self, year: ColumnOrName) -> Column:
         """Condition: the year is one of those that can be compared with one another."""
-        return f"{year} BETWEEN {self.first_day.year} AND {self.last_complete_year}"
+        return to_column(year).between(self.first_day.year, self.last_complete_year)
 
-    def is_before_partial_year(self, moment: str) -> str:
+    def is_before_partial_year(self, moment: ColumnOrName) -> Column:
         """Condition: the date or time lies before the year that is covered only in part."""
-        return f"{moment} < {literal(date(self.last_complete_year + 1, 1, 1))}"
+        return to_column(moment) < date(self.last_complete_year + 1, 1, 1)
 
     def to_json(self) -> str:
+        """The settings as text that ``from_json`` reads."""
         return json.dumps(asdict(self), default=date.isoformat, indent=2)
 
     @classmethod
@@ -58,3 +70,13 @@ class Study:
         for name in {"first_day", "last_day"} & settings.keys():
             settings[name] = date.fromisoformat(settings[name])
         return cls(**settings)
+
+
+def of_years(rows: DataFrame, years: Years) -> DataFrame:
+    """The rows that were delivered for the given years."""
+    return rows if years is None else rows.where(F.col("file_year").isin(sorted(years)))
+
+
+def years_in(rows: DataFrame) -> list[int]:
+    """The years for which the rows were delivered."""
+    return [row.file_year for row in rows.select("file_year").distinct().collect()]

@@ -6,10 +6,12 @@ from datetime import timedelta
 
 import pytest
 
+from stormledger.model import facts
 from stormledger.model.access import open_model
 from tests.support import deliveries as build
 from tests.support.deliveries import NOON, call, interruption
-from tests.support.rows import rows_of
+from tests.support.plain_sql import defined_rows
+from tests.support.rows import assert_same_rows, rows_of
 
 EARLIER = NOON - timedelta(hours=1)
 
@@ -39,7 +41,9 @@ def model(spark, tmp_path_factory):
 
 
 def test_interruptions_are_kept_once_and_matched_within_their_year(model):
-    assert rows_of(model.interruptions, "order_no", "occurrence_key", "matched", "set_code") == [
+    called = facts.called_numbers(model.staged_calls)
+    interruptions = facts.interruption_fact(model.staged_interruptions, called)
+    assert rows_of(interruptions, "order_no", "occurrence_key", "matched", "set_code") == [
         ("1_a", "1_2023", True, "S"),
         ("1_a", "1_a_2024", False, None),
         ("1_b", "1_2023", True, "T"),
@@ -49,7 +53,7 @@ def test_interruptions_are_kept_once_and_matched_within_their_year(model):
 
 def test_an_occurrence_takes_its_first_call_and_its_first_interruption(model):
     from_call = ["municipality_code", "started_at", "prep_min"]
-    assert rows_of(model.occurrences, "occurrence_key", *from_call, "set_code", "origin") == [
+    assert rows_of(model.occurrences(), "occurrence_key", *from_call, "set_code", "origin") == [
         ("1_2023", "100", EARLIER, None, "T", "x"),
         ("1_a_2024", "0000000", None, None, "0000000", "NAO IDENTIFICADA"),
         ("2_2023", "0000000", NOON, None, "0000000", "NAO IDENTIFICADA"),
@@ -62,3 +66,10 @@ def test_an_undated_report_gives_a_set_its_name(model):
         ("S", "Undated"),
         ("T", "Other"),
     ]
+
+
+@pytest.mark.parametrize("column", ["is_surrogate", "started_at", "set_code", "travel_min"])
+def test_a_column_is_the_same_when_it_is_derived_alone(spark, messy, column):
+    whole_rows = defined_rows(messy, "occurrence_fact")
+    expected = [(row["occurrence_key"], row[column]) for row in whole_rows]
+    assert_same_rows(open_model(spark, messy).occurrences("occurrence_key", column), expected)

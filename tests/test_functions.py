@@ -8,29 +8,21 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from stormledger.functions import causes, geo, numbers, text, times
-from stormledger.functions.sql import literal
 from stormledger.study import Study
+from tests.support.rows import frame
 
 
-def evaluate(spark, *expressions: str) -> list:
-    return list(spark.sql(f"SELECT {', '.join(expressions)}").first())
+def evaluate(spark, *expressions: Column) -> list:
+    return list(spark.range(1).select(*expressions).first())
 
 
 def apply(spark, function, cases: dict) -> dict:
     """What the function makes of each text."""
-    results = evaluate(spark, *(function(f"string({literal(value)})") for value in cases))
-    return dict(zip(cases, results))
-
-
-def test_literals_come_back_unchanged(spark):
-    values = [
-        *("it's", "\\n", "a\nb\t", "${spark.app.name}", "100% \\% \\_", "ação 🌩", "", "--"),
-        *(None, True, -3, 2**40, 0.1, 1e-300),
-        *(date(2024, 2, 29), datetime(2023, 3, 26, 1, 30, 0, 5)),
-    ]
-    assert evaluate(spark, *map(literal, values)) == values
+    return dict(frame(spark, "text string", zip(cases)).select("text", function("text")).collect())
 
 
 def test_numbers_are_read_only_from_numeric_text(spark):
@@ -48,12 +40,19 @@ def test_whole_numbers_must_be_whole_and_fit(spark):
 def test_measures_take_a_decimal_comma_and_halves_go_away_from_zero(spark):
     cases = {",2": Decimal("0.2"), " 5, ": 5, "-1,00005": Decimal("-1.0001"), "+3.5": 3.5}
     cases |= dict.fromkeys(["", ",", "1e1", "1,2,3", "٣", "1" + "0" * 14, None])
-    assert apply(spark, lambda v: numbers.parse_comma_decimal(v, "decimal(18,4)"), cases) == cases
+    cases |= dict.fromkeys(["\t1", "1 2", "-", " ", "?", "n/d", "NaN", "1-"])
+
+    def between_other_fields(field: str) -> Column:
+        line = F.concat(F.lit("n/d;"), field, F.lit(";7"))
+        return numbers.parse_decimal_fields(line, [1], "decimal(18,4)")[0]
+
+    assert apply(spark, between_other_fields, cases) == cases
 
 
 def test_ratios_are_exact_at_halves_and_null_without_a_base(spark):
-    ratios = [("1005", "1000", 2), ("-1", "20", 1), ("1", "0", 1), ("1", "NULL", 1)]
-    results = evaluate(spark, *(numbers.rounded_ratio(*ratio) for ratio in ratios))
+    ratios = [(1005, 1000, 2), (-1, 20, 1), (1, 0, 1), (1, None, 1)]
+    rounded = (numbers.rounded_ratio(F.lit(n), F.lit(base), digits) for n, base, digits in ratios)
+    results = evaluate(spark, *rounded)
     assert results == [Decimal("1.01"), Decimal("-0.1"), None, None]
 
 
@@ -72,8 +71,8 @@ def test_causes_keep_absent_levels_apart_from_empty_ones(spark):
         None: ["NAO IDENTIFICADA", None, None, None],
     }
 
-    def levels(value: str) -> str:
-        return f"array({', '.join(causes.cause_levels(value).values())})"
+    def levels(value: str) -> Column:
+        return F.array(*causes.cause_levels(value).values())
 
     assert apply(spark, levels, cases) == cases
 
@@ -88,14 +87,14 @@ def test_local_times_ignore_the_change_of_clocks_in_the_session_zone(spark):
     before, skipped = datetime(2023, 3, 26, 0, 30), datetime(2023, 3, 26, 1, 30, 0, 600_000)
     assert evaluate(
         spark,
-        times.minutes_between(literal(before), literal(skipped)),
-        times.hour_start(literal(skipped)),
+        times.minutes_between(times.local_time(before), times.local_time(skipped)),
+        times.hour_start(times.local_time(skipped)),
     ) == [pytest.approx(60.01), datetime(2023, 3, 26, 1)]
 
 
 def test_distances_follow_the_great_circle(spark):
-    pairs = [("0", "0", "0", "1"), ("0", "179.5", "0", "-179.5"), ("10", "20", "-10", "-160")]
-    distances = evaluate(spark, *(geo.great_circle_km(*pair) for pair in pairs))
+    pairs = [(0, 0, 0, 1), (0, 179.5, 0, -179.5), (10, 20, -10, -160)]
+    distances = evaluate(spark, *(geo.great_circle_km(*map(F.lit, pair)) for pair in pairs))
     assert distances == pytest.approx([111.195, 111.195, 20015.087], abs=1e-3)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 from math import nextafter
@@ -45,10 +45,19 @@ def many_tasks(spark):
 
 def test_picked_values_come_from_one_row_and_nulls_lose(spark):
     rows = frame(spark, "key int, a int, b string", [(1, None, "x"), (1, 2, None), (1, 3, "a")])
-    assert rows_of(first_per_key(rows, ["key"], ["a", "b"], n="count(*)")) == [(1, 3, 2, None)]
+    assert rows_of(first_per_key(rows, ["key"], ["a", "b"], n=F.count("*"))) == [(1, 3, 2, None)]
     assert rows_of(last_per_key(rows, ["key"], ["a", "b"])) == [(1, 3, "a")]
 
 
+@pytest.mark.parametrize(
+    ("keep", "expected"), [([], (1,)), (["a"], (1, 2)), (["b"], (1, "y")), (["c"], (1, 9))]
+)
+def test_keeping_fewer_columns_picks_the_same_row(spark, keep, expected):
+    rows = [(1, None, "a", 0), (1, 2, None, 1), (1, 2, "y", 9), (1, 3, "a", 2)]
+    candidates = frame(spark, "key int, a int, b string, c int", rows)
+    assert rows_of(first_per_key(candidates, ["key"], ["a", "b", "c"], keep=keep)) == [expected]
+
+
 def test_percentiles_equal_numpy(spark, any_size, many_tasks):
     random = Random(1)
     groups = {
@@ -66,7 +75,7 @@ def test_percentiles_equal_numpy(spark, any_size, many_tasks):
         for key, each in groups.items()
     ]
     assert_same_rows(
-        summarize(values, ["key"], size="count(*)", **PERCENTILES),
+        summarize(values, ["key"], size=F.count("*"), **PERCENTILES),
         [*expected, ("unmeasured", 1, *[None] * len(FRACTIONS))],
     )
 
@@ -81,12 +90,12 @@ def test_crowded_bands_are_split_until_the_exact_value_is_found(spark, at_scale,
 def test_weights_count_as_repeated_rows(spark, any_size):
     counted = frame(spark, "value int, n bigint", [(1, 5), (10, 3), (40, 2)])
     expected = np.quantile([1] * 5 + [10] * 3 + [40] * 2, FRACTIONS)
-    assert_same_rows(summarize(counted, [], "n", **PERCENTILES), [map(float, expected)])
+    assert_same_rows(summarize(counted, [], weight="n", **PERCENTILES), [map(float, expected)])
 
 
 def test_a_summary_without_keys_has_a_row_even_without_input(spark, any_size):
     nothing = frame(spark, "value double", [(1.0,)]).where("value < 0")
-    assert rows_of(summarize(nothing, [], n="count(*)", middle=median("value"))) == [(0, None)]
+    assert rows_of(summarize(nothing, [], n=F.count("*"), middle=median("value"))) == [(0, None)]
 
 
 def test_all_rows_are_ranked_without_gaps(spark, any_size, many_tasks):
@@ -103,7 +112,7 @@ def test_all_rows_are_ranked_without_gaps(spark, any_size, many_tasks):
 
 def test_only_eligible_rows_are_marked(spark):
     rows = frame(spark, "id int, size int", [(1, 29), (2, 30), (3, None), (4, 99), (5, 31)])
-    marked = mark_top(rows, ["id"], 2, "place", "size >= 30")
+    marked = mark_top(rows, ["id"], 2, "place", F.col("size") >= 30)
     assert rows_of(marked, "id", "place") == [(1, None), (2, 1), (3, None), (4, 2), (5, None)]
 
 
@@ -113,10 +122,16 @@ def test_the_grand_total_reaches_every_row(spark, any_size):
 
 
 def test_fixed_rows_keep_their_types_when_there_are_none(spark):
-    nothing = fixed_rows(spark, {"n": "bigint", "day": "date"})
+    nothing = fixed_rows(spark, "n bigint, day date")
     assert (nothing.dtypes, nothing.count()) == ([("n", "bigint"), ("day", "date")], 0)
 
 
+def test_fixed_rows_come_back_unchanged(spark):
+    texts = ["it's", "\\n", "a\nb\t", "${spark.app.name}", "ação 🌩", "", "--", None]
+    rows = [(text, 2**40, 1e-300, date(2024, 2, 29)) for text in texts] + [("x", -3, None, None)]
+    assert_same_rows(fixed_rows(spark, "text string, n bigint, x double, day date", rows), rows)
+
+
 def test_null_keys_match_in_a_null_safe_join(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("", 2)])
     right = frame(spark, "key string, b int", [(None, 3)])
@@ -145,7 +160,7 @@ def test_previous_values_cross_slices_and_may_be_null(spark, many_tasks):
     steps = sorted(random.sample(range(200), 70))
     values = [random.choice([None, step]) for step in steps]
     rows = frame(spark, "key int, step int, value int", zip([None] * 70, steps, values))
-    found = with_previous(rows, ["key"], ["step"], "step div 10", "value", "previous")
+    found = with_previous(rows, ["key"], ["step"], F.floor(rows.step / 10), "value", "previous")
     assert rows_of(found, "step", "previous") == list(zip(steps, [None, *values]))
 
 

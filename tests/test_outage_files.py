@@ -69,13 +69,13 @@ def test_published_spellings_and_types_of_columns_are_understood(spark):
         *(f"string({name}) AS {name.title().replace('_', '')}" for name in raw.columns)
     )
     assert "NumOrdemInterrupcao" in as_text.columns
-    assert_same_rows(stage(as_text, INTERRUPTIONS, Study()), stage(raw, INTERRUPTIONS, Study()))
+    assert_same_rows(stage([as_text], INTERRUPTIONS, Study()), stage([raw], INTERRUPTIONS, Study()))
 
 
 def test_a_file_of_neither_layout_is_refused_with_what_it_lacks(spark):
     raw = spark.createDataFrame(build.arrow_table("service_calls_v2", [build.new_call("1")]))
     with pytest.raises(LayoutError, match=r"missing \['cod_municipio_ibge'\]"):
-        stage(raw.drop("cod_municipio_ibge"), CALLS, Study())
+        stage([raw.drop("cod_municipio_ibge")], CALLS, Study())
 
 
 def test_a_study_file_in_the_folder_sets_utility_and_period(spark, tmp_path):

@@ -137,10 +137,10 @@ def test_a_failed_rebuild_keeps_its_error_and_bars_reports_until_it_is_repeated(
     (error_file,) = Path(str(warehouse.folder)).glob("_errors/outage-*.txt")
     assert "Traceback" in error_file.read_text() and "network_set" in error_file.read_text()
     with pytest.raises(WarehouseError, match="awaits its rebuild"):
-        StoredModel(warehouse).occurrences.count()
+        StoredModel(warehouse).occurrences()
 
     rebuild.build_outage_tables(warehouse, entries)
-    assert_matches_definition(StoredModel(warehouse).occurrences, messy, "occurrence_fact")
+    assert_matches_definition(StoredModel(warehouse).occurrences(), messy, "occurrence_fact")
 
 
 class TestMerge:
@@ -171,8 +171,8 @@ class TestMerge:
 
     def assert_equals_full_rebuild(self, built: Warehouse, tmp_path) -> None:
         everything = build.deliver(tmp_path / "raw", **self.LATE)
-        assert_matches_definition(StoredModel(built).occurrences, everything, "occurrence_fact")
-        assert_matches_definition(StoredModel(built).interruptions, everything, "interruption_fact")
+        assert_matches_definition(StoredModel(built).occurrences(), everything, "occurrence_fact")
+        assert_matches_definition(built.read(tables.INTERRUPTION), everything, "interruption_fact")
         assert_matches_definition(StoredModel(built).staged_calls, everything, "staged_calls")
 
     def test_changes_are_reported_and_other_years_stay_untouched(self, spark, built, tmp_path):
