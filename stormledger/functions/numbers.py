@@ -57,12 +57,12 @@ def parse_decimal_fields(
     are absent, empty, too big or anything else give null.
     """
     # Spark's cast also reads exponents and the digits of other scripts. Marking such characters in
-    # the whole line is about three times as fast as testing each field against a pattern.
-    marked = F.regexp_replace(_with_decimal_points(line), "[^0-9;.+ -]+", "?")
-    fields = F.split(marked, ";")
+    # the whole line is much faster than testing each field against a pattern.
+    fields = F.split(F.regexp_replace(line, "[^0-9;,.+ -]+", "?"), ";")
 
     def parse(field: Column) -> Column:
-        return F.when((field != "") & ~field.contains("?"), field.try_cast(decimal_type))
+        number = _with_decimal_points(field).try_cast(decimal_type)
+        return F.when((field != "") & ~field.contains("?"), number)
 
     return [parse(F.get(fields, position)) for position in positions]
 

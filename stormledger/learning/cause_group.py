@@ -10,6 +10,7 @@ from stormledger.functions.causes import call_cause_group
 from stormledger.functions.columns import aliased, label_at
 from stormledger.learning.features import category_hasher, minutes_class, time_of_day
 from stormledger.model.access import open_model
+from stormledger.operators.frames import with_costly_columns
 from stormledger.storage.scratch import materialize
 
 # The group that the utility writes for a call that nobody classified.
@@ -28,8 +29,8 @@ def predict_missing_cause_group(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = open_model(spark, folder)
     year = model.study.last_complete_year
-    known_group = F.nullif(F.upper(call_cause_group("cause_text")), F.lit(UNCLASSIFIED))
-    calls = model.staged_calls.withColumn("known_group", known_group)
+    stated = with_costly_columns(model.staged_calls, group=F.upper(call_cause_group("cause_text")))
+    calls = stated.withColumn("known_group", F.nullif("group", F.lit(UNCLASSIFIED)))
     wanted = calls.where((F.col("file_year") == year) | F.col("known_group").isNull())
     return predict_groups(calls.where(F.col("file_year") < year), wanted).select(
         "file_year", "occurrence_no", "started_at", "known_group", "predicted_group"

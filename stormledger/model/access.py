@@ -132,10 +132,9 @@ class DerivedModel(Model):
 
     def occurrences(self, *columns: str) -> DataFrame:
         columns = columns or tuple(tables.OCCURRENCE_COLUMNS)
-        called = facts.called_numbers(self.staged_calls)
-        unmatched = facts.unmatched_interruptions(self.staged_interruptions, called)
-        surrogates = facts.surrogate_occurrences(unmatched, columns)
-        return self.called_occurrences(*columns).unionByName(surrogates)
+        return facts.occurrence_fact(
+            self.staged_interruptions, self.staged_calls, self.municipalities, columns
+        )
 
     @cached_property
     def places(self) -> DataFrame:

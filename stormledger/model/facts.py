@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.causes import LEVELS, cause_levels
 from stormledger.functions.columns import ColumnOrName
 from stormledger.model.dimensions import UNKNOWN_CODE, cause_id
-from stormledger.operators.joins import join_dimension, join_lookup
+from stormledger.operators.joins import join_dimension, join_lookup, telling_copies_apart
 from stormledger.operators.picking import first_per_key
 from stormledger.storage.scratch import materialize
 from stormledger.storage.tables import INTERRUPTION_COLUMNS, OCCURRENCE_COLUMNS
@@ -35,6 +35,10 @@ INTERRUPTION_FIELDS = ("started_at", "set_code", "cause_text", "ended_at", "cons
 # The order that makes one of an occurrence's interruptions its first, with or without repeats.
 _FIRST_INTERRUPTION_ORDER = ("started_at", "order_no", "set_code", "cause_text")
 
+# All the staging columns on which the facts depend.
+CALL_INPUTS = (*OCCURRENCE_NUMBER, *CALL_FIELDS)
+INTERRUPTION_INPUTS = (*ORDER_NUMBER, *INTERRUPTION_FIELDS)
+
 
 def occurrence_no_of(order_no_or_key: ColumnOrName) -> Column:
     """The occurrence number with which an order number or an occurrence key begins."""
@@ -97,11 +101,6 @@ def interruption_fact(staged_interruptions: DataFrame, called: DataFrame) -> Dat
     return earliest.withColumn("occurrence_key", _key_of(number)).select(*INTERRUPTION_COLUMNS)
 
 
-def unmatched_interruptions(staged_interruptions: DataFrame, called: DataFrame) -> DataFrame:
-    """The staged rows, repeats included, whose occurrence number is not ``called``."""
-    return join_by_occurrence(numbered_interruptions(staged_interruptions), called, "left_anti")
-
-
 def join_by_occurrence(
     interruptions: DataFrame, lookup: DataFrame, how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:
@@ -109,13 +108,12 @@ def join_by_occurrence(
 
     ``probe`` may be the staged rows behind the interruptions, where hot keys are cheaper to find.
     """
-    # Staged rows may be exact copies, which only the split that they were read from tells apart.
     return join_lookup(
         with_occurrence_no(interruptions),
         lookup,
         OCCURRENCE_NUMBER,
         how,
-        spread_by=F.hash(F.spark_partition_id(), "order_no"),
+        spread_by=telling_copies_apart("order_no"),
         probe=None if probe is None else with_occurrence_no(probe),
     )
 
@@ -130,47 +128,49 @@ def join_few_by_occurrence(few_interruptions: DataFrame, lookup: DataFrame) -> D
     return few.join(lookup.where(F.col("occurrence_no").isin(numbers)), OCCURRENCE_NUMBER, "left")
 
 
+def occurrence_fact(
+    staged_interruptions: DataFrame,
+    staged_calls: DataFrame,
+    municipalities: DataFrame,
+    columns: Sequence[str] = tuple(OCCURRENCE_COLUMNS),
+) -> DataFrame:
+    """One row per called occurrence with an interruption, and per interruption without a call.
+
+    Place and times come from the first call, so a surrogate has none. Network set and cause come
+    from the first interruption.
+    """
+    calls = _located_first_calls(staged_calls, municipalities, columns)
+    call = F.struct(*(name for name in calls.columns if name not in OCCURRENCE_NUMBER))
+    packed_calls = calls.select(*OCCURRENCE_NUMBER, call.alias("call"))
+    linked = join_by_occurrence(numbered_interruptions(staged_interruptions), packed_calls)
+    first = first_per_key(
+        linked.withColumn("surrogate_no", F.when(F.col("call").isNull(), F.col("order_no"))),
+        [*OCCURRENCE_NUMBER, "surrogate_no"],
+        [*_FIRST_INTERRUPTION_ORDER, "call"],
+        keep={*_interruption_fields_behind(columns), "call"},
+    )
+    return _as_occurrences(first.select("*", "call.*"), columns, F.col("surrogate_no"))
+
+
 def called_occurrences(
-    interruptions: DataFrame,
+    staged_interruptions: DataFrame,
     staged_calls: DataFrame,
     municipalities: DataFrame,
     columns: Sequence[str],
 ) -> DataFrame:
-    """The occurrences with both a call and an interruption. A column may be ``occurrence_no``.
+    """The occurrence fact without its surrogates. A column may be ``occurrence_no``.
 
-    Place and times come from the first call, network set and cause from the first interruption.
-    That is the same row before and after repeats are removed, so staged interruptions will do.
+    This is cheaper: both sides shrink to one row per occurrence before the join, so none is hot.
     """
     first_interruptions = first_per_key(
-        numbered_interruptions(interruptions),
+        numbered_interruptions(staged_interruptions),
         OCCURRENCE_NUMBER,
         _FIRST_INTERRUPTION_ORDER,
         keep=_interruption_fields_behind(columns),
     )
-    calls = first_calls(staged_calls, [field for field in CALL_FIELDS if field in columns])
+    calls = _located_first_calls(staged_calls, municipalities, columns)
     paired = first_interruptions.join(calls, OCCURRENCE_NUMBER)
-    if "municipality_code" in columns:
-        paired = _with_listed_municipality(paired, municipalities, probe=staged_calls)
-    return _as_occurrences(paired, columns, is_surrogate=False)
-
-
-def surrogate_occurrences(unmatched: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """An occurrence without place or times for each of the interruptions, which may repeat."""
-    unknown = {field: F.lit(None).cast(OCCURRENCE_COLUMNS[field]) for field in CALL_FIELDS}
-    unknown["municipality_code"] = F.lit(UNKNOWN_CODE)
-    once = distinct_interruptions(unmatched, _interruption_fields_behind(columns))
-    return _as_occurrences(once.withColumns(unknown), columns, is_surrogate=True)
-
-
-def occurrence_fact(
-    linked_interruptions: DataFrame, staged_calls: DataFrame, municipalities: DataFrame
-) -> DataFrame:
-    """The occurrences, called and surrogate, behind stored rows of the interruption fact."""
-    columns = list(OCCURRENCE_COLUMNS)
-    matched = linked_interruptions.where(F.col("matched"))
-    unmatched = linked_interruptions.where(~F.col("matched"))
-    called = called_occurrences(matched, staged_calls, municipalities, columns)
-    return called.unionByName(surrogate_occurrences(unmatched, columns))
+    return _as_occurrences(paired, columns, surrogate_no=F.lit(None))
 
 
 def with_occurrence_ids(occurrences: DataFrame) -> DataFrame:
@@ -189,23 +189,29 @@ def _interruption_fields_behind(columns: Collection[str]) -> set[str]:
     return {sources[column] for column in columns if column in sources}
 
 
-def _with_listed_municipality(
-    occurrences: DataFrame, municipalities: DataFrame, probe: DataFrame
+def _located_first_calls(
+    staged_calls: DataFrame, municipalities: DataFrame, columns: Collection[str]
 ) -> DataFrame:
-    """Replace the municipality codes that the dimension lacks by that of its unknown member."""
+    """First calls with those of the columns that they fill. An unlisted municipality is null."""
     code = "municipality_code"
+    calls = first_calls(staged_calls, [field for field in CALL_FIELDS if field in columns])
+    if code not in columns:
+        return calls
     listed = municipalities.select(code, F.col(code).alias("listed_code"))
     found = join_dimension(
-        occurrences, listed, [code], "left", spread_by="occurrence_no", probe=probe
+        calls, listed, [code], "left", spread_by="occurrence_no", probe=staged_calls
     )
-    return found.withColumn(code, F.coalesce("listed_code", F.lit(UNKNOWN_CODE)))
+    return found.drop(code).withColumnRenamed("listed_code", code)
 
 
-def _as_occurrences(rows: DataFrame, columns: Sequence[str], is_surrogate: bool) -> DataFrame:
-    key = _key_of("order_no" if is_surrogate else "occurrence_no")
-    derived = {"occurrence_key": key, "is_surrogate": F.lit(is_surrogate)}
-    if "set_code" in rows.columns:
-        derived["set_code"] = F.coalesce("set_code", F.lit(UNKNOWN_CODE))
+def _as_occurrences(rows: DataFrame, columns: Sequence[str], surrogate_no: Column) -> DataFrame:
+    """Derive the fact's columns. ``surrogate_no`` is a surrogate's order number, else null."""
+    derived = {
+        "occurrence_key": _key_of(F.coalesce(surrogate_no, "occurrence_no")),
+        "is_surrogate": surrogate_no.isNotNull(),
+    }
+    for code in {"municipality_code", "set_code"}.intersection(columns):
+        derived[code] = F.coalesce(code, F.lit(UNKNOWN_CODE))
     if "cause_text" in rows.columns:
         derived |= cause_levels("cause_text")
     return rows.withColumns(derived).select(*columns)

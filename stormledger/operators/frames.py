@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stormledger.functions.columns import ColumnOrName
+from stormledger.functions.columns import ColumnOrName, aliased
 from stormledger.operators.sizing import is_small
 from stormledger.storage.scratch import materialize
 
@@ -49,6 +49,15 @@ def with_row(rows: DataFrame, **values: str | int | None) -> DataFrame:
     return rows.union(fixed_rows(rows.sparkSession, rows.schema, [row]))
 
 
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for columns that are filtered on later and should be computed once.
+
+    Spark copies a column's expression into every filter on it, unless the column is generated.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*aliased(columns)))))
+
+
 def with_grand_total(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over all rows. Only small inputs meet in one task for that."""
     if is_small(rows):

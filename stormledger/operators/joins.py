@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.columns import ColumnOrName, all_of
@@ -28,6 +28,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def telling_copies_apart(column: str) -> Column:
+    """A ``spread_by`` for rows that may be exact copies and differ only in their input split."""
+    return F.hash(F.spark_partition_id(), column)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.components import connected_components
-from stormledger.operators.joins import join_lookup
+from stormledger.operators.joins import join_dimension, join_lookup, telling_copies_apart
+from stormledger.operators.sizing import materialize_if_large
 from stormledger.storage.scratch import materialize
 
 TINY_GROUP = 16
@@ -37,13 +38,19 @@ def tied_members(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _in_shared_groups(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
-    distinct = memberships.distinct()
-    groups = (
-        distinct.groupBy(*group)
-        .agg(F.count("*").alias("_members"), F.min("member").alias("_hub"))
-        .where(F.col("_members") > 1)
+    """The distinct memberships of groups with several members, with their number and the least."""
+    # Most groups have one member. A single aggregation finds the others, and only they go on.
+    mixed = (
+        memberships.groupBy(*group)
+        .agg(F.min("member").alias("_hub"), F.max("member").alias("_last"))
+        .where(F.col("_hub") != F.col("_last"))
+        .drop("_last")
     )
-    return join_lookup(distinct, groups, group, "inner", spread_by="member", probe=memberships)
+    spread = telling_copies_apart("member")
+    in_mixed = join_dimension(memberships, mixed, group, "inner", spread_by=spread)
+    distinct = materialize_if_large(in_mixed.distinct())
+    sizes = distinct.groupBy(*group).agg(F.count("*").alias("_members"))
+    return join_lookup(distinct, sizes, group, "inner", spread_by="member")
 
 
 def _count_partners(shared: DataFrame, group: Sequence[str]) -> DataFrame:

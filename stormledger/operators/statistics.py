@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.columns import aliased, any_of
 from stormledger.functions.numbers import clamp
-from stormledger.operators.joins import join_lookup
+from stormledger.operators.joins import join_lookup, telling_copies_apart
 from stormledger.operators.sequences import earlier_rows
 from stormledger.operators.sizing import has_few_rows, is_small
 from stormledger.storage.scratch import materialize
 
-MAX_IN_MEMORY_ROWS = 200_000
+MAX_IN_MEMORY_VALUES = 2_000_000
 # The values of one band agree in this many leading binary digits, pass by pass.
 BAND_BITS = (7, 22, 37)
 # A band with no more rows than this is split into its single values at once.
@@ -68,7 +68,8 @@ def summarize(
     fits_in_memory = not percentiles or is_small(rows)
     if not fits_in_memory:
         rows = materialize(rows)
-        fits_in_memory = has_few_rows(rows, MAX_IN_MEMORY_ROWS)
+        columns = {each.column for each in percentiles.values()}
+        fits_in_memory = has_few_rows(rows, MAX_IN_MEMORY_VALUES // len(columns))
     if fits_in_memory:
         return rows.groupBy(*keys).agg(*aliased(statistics | _in_memory(percentiles, repeats)))
 
@@ -136,7 +137,7 @@ def _narrow(values: DataFrame, group: list[str], is_wanted: Column) -> DataFrame
             wanted,
             [*group, "_band"],
             "inner",
-            spread_by=F.spark_partition_id(),
+            spread_by=telling_copies_apart("_value"),
             null_safe=True,
         ).drop("_band")
         if wanted.where((F.col("_size") > MAX_SORTED_VALUES) & ~F.col("_one_value")).isEmpty():

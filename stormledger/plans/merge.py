@@ -8,7 +8,7 @@ rows. The facts of years in which the delivery has no rows are not rewritten.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -144,18 +144,24 @@ def _with_occurrence_no(table: tables.Table, rows: DataFrame) -> DataFrame:
 
 def _upsert_facts(scope: _Scope) -> DataFrame:
     """Derive and store both facts for the scope; returns how its occurrences have changed."""
-    calls = scope.read(tables.STAGING_CALLS)
-    staged = scope.read(tables.STAGING_INTERRUPTIONS)
-    interruptions = materialize(facts.interruption_fact(staged, facts.called_numbers(calls)))
+
+    def set_aside(table: tables.Table, columns: Sequence[str]) -> DataFrame:
+        return materialize(scope.read(table).select(*columns))
+
+    calls, staged = run_together(
+        scope.warehouse.spark,
+        lambda: set_aside(tables.STAGING_CALLS, facts.CALL_INPUTS),
+        lambda: set_aside(tables.STAGING_INTERRUPTIONS, facts.INTERRUPTION_INPUTS),
+    )
 
     def upsert_interruptions() -> None:
-        scope.upsert(tables.INTERRUPTION, interruptions, facts.with_interruption_ids(interruptions))
+        linked = materialize(facts.interruption_fact(staged, facts.called_numbers(calls)))
+        scope.upsert(tables.INTERRUPTION, linked, facts.with_interruption_ids(linked))
 
     def upsert_occurrences() -> DataFrame:
-        municipalities = scope.warehouse.read(tables.MUNICIPALITY)
-        after = facts.occurrence_fact(interruptions, calls, municipalities)
+        after = facts.occurrence_fact(staged, calls, scope.warehouse.read(tables.MUNICIPALITY))
         changes = materialize(compare_occurrences(scope.read(tables.OCCURRENCE), after))
-        current = changes.where("change_type <> 'deleted'").drop("change_type")
+        current = changes.where(F.col("change_type") != "deleted").drop("change_type")
         scope.upsert(tables.OCCURRENCE, changes, facts.with_occurrence_ids(current))
         return changes
 

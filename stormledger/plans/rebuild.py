@@ -77,10 +77,24 @@ def build_interruption_fact(
 
 def build_outage_tables(warehouse: Warehouse, municipality_list: DataFrame) -> None:
     """Replace the three dimensions and two facts. Raises if a key repeats or a link is broken."""
+    calls = warehouse.read(tables.STAGING_CALLS)
+    staged = warehouse.read(tables.STAGING_INTERRUPTIONS)
+    municipalities = dimensions.municipality_dimension(municipality_list, warehouse.study.state)
+
+    def replace_occurrences() -> None:
+        occurrences = facts.occurrence_fact(staged, calls, municipalities)
+        warehouse.replace(tables.OCCURRENCE, facts.with_occurrence_ids(occurrences))
+
+    def replace_interruptions() -> None:
+        interruptions = facts.interruption_fact(staged, facts.called_numbers(calls))
+        warehouse.replace(tables.INTERRUPTION, facts.with_interruption_ids(interruptions))
+
     with warehouse.changing(OUTAGE, "rebuild"):
         run_together(
             warehouse.spark,
-            lambda: _replace_places_and_facts(warehouse, municipality_list),
+            replace_occurrences,
+            replace_interruptions,
+            lambda: warehouse.replace(tables.MUNICIPALITY, municipalities),
             lambda: replace_causes_and_sets(warehouse),
         )
         require_constraints({table: warehouse.read(table) for table in tables.OUTAGE_MODEL})
@@ -168,19 +182,3 @@ def _load_and_build_outages(deliveries: Deliveries, warehouse: Warehouse, years:
 def _load_and_build_weather(deliveries: Deliveries, warehouse: Warehouse, years: Years) -> None:
     store_station_lines(warehouse, deliveries.read("station_lines"), years)
     build_weather_tables(warehouse, deliveries.municipality_points())
-
-
-def _replace_places_and_facts(warehouse: Warehouse, municipality_list: DataFrame) -> None:
-    calls = warehouse.read(tables.STAGING_CALLS)
-    staged = warehouse.read(tables.STAGING_INTERRUPTIONS)
-    municipalities = dimensions.municipality_dimension(municipality_list, warehouse.study.state)
-    linked = facts.interruption_fact(staged, facts.called_numbers(calls))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(tables.INTERRUPTION, facts.with_interruption_ids(linked)),
-        lambda: warehouse.replace(tables.MUNICIPALITY, municipalities),
-    )
-    occurrences = facts.occurrence_fact(
-        warehouse.read(tables.INTERRUPTION), calls, warehouse.read(tables.MUNICIPALITY)
-    )
-    warehouse.replace(tables.OCCURRENCE, facts.with_occurrence_ids(occurrences))

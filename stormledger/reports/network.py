@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.text import strip_to_null
+from stormledger.functions.columns import all_of
+from stormledger.functions.text import strip
 from stormledger.functions.times import duration_min, has_valid_span, minutes_between
 from stormledger.model.access import open_model
 from stormledger.model.dimensions import has_network_set
 from stormledger.model.facts import ORDER_NUMBER
+from stormledger.operators.frames import with_costly_columns
 from stormledger.operators.memberships import tied_members
 from stormledger.operators.sequences import merge_spans, time_slice, with_previous
 from stormledger.operators.statistics import median, summarize
@@ -23,12 +25,9 @@ def feeder_recurrence(spark: SparkSession, folder: str) -> DataFrame:
 
     Interruptions that overlap or touch are one episode, so no minute counts twice.
     """
-    spans = (
-        open_model(spark, folder)
-        .staged_interruptions.where(has_valid_span())
-        .withColumns({name: strip_to_null(name) for name in _FEEDER})
-        .dropna(subset=_FEEDER)
-    )
+    timed = open_model(spark, folder).staged_interruptions.where(has_valid_span())
+    stripped = with_costly_columns(timed, **{name: strip(name) for name in _FEEDER})
+    spans = stripped.where(all_of(F.col(name) != "" for name in _FEEDER))
     gap = minutes_between("previous_end", "started_at").alias("gap")
     return summarize(
         merge_spans(spans, _FEEDER).select(*_FEEDER, duration_min().alias("minutes"), gap),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stormledger.errors import LayoutError
 from stormledger.functions.numbers import parse_number
 from stormledger.functions.text import empty_to_null, strip, strip_to_null
+from stormledger.operators.frames import with_costly_columns
 from stormledger.operators.picking import first_per_key
 
 # In each list, an earlier entry wins over a later one.
@@ -98,14 +99,13 @@ def _with_header(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("file_text", _BYTE_ORDER_MARK_AND_BLANK_LINES, "")
     wanted = {"code_at": CODE_TITLES, "name_at": NAME_TITLES, "state_at": STATE_TITLES}
     titles = F.transform(_fields("header"), lambda title: F.lower(strip(title)))
-    # As a generated column the titles are cut out once, not again by every filter on them.
-    return (
+    headed = (
         files.select("file_name", F.concat(text, F.lit("\n")).alias("text"))
         .withColumn("header", F.substring_index("text", "\n", 1))
         .withColumn("separator", _commonest_separator("header"))
-        .withColumn("titles", F.explode(F.array(titles)))
-        .withColumns({name: _first_present(candidates) for name, candidates in wanted.items()})
     )
+    places = {name: _first_present(candidates) for name, candidates in wanted.items()}
+    return with_costly_columns(headed, titles=titles).withColumns(places)
 
 
 def _commonest_separator(header: str) -> Column:

@@ -16,6 +16,7 @@ from stormledger.errors import LayoutError
 from stormledger.functions.columns import any_of
 from stormledger.functions.numbers import parse_comma_number, parse_decimal_fields
 from stormledger.functions.text import strip
+from stormledger.operators.frames import with_costly_columns
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.sizing import fill_idle_cores
 from stormledger.storage.tables import HOURLY_MEASURES, MEASURE, STAGING_STATION_HOURS
@@ -135,11 +136,10 @@ def parse_readings(
     positions = (_FIRST_MEASURE_FIELD + HOURLY_MEASURES.index(measure) for measure in measures)
     values = parse_decimal_fields("line_text", positions, MEASURE)
     hour = F.substring_index(F.substring_index("line_text", ";", 2), ";", -1)
-    # As a generated column the date is parsed once, not again by every filter on it.
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    body = fill_idle_cores(lines.where(_is_in_body()), *FILE_KEY, block)
     return (
-        fill_idle_cores(lines, *FILE_KEY, F.floor(F.col("line_no") / _LINES_PER_BLOCK))
-        .where(_is_in_body())
-        .withColumn("date_utc", F.explode(F.array(F.when(_starts_with(_DATE_AND_HOUR), _date()))))
+        with_costly_columns(body, date_utc=F.when(_starts_with(_DATE_AND_HOUR), _date()))
         .where(F.col("date_utc") <= _last_utc_day(study))
         .select(*FILE_KEY, "line_no", "date_utc", hour, *values)
         .toDF(*FILE_KEY, "line_no", "date_utc", "hour_utc", *measures)

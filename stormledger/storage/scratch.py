@@ -12,6 +12,9 @@ from stormledger.storage.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let several tasks read what a single one wrote.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a session on one machine may do without one."""
@@ -39,5 +42,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -44,7 +44,7 @@ def stream_first_calls(
     def store(calls: DataFrame, batch_id: int) -> None:
         stored.merge(facts.first_calls(calls), batch_id, _combine_first_calls)
 
-    job.run(job.staged(CALLS).select(*facts.OCCURRENCE_NUMBER, *facts.CALL_FIELDS), store)
+    job.run(job.staged(CALLS).select(*facts.CALL_INPUTS), store)
     return stored.read()
 
 

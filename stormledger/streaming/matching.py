@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.model import facts
 from stormledger.operators.frames import union_all
-from stormledger.session import cached, run_together
+from stormledger.session import cached
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
 from stormledger.storage.tables import BY_YEAR, INTERRUPTION_COLUMNS, Table
 from stormledger.streaming.runner import Pace, StreamJob
@@ -40,7 +40,7 @@ def stream_interruption_matching(
     job = StreamJob("interruption_matching", spark, folder, warehouse_folder, pace)
     calls = job.staged(CALLS).select(*facts.OCCURRENCE_NUMBER)
     interruptions = facts.numbered_interruptions(job.staged(INTERRUPTIONS)).select(
-        *facts.OCCURRENCE_NUMBER, "order_no", *facts.INTERRUPTION_FIELDS
+        "occurrence_no", *facts.INTERRUPTION_INPUTS
     )
     # One stream carries both, so they share one order of batches. A call has no order number.
     arrivals = interruptions.unionByName(calls, allowMissingColumns=True)
@@ -52,24 +52,24 @@ def stream_interruption_matching(
 def _link_batch(linked: UpsertTable, called: UpsertTable, batch: DataFrame, batch_id: int) -> None:
     """Link a batch's interruptions, and anew the stored ones that it repeats or brings a call for.
 
-    Only what earlier batches stored is read, so a batch that is repeated has the same effect.
+    It starts from what earlier batches stored, so a batch that is repeated has the same effect.
     """
     is_call = F.col("order_no").isNull()
-    columns = [*facts.ORDER_NUMBER, *facts.INTERRUPTION_FIELDS]
+    calls, reports = batch.where(is_call), batch.where(~is_call)
+
+    def newly_called(stored: DataFrame) -> DataFrame:
+        numbers = called.written_by(batch_id)
+        return facts.join_by_occurrence(of_years(stored, years_in(numbers)), numbers, "left_semi")
+
     with cached(batch):
-        calls, reports = batch.where(is_call), batch.where(~is_call)
         known = called.read_matching(batch, before=batch_id)
         new = facts.called_numbers(calls).join(known, facts.OCCURRENCE_NUMBER, "left_anti")
-
-        def newly_called(stored: DataFrame) -> DataFrame:
-            return facts.join_by_occurrence(of_years(stored, years_in(calls)), new, "left_semi")
+        called.upsert(new, batch_id)
 
         repeated = linked.read_matching(reports, before=batch_id)
         waiting = linked.read(before=batch_id, narrow=newly_called)
-        candidates = union_all(rows.select(*columns) for rows in (reports, repeated, waiting))
-        relinked = facts.interruption_fact(candidates, known.unionByName(new))
-        run_together(
-            batch.sparkSession,
-            lambda: called.upsert(new, batch_id),
-            lambda: linked.upsert(relinked, batch_id),
+        candidates = union_all(
+            rows.select(*facts.INTERRUPTION_INPUTS) for rows in (reports, repeated, waiting)
         )
+        numbers = known.unionByName(called.written_by(batch_id))
+        linked.upsert(facts.interruption_fact(candidates, numbers), batch_id)

@@ -172,7 +172,8 @@ class TestMerge:
     def assert_equals_full_rebuild(self, built: Warehouse, tmp_path) -> None:
         everything = build.deliver(tmp_path / "raw", **self.LATE)
         assert_matches_definition(StoredModel(built).occurrences(), everything, "occurrence_fact")
-        assert_matches_definition(built.read(tables.INTERRUPTION), everything, "interruption_fact")
+        interruptions = built.read(tables.INTERRUPTION).drop("interruption_id")
+        assert_matches_definition(interruptions, everything, "interruption_fact")
         assert_matches_definition(StoredModel(built).staged_calls, everything, "staged_calls")
 
     def test_changes_are_reported_and_other_years_stay_untouched(self, spark, built, tmp_path):
