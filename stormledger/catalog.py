@@ -24,6 +24,7 @@ from stormledger.reports import (
     storms,
     weather,
     weather_impact,
+    worst_days,
 )
 from stormledger.sources import queries as source_queries
 
@@ -52,6 +53,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     "Data quality": (
         quality.audit_staged_outages,
         quality.interruption_match_rate,
+        quality.publication_delays,
         quality.occurrence_completeness,
         quality.occurrence_column_profile,
         quality.preview_occurrences,
@@ -91,6 +93,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         service_times.service_time_by_municipality,
         service_times.service_time_by_network_set,
         service_times.service_time_by_network_set_name,
+        service_times.service_time_by_rain_band,
         service_times.persistently_slow_municipalities,
         causes.service_time_by_cause_group,
         causes.service_time_by_specific_cause,
@@ -105,6 +108,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         severity.severe_impact_by_municipality,
         severity.largest_critical_interruptions,
         severity.infrastructure_ranking,
+        worst_days.major_event_days,
+        worst_days.peak_consumers_out,
     ),
     "The network": (
         network.feeder_recurrence,
@@ -127,6 +132,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         weather_impact.weather_hotspot_months,
         weather_impact.weather_on_event_days,
         weather_impact.outage_rate_by_rain_band,
+        weather_impact.outage_rate_by_gust_band,
         weather_impact.rain_outage_regression,
         storms.storm_clusters,
     ),

@@ -37,8 +37,12 @@ def has_valid_span() -> Column:
 
 def hour_start(moment: ColumnOrName) -> Column:
     """The time cut down to its full hour."""
-    midnight = F.to_date(moment).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(moment))
+    return _midnight(moment) + F.make_dt_interval(hours=F.hour(moment))
+
+
+def minute_start(moment: ColumnOrName) -> Column:
+    """The time cut down to its full minute."""
+    return _midnight(moment) + F.make_dt_interval(hours=F.hour(moment), mins=F.minute(moment))
 
 
 def month_start(moment: ColumnOrName) -> Column:
@@ -54,3 +58,7 @@ def month_number(moment: ColumnOrName) -> Column:
 def day_number(moment: ColumnOrName) -> Column:
     """A number that grows by one from each day to the next."""
     return F.unix_date(F.to_date(moment))
+
+
+def _midnight(moment: ColumnOrName) -> Column:
+    return F.to_date(moment).cast("timestamp_ntz")

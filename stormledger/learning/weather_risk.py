@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.model.access import open_model
-from stormledger.reports.weather_impact import rain_and_occurrences
+from stormledger.reports.weather_impact import weather_and_occurrences
 from stormledger.storage.scratch import materialize
 
 HARMLESS_GUST_MS = 10
@@ -21,7 +21,7 @@ def predict_weather_outage_risk(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = open_model(spark, folder)
     days = materialize(
-        rain_and_occurrences(model).select(
+        weather_and_occurrences(model, "rain_mm").select(
             "municipality_code",
             "local_date",
             "rain_mm",

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.columns import aliased, sums
-from stormledger.functions.numbers import rounded_ratio
+from stormledger.functions.numbers import percent, rounded_ratio
 from stormledger.model import facts
 from stormledger.model.access import open_model
 from stormledger.model.dimensions import has_municipality, has_network_set
-from stormledger.operators.frames import spread_to_rows
+from stormledger.operators.frames import spread_to_rows, union_tagged
 from stormledger.operators.profiling import column_profile
+from stormledger.operators.statistics import Percentile, median, summarize
 
 _log = logging.getLogger(__name__)
 
@@ -87,6 +88,31 @@ def audit_staged_outages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publication_delays(spark: SparkSession, folder: str, *, late_days: int = 60) -> DataFrame:
+    """Per staging table and year, how many days after their start rows were published.
+
+    This tells how long to wait for late deliveries before a month's figures can be relied on.
+    """
+    model = open_model(spark, folder)
+    delay = F.datediff("published_on", F.to_date("started_at")).alias("days")
+    datasets = {
+        "calls": model.staged_calls.select("file_year", delay),
+        "interruptions": model.staged_interruptions.select("file_year", delay),
+    }
+    key = ["dataset", "file_year"]
+    late_rows = F.sum(F.when(F.col("days") > late_days, F.col("count")).otherwise(0))
+    return summarize(
+        union_tagged("dataset", datasets).dropna().groupBy(*key, "days").count(),
+        key,
+        weight="count",
+        dated_rows=F.sum("count"),
+        median_days=median("days"),
+        p99_days=Percentile("days", 0.99),
+        longest_days=F.max("days"),
+        late_pct=percent(late_rows, F.sum("count")),
+    )
+
+
 def occurrence_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How many occurrences lack a place or times: among those that rankings see, and among all.
 

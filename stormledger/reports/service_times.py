@@ -27,6 +27,7 @@ from stormledger.reports.common import (
     with_municipality_name,
     with_network_set,
 )
+from stormledger.reports.weather import band_no, with_day_weather
 from stormledger.study import Years, of_years
 
 _MINUTES = (*STAGE_MINUTES, "total_min")
@@ -120,6 +121,16 @@ def service_time_by_network_set_name(
     return _medians_by(named_sets, "set_name").where(F.col("occurrences") >= min_occurrences)
 
 
+def service_time_by_rain_band(
+    spark: SparkSession, folder: str, *, years: Years = None
+) -> DataFrame:
+    """Median service times by how much it rained that day, to see which stage rain slows down."""
+    model = open_model(spark, folder)
+    timed = _timed_occurrences(model, years, "occurrence_key", "municipality_code", "started_at")
+    with_rain = with_day_weather(timed, model, measured="rain_mm")
+    return _medians_by(with_rain.withColumn("band_no", band_no("rain_mm")), "band_no")
+
+
 def persistently_slow_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     """In how many months, and how many in a row, a municipality's median exceeded the state's.
 

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormledger.functions.columns import first_true
 from stormledger.functions.numbers import exact_mean, percent
 from stormledger.model.access import Model, open_model
+from stormledger.model.dimensions import has_municipality
 from stormledger.model.weather import municipality_days
+from stormledger.operators.joins import join_dimension
 from stormledger.operators.statistics import median, summarize
+from stormledger.reports.common import MUNICIPALITY_DAY
+
+# Where each band but the last ends: dry, light, moderate and heavy rain, and gusts of force
+# 4, 5, 6 and 7 on the Beaufort scale.
+BAND_LIMITS = {"rain_mm": (0, 5, 25, 50), "gust_max_ms": (7.9, 10.7, 13.8, 17.1)}
 
 
 def nearest_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +35,7 @@ def nearest_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def municipality_daily_rain(spark: SparkSession, folder: str) -> DataFrame:
     """Each municipality's rain per day, from the nearest station in reach that has a value."""
-    return measured_rain(open_model(spark, folder)).select(
+    return local_weather(open_model(spark, folder), measured="rain_mm").select(
         "municipality_code", "local_date", "station_code", "rank_no", "rain_mm", "gust_max_ms"
     )
 
@@ -91,8 +99,28 @@ def monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def measured_rain(model: Model) -> DataFrame:
-    """The municipality-days for which a station in reach has a rain value."""
-    return municipality_days(
-        model.station_links, model.daily_weather, model.study.reach_km, measured="rain_mm"
+def local_weather(model: Model, measured: str | None = None) -> DataFrame:
+    """The municipality-days on which a station in reach reported, or ``measured`` that column."""
+    reach_km = model.study.reach_km
+    return municipality_days(model.station_links, model.daily_weather, reach_km, measured)
+
+
+def with_day_weather(occurrences: DataFrame, model: Model, measured: str | None) -> DataFrame:
+    """The occurrences that have ``local_weather`` on the day of their start, with that weather."""
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.where(has_municipality()).withColumn("local_date", F.to_date("started_at"))
+
+    return join_dimension(
+        dated(occurrences),
+        local_weather(model, measured),
+        MUNICIPALITY_DAY,
+        "inner",
+        spread_by="occurrence_key",
+        probe=dated(model.staged_calls),
     )
+
+
+def band_no(measure: str) -> Column:
+    """In which band, from 1 for the mildest, a day's measured rain or strongest gust lies."""
+    return first_true([F.col(measure) <= limit for limit in BAND_LIMITS[measure]])

@@ -10,14 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import is_weather_caused
-from stormledger.functions.columns import first_true, sums
+from stormledger.functions.columns import sums
 from stormledger.functions.numbers import exact_mean, rounded_ratio
 from stormledger.functions.times import month_start
 from stormledger.model.access import Model, open_model
-from stormledger.model.dimensions import has_municipality
 from stormledger.model.weather import municipality_days
 from stormledger.operators.frames import union_tagged
-from stormledger.operators.joins import join_dimension
 from stormledger.operators.ranking import mark_top, top
 from stormledger.operators.sizing import materialize_if_large
 from stormledger.reports.common import (
@@ -26,10 +24,7 @@ from stormledger.reports.common import (
     located_occurrences,
     with_municipality_name,
 )
-from stormledger.reports.weather import measured_rain
-
-# The most rain in a day of each band but the last: dry, light, moderate and heavy.
-RAIN_LIMITS_MM = (0, 5, 25, 50)
+from stormledger.reports.weather import band_no, local_weather, with_day_weather
 
 _DAY_WEATHER = ("station_code", "distance_km", "rain_mm", "gust_max_ms")
 _NEGLIGIBLE = 1e-9
@@ -40,15 +35,12 @@ def occurrence_day_weather(spark: SparkSession, folder: str) -> DataFrame:
 
     The station may have reported without measuring; ``occurrence_day_rain`` then tries the next.
     """
-    model = open_model(spark, folder)
-    days = municipality_days(model.station_links, model.daily_weather, model.study.reach_km)
-    return _with_day_weather(model, days)
+    return _occurrence_weather(open_model(spark, folder), measured=None)
 
 
 def occurrence_day_rain(spark: SparkSession, folder: str) -> DataFrame:
     """Each occurrence with that day's weather at the nearest station in reach with a rain value."""
-    model = open_model(spark, folder)
-    return _with_day_weather(model, measured_rain(model))
+    return _occurrence_weather(open_model(spark, folder), measured="rain_mm")
 
 
 def weather_hotspot_months(spark: SparkSession, folder: str, *, limit: int = 30) -> DataFrame:
@@ -116,19 +108,12 @@ def weather_share_by_municipality(
 
 def outage_rate_by_rain_band(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences per municipality-day by how much it rained. Quiet days count too."""
-    model = open_model(spark, folder)
-    band_no = first_true([F.col("rain_mm") <= limit for limit in RAIN_LIMITS_MM])
-    return (
-        rain_and_occurrences(model)
-        .where(model.study.is_before_partial_year("local_date"))
-        .groupBy(band_no.alias("band_no"))
-        .agg(
-            F.count("*").alias("municipality_days"),
-            *sums("occurrences", "weather_occurrences"),
-            F.avg("occurrences").alias("occurrences_per_day"),
-            F.avg("weather_occurrences").alias("weather_per_day"),
-        )
-    )
+    return _rate_by_band(open_model(spark, folder), "rain_mm")
+
+
+def outage_rate_by_gust_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences per municipality-day by its strongest gust. Quiet days count too."""
+    return _rate_by_band(open_model(spark, folder), "gust_max_ms")
 
 
 def rain_outage_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +122,7 @@ def rain_outage_regression(spark: SparkSession, folder: str) -> DataFrame:
     x, y = F.col("rain_mm").cast("double"), F.col("occurrences").cast("double")
     slope = F.try_divide(F.covar_pop(x, y), _variance(x))
     return (
-        rain_and_occurrences(model)
+        weather_and_occurrences(model, "rain_mm")
         .where(model.study.is_before_partial_year("local_date"))
         .groupBy("municipality_code")
         .agg(
@@ -149,24 +134,30 @@ def rain_outage_regression(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rain_and_occurrences(model: Model) -> DataFrame:
-    """Every municipality-day with measured rain and its counts of occurrences, which may be 0."""
-    days = measured_rain(model).join(daily_occurrences(model), MUNICIPALITY_DAY, "left")
+def weather_and_occurrences(model: Model, measured: str) -> DataFrame:
+    """Every municipality-day with a ``measured`` value and its counts of occurrences, even if 0."""
+    days = local_weather(model, measured).join(daily_occurrences(model), MUNICIPALITY_DAY, "left")
     return days.fillna(0, ["occurrences", "weather_occurrences"])
 
 
-def _with_day_weather(model: Model, days: DataFrame) -> DataFrame:
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.where(has_municipality()).withColumn("local_date", F.to_date("started_at"))
+def _occurrence_weather(model: Model, measured: str | None) -> DataFrame:
+    occurrences = model.called_occurrences("occurrence_key", "municipality_code", "started_at")
+    found = with_day_weather(occurrences, model, measured)
+    return found.select("occurrence_key", *MUNICIPALITY_DAY, *_DAY_WEATHER)
+
 
-    return join_dimension(
-        dated(model.called_occurrences("occurrence_key", "municipality_code", "started_at")),
-        days,
-        MUNICIPALITY_DAY,
-        "inner",
-        spread_by="occurrence_key",
-        probe=dated(model.staged_calls),
-    ).select("occurrence_key", *MUNICIPALITY_DAY, *_DAY_WEATHER)
+def _rate_by_band(model: Model, measure: str) -> DataFrame:
+    return (
+        weather_and_occurrences(model, measure)
+        .where(model.study.is_before_partial_year("local_date"))
+        .groupBy(band_no(measure).alias("band_no"))
+        .agg(
+            F.count("*").alias("municipality_days"),
+            *sums("occurrences", "weather_occurrences"),
+            F.avg("occurrences").alias("occurrences_per_day"),
+            F.avg("weather_occurrences").alias("weather_per_day"),
+        )
+    )
 
 
 def _weather_caused(model: Model) -> DataFrame:
