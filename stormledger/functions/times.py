@@ -55,10 +55,5 @@ def month_number(moment: ColumnOrName) -> Column:
     return 12 * F.year(moment) + F.month(moment)
 
 
-def day_number(moment: ColumnOrName) -> Column:
-    """A number that grows by one from each day to the next."""
-    return F.unix_date(F.to_date(moment))
-
-
 def _midnight(moment: ColumnOrName) -> Column:
     return F.to_date(moment).cast("timestamp_ntz")

@@ -7,15 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.columns import ColumnOrName
 from stormledger.operators.joins import join_null_safe
-from stormledger.operators.sequences import earlier_rows
-from stormledger.operators.sizing import has_few_rows, is_small
-from stormledger.storage.scratch import materialize
-
-Order = Sequence[ColumnOrName]
-
-MAX_WINDOW_ROWS = 1_000_000
+from stormledger.operators.sequences import MAX_WINDOW_ROWS, Order, earlier_rows, in_ranges
+from stormledger.operators.sizing import size_up
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
@@ -33,11 +27,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
 
 def rank_all(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``rank_no``, which numbers all rows of each group from 1, however large the groups."""
-    if not is_small(rows):
-        rows = materialize(rows)
-        if not has_few_rows(rows, MAX_WINDOW_ROWS):
-            return _rank_by_ranges(rows, keys, order)
-    return rows.withColumn("rank_no", _rank(keys, order))
+    rows, are_few = size_up(rows, MAX_WINDOW_ROWS)
+    if are_few:
+        return rows.withColumn("rank_no", _rank(keys, order))
+    return _rank_by_ranges(rows, keys, order)
 
 
 def mark_top(rows: DataFrame, order: Order, limit: int, name: str, eligible: Column) -> DataFrame:
@@ -52,16 +45,8 @@ def _rank(keys: Sequence[str], order: Order) -> Column:
 
 
 def _rank_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Rank by a distributed sort, which cuts the rows into consecutive ranges.
-
-    A row's rank is its position in its range plus its group's rows in earlier ranges. The
-    positions are stored before use, so both readers of them see the same ones after a retry.
-    """
-    ranges = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
+    """A row's rank is its position in its range plus its group's rows in earlier ranges."""
+    ranges = in_ranges(rows, keys, order)
     rows_before = F.zeroifnull(F.sum("_rows").over(earlier_rows(keys, ["_range"])))
     shifts = (
         ranges.groupBy(*keys, "_range")

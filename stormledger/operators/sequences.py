@@ -1,7 +1,8 @@
-"""Operators over rows in time order: neighbours, overlapping spans and runs.
+"""Operators over ordered rows: neighbours, overlapping spans and runs.
 
-A window per key would sort all rows of a busy key in one task. Here these rows are cut into time
-slices that are handled apart, and only a summary of each slice meets in the key's own window.
+A window per key would sort all rows of a busy key in one task. Here a distributed sort cuts these
+rows into ranges of about equal size, however they crowd in time. The ranges are handled apart, and
+only a summary of each meets in the key's own window.
 """
 
 from __future__ import annotations
@@ -12,24 +13,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stormledger.functions.columns import ColumnOrName, to_column
-from stormledger.functions.times import day_number
 from stormledger.operators.joins import join_null_safe
-from stormledger.operators.sizing import hot_key_condition, materialize_if_large
+from stormledger.operators.sizing import hot_key_condition, size_up
+from stormledger.storage.scratch import materialize
 
-SLICE_DAYS = 7
+Order = Sequence[ColumnOrName]
 
+MAX_WINDOW_ROWS = 200_000
 
-def earlier_rows(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+
+def earlier_rows(partition: Sequence[str], order: Order) -> WindowSpec:
     """The window of all rows before the current one."""
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def time_slice(moment: ColumnOrName) -> Column:
-    """The number of the slice in which a time lies."""
-    return F.floor(day_number(moment) / SLICE_DAYS)
-
-
 def run_number(keys: Sequence[str], step: str) -> Column:
     """A number that is equal within each run of consecutive ``step`` numbers of a key.
 
@@ -38,30 +36,24 @@ def run_number(keys: Sequence[str], step: str) -> Column:
     return F.col(step) - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    slice_by: ColumnOrName,
-    value: ColumnOrName,
-    name: str,
-) -> DataFrame:
-    """Add ``value`` of the key's previous row, like ``lag``; a descending order gives ``lead``.
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Sort across the cluster. Adds each row's ``_range`` and a ``_position``, consecutive in it.
 
-    Rows with the same ``slice_by`` must be consecutive in the order.
+    The result is stored, so that all its readers see the same ranges, also after a retry.
     """
-    # The struct tells a previous row without a value from no previous row.
-    boxed = F.struct(to_column(value).alias("value"))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    before, after = F.lag("_value").over(in_slice), F.lead("_value").over(in_slice)
-    # The first and last row of every slice share the null lane, where the first rows look back.
-    lane = F.when(before.isNotNull() & after.isNotNull(), F.col("_slice"))
-    across_slices = F.lag("_value").over(Window.partitionBy(*keys, "_lane").orderBy(*order))
-    return (
-        rows.withColumns({"_slice": to_column(slice_by), "_value": boxed})
-        .withColumns({"_previous": before, "_lane": lane})
-        .select(*rows.columns, F.coalesce("_previous", across_slices)["value"].alias(name))
-    )
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*keys, *order).withColumns(places))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: ColumnOrName, name: str
+) -> DataFrame:
+    """Add ``value`` of the key's previous row, like ``lag``, however many rows the key has."""
+    rows, are_few = size_up(rows, MAX_WINDOW_ROWS)
+    if are_few:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    ranges = in_ranges(rows, keys, order)
+    return _lag_across_ranges(ranges, keys, order, value, name).select(*rows.columns, name)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,12 +65,29 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     A span opens an episode if it starts after all earlier ones have ended, and an episode ends
     where the next one says that its predecessor did.
     """
-    spans = materialize_if_large(spans.select(*keys, "started_at", "ended_at"))
-    is_hot = hot_key_condition(spans, keys)
+    spans, are_few = size_up(spans.select(*keys, "started_at", "ended_at"), MAX_WINDOW_ROWS)
+    is_hot = None if are_few else hot_key_condition(spans, keys)
     if is_hot is None:
         return _merge_whole_keys(spans, keys)
     usual = _merge_whole_keys(spans.where(~is_hot), keys)
-    return usual.unionByName(_merge_in_slices(spans.where(is_hot), keys))
+    return usual.unionByName(_merge_in_ranges(spans.where(is_hot), keys))
+
+
+def _lag_across_ranges(
+    ranges: DataFrame, keys: Sequence[str], order: Order, value: ColumnOrName, name: str
+) -> DataFrame:
+    # The struct tells a previous row without a value from no previous row.
+    boxed = F.struct(to_column(value).alias("value"))
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
+    before, after = F.lag("_value").over(in_range), F.lead("_value").over(in_range)
+    # The first and last row of every range share the null lane, where the first rows look back.
+    lane = F.when(before.isNotNull() & after.isNotNull(), F.col("_range"))
+    across_ranges = F.lag("_value").over(Window.partitionBy(*keys, "_lane").orderBy(*order))
+    return (
+        ranges.withColumn("_value", boxed)
+        .withColumns({"_previous": before, "_lane": lane})
+        .select(*ranges.columns, F.coalesce("_previous", across_ranges)["value"].alias(name))
+    )
 
 
 def _merge_whole_keys(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,27 +103,24 @@ def _merge_whole_keys(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _as_episodes(closed, keys)
 
 
-def _merge_in_slices(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    longest = (
-        spans.groupBy(*keys, "started_at")
-        .agg(F.max("ended_at").alias("ended_at"))
-        .withColumn("_period", time_slice("started_at"))
-    )
+def _merge_in_ranges(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A sort cannot part equal starts, and only the longest of them matters.
+    longest = spans.groupBy(*keys, "started_at").agg(F.max("ended_at").alias("ended_at"))
+    ranges = in_ranges(longest, keys, ["started_at"])
     carried = (
-        longest.groupBy(*keys, "_period")
+        ranges.groupBy(*keys, "_range")
         .agg(F.max("ended_at").alias("_reach"))
         .select(
             *keys,
-            "_period",
-            F.max("_reach").over(earlier_rows(keys, ["_period"])).alias("_carried_end"),
+            "_range",
+            F.max("_reach").over(earlier_rows(keys, ["_range"])).alias("_carried_end"),
             F.max("_reach").over(Window.partitionBy(*keys)).alias("_final_end"),
         )
     )
-    earlier_end = F.max("ended_at").over(earlier_rows([*keys, "_period"], ["started_at"]))
-    sliced = join_null_safe(longest, carried, [*keys, "_period"])
-    openings = _openings(sliced.withColumn("previous_end", F.greatest("_carried_end", earlier_end)))
-    latest_first = [F.desc("started_at")]
-    closed = with_previous(openings, keys, latest_first, "_period", "previous_end", "_end")
+    earlier_end = F.max("ended_at").over(earlier_rows([*keys, "_range"], ["started_at"]))
+    joined = join_null_safe(ranges, carried, [*keys, "_range"])
+    openings = _openings(joined.withColumn("previous_end", F.greatest("_carried_end", earlier_end)))
+    closed = _lag_across_ranges(openings, keys, [F.desc("started_at")], "previous_end", "_end")
     return _as_episodes(closed, keys)
 
 

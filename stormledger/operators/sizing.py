@@ -41,6 +41,17 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def size_up(rows: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+    """The rows, stored if they come from large inputs, and whether one task can take them all.
+
+    It can if the inputs are small, or if the stored rows are small and no more than ``limit``.
+    """
+    if is_small(rows):
+        return rows, True
+    stored = materialize(rows)
+    return stored, has_few_rows(stored, limit)
+
+
 def fill_idle_cores(rows: DataFrame, *spread_by: ColumnOrName) -> DataFrame:
     """Deal rows out before costly work on each, if their files are too small to occupy all cores.
 
@@ -54,8 +65,6 @@ def fill_idle_cores(rows: DataFrame, *spread_by: ColumnOrName) -> DataFrame:
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys with very many rows, if a sample shows any."""
-    if is_small(rows):
-        return None
     key_hash = F.xxhash64(*keys)
     hot_rows = _setting(rows, HOT_KEY_ROWS)
     hottest = (

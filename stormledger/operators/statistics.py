@@ -23,10 +23,10 @@ from stormledger.functions.columns import aliased, any_of
 from stormledger.functions.numbers import clamp
 from stormledger.operators.joins import join_lookup, telling_copies_apart
 from stormledger.operators.sequences import earlier_rows
-from stormledger.operators.sizing import has_few_rows, is_small
+from stormledger.operators.sizing import size_up
 from stormledger.storage.scratch import materialize
 
-MAX_IN_MEMORY_VALUES = 2_000_000
+MAX_IN_MEMORY_VALUES = 1_000_000
 # The values of one band agree in this many leading binary digits, pass by pass.
 BAND_BITS = (7, 22, 37)
 # A band with no more rows than this is split into its single values at once.
@@ -64,13 +64,13 @@ def summarize(
     For rows that were counted beforehand, ``weight`` tells percentiles how many each stands for.
     """
     percentiles = {name: each for name, each in statistics.items() if isinstance(each, Percentile)}
+    if not percentiles:
+        return rows.groupBy(*keys).agg(*aliased(statistics))
+
     repeats = F.col(weight) if weight else F.lit(1)
-    fits_in_memory = not percentiles or is_small(rows)
-    if not fits_in_memory:
-        rows = materialize(rows)
-        columns = {each.column for each in percentiles.values()}
-        fits_in_memory = has_few_rows(rows, MAX_IN_MEMORY_VALUES // len(columns))
-    if fits_in_memory:
+    columns = {each.column for each in percentiles.values()}
+    rows, fit_in_memory = size_up(rows, MAX_IN_MEMORY_VALUES // len(columns))
+    if fit_in_memory:
         return rows.groupBy(*keys).agg(*aliased(statistics | _in_memory(percentiles, repeats)))
 
     aggregates = {name: each for name, each in statistics.items() if name not in percentiles}

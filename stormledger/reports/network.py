@@ -13,7 +13,7 @@ from stormledger.model.dimensions import has_network_set
 from stormledger.model.facts import ORDER_NUMBER
 from stormledger.operators.frames import with_costly_columns
 from stormledger.operators.memberships import tied_members
-from stormledger.operators.sequences import merge_spans, time_slice, with_previous
+from stormledger.operators.sequences import merge_spans, with_previous
 from stormledger.operators.statistics import median, summarize
 from stormledger.reports.common import with_network_set
 
@@ -51,14 +51,8 @@ def network_set_code_history(spark: SparkSession, folder: str) -> DataFrame:
             F.count("*").alias("row_count"),
         )
     )
-    return with_previous(
-        uses,
-        ["set_name"],
-        order=["first_seen", "set_code"],
-        slice_by=time_slice("first_seen"),
-        value=F.struct("set_code", "last_seen"),
-        name="previous",
-    ).select(
+    use = F.struct("set_code", "last_seen")
+    return with_previous(uses, ["set_name"], ["first_seen", "set_code"], use, "previous").select(
         *uses.columns,
         F.col("previous.set_code").alias("previous_code"),
         (F.col("previous.last_seen") < F.col("first_seen")).alias("is_handover"),

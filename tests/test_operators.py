@@ -20,7 +20,7 @@ from stormledger.operators.joins import join_lookup, join_null_safe
 from stormledger.operators.memberships import TINY_GROUP, tied_members
 from stormledger.operators.picking import first_per_key, last_per_key
 from stormledger.operators.ranking import mark_top, rank_all
-from stormledger.operators.sequences import merge_spans, with_previous
+from stormledger.operators.sequences import in_ranges, merge_spans, with_previous
 from stormledger.operators.spatial import nearest, neighbours_within
 from stormledger.operators.statistics import Percentile, median, summarize
 from stormledger.session import default_settings
@@ -155,15 +155,22 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, at_scale, many_tasks):
     assert max(per_task.values()) < 2000 / 3
 
 
-def test_previous_values_cross_slices_and_may_be_null(spark, many_tasks):
+def test_previous_values_cross_ranges_and_may_be_null(spark, any_size, many_tasks):
     random = Random(3)
     steps = sorted(random.sample(range(200), 70))
     values = [random.choice([None, step]) for step in steps]
     rows = frame(spark, "key int, step int, value int", zip([None] * 70, steps, values))
-    found = with_previous(rows, ["key"], ["step"], F.floor(rows.step / 10), "value", "previous")
+    found = with_previous(rows, ["key"], ["step"], "value", "previous")
     assert rows_of(found, "step", "previous") == list(zip(steps, [None, *values]))
 
 
+def test_a_key_whose_rows_crowd_into_one_second_is_cut_into_even_ranges(spark, many_tasks):
+    moments = [("hot", datetime(2023, 1, 1, microsecond=step)) for step in range(2000)]
+    ranges = in_ranges(frame(spark, "key string, at timestamp_ntz", moments), ["key"], ["at"])
+    numbers = [number for _, number in rows_of(ranges, "at", "_range")]
+    assert numbers == sorted(numbers) and max(Counter(numbers).values()) < 2000 / 4
+
+
 def test_spans_merge_into_episodes(spark, any_size, many_tasks):
     random = Random(4)
     spans = []
