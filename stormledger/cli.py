@@ -20,12 +20,12 @@ from stormledger.session import start_session
 from stormledger.sources import municipality_lists
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS, read_yearly_file
 from stormledger.storage.files import SharedPath
-from stormledger.storage.warehouse import Warehouse
 from stormledger.streaming.calls import stream_first_calls, stream_hourly_call_load
 from stormledger.streaming.matching import stream_interruption_matching
 from stormledger.streaming.runner import Pace
 from stormledger.streaming.weather import stream_daily_weather
 from stormledger.study import Study
+from stormledger.warehouse.store import Warehouse
 
 STREAMS = {
     "daily_weather": stream_daily_weather,

@@ -12,9 +12,9 @@ from stormledger.model import dimensions, facts, weather
 from stormledger.sources import station_files
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
-from stormledger.storage import tables
-from stormledger.storage.warehouse import Warehouse
 from stormledger.study import Study
+from stormledger.warehouse import tables
+from stormledger.warehouse.store import Warehouse
 
 OUTAGE = "outage"
 WEATHER = "weather"

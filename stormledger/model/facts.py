@@ -24,7 +24,7 @@ from stormledger.model.dimensions import UNKNOWN_CODE, cause_id
 from stormledger.operators.joins import join_dimension, join_lookup, telling_copies_apart
 from stormledger.operators.picking import first_per_key
 from stormledger.storage.scratch import materialize
-from stormledger.storage.tables import INTERRUPTION_COLUMNS, OCCURRENCE_COLUMNS
+from stormledger.warehouse.tables import INTERRUPTION_COLUMNS, OCCURRENCE_COLUMNS
 
 OCCURRENCE_NUMBER = ["occurrence_no", "file_year"]
 ORDER_NUMBER = ["order_no", "file_year"]

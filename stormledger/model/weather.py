@@ -11,8 +11,8 @@ from stormledger.functions.numbers import is_finite
 from stormledger.operators.picking import first_per_key, last_per_key
 from stormledger.operators.spatial import nearest
 from stormledger.sources.station_files import FILE_KEY, accepted, parse_readings
-from stormledger.storage.tables import MEASURE, MUNICIPALITY_STATION, STATION
 from stormledger.study import Study
+from stormledger.warehouse.tables import MEASURE, MUNICIPALITY_STATION, STATION
 
 STATIONS_PER_MUNICIPALITY = 3
 

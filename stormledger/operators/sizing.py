@@ -15,20 +15,22 @@ from stormledger.storage.scratch import materialize
 
 SMALL_INPUT_BYTES = "spark.stormledger.smallInputBytes"
 HOT_KEY_ROWS = "spark.stormledger.hotKeyRows"
-DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, HOT_KEY_ROWS: 50_000}
+DEFAULTS = {SMALL_INPUT_BYTES: 8 * 1024 * 1024, HOT_KEY_ROWS: 50_000}
 
 # Any key beyond these holds less than this part of all rows, and is simply treated as usual.
 MAX_HOT_KEYS = 5_000
 # How many rows of a key that is just hot the sample is expected to have.
 _SAMPLE_HITS = 50
+# A source with less than this for each core may well have fewer row groups than there are cores.
+_BYTES_PER_BUSY_CORE = 16 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind the rows together are a fraction of what one task usually reads.
+    """Whether every source behind the rows is a small fraction of what one task usually reads.
 
     With the setting at 0, only an empty input is.
     """
-    return _source_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
+    return _largest_source_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
 def has_few_rows(rows: DataFrame, limit: int) -> bool:
@@ -58,7 +60,7 @@ def fill_idle_cores(rows: DataFrame, *spread_by: ColumnOrName) -> DataFrame:
     Such files often have one row group, which one task reads alone. Larger inputs stay in place.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _source_bytes(rows) > cores * _setting(rows, SMALL_INPUT_BYTES):
+    if _largest_source_bytes(rows) > cores * _BYTES_PER_BUSY_CORE:
         return rows
     return rows.repartition(cores, *spread_by)
 
@@ -79,17 +81,17 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
 
 
-def _source_bytes(rows: DataFrame) -> int:
-    """The sizes by which Spark decides on broadcasts, added up. Unknown ones count as huge.
+def _largest_source_bytes(rows: DataFrame) -> int:
+    """By the sizes with which Spark decides on broadcasts. An unknown size counts as huge.
 
     This runs no job. PySpark has no wrapper for these statistics, and its ``inputFiles`` would
     fetch the name of every file.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    total = 0
+    largest = 0
     while sources.hasNext():
-        total += int(str(sources.next().computeStats().sizeInBytes()))
-    return total
+        largest = max(largest, int(str(sources.next().computeStats().sizeInBytes())))
+    return largest
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.columns import aliased, any_of
 from stormledger.functions.numbers import clamp
 from stormledger.operators.joins import join_lookup, telling_copies_apart
-from stormledger.operators.sequences import earlier_rows
+from stormledger.operators.sequences import MAX_WINDOW_ROWS, earlier_rows
 from stormledger.operators.sizing import size_up
 from stormledger.storage.scratch import materialize
 
@@ -30,7 +30,7 @@ MAX_IN_MEMORY_VALUES = 1_000_000
 # The values of one band agree in this many leading binary digits, pass by pass.
 BAND_BITS = (7, 22, 37)
 # A band with no more rows than this is split into its single values at once.
-MAX_SORTED_VALUES = 1_000_000
+MAX_SORTED_VALUES = MAX_WINDOW_ROWS
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stormledger.functions.columns import aliased
 from stormledger.operators.frames import fixed_rows, union_tagged
 from stormledger.sources.deliveries import Deliveries
-from stormledger.storage.tables import Table
-from stormledger.storage.warehouse import Warehouse
 from stormledger.study import Years, years_in
+from stormledger.warehouse.store import Warehouse
+from stormledger.warehouse.tables import Table
 
 
 def open_folders(

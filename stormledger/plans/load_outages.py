@@ -14,8 +14,8 @@ from stormledger.plans.common import open_folders, years_to_replace
 from stormledger.session import run_together
 from stormledger.sources import outage_files
 from stormledger.sources.outage_files import CALLS, DATASETS, INTERRUPTIONS, Dataset
-from stormledger.storage.warehouse import Warehouse
 from stormledger.study import Years, of_years
+from stormledger.warehouse.store import Warehouse
 
 # Per dataset, its raw files, each in either layout and with a ``file_year``.
 OutageFiles = Mapping[Dataset, Sequence[DataFrame]]

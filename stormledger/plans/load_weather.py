@@ -14,10 +14,10 @@ from stormledger.session import run_together
 from stormledger.sources import station_files
 from stormledger.sources.archives import Unpacked, read_archive_files, unpack
 from stormledger.sources.station_files import FILE_KEY
-from stormledger.storage import tables
 from stormledger.storage.scratch import materialize
-from stormledger.storage.warehouse import Warehouse
 from stormledger.study import Years, of_years
+from stormledger.warehouse import tables
+from stormledger.warehouse.store import Warehouse
 
 _LOADED_TABLES = (
     tables.STAGING_STATIONS,

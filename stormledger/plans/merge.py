@@ -24,10 +24,10 @@ from stormledger.plans.load_outages import OutageFiles, staging_rows
 from stormledger.plans.rebuild import replace_causes_and_sets
 from stormledger.session import run_together
 from stormledger.sources.outage_files import DATASETS
-from stormledger.storage import tables
-from stormledger.storage.constraints import require_constraints
 from stormledger.storage.scratch import materialize
-from stormledger.storage.warehouse import MAIN_DELIVERY, Warehouse
+from stormledger.warehouse import tables
+from stormledger.warehouse.constraints import require_constraints
+from stormledger.warehouse.store import MAIN_DELIVERY, Warehouse
 
 _REPORTED = (
     "occurrence_key",

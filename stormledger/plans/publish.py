@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.model.access import open_model
 from stormledger.reports.overview import overview_panels
-from stormledger.storage.tables import OVERVIEW_PANELS
-from stormledger.storage.warehouse import Warehouse
+from stormledger.warehouse.store import Warehouse
+from stormledger.warehouse.tables import OVERVIEW_PANELS
 
 
 def publish_overview_panels(

@@ -17,10 +17,10 @@ from stormledger.plans.load_weather import store_station_lines
 from stormledger.session import run_together
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import DATASETS
-from stormledger.storage import tables
-from stormledger.storage.constraints import require_constraints
-from stormledger.storage.warehouse import Warehouse
 from stormledger.study import Years
+from stormledger.warehouse import tables
+from stormledger.warehouse.constraints import require_constraints
+from stormledger.warehouse.store import Warehouse
 
 _log = logging.getLogger(__name__)
 

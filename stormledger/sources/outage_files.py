@@ -21,8 +21,8 @@ from stormledger.functions.numbers import finite, parse_number, parse_whole_numb
 from stormledger.functions.text import contains_any, join_in_place
 from stormledger.functions.times import local_time
 from stormledger.operators.frames import union_all
-from stormledger.storage.tables import STAGING_CALLS, STAGING_INTERRUPTIONS, Table
 from stormledger.study import Study, of_years
+from stormledger.warehouse.tables import STAGING_CALLS, STAGING_INTERRUPTIONS, Table
 
 
 @dataclass(frozen=True)

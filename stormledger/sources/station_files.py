@@ -19,8 +19,8 @@ from stormledger.functions.text import strip
 from stormledger.operators.frames import with_costly_columns
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.sizing import fill_idle_cores
-from stormledger.storage.tables import HOURLY_MEASURES, MEASURE, STAGING_STATION_HOURS
 from stormledger.study import Study
+from stormledger.warehouse.tables import HOURLY_MEASURES, MEASURE, STAGING_STATION_HOURS
 
 FILE_KEY = ["file_name", "file_year"]
 HEADER_LINE = 9

@@ -1 +1 @@
-"""Where tables are kept: the warehouse folder, its declared tables, and scratch space."""
+"""Files and scratch space that the whole cluster can reach."""

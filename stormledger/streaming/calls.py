@@ -9,8 +9,8 @@ from stormledger.model import facts
 from stormledger.operators.picking import first_per_key
 from stormledger.reports.calls import count_by_hour
 from stormledger.sources.outage_files import CALLS
-from stormledger.storage.tables import BY_YEAR, STAGING_CALLS, TIME, Table
 from stormledger.streaming.runner import Pace, StreamJob
+from stormledger.warehouse.tables import BY_YEAR, STAGING_CALLS, TIME, Table
 
 FIRST_CALL = Table(
     "first_call",

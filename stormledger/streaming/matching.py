@@ -11,10 +11,10 @@ from stormledger.model import facts
 from stormledger.operators.frames import union_all
 from stormledger.session import cached
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
-from stormledger.storage.tables import BY_YEAR, INTERRUPTION_COLUMNS, Table
 from stormledger.streaming.runner import Pace, StreamJob
 from stormledger.streaming.upserts import UpsertTable
 from stormledger.study import of_years, years_in
+from stormledger.warehouse.tables import BY_YEAR, INTERRUPTION_COLUMNS, Table
 
 LINKED_INTERRUPTION = Table(
     "interruption", INTERRUPTION_COLUMNS, keys=(("order_no", "file_year"),), partitions=BY_YEAR

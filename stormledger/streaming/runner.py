@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.session import default_settings
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import Dataset
-from stormledger.storage.tables import Table
-from stormledger.storage.warehouse import Warehouse
 from stormledger.streaming.upserts import UpsertTable
+from stormledger.warehouse.store import Warehouse
+from stormledger.warehouse.tables import Table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

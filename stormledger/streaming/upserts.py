@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stormledger.operators.frames import fixed_rows
 from stormledger.session import cached
 from stormledger.storage.files import SharedPath
-from stormledger.storage.tables import Table
 from stormledger.study import of_years, years_in
+from stormledger.warehouse.tables import Table
 
 COMPACT_AFTER_BATCHES = 20
 

@@ -11,9 +11,9 @@ from stormledger.model import weather
 from stormledger.session import run_together
 from stormledger.sources import station_files
 from stormledger.sources.station_files import FILE_KEY
-from stormledger.storage.tables import BY_YEAR, DAILY_MEASURES, DAILY_WEATHER, Table
 from stormledger.streaming.runner import Pace, StreamJob
 from stormledger.streaming.upserts import UpsertTable
+from stormledger.warehouse.tables import BY_YEAR, DAILY_MEASURES, DAILY_WEATHER, Table
 
 _FILE = {"file_name": "string", "file_year": "int"}
 

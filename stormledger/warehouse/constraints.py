@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormledger.errors import ConstraintError
 from stormledger.functions.columns import label_at
 from stormledger.operators.frames import spread_to_rows, union_all
-from stormledger.storage.tables import Table
+from stormledger.warehouse.tables import Table
 
 
 def audit_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:

@@ -20,8 +20,8 @@ from stormledger.operators.frames import fixed_rows
 from stormledger.operators.sizing import is_small
 from stormledger.storage.files import SharedPath
 from stormledger.storage.scratch import new_scratch_folder
-from stormledger.storage.tables import ALL_TABLES, DELIVERY, Table
 from stormledger.study import Study, Years, of_years
+from stormledger.warehouse.tables import ALL_TABLES, DELIVERY, Table
 
 MAIN_DELIVERY = "main"
 

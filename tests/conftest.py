@@ -11,7 +11,7 @@ import pytest
 from stormledger.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from stormledger.plans.rebuild import run_warehouse_end_to_end
 from stormledger.session import default_settings, start_session
-from stormledger.storage.warehouse import Warehouse
+from stormledger.warehouse.store import Warehouse
 from tests.support.deliveries import deliver
 from tests.support.messy import messy_tables
 

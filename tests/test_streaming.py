@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stormledger.storage.files import SharedPath
-from stormledger.storage.tables import Table
 from stormledger.streaming.calls import stream_first_calls, stream_hourly_call_load
 from stormledger.streaming.matching import stream_interruption_matching
 from stormledger.streaming.upserts import UpsertTable
 from stormledger.streaming.weather import stream_daily_weather
+from stormledger.warehouse.tables import Table
 from tests.support import deliveries as build
 from tests.support.messy import messy_tables
 from tests.support.plain_sql import assert_matches_definition

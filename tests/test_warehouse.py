@@ -15,10 +15,10 @@ from stormledger.plans.merge import merge_delivery
 from stormledger.plans.publish import publish_overview_panels
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
-from stormledger.storage import tables
-from stormledger.storage.constraints import require_constraints
-from stormledger.storage.warehouse import Warehouse
 from stormledger.study import Study
+from stormledger.warehouse import tables
+from stormledger.warehouse.constraints import require_constraints
+from stormledger.warehouse.store import Warehouse
 from tests.support import deliveries as build
 from tests.support.plain_sql import assert_matches_definition
 from tests.support.rows import assert_same_rows, rows_of

@@ -16,8 +16,8 @@ from stormledger.model.queries import build_daily_weather
 from stormledger.plans.load_weather import load_weather_archives, store_archives
 from stormledger.sources import queries
 from stormledger.sources.archives import unpack
-from stormledger.storage import tables
-from stormledger.storage.warehouse import Warehouse
+from stormledger.warehouse import tables
+from stormledger.warehouse.store import Warehouse
 from tests.support import deliveries as build
 from tests.support.deliveries import reading, station_file, station_head, zip_bytes
 from tests.support.rows import assert_same_rows, rows_of
