@@ -1,5 +1,5 @@
-"""Models that are trained with Spark ML and checked on the last complete year.
+"""Models that learn from earlier years and are checked on the last complete one.
 
-Training rows are first counted per combination of feature values, so the iterations of a fit run
-over weighted cells rather than over every occurrence. No model grows with the data.
+Training rows are first counted per combination of feature values, so a fit runs over weighted cells
+rather than over every call or occurrence.
 """

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import call_cause_group
-from stormledger.functions.columns import aliased, label_at
-from stormledger.learning.features import category_hasher, minutes_class, time_of_day
+from stormledger.functions.columns import sums
 from stormledger.model.access import open_model
 from stormledger.operators.frames import with_costly_columns
+from stormledger.operators.joins import join_lookup, telling_copies_apart
 from stormledger.storage.scratch import materialize
 
 # The group that the utility writes for a call that nobody classified.
 UNCLASSIFIED = "SEM TRIAGEM"
 
-HASHED_FEATURES = 1 << 12
-# Groups are free text. Stray spellings beyond the commonest ones would never be the best guess.
-MAX_GROUPS = 200
+# What similar calls have in common, from the closest likeness to the loosest.
+LIKENESSES = (("work_class", "prep_class", "channel"), ("work_class",))
+# The majority of fewer calls than this is too much a matter of chance.
+MIN_VOTES = 100
 
 
 def predict_missing_cause_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,41 +40,45 @@ def predict_missing_cause_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_groups(history: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add ``predicted_group``, by naive Bayes over the history's calls with a ``known_group``.
+    """Add ``predicted_group``: the commonest ``known_group`` among similar calls of the history.
 
-    What tells causes apart is mostly how long the repair took. The cause text is never a feature.
-    Without a classified call the prediction is null.
+    What tells causes apart is mostly how long the repair took. Where too few calls are alike, a
+    looser likeness decides, and at last the whole history. Groups are free text, so the model is a
+    table that is joined, and any number of them may be learned. Without one, the result is null.
     """
-    features = _features()
-    weight = F.count("known_group").alias("weight")
-    cells = materialize(history.groupBy("known_group", *aliased(features)).agg(weight))
-    groups = _commonest_groups(cells)
-    if not groups:
-        return calls.withColumn("predicted_group", F.lit(None).cast("string"))
-
-    hasher = category_hasher(features, HASHED_FEATURES)
-    label = F.array_position(F.lit(groups), F.col("known_group")) - 1
-    labelled = cells.withColumn("label", label).where(F.col("label") >= 0)
-    bayes = NaiveBayes(weightCol="weight", smoothing=0.05, probabilityCol="", rawPredictionCol="")
-    classifier = bayes.fit(hasher.transform(labelled))
-    scored = classifier.transform(hasher.transform(calls.withColumns(features)))
-    predicted_group = label_at(F.col("prediction") + 1, groups)
-    return scored.select(*calls.columns, predicted_group.alias("predicted_group"))
-
-
-def _features() -> dict[str, Column]:
-    return {
-        "prep_class": minutes_class("prep_min"),
-        "travel_class": minutes_class("travel_min"),
-        "work_class": minutes_class("work_min"),
-        "channel_feature": F.upper(F.trim("channel")),
-        "time_of_day": time_of_day("started_at"),
-        "is_weekend": F.weekday("started_at") >= 5,
-        "month_no": F.month("started_at"),
-    }
-
-
-def _commonest_groups(cells: DataFrame) -> list[str]:
-    sizes = cells.groupBy("known_group").agg(F.sum("weight").alias("calls"))
-    ordered = sizes.where(F.col("calls") > 0).orderBy(F.desc("calls"), "known_group")
-    return [row.known_group for row in ordered.take(MAX_GROUPS)]
+    classes = {"work_class": _minutes_class("work_min"), "prep_class": _minutes_class("prep_min")}
+    classified = history.where(F.col("known_group").isNotNull()).withColumns(classes)
+    votes = materialize(classified.groupBy("known_group", *LIKENESSES[0]).count())
+    commonest = _majority(votes, []).first().winner
+
+    scored, guesses = calls.withColumns(classes), []
+    for features in LIKENESSES:
+        guesses.append(f"_guess{len(guesses)}")
+        decided = _majority(votes, features).where(F.col("count") >= MIN_VOTES)
+        scored = join_lookup(
+            scored,
+            decided.select(*features, F.col("winner").alias(guesses[-1])),
+            features,
+            "left",
+            spread_by=telling_copies_apart("started_at"),
+            null_safe=True,
+        )
+    predicted = F.coalesce(*guesses, F.lit(commonest))
+    return scored.select(*calls.columns, predicted.alias("predicted_group"))
+
+
+def _majority(votes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per combination of the features, the ``count`` of calls and their ``winner`` group."""
+    most_votes_first = F.struct(-F.col("count"), "known_group")
+    return (
+        votes.groupBy(*features, "known_group")
+        .agg(*sums("count"))
+        .groupBy(*features)
+        .agg(F.min(most_votes_first)["known_group"].alias("winner"), *sums("count"))
+    )
+
+
+def _minutes_class(minutes: str) -> Column:
+    """A class for a length of time; two classes further means twice as long."""
+    length = F.when(F.col(minutes) < 0, 0).otherwise(F.col(minutes))
+    return F.floor(2 * F.log2(1 + length))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.columns import aliased
 from stormledger.functions.numbers import clamp, is_finite
-from stormledger.learning.features import category_hasher, time_of_day
 from stormledger.model.access import open_model
 from stormledger.reports.common import STAGE_MINUTES, total_min
 from stormledger.storage.scratch import materialize
 
 PREDICTORS = ("cause_group", "cause_detail", "municipality_code", "set_code", "started_at")
+# Categories are hashed, so the model has this many weights however many values there are.
 HASHED_FEATURES = 1 << 15
 # A place or cause with this many occurrences is given half of the effect that they suggest.
 SHRINKAGE_OCCURRENCES = 30
@@ -50,7 +51,10 @@ def predict_minutes(history: DataFrame, occurrences: DataFrame) -> DataFrame:
     if not learned:
         return occurrences.withColumn("predicted_min", F.lit(None).cast("double"))
 
-    hasher = category_hasher(features, HASHED_FEATURES)
+    names = list(features)
+    hasher = FeatureHasher(
+        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LinearRegression(
         weightCol="weight",
         regParam=SHRINKAGE_OCCURRENCES / learned,
@@ -69,5 +73,5 @@ def _features() -> dict[str, Column]:
         "detail_feature": F.upper("cause_detail"),
         "place_feature": F.col("municipality_code"),
         "set_feature": F.col("set_code"),
-        "time_of_day": time_of_day("started_at"),
+        "time_of_day": F.floor(F.hour("started_at") / 3),
     }

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from stormledger.cli import main
 from tests.support import deliveries as build
+from tests.support.plain_sql import defined_rows
 
 
 def publish(path, table: str, rows: list[dict]) -> None:
@@ -43,6 +45,32 @@ def test_from_published_files_to_a_report(spark, tmp_path):
     ]
 
 
+def test_a_report_takes_its_options(spark, messy, messy_warehouse, tmp_path):
+    output = str(tmp_path / "result")
+    report = ["report", messy_warehouse, "service_time_by_year", "--output", output]
+    assert main([*report, "--set", "years=[2021, 2025]"]) == 0
+
+    def sizes(rows: list[dict]) -> dict[int, int]:
+        return {row["file_year"]: row["occurrences"] for row in rows}
+
+    all_years = sizes(defined_rows(messy, "service_time_by_year"))
+    assert sizes(pq.read_table(output).to_pylist()) == {n: all_years[n] for n in (2021, 2025)}
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("report anywhere top_municipalities --set size=5", "its options are ['limit']"),
+        ("report anywhere top_municipalities --set limit", "is not like limit=5"),
+        ("merge anywhere june --year 2023", "merge needs --calls"),
+    ],
+)
+def test_a_wrong_command_is_refused_with_a_hint(capsys, command, message):
+    with pytest.raises(SystemExit):
+        main(command.split())
+    assert message in capsys.readouterr().err
+
+
 def test_an_expected_failure_is_a_message_and_an_exit_status(spark, tmp_path, capsys):
     assert main(["rebuild-outages", str(tmp_path), "--municipalities", "list.csv"]) == 1
     assert "is not a warehouse" in capsys.readouterr().err

@@ -76,6 +76,21 @@ def test_a_call_without_features_gets_a_group_if_any_was_learned(spark):
     assert rows_of(cause_group.predict_groups(blank, blank), "predicted_group") == [(None,)]
 
 
+def test_the_closest_likeness_with_enough_calls_decides(spark, any_size):
+    def like(group: str | None, channel: str | None, work_min: float, times: int = 1) -> list:
+        return [(group, channel, NOON, None, None, work_min)] * times
+
+    enough = cause_group.MIN_VOTES
+    history = like("FUSE", "APP", 10.0, 2 * enough) + like("BIRD", None, 10.0, enough)
+    history += like("RARE", "MAIL", 10.0, enough - 1) + like("POLE", "APP", 600.0, 3 * enough)
+    expected = {"APP": "FUSE", None: "BIRD", "MAIL": "FUSE", "NEW": "POLE"}
+    calls = [call for channel in ("APP", None, "MAIL") for call in like(None, channel, 10.0)]
+    found = cause_group.predict_groups(
+        frame(spark, CALLS, history), frame(spark, CALLS, calls + like(None, "NEW", 1.0))
+    )
+    assert dict(rows_of(found, "channel", "predicted_group")) == expected
+
+
 def test_weather_improves_on_each_municipalitys_mean(spark, sample, sample_warehouse):
     history = defaultdict(list)
     for day in defined_rows(sample, "rain_days"):

@@ -40,5 +40,15 @@ def test_the_calls_of_a_short_ranking_are_filtered_in_the_scan(plan_of, sample):
     assert re.search(r"PushedFilters: .*In\(num_ocorrencia", plan)
 
 
+def test_a_derived_fact_leaves_out_what_the_report_does_not_use(plan_of, sample):
+    schemas = " ".join(re.findall(r"ReadSchema: .*", plan_of("top_municipalities", sample)))
+    assert "cod_ibge" in schemas and not re.search("mda_|fato_gerador|conj_", schemas)
+
+
+@pytest.mark.parametrize("name", ["build_occurrence_fact", "occurrence_service_times"])
+def test_calls_and_interruptions_are_each_shuffled_once(plan_of, sample, name):
+    assert len(re.findall(r"hashpartitioning\((occurrence|order)_no", plan_of(name, sample))) == 2
+
+
 def test_first_calls_are_chosen_before_the_shuffle_too(plan_of, sample):
     assert "partial_min(struct" in plan_of("first_call_per_occurrence", sample)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stormledger.storage.files import SharedPath
+from stormledger.streaming import runner
 from stormledger.streaming.calls import stream_first_calls, stream_hourly_call_load
 from stormledger.streaming.matching import stream_interruption_matching
 from stormledger.streaming.upserts import UpsertTable
@@ -53,6 +55,34 @@ def test_shuffled_input_and_a_crash_change_nothing(
     assert_matches_definition(stream(spark, folder, warehouse), folder, definition)
 
 
+def test_a_late_call_relinks_only_the_interruptions_that_waited_for_it(spark, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    orders = list(map(build.interruption, ["1_a", "2_a", "2_b", "3_a"]))
+    folder = build.deliver(tmp_path / "raw", service_calls=[build.call("1")], interruptions=orders)
+    stream_interruption_matching(spark, folder, str(warehouse))
+
+    build.deliver(tmp_path / "raw", service_calls=[build.call("1"), build.call("2")])
+    linked = stream_interruption_matching(spark, folder, str(warehouse))
+    assert rows_of(linked, "occurrence_key") == list(zip(["1_2023", *["2_2023"] * 2, "3_a_2023"]))
+    (second_batch,) = warehouse.glob("streams/*/interruption/*/batch=1")
+    assert rows_of(spark.read.parquet(str(second_batch)), "order_no") == [("2_a",), ("2_b",)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "definition"),
+    [(stream_interruption_matching, "interruption_fact"), (stream_daily_weather, "daily_weather")],
+)
+def test_compaction_between_batches_changes_nothing(
+    spark, tmp_path, monkeypatch, stream, definition
+):
+    raw = {name: Random(3).sample(rows, len(rows)) for name, rows in messy_tables(seed=3).items()}
+    for part in range(3):
+        folder = build.deliver(tmp_path, **{name: rows[part::3] for name, rows in raw.items()})
+    monkeypatch.setattr(runner, "UpsertTable", partial(UpsertTable, compact_after=2))
+    stored = stream(spark, folder, pace=runner.Pace(files_per_batch=1))
+    assert_matches_definition(stored, folder, definition)
+
+
 def test_a_late_preamble_line_moves_a_files_days_to_another_station(spark, tmp_path):
     head = build.station_head("EARLY")
     text = [*head[1:8], "CODIGO (WMO):;LATE", head[8], build.reading("2023/05/10", rain="2")]

@@ -15,6 +15,7 @@ from stormledger.plans.merge import merge_delivery
 from stormledger.plans.publish import publish_overview_panels
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
+from stormledger.storage.files import SharedPath
 from stormledger.study import Study
 from stormledger.warehouse import tables
 from stormledger.warehouse.constraints import require_constraints
@@ -113,6 +114,20 @@ def test_foreign_folders_and_other_studies_are_refused(spark, tmp_path):
         Warehouse.create(spark, str(tmp_path / "new"), Study(utility="BAHIA"))
 
 
+def test_tables_that_were_created_with_other_columns_are_refused(spark, tmp_path):
+    Warehouse.create(spark, str(tmp_path))
+    schemas = SharedPath(spark, str(tmp_path)) / "_schemas.json"
+    schemas.write_text(schemas.read_text().replace("total_consumers", "consumer_count"))
+    with pytest.raises(WarehouseError, match="network_set was created with other columns"):
+        Warehouse.open(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("table", [tables.CAUSE, tables.OCCURRENCE, tables.INTERRUPTION])
+def test_stored_ids_are_unique(warehouse, table):
+    ids = rows_of(warehouse.read(table), f"{table.name}_id")
+    assert (None,) not in ids and len(set(ids)) == len(ids) > 1
+
+
 def test_repeated_keys_and_missing_targets_are_found(warehouse):
     model = (*tables.WEATHER_MODEL, tables.MUNICIPALITY_POINT)
     stored = {table: warehouse.read(table) for table in model}
