@@ -15,9 +15,7 @@ from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
 from stormledger.study import Study
 from stormledger.warehouse import tables
 from stormledger.warehouse.store import Warehouse
-
-OUTAGE = "outage"
-WEATHER = "weather"
+from stormledger.warehouse.tables import OUTAGE, WEATHER
 
 
 def open_model(spark: SparkSession, folder: str) -> Model:
@@ -217,5 +215,5 @@ class StoredModel(Model):
         return self._read(WEATHER, tables.MUNICIPALITY_STATION)
 
     def _read(self, model: str, table: tables.Table) -> DataFrame:
-        self._warehouse.require_ready(model)
+        self._warehouse.require_readable(model)
         return self._warehouse.read(table)

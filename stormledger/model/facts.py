@@ -33,7 +33,7 @@ ORDER_NUMBER = ["order_no", "file_year"]
 CALL_FIELDS = ("started_at", "ended_at", "municipality_code", "prep_min", "travel_min", "work_min")
 INTERRUPTION_FIELDS = ("started_at", "set_code", "cause_text", "ended_at", "consumers")
 # The order that makes one of an occurrence's interruptions its first, with or without repeats.
-_FIRST_INTERRUPTION_ORDER = ("started_at", "order_no", "set_code", "cause_text")
+_FIRST_INTERRUPTION_ORDER = ("power_off_at", "order_no", "set_code", "cause_text")
 
 # All the staging columns on which the facts depend.
 CALL_INPUTS = (*OCCURRENCE_NUMBER, *CALL_FIELDS)
@@ -140,16 +140,17 @@ def occurrence_fact(
     from the first interruption.
     """
     calls = _located_first_calls(staged_calls, municipalities, columns)
-    call = F.struct(*(name for name in calls.columns if name not in OCCURRENCE_NUMBER))
-    packed_calls = calls.select(*OCCURRENCE_NUMBER, call.alias("call"))
-    linked = join_by_occurrence(numbered_interruptions(staged_interruptions), packed_calls)
+    linked = join_by_occurrence(_candidates(staged_interruptions), calls)
+    # All interruptions of an occurrence carry the same call.
+    from_call = {field: F.any_value(field) for field in CALL_FIELDS if field in columns}
     first = first_per_key(
-        linked.withColumn("surrogate_no", F.when(F.col("call").isNull(), F.col("order_no"))),
+        linked.withColumn("surrogate_no", F.when(F.col("calls").isNull(), F.col("order_no"))),
         [*OCCURRENCE_NUMBER, "surrogate_no"],
-        [*_FIRST_INTERRUPTION_ORDER, "call"],
-        keep={*_interruption_fields_behind(columns), "call"},
+        _FIRST_INTERRUPTION_ORDER,
+        keep=_interruption_fields_behind(columns),
+        **from_call,
     )
-    return _as_occurrences(first.select("*", "call.*"), columns, F.col("surrogate_no"))
+    return _as_occurrences(first, columns, F.col("surrogate_no"))
 
 
 def called_occurrences(
@@ -163,7 +164,7 @@ def called_occurrences(
     This is cheaper: both sides shrink to one row per occurrence before the join, so none is hot.
     """
     first_interruptions = first_per_key(
-        numbered_interruptions(staged_interruptions),
+        _candidates(staged_interruptions),
         OCCURRENCE_NUMBER,
         _FIRST_INTERRUPTION_ORDER,
         keep=_interruption_fields_behind(columns),
@@ -184,6 +185,15 @@ def with_interruption_ids(interruptions: DataFrame) -> DataFrame:
     return interruptions.withColumn("interruption_id", _id_of(_key_of("order_no")))
 
 
+def _candidates(staged_interruptions: DataFrame) -> DataFrame:
+    """The rows that may be an occurrence's first interruption, with no column of a call's name."""
+    return (
+        numbered_interruptions(staged_interruptions)
+        .withColumnRenamed("started_at", "power_off_at")
+        .select(*OCCURRENCE_NUMBER, *_FIRST_INTERRUPTION_ORDER)
+    )
+
+
 def _interruption_fields_behind(columns: Collection[str]) -> set[str]:
     sources = {"set_code": "set_code"} | dict.fromkeys(LEVELS, "cause_text")
     return {sources[column] for column in columns if column in sources}

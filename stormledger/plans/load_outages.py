@@ -16,6 +16,7 @@ from stormledger.sources import outage_files
 from stormledger.sources.outage_files import CALLS, DATASETS, INTERRUPTIONS, Dataset
 from stormledger.study import Years, of_years
 from stormledger.warehouse.store import Warehouse
+from stormledger.warehouse.tables import OUTAGE
 
 # Per dataset, its raw files, each in either layout and with a ``file_year``.
 OutageFiles = Mapping[Dataset, Sequence[DataFrame]]
@@ -67,6 +68,7 @@ def store_outage_files(warehouse: Warehouse, files: OutageFiles, years: Years =
         delivered = union_all(raw.select("file_year") for raw in files[dataset])
         replaced = years_to_replace(warehouse, [dataset.table], delivered, years)
         writes.append(partial(warehouse.replace_years, dataset.table, rows, replaced))
+    warehouse.mark_outdated(OUTAGE)
     run_together(warehouse.spark, *writes)
 
 

@@ -83,6 +83,7 @@ def store_station_lines(
         tables.QUARANTINE_STATION_FILES: station_files.broken_files(files),
         tables.QUARANTINE_STATION_LINES: station_files.unreadable_lines(lines, files),
     }
+    warehouse.mark_outdated(tables.WEATHER)
     run_together(
         warehouse.spark,
         *(partial(warehouse.replace_years, table, rows, years) for table, rows in contents.items()),

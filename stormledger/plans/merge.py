@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stormledger.errors import WarehouseError
 from stormledger.model import facts
-from stormledger.model.access import OUTAGE
 from stormledger.operators.frames import union_all
 from stormledger.operators.joins import join_lookup
 from stormledger.plans.load_outages import OutageFiles, staging_rows
@@ -49,15 +48,16 @@ def merge_delivery(warehouse: Warehouse, delivery: str, files: OutageFiles) -> D
     if delivery == MAIN_DELIVERY or not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
         raise WarehouseError(f"{delivery!r} cannot name a late delivery")
     change = f"merge of {delivery}"
-    if warehouse.unfinished_change(OUTAGE) != change:
-        warehouse.require_ready(OUTAGE)
+    was_stopped = warehouse.unfinished_change(tables.OUTAGE) == change
+    if not was_stopped:
+        warehouse.require_ready(tables.OUTAGE)
     writes = [
         partial(warehouse.replace_delivery, dataset.table, rows, delivery)
         for dataset, rows in staging_rows(warehouse, files).items()
     ]
 
-    with warehouse.changing(OUTAGE, change):
-        is_repeat = bool(_years_of(warehouse, delivery))
+    with warehouse.changing(tables.OUTAGE, change):
+        is_repeat = was_stopped or bool(_years_of(warehouse, delivery))
         run_together(warehouse.spark, *writes)
         years = _years_of(warehouse, delivery)
         scope = _Scope(warehouse, years, None if is_repeat else _numbers_of(warehouse, delivery))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.causes import UNKNOWN_ORIGIN
 from stormledger.functions.numbers import percent
 from stormledger.model import dimensions, facts, weather
-from stormledger.model.access import OUTAGE, WEATHER, DerivedModel
+from stormledger.model.access import DerivedModel
 from stormledger.plans.common import count_rows, open_folders
 from stormledger.plans.load_outages import store_outage_files
 from stormledger.plans.load_weather import store_station_lines
@@ -89,7 +89,7 @@ def build_outage_tables(warehouse: Warehouse, municipality_list: DataFrame) -> N
         interruptions = facts.interruption_fact(staged, facts.called_numbers(calls))
         warehouse.replace(tables.INTERRUPTION, facts.with_interruption_ids(interruptions))
 
-    with warehouse.changing(OUTAGE, "rebuild"):
+    with warehouse.changing(tables.OUTAGE, "rebuild"):
         run_together(
             warehouse.spark,
             replace_occurrences,
@@ -132,7 +132,7 @@ def build_weather_tables(warehouse: Warehouse, municipality_points: DataFrame) -
         share = percent(F.count_if(F.col("rain_mm").isNull()), F.count("*"))
         return warehouse.read(tables.DAILY_WEATHER).agg(share).first()[0]
 
-    with warehouse.changing(WEATHER, "rebuild"):
+    with warehouse.changing(tables.WEATHER, "rebuild"):
         *_, without_rain_pct = run_together(
             warehouse.spark,
             replace_stations_and_links,

@@ -74,7 +74,7 @@ _LINES_PER_BLOCK = 1024
 
 def head_lines(lines: DataFrame) -> DataFrame:
     """The lines of the preambles and headers."""
-    return lines.where(F.col("line_no").between(1, HEADER_LINE))
+    return lines.where(_is_in_head())
 
 
 def read_heads(lines: DataFrame, study: Study) -> DataFrame:
@@ -83,7 +83,7 @@ def read_heads(lines: DataFrame, study: Study) -> DataFrame:
     This suffices wherever only files with measurements can matter. Files of which no such line
     exists are left out.
     """
-    return _records(lines).withColumn("status", _status(study, has_data=F.lit(True)))
+    return _records(head_lines(lines)).withColumn("status", _status(study, has_data=F.lit(True)))
 
 
 def check_files(lines: DataFrame, study: Study) -> DataFrame:
@@ -92,19 +92,16 @@ def check_files(lines: DataFrame, study: Study) -> DataFrame:
     For a broken file, ``detail`` says what is missing or which header was found.
     """
     is_usable = _is_in_body() & _starts_with(_DATE_AND_HOUR) & (_date() <= _last_utc_day(study))
-    status = F.col("status")
-    unusable_keys = (F.when(F.isnull(column), key) for column, key in PREAMBLE_KEYS.items())
-    detail = F.when(
-        status == "bad_preamble", F.concat(F.lit("no usable "), F.concat_ws(", ", *unusable_keys))
-    ).when(status == "bad_header", F.coalesce("header", F.lit("")))
-    is_ok = status == "ok"
+    # One pass keeps the head lines and folds all other lines of a file into a single row.
+    in_head = (F.when(_is_in_head(), F.col(name)).alias(name) for name in ("line_no", "line_text"))
+    folded = lines.groupBy(*FILE_KEY, *in_head).agg(F.count_if(is_usable).alias("usable"))
+
+    is_ok = F.col("status") == "ok"
     record = (F.when(is_ok, F.col(column)).alias(column) for column in PREAMBLE_KEYS)
     return (
-        lines.groupBy(*FILE_KEY)
-        .agg(F.count_if(is_usable).alias("usable_lines"))
-        .join(_records(lines), FILE_KEY, "left")
-        .withColumn("status", _status(study, has_data=F.col("usable_lines") > 0))
-        .select(*FILE_KEY, status, *record, detail.alias("detail"))
+        _records(folded, F.sum("usable").alias("usable"))
+        .withColumn("status", _status(study, has_data=F.col("usable") > 0))
+        .select(*FILE_KEY, "status", *record, _detail().alias("detail"))
     )
 
 
@@ -165,26 +162,33 @@ def unreadable_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return join_lookup(flawed, sound, FILE_KEY, "left_semi", spread_by="line_no", probe=lines)
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(heads: DataFrame, *aggregates: Column) -> DataFrame:
     """Per file, its ``header`` and the last value that its preamble gives for each key."""
     is_header = F.col("line_no") == HEADER_LINE
-    entry = F.when(~is_header, F.split(strip("line_text"), ";", 2))
-    key = F.when(F.size(entry) == 2, F.rtrim(F.get(entry, 0), F.lit(":")))
+    parts = F.when(~is_header, F.split(strip("line_text"), ";", 2))
+    key = F.when(F.size(parts) == 2, F.rtrim(F.get(parts, 0), F.lit(":")))
+    entry = F.struct("line_no", "value")
 
     def last_value(column: str) -> Column:
-        stated = F.when(F.col("key") == PREAMBLE_KEYS[column], F.struct("line_no", "value"))
-        text = F.max(stated)["value"]
+        text = F.max(F.when(F.col("key") == PREAMBLE_KEYS[column], entry))["value"]
         return (parse_comma_number(text) if column in _NUMBERS_IN_PREAMBLE else text).alias(column)
 
     header = F.max(F.when(is_header, F.rtrim("line_text", F.lit(";"))))
     return (
-        head_lines(lines)
-        .withColumns({"key": key, "value": F.get(entry, 1)})
+        heads.withColumns({"key": key, "value": F.get(parts, 1)})
         .groupBy(*FILE_KEY)
-        .agg(*map(last_value, PREAMBLE_KEYS), header.alias("header"))
+        .agg(*map(last_value, PREAMBLE_KEYS), header.alias("header"), *aggregates)
     )
 
 
+def _detail() -> Column:
+    unusable_keys = (F.when(F.isnull(column), key) for column, key in PREAMBLE_KEYS.items())
+    missing = F.concat(F.lit("no usable "), F.concat_ws(", ", *unusable_keys))
+    found = F.coalesce("header", F.lit(""))
+    status = F.col("status")
+    return F.when(status == "bad_preamble", missing).when(status == "bad_header", found)
+
+
 def _status(study: Study, has_data: Column) -> Column:
     return (
         F.when(~F.col("file_name").contains(study.state_tag), "other_state")
@@ -195,6 +199,10 @@ def _status(study: Study, has_data: Column) -> Column:
     )
 
 
+def _is_in_head() -> Column:
+    return F.col("line_no").between(1, HEADER_LINE)
+
+
 def _is_in_body() -> Column:
     return F.col("line_no") > HEADER_LINE
 

@@ -7,6 +7,7 @@ again neither loses nor doubles rows. One job at a time may write to a table.
 from __future__ import annotations
 
 import json
+import logging
 import traceback
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,11 +24,14 @@ from stormledger.storage.scratch import new_scratch_folder
 from stormledger.study import Study, Years, of_years
 from stormledger.warehouse.tables import ALL_TABLES, DELIVERY, Table
 
+_log = logging.getLogger(__name__)
+
 MAIN_DELIVERY = "main"
 
 _STUDY_FILE = "_warehouse.json"
 _SCHEMAS_FILE = "_schemas.json"
 _READY = "ready"
+_OUTDATED = "rebuild after a load"
 
 # A partition, given as its chain of folder names.
 _Partition = tuple[str, ...]
@@ -115,24 +119,36 @@ class Warehouse:
         self._empty(table, [each for each in untouched if each[-1] == f"{DELIVERY}={delivery}"])
 
     def unfinished_change(self, model: str) -> str | None:
-        """What was begun on a model and not completed; nothing if the model is ready."""
-        status = self.folder / "_status" / model
+        """What is due on a model, or was begun and not completed; nothing if it is ready."""
+        status = self._status_file(model)
         change = status.read_text() if status.exists() else "first build"
         return None if change == _READY else change
 
     def require_ready(self, model: str) -> None:
-        """Raise unless the model has been built and no change to it is unfinished."""
+        """Raise unless the model is whole and was built from all that is in staging."""
         change = self.unfinished_change(model)
         if change is not None:
             raise WarehouseError(f"the {model} model in {self.folder} awaits its {change}")
 
+    def require_readable(self, model: str) -> None:
+        """Like ``require_ready``, but a model that is whole and only outdated gives a warning."""
+        if self.unfinished_change(model) == _OUTDATED:
+            _log.warning("The %s model in %s does not show the latest load", model, self.folder)
+        else:
+            self.require_ready(model)
+
+    def mark_outdated(self, model: str) -> None:
+        """Note that the staging tables of a model are about to change."""
+        if self.unfinished_change(model) is None:
+            self._status_file(model).write_text(_OUTDATED)
+
     @contextmanager
     def changing(self, model: str, change: str) -> Iterator[None]:
         """Keep reports away from a model until the block has changed all its tables.
 
         If the block fails, the full error text is kept in a file under ``_errors``.
         """
-        status = self.folder / "_status" / model
+        status = self._status_file(model)
         status.write_text(change)
         try:
             yield
@@ -144,6 +160,9 @@ class Warehouse:
             raise
         status.write_text(_READY)
 
+    def _status_file(self, model: str) -> SharedPath:
+        return self.folder / "_status" / model
+
     def _scan(self, table: Table) -> DataFrame:
         schema = table.schema + (f", {DELIVERY} string" if DELIVERY in table.partitions else "")
         return self.spark.read.schema(schema).parquet(str(self.folder / table.name))

@@ -292,6 +292,10 @@ OVERVIEW_PANELS = Table(
     "overview_panels", {"panel": "string", "label": "string", "figure": "double"}
 )
 
+# The two models, which are built apart.
+OUTAGE = "outage"
+WEATHER = "weather"
+
 STAGING = (STAGING_CALLS, STAGING_INTERRUPTIONS, STAGING_STATIONS, STAGING_STATION_HOURS)
 OUTAGE_MODEL = (MUNICIPALITY, CAUSE, NETWORK_SET, OCCURRENCE, INTERRUPTION)
 WEATHER_MODEL = (STATION, DAILY_WEATHER, MUNICIPALITY_STATION)

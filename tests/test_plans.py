@@ -40,6 +40,12 @@ def test_the_calls_of_a_short_ranking_are_filtered_in_the_scan(plan_of, sample):
     assert re.search(r"PushedFilters: .*In\(num_ocorrencia", plan)
 
 
+def test_a_salted_join_still_reads_only_the_columns_in_use(plan_of, sample, at_scale):
+    plan = plan_of("dashboard_occurrence_counts", sample)
+    schemas = " ".join(re.findall(r"ReadSchema: .*", plan))
+    assert "_salt" in plan and not re.search("mda_|fato_gerador|num_veiculo", schemas)
+
+
 def test_a_derived_fact_leaves_out_what_the_report_does_not_use(plan_of, sample):
     schemas = " ".join(re.findall(r"ReadSchema: .*", plan_of("top_municipalities", sample)))
     assert "cod_ibge" in schemas and not re.search("mda_|fato_gerador|conj_", schemas)

@@ -208,6 +208,14 @@ class TestMerge:
         load_outages.store_outage_files(built, raw_files(spark, [build.call("only")]), [2023])
         assert rows_of(built.read(tables.STAGING_CALLS, [2023]), "occurrence_no") == [("only",)]
 
+    def test_after_a_load_the_model_can_be_read_but_not_merged_into(self, spark, warehouse, caplog):
+        stored = StoredModel(warehouse).occurrences().count()
+        load_outages.store_outage_files(warehouse, raw_files(spark), [2023])
+        assert StoredModel(warehouse).occurrences().count() == stored
+        assert "does not show the latest load" in caplog.text
+        with pytest.raises(WarehouseError, match="awaits its rebuild after a load"):
+            self.merge(warehouse)
+
     def test_a_merge_that_lost_a_year_while_writing_is_repeated(self, built, tmp_path, monkeypatch):
         replace_years = Warehouse.replace_years
 
