@@ -9,7 +9,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.catalog import TOPICS, Query, read_only_queries
@@ -52,12 +52,26 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(error, *getattr(error, "__notes__", ()), sep="\n", file=sys.stderr)
         return 1
     if args.output:
-        result.write.option("header", "true").save(args.output, args.format)
+        ordered = result.orderBy(*_order(args.sort)) if args.sort else result
+        ordered.write.option("header", "true").save(args.output, args.format)
     else:
-        result.show(args.rows, truncate=False)
+        _show(result, args.rows, args.sort)
     return 0
 
 
+def _show(result: DataFrame, rows: int, sort: Sequence[str] = ()) -> None:
+    """Print the first rows by ``sort``, then by rank, then by all columns."""
+    ranks = [name for name in result.columns if name == "rank_no" or name.endswith("_rank")]
+    result.orderBy(*_order([*sort, *ranks, *result.columns])).show(rows, truncate=False)
+
+
+def _order(terms: Sequence[str]) -> list[Column]:
+    return [
+        F.desc(term.removesuffix(":desc")) if term.endswith(":desc") else F.asc_nulls_last(term)
+        for term in terms
+    ]
+
+
 def _list_reports() -> None:
     for topic, queries in TOPICS.items():
         print(topic)
@@ -139,7 +153,7 @@ def _profile_extract(spark: SparkSession, args: Namespace) -> DataFrame:
     profile = ExtractProfile.of_files(spark, args.path)
     parts = (profile.missing_values, profile.cause_counts, profile.times, profile.monthly_calls)
     for part in parts:
-        part().show(args.rows, truncate=False)
+        _show(part(), args.rows)
     return profile.times_by_cause_group()
 
 
@@ -183,6 +197,7 @@ def _parser() -> ArgumentParser:
         for positional in positionals:
             sub.add_argument(positional)
         sub.add_argument("--rows", type=int, default=100, help="how many result rows to show")
+        sub.add_argument("--sort", action="append", default=[], metavar="COLUMN[:desc]")
         sub.add_argument("--output", help="save the whole result in this new folder instead")
         sub.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         return sub

@@ -5,6 +5,10 @@ class StormledgerError(Exception):
     """Base of the errors that this library raises on purpose."""
 
 
+class StudyError(StormledgerError):
+    """The settings of a study are unknown, unreadable or contradict one another."""
+
+
 class LayoutError(StormledgerError):
     """An input file does not have the columns that its reader needs."""
 

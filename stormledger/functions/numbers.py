@@ -57,7 +57,7 @@ def parse_decimal_fields(
     are absent, empty, too big or anything else give null.
     """
     # Spark's cast also reads exponents and the digits of other scripts. Marking such characters in
-    # the whole line is much faster than testing each field against a pattern.
+    # the whole line takes one pattern match instead of one per field.
     fields = F.split(F.regexp_replace(line, "[^0-9;,.+ -]+", "?"), ";")
 
     def parse(field: Column) -> Column:

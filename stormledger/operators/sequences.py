@@ -1,7 +1,7 @@
 """Operators over ordered rows: neighbours, overlapping spans and runs.
 
 A window per key would sort all rows of a busy key in one task. Here a distributed sort cuts these
-rows into ranges of about equal size, however they crowd in time. The ranges are handled apart, and
+rows into ranges of a bounded size, however they crowd in time. The ranges are handled apart, and
 only a summary of each meets in the key's own window.
 """
 
@@ -20,6 +20,8 @@ from stormledger.storage.scratch import materialize
 Order = Sequence[ColumnOrName]
 
 MAX_WINDOW_ROWS = 200_000
+# A range has at most two to this power rows.
+_RANGE_BITS = 15
 
 
 def earlier_rows(partition: Sequence[str], order: Order) -> WindowSpec:
@@ -41,8 +43,8 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
     The result is stored, so that all its readers see the same ranges, also after a retry.
     """
-    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*keys, *order).withColumns(places))
+    ordered = rows.orderBy(*keys, *order).withColumn("_position", F.monotonically_increasing_id())
+    return materialize(ordered).withColumn("_range", F.shiftright("_position", _RANGE_BITS))
 
 
 def with_previous(

@@ -101,10 +101,8 @@ def store_archives(
     """
     years = years_to_replace(warehouse, _LOADED_TABLES, archives, years)
     blocks = unpack(of_years(archives, years), warehouse.study.state_tag).blocks
-    # Inflate once, and deal out the blocks so that a large archive is parsed by many tasks.
-    unpacked = Unpacked(
-        materialize(blocks.repartition("archive_id", "member_name", "first_line_no"))
-    )
+    # Archives are inflated once, and the stored blocks of a large one are parsed by many tasks.
+    unpacked = Unpacked(materialize(blocks))
     file_name = _staged_name(F.col("member_name"))
     lines = unpacked.lines.select(file_name, "file_year", "line_no", "line_text")
     files = store_station_lines(warehouse, lines, years, strict, _lineless_files(unpacked))

@@ -13,7 +13,6 @@ from stormledger.functions.times import duration_min, has_valid_span, hour_start
 from stormledger.model.access import Model, open_model
 from stormledger.operators.profiling import describe
 from stormledger.operators.ranking import top
-from stormledger.operators.sizing import materialize_if_large
 from stormledger.operators.statistics import median, percentiles_of, summarize
 from stormledger.reports.common import (
     MIN_GROUP_SIZE,
@@ -45,23 +44,21 @@ def travel_time_outliers(
     The limit is Tukey's: the upper quartile plus one and a half times the interquartile range.
     """
     model = open_model(spark, folder)
-    trips = materialize_if_large(
+    trips = (
         of_years(model.staged_calls, years)
         .where(F.col("municipality_code").isNotNull() & (F.col("travel_min") > 0))
-        .groupBy("municipality_code", "travel_min")
-        .count()
+        .select("municipality_code", "travel_min")
     )
-    q1, q3 = percentiles_of(trips, "travel_min", [0.25, 0.75], weight="count")
+    q1, q3 = percentiles_of(trips, "travel_min", [0.25, 0.75])
     limit = F.lit(None if q1 is None else q3 + 1.5 * (q3 - q1)).cast("double")
     is_outlier = F.col("travel_min") - limit > _OUTLIER_TOLERANCE_MIN
     by_code = summarize(
         trips,
         ["municipality_code"],
-        weight="count",
-        calls=F.sum("count"),
+        calls=F.count("*"),
         median_travel_min=median("travel_min"),
         max_travel_min=F.max("travel_min"),
-        outliers=F.sum(F.when(is_outlier, F.col("count")).otherwise(0)),
+        outliers=F.count_if(is_outlier),
     ).where(F.col("calls") >= min_calls)
     return with_municipality_name(by_code, model).withColumns(
         {

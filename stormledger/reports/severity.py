@@ -111,8 +111,7 @@ def largest_critical_interruptions(
 
 def infrastructure_ranking(spark: SparkSession, folder: str, *, years: Years = None) -> DataFrame:
     """Substations, feeders and their pairs, ranked by severe impact, for planning maintenance."""
-    staged = open_model(spark, folder).staged_interruptions
-    return rank_assets(of_years(staged, years), ASSET_LEVELS)
+    return rank_assets(_classified(open_model(spark, folder), years), ASSET_LEVELS)
 
 
 def classify(interruptions: DataFrame, weight: str | None = None) -> DataFrame:
@@ -131,11 +130,11 @@ def classify(interruptions: DataFrame, weight: str | None = None) -> DataFrame:
     return cleaned.withColumn("severity", label_at(mildest_first, reversed(SEVERITIES)))
 
 
-def rank_assets(interruptions: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+def rank_assets(classified: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rank assets by severe impact. ``levels`` names each ranking and the columns it groups by."""
     assets = list(dict.fromkeys(column for columns in levels.values() for column in columns))
-    sizes = materialize_if_large(
-        interruptions.groupBy(*assets, "consumers")
+    counted = (
+        classified.groupBy(*assets, "consumers", "severity")
         .count()
         .withColumns({asset: strip_to_null(asset) for asset in assets})
     )
@@ -147,8 +146,7 @@ def rank_assets(interruptions: DataFrame, levels: Mapping[str, Sequence[str]]) -
         }
         for level, columns in levels.items()
     ]
-    classified = classify(sizes, weight="count")
-    grouped = spread_to_rows(classified, ["consumers", "severity", "count"], groupings)
+    grouped = spread_to_rows(counted, ["consumers", "severity", "count"], groupings)
     impact = _impact(times=F.col("count"))
     summary = summarize(
         grouped.where(F.col("is_known")),

@@ -17,8 +17,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site costs several calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Nothing here adds classes to a session, and looking for them slows down all generated code.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

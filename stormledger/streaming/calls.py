@@ -9,9 +9,13 @@ from stormledger.model import facts
 from stormledger.operators.picking import first_per_key
 from stormledger.reports.calls import count_by_hour
 from stormledger.sources.outage_files import CALLS
-from stormledger.streaming.runner import Pace, StreamJob
+from stormledger.streaming.runner import Pace, StreamJob, stream_table
+from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import BY_YEAR, STAGING_CALLS, TIME, Table
 
+_FIRST_CALLS_STREAM = "first_calls"
+_CALL_LOAD_STREAM = "hourly_call_load"
+
 FIRST_CALL = Table(
     "first_call",
     {
@@ -38,14 +42,14 @@ def stream_first_calls(
 
     An earlier call replaces the stored one however late it arrives.
     """
-    job = StreamJob("first_calls", spark, folder, warehouse_folder, pace)
+    job = StreamJob(_FIRST_CALLS_STREAM, spark, folder, warehouse_folder, pace)
     stored = job.table(FIRST_CALL)
 
     def store(calls: DataFrame, batch_id: int) -> None:
         stored.merge(facts.first_calls(calls), batch_id, _combine_first_calls)
 
     job.run(job.staged(CALLS).select(*facts.CALL_INPUTS), store)
-    return stored.read()
+    return stored_first_calls(job.warehouse)
 
 
 def stream_hourly_call_load(
@@ -55,10 +59,19 @@ def stream_hourly_call_load(
 
     A late call counts in the hour in which it started.
     """
-    job = StreamJob("hourly_call_load", spark, folder, warehouse_folder, pace)
-    stored = job.table(HOURLY_CALL_LOAD)
-    job.run(count_by_hour(job.staged(CALLS)), stored.upsert)
-    return stored.read()
+    job = StreamJob(_CALL_LOAD_STREAM, spark, folder, warehouse_folder, pace)
+    job.run(count_by_hour(job.staged(CALLS)), job.table(HOURLY_CALL_LOAD).upsert)
+    return stored_hourly_call_load(job.warehouse)
+
+
+def stored_first_calls(warehouse: Warehouse) -> DataFrame:
+    """What ``stream_first_calls`` has stored so far."""
+    return stream_table(warehouse, _FIRST_CALLS_STREAM, FIRST_CALL).read()
+
+
+def stored_hourly_call_load(warehouse: Warehouse) -> DataFrame:
+    """What ``stream_hourly_call_load`` has stored so far."""
+    return stream_table(warehouse, _CALL_LOAD_STREAM, HOURLY_CALL_LOAD).read()
 
 
 def _combine_first_calls(candidates: DataFrame) -> DataFrame:

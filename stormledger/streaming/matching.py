@@ -11,11 +11,14 @@ from stormledger.model import facts
 from stormledger.operators.frames import union_all
 from stormledger.session import cached
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
-from stormledger.streaming.runner import Pace, StreamJob
+from stormledger.streaming.runner import Pace, StreamJob, stream_table
 from stormledger.streaming.upserts import UpsertTable
 from stormledger.study import of_years, years_in
+from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import BY_YEAR, INTERRUPTION_COLUMNS, Table
 
+_STREAM = "interruption_matching"
+
 LINKED_INTERRUPTION = Table(
     "interruption", INTERRUPTION_COLUMNS, keys=(("order_no", "file_year"),), partitions=BY_YEAR
 )
@@ -37,7 +40,7 @@ def stream_interruption_matching(
     arrives. A join of the two streams could do neither: it holds unmatched rows back until a
     watermark passes, and then gives them up for good.
     """
-    job = StreamJob("interruption_matching", spark, folder, warehouse_folder, pace)
+    job = StreamJob(_STREAM, spark, folder, warehouse_folder, pace)
     calls = job.staged(CALLS).select(*facts.OCCURRENCE_NUMBER)
     interruptions = facts.numbered_interruptions(job.staged(INTERRUPTIONS)).select(
         "occurrence_no", *facts.INTERRUPTION_INPUTS
@@ -46,7 +49,12 @@ def stream_interruption_matching(
     arrivals = interruptions.unionByName(calls, allowMissingColumns=True)
     linked = job.table(LINKED_INTERRUPTION)
     job.run(arrivals, partial(_link_batch, linked, job.table(CALLED_NUMBER)))
-    return linked.read()
+    return stored_interruptions(job.warehouse)
+
+
+def stored_interruptions(warehouse: Warehouse) -> DataFrame:
+    """What ``stream_interruption_matching`` has stored so far."""
+    return stream_table(warehouse, _STREAM, LINKED_INTERRUPTION).read()
 
 
 def _link_batch(linked: UpsertTable, called: UpsertTable, batch: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.session import default_settings
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import Dataset
+from stormledger.storage.files import SharedPath
 from stormledger.streaming.upserts import UpsertTable
 from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import Table
@@ -35,6 +36,11 @@ class Pace:
     interval: str | None = None
 
 
+def stream_table(warehouse: Warehouse, stream: str, table: Table) -> UpsertTable:
+    """One of the tables of a named stream. It may be read while the stream runs."""
+    return UpsertTable(warehouse.spark, _folder_of(warehouse, stream), table)
+
+
 class StreamJob:
     """One named stream from a folder of deliveries into a warehouse.
 
@@ -45,10 +51,9 @@ class StreamJob:
         self, name: str, spark: SparkSession, folder: str, warehouse_folder: str | None, pace: Pace
     ) -> None:
         self.deliveries = Deliveries(spark, folder)
-        self._spark = spark
+        self.warehouse = Warehouse.create(spark, warehouse_folder, self.deliveries.study)
+        self._name = name
         self._pace = pace
-        warehouse = Warehouse.create(spark, warehouse_folder, self.deliveries.study)
-        self._folder = warehouse.folder / "streams" / name
 
     def raw(self, name: str) -> DataFrame:
         """A raw table as a stream."""
@@ -60,22 +65,27 @@ class StreamJob:
 
     def table(self, table: Table) -> UpsertTable:
         """One of the tables that this stream keeps."""
-        return UpsertTable(self._spark, self._folder, table)
+        return stream_table(self.warehouse, self._name, table)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch's new or changed rows and its id to ``store``, until the stream ends."""
+        checkpoint = _folder_of(self.warehouse, self._name) / "_checkpoint"
         writer = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", str(self._folder / "_checkpoint"))
+            .option("checkpointLocation", str(checkpoint))
             .foreachBatch(store)
         )
         if self._pace.interval:
             writer = writer.trigger(processingTime=self._pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with default_settings(self._spark, _STATE_ON_DISK):
+        with default_settings(self.warehouse.spark, _STATE_ON_DISK):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _folder_of(warehouse: Warehouse, stream: str) -> SharedPath:
+    return warehouse.folder / "streams" / stream

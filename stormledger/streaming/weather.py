@@ -11,10 +11,12 @@ from stormledger.model import weather
 from stormledger.session import run_together
 from stormledger.sources import station_files
 from stormledger.sources.station_files import FILE_KEY
-from stormledger.streaming.runner import Pace, StreamJob
+from stormledger.streaming.runner import Pace, StreamJob, stream_table
 from stormledger.streaming.upserts import UpsertTable
+from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import BY_YEAR, DAILY_MEASURES, DAILY_WEATHER, Table
 
+_STREAM = "daily_weather"
 _FILE = {"file_name": "string", "file_year": "int"}
 
 HEAD_LINE = Table(
@@ -46,7 +48,7 @@ def stream_daily_weather(
     therefore keeps each file's first lines and its measurements per day. From these two, each
     batch derives the station-days of the dates that it touched and upserts those that changed.
     """
-    job = StreamJob("daily_weather", spark, folder, warehouse_folder, pace)
+    job = StreamJob(_STREAM, spark, folder, warehouse_folder, pace)
     study = job.deliveries.study
     heads, file_days, days = map(job.table, (HEAD_LINE, FILE_DAY, STATION_DAY))
     combine = partial(weather.combine_days, keys=FILE_KEY)
@@ -69,7 +71,12 @@ def stream_daily_weather(
         days.upsert(_changed_days(before, after), batch_id)
 
     job.run(job.raw("station_lines"), store)
-    return _current(days.read())
+    return stored_daily_weather(job.warehouse)
+
+
+def stored_daily_weather(warehouse: Warehouse) -> DataFrame:
+    """What ``stream_daily_weather`` has stored so far."""
+    return _current(stream_table(warehouse, _STREAM, STATION_DAY).read())
 
 
 def _touched_dates(heads: UpsertTable, file_days: UpsertTable, batch_id: int) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.errors import StudyError
 from stormledger.functions.columns import ColumnOrName, to_column
 
 # A choice of yearly files; None stands for all of them.
@@ -32,6 +33,10 @@ class Study:
     utc_offset_hours: int = -3
     reach_km: float = 50.0
 
+    def __post_init__(self) -> None:
+        if self.last_day < self.first_day:
+            raise StudyError(f"the study ends on {self.last_day}, before it begins")
+
     @property
     def days(self) -> int:
         """Length of the period, both ends included."""
@@ -66,10 +71,13 @@ class Study:
     @classmethod
     def from_json(cls, text: str) -> Study:
         """Read a study; settings that the text leaves out keep their defaults."""
-        settings = json.loads(text)
-        for name in {"first_day", "last_day"} & settings.keys():
-            settings[name] = date.fromisoformat(settings[name])
-        return cls(**settings)
+        try:
+            settings = dict(json.loads(text))
+            for name in {"first_day", "last_day"} & settings.keys():
+                settings[name] = date.fromisoformat(settings[name])
+            return cls(**settings)
+        except (TypeError, ValueError) as error:
+            raise StudyError(f"the study cannot be read: {error}") from error
 
 
 def of_years(rows: DataFrame, years: Years) -> DataFrame:

@@ -27,13 +27,13 @@ def _connection(folder: str) -> duckdb.DuckDBPyConnection:
 
 def defined_rows(folder: str, name: str) -> list[dict]:
     """The rows of a definition, by column name."""
-    result = _connection(folder).sql(definition(name))
+    result = _connection(folder).cursor().sql(definition(name))
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     """The result has the statement's columns, types and rows."""
-    expected = _connection(folder).sql(statement)
+    expected = _connection(folder).cursor().sql(statement)
     types = (str(kind).lower() for kind in expected.types)
     assert actual.dtypes == [
         (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)

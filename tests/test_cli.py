@@ -57,6 +57,15 @@ def test_a_report_takes_its_options(spark, messy, messy_warehouse, tmp_path):
     assert sizes(pq.read_table(output).to_pylist()) == {n: all_years[n] for n in (2021, 2025)}
 
 
+def test_a_result_is_shown_in_the_order_asked_for(spark, messy, messy_warehouse, capsys):
+    report = ["report", messy_warehouse, "interruptions_by_hour"]
+    assert main([*report, "--sort", "interruptions:desc", "--rows", "1"]) == 0
+    hours = defined_rows(messy, "interruptions_by_hour")
+    busiest = max(hours, key=lambda row: row["interruptions"])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert f"|{busiest['hour_no']}|{busiest['interruptions']}|" in shown
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

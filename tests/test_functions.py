@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stormledger.errors import StudyError
 from stormledger.functions import causes, geo, numbers, text, times
 from stormledger.study import Study
 from tests.support.rows import frame
@@ -103,3 +104,11 @@ def test_a_study_knows_its_complete_years_and_survives_json():
     other = Study(utility="BAHIA", state="BA", last_day=date(2024, 12, 31))
     assert other.last_complete_year == 2024
     assert Study.from_json(other.to_json()) == other
+
+
+@pytest.mark.parametrize(
+    "settings", ["", '{"county": "PE"}', '{"last_day": "June"}', '{"last_day": "2020-12-31"}']
+)
+def test_a_faulty_study_is_refused(settings):
+    with pytest.raises(StudyError):
+        Study.from_json(settings)
