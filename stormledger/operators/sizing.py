@@ -17,7 +17,7 @@ SMALL_INPUT_BYTES = "spark.stormledger.smallInputBytes"
 HOT_KEY_ROWS = "spark.stormledger.hotKeyRows"
 DEFAULTS = {SMALL_INPUT_BYTES: 8 * 1024 * 1024, HOT_KEY_ROWS: 50_000}
 
-# Any key beyond these holds less than this part of all rows, and is simply treated as usual.
+# A key that is not among the n hottest holds under 1/n of all rows, so it needs no special care.
 MAX_HOT_KEYS = 5_000
 # How many rows of a key that is just hot the sample is expected to have.
 _SAMPLE_HITS = 50

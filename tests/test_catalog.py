@@ -18,6 +18,7 @@ def test_no_report_is_missing(package_name):
         name
         for module in pkgutil.iter_modules(package.__path__, f"{package_name}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if function.__module__ == module.name
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
     assert reports and reports <= read_only_queries().keys()
