@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -46,5 +46,10 @@ def first_true(conditions: Sequence[Column]) -> Column:
 
 
 def label_at(position: ColumnOrName, labels: Iterable[str | int]) -> Column:
-    """The label at a position counted from 1."""
-    return F.element_at(F.lit(list(labels)), to_column(position).cast("int"))
+    """The label at a position counted from 1; null for a null position."""
+    return F.get(F.lit(list(labels)), to_column(position).cast("int") - 1)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where a lambda uses it again and again."""
+    return F.transform(F.array(value), body)[0]

@@ -45,13 +45,33 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of many ``rows`` to a ``lookup`` with few rows per key.
 
+    This is ``join_skewed``, except that for small files, where its checks would cost more than
+    the join, hot keys are left to Spark's adaptive execution.
+    """
+    if is_small(rows):
+        return (join_null_safe if null_safe else DataFrame.join)(rows, lookup, list(keys), how)
+    return join_skewed(
+        rows, lookup, keys, how, spread_by=spread_by, probe=probe, null_safe=null_safe
+    )
+
+
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: ColumnOrName,
+    probe: DataFrame | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join that never gathers a hot key of ``rows`` in one task.
+
     A lookup that proves small is broadcast. Otherwise the rows of a hot key are salted by
     ``spread_by`` and its lookup rows are repeated for each salt, while other keys join as usual.
     ``probe`` is a frame with roughly the keys of ``rows`` that is cheaper to sample.
     """
     join = join_null_safe if null_safe else DataFrame.join
-    if is_small(rows):
-        return join(rows, lookup, list(keys), how)
     if has_few_rows(lookup, MAX_BROADCAST_ROWS):
         return join(rows, F.broadcast(lookup), list(keys), how)
     is_hot = hot_key_condition(rows if probe is None else probe, keys)

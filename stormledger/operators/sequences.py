@@ -58,6 +58,27 @@ def with_previous(
     return _lag_across_ranges(ranges, keys, order, value, name).select(*rows.columns, name)
 
 
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: ColumnOrName, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the key's earlier rows, however many rows the key has."""
+    ranges = in_ranges(rows, keys, order).withColumn("_step", to_column(value))
+    in_earlier_ranges = F.sum("_step").over(earlier_rows(keys, ["_range"]))
+    carried = (
+        ranges.groupBy(*keys, "_range")
+        .agg(F.sum("_step").alias("_step"))
+        .withColumn("_step", in_earlier_ranges)
+    )
+    # What is carried into a range has no position, so it comes before the range's own rows.
+    total = F.sum("_step").over(earlier_rows([*keys, "_range"], ["_position"]))
+    return (
+        ranges.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, F.zeroifnull(total))
+        .where(F.col("_position").isNotNull())
+        .select(*rows.columns, name)
+    )
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge each key's spans that overlap or touch, directly or through others, into episodes.
 

@@ -23,6 +23,8 @@ MAX_HOT_KEYS = 5_000
 _SAMPLE_HITS = 50
 # A source with less than this for each core may well have fewer row groups than there are cores.
 _BYTES_PER_BUSY_CORE = 16 * 1024 * 1024
+# The steps of a logical plan that neither shuffle rows nor hand batches of them to Python.
+_SCAN_STEPS = {"LogicalRelation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -43,15 +45,15 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def size_up(rows: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """The rows, stored if they come from large inputs, and whether one task can take them all.
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows for several passes: stored, unless they are a scan that is as cheap to repeat."""
+    return rows if _is_plain_scan(rows) else materialize(rows)
 
-    It can if the inputs are small, or if the stored rows are small and no more than ``limit``.
-    """
-    if is_small(rows):
-        return rows, True
-    stored = materialize(rows)
-    return stored, has_few_rows(stored, limit)
+
+def size_up(rows: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+    """The rows, cheap to read again, and whether they are small and no more than ``limit``."""
+    rows = rereadable(rows)
+    return rows, has_few_rows(rows, limit)
 
 
 def fill_idle_cores(rows: DataFrame, *spread_by: ColumnOrName) -> DataFrame:
@@ -94,5 +96,16 @@ def _largest_source_bytes(rows: DataFrame) -> int:
     return largest
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    pending = [rows._jdf.queryExecution().analyzed()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() not in _SCAN_STEPS:
+            return False
+        children = step.children()
+        pending += [children.apply(place) for place in range(children.size())]
+    return True
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -22,6 +22,12 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know Spark's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from stormledger.definitions import definition
-from stormledger.sources.deliveries import SCHEMAS
 from tests.support.rows import assert_same_rows
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -18,10 +17,9 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 @cache
 def _connection(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

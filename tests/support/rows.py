@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A frame of the rows, made without Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
