@@ -32,6 +32,7 @@ SAMPLE_ROWS_PER_PIVOT = 8
 
 _PIVOT_ROUNDS = 4
 _MIN_GROUPS = 4
+_TARGETS_PER_LANE = 16
 _MAX_MATRIX_CELLS = 1 << 21
 # Far more than the rounding error of a distance on the unit sphere.
 _SLACK = 1e-6
@@ -44,6 +45,10 @@ class _Layout(NamedTuple):
     counts: np.ndarray
     width: int
 
+    @property
+    def stretches(self) -> int:
+        return math.ceil(self.counts.sum() / self.width)
+
     def stretch_of_row(self) -> Column:
         place = F.pmod(F.xxhash64("id"), _of_cell(self.counts))
         return F.floor((_of_cell(self.starts) + place) / self.width)
@@ -128,14 +133,24 @@ def replicate(
             "block", F.explode(blocks.stretches_of_cell())
         )
     )
-    needed = (
-        data.withColumn("block", blocks.stretch_of_row())
-        .join(rings, ["cell", "block"])
-        .where(F.col("distance").between(F.col("inner"), F.col("outer")))
+    data = data.withColumn("block", blocks.stretch_of_row())
+    needed = _fan_out(data, rings, ["cell", "block"], "group", groups.stretches).where(
+        F.col("distance").between(F.col("inner"), F.col("outer"))
     )
-    visits = rings.select(F.col("group").alias("group"), F.col("block").alias("block")).distinct()
+    visits = rings.select("group", "block").toDF("group", "block").distinct()
+    visitors = _fan_out(queries, visits, ["group"], "block", blocks.stretches)
     columns = ["group", "block", "id", "vector"]
-    return queries.join(visits, "group").select(columns), needed.select(columns)
+    return visitors.select(columns), needed.select(columns)
+
+
+def _fan_out(
+    rows: DataFrame, targets: DataFrame, keys: list[str], target: str, target_count: int
+) -> DataFrame:
+    """Join rows to their many targets in lanes, which bounds the copies that one key makes."""
+    last_lane = F.lit((target_count - 1) // _TARGETS_PER_LANE).cast("bigint")
+    in_all_lanes = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    in_own_lane = targets.withColumn("lane", F.floor(F.col(target) / _TARGETS_PER_LANE))
+    return in_all_lanes.join(in_own_lane, [*keys, "lane"])
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
