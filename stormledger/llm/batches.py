@@ -35,11 +35,11 @@ def changes(values: np.ndarray) -> np.ndarray:
     return marks
 
 
-def word_windows(text: bytes) -> Iterator[list[bytes]]:
-    """All words of a text, parted by ASCII white space, about a megabyte of them at a time."""
+def windows(text: bytes) -> Iterator[bytes]:
+    """The whole text, about a megabyte at a time, cut only at ASCII white space."""
     start = 0
     while start < len(text):
         gap = _WHITE_SPACE.search(text, start + _WINDOW_BYTES)
         stop = gap.start() if gap else len(text)
-        yield text[start:stop].split()
+        yield text[start:stop]
         start = stop

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.batches import word_windows
+from stormledger.llm.batches import windows
 from stormledger.operators.sizing import fill_idle_cores
 from stormledger.operators.statistics import percentiles_of
 from stormledger.storage.scratch import materialize
@@ -228,13 +228,17 @@ def _feature_matrix(texts: pa.Array) -> np.ndarray:
 
 
 def _features(text: bytes) -> list[float]:
-    """All lie roughly between 0 and 1, so one penalty suits all weights."""
-    words = repeated = doubled = 0
-    for window in word_windows(text):
-        words += len(window)
-        repeated += len(window) - len(set(window))
-        doubled += sum(map(operator.eq, window, window[1:]))
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    """All lie roughly between 0 and 1, so one penalty suits all weights.
+
+    Every word is looked at, and counts as repeated if it occurs earlier in the same window.
+    """
+    counts, words, repeated, doubled = np.zeros(256, np.int64), 0, 0, 0
+    for window in windows(text):
+        counts += np.bincount(np.frombuffer(window, np.uint8), minlength=256)
+        in_window = window.split()
+        words += len(in_window)
+        repeated += len(in_window) - len(set(in_window))
+        doubled += sum(map(operator.eq, in_window, in_window[1:]))
     letters = len(text) - counts[ord(" ")]
     lines = list(filter(None, map(bytes.strip, text.splitlines())))
     return [

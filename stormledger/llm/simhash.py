@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.batches import word_windows
+from stormledger.llm.batches import windows
 from stormledger.llm.hashing import XXH64_SEED
 from stormledger.operators.components import connected_components
 from stormledger.operators.joins import join_skewed, telling_copies_apart
@@ -146,8 +146,8 @@ def link_fingerprints(
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     votes, shingles, carried = np.zeros(BITS, np.int64), 0, []
-    for window in word_windows(text.lower()):
-        words = carried + window
+    for window in windows(text):
+        words = carried + window.lower().split()
         joined = map(b" ".join, zip(*(words[place:] for place in range(shingle_words))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(XXH64_SEED)), "<u8")
         bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
