@@ -4,17 +4,18 @@
     Nothing but little-endian token ids. The shards in turn hold the documents in key order.
 ``index/<part>-<attempt>.mph``
     The pilots of a minimal perfect hash over one part of the keys, then one ``SLOT`` per key.
+``ids/files`` and ``index/files``
+    One ``FILE_ENTRY`` for each shard or part, so that a reader need fetch only those it uses.
 ``manifest.json``
-    The width of the ids and the list of shards and parts. It is written last.
+    The width of the ids and the numbers of shards and parts. It is written last.
 
-Every task attempt writes under a name of its own, and the manifest names only the attempts that
-Spark accepted. What a lost executor leaves behind is thus never read.
+Every task attempt writes under a name of its own, and the entries name only the attempts that Spark
+accepted. What a lost executor leaves behind is thus never read.
 """
 
 from __future__ import annotations
 
 import json
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,34 @@ from stormledger.llm.hashing import digest_of
 from stormledger.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 
 MANIFEST = "manifest.json"
+IDS, INDEX = "ids", "index"
+# A file's number of ids or keys, which is 0 if there is no file, and that of all files before it.
+FILE_ENTRY = np.dtype([("attempt", "<i8"), ("size", "<i8"), ("start", "<i8")])
 # The fingerprint is the low half of the key's digest. Offset and length count ids.
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
 
 
+def file_name(kind: str, number: int, attempt: int) -> str:
+    """The name of a shard or of an index part."""
+    return f"{kind}/{number:06d}-{attempt}.{'ids' if kind == IDS else 'mph'}"
+
+
 def create_file(uri: str, name: str) -> pa.NativeFile:
     """Open a new file of the store at ``uri`` for writing."""
     file_system, root = FileSystem.from_uri(uri)
     return file_system.open_output_stream(f"{root}/{name}", compression=None)
 
 
+def write_entries(uri: str, kind: str, files: pa.Table, count: int) -> None:
+    """List ``count`` shards or parts, from each file's ``number``, ``attempt`` and ``size``."""
+    entries = np.zeros(count, FILE_ENTRY)
+    for name in ("attempt", "size"):
+        entries[name][files["number"].to_numpy()] = files[name].to_numpy()
+    entries["start"] = np.cumsum(entries["size"]) - entries["size"]
+    with create_file(uri, f"{kind}/files") as file:
+        file.write(entries.tobytes())
+
+
 def index_bytes(digests: np.ndarray, places: pa.Table) -> bytes:
     """The index file for distinct digests and their ``shard``, ``offset`` and ``n_tokens``."""
     keys = len(digests)
@@ -55,24 +74,28 @@ class TokenFiles:
         with self._open(MANIFEST) as file:
             manifest = json.loads(file.read())
         self._id_type = np.dtype(manifest["id_type"])
-        self._shards: list[dict[str, Any] | None] = manifest["shards"]
-        self._parts: list[dict[str, Any] | None] = manifest["index"]
-        sizes = [shard["n_tokens"] if shard else 0 for shard in self._shards]
-        self._shard_starts = np.cumsum([0, *sizes])
+        self._shard_count, self._part_count = manifest["shards"], manifest["index_parts"]
+        self._entries: dict[tuple[str, int], np.void] = {}
+
+    def shard_names(self) -> list[str]:
+        """The files that, end to end, hold all ids in key order."""
+        with self._open(f"{IDS}/files") as file:
+            entries = np.frombuffer(file.read(), FILE_ENTRY, self._shard_count)
+        return [file_name(IDS, n, entries["attempt"][n]) for n in np.flatnonzero(entries["size"])]
 
     def get(self, key: int | str) -> np.ndarray | None:
-        """The ids of one document, or None, in three reads: a pilot, a slot and the ids."""
+        """The ids of one document, or None. It reads a pilot, a slot, the ids and two entries."""
         digests = digest_of(key)
-        found, slots = self.locate(int(digests.view(np.int64)[0, 0]) % len(self._parts), digests)
+        found, slots = self.locate(int(digests.view(np.int64)[0, 0]) % self._part_count, digests)
         return self.read(slots["shard"], slots["offset"], slots["n_tokens"]) if found[0] else None
 
     def locate(self, part: int, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the digests of one index part are stored, and the slots of those."""
-        if self._parts[part] is None:
+        attempt, keys, _ = self._entry(INDEX, part).item()
+        if not keys:
             return np.zeros(len(digests), bool), np.zeros(0, SLOT)
-        keys = self._parts[part]["keys"]
         slots_at = bucket_count(keys) * PILOT.itemsize
-        with self._open(self._parts[part]["file"]) as file:
+        with self._open(file_name(INDEX, part, attempt)) as file:
             pilots = _read_items(file, 0, PILOT, buckets_of(digests, keys))
             slots = _read_items(file, slots_at, SLOT, slots_of(digests, pilots, keys))
         found = slots["fingerprint"] == digests[:, 1]
@@ -80,20 +103,29 @@ class TokenFiles:
 
     def starts(self, shards: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How many ids of the whole store lie before each of these places."""
-        return self._shard_starts[shards] + offsets
+        distinct, places = np.unique(shards, return_inverse=True)
+        return np.array([self._entry(IDS, each)["start"] for each in distinct])[places] + offsets
 
     def read(self, shards: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The ids of the documents at these places, end to end. Neighbours share one read."""
         width = self._id_type.itemsize
         content = []
         for of_shard in runs(changes(shards)):
+            shard = shards[of_shard.start]
             starts, ends = offsets[of_shard], offsets[of_shard] + lengths[of_shard]
-            with self._open(self._shards[shards[of_shard.start]]["file"]) as file:
+            with self._open(file_name(IDS, shard, self._entry(IDS, shard)["attempt"])) as file:
                 for adjacent in runs(np.r_[True, starts[1:] != ends[:-1]]):
                     start, end = starts[adjacent][0], ends[adjacent][-1]
                     content.append(_read_exactly(file, start * width, (end - start) * width))
         return np.frombuffer(b"".join(content), self._id_type)
 
+    def _entry(self, kind: str, number: int) -> np.void:
+        if (kind, number) not in self._entries:
+            with self._open(f"{kind}/files") as file:
+                entries = _read_items(file, 0, FILE_ENTRY, np.array([number], np.int64))
+            self._entries[kind, number] = entries[0]
+        return self._entries[kind, number]
+
     def _open(self, name: str) -> pa.NativeFile:
         return self._file_system.open_input_file(f"{self._root}/{name}")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from itertools import chain
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,16 @@ from tokenizers import Tokenizer
 
 from stormledger.llm.batches import changes, portions, runs
 from stormledger.llm.hashing import digest, digest_matrix
-from stormledger.llm.token_files import MANIFEST, TokenFiles, create_file, index_bytes
+from stormledger.llm.token_files import (
+    IDS,
+    INDEX,
+    MANIFEST,
+    TokenFiles,
+    create_file,
+    file_name,
+    index_bytes,
+    write_entries,
+)
 from stormledger.llm.tokens import Encoder, encodable, share_tokenizer
 from stormledger.storage.files import SharedPath
 
@@ -59,25 +67,25 @@ def write_token_store(
     tokenizer = share_tokenizer(spark, tokenizer_path)
     highest_id = max(end_id, *Tokenizer.from_str(tokenizer.value).get_vocab().values())
     id_type = "<u2" if highest_id < 2**16 else "<u4"
-    for name in ("ids", "index"):
+    for name in (IDS, INDEX):
         (root / name).make_folder()
 
     texts = docs.select(F.col(key_column).alias("key"), F.col(text_column).alias("text"))
     written = _write_shards(texts, root.uri, tokenizer, id_type, end_id)
     written.write.parquet(str(root / "keys"))
     places = spark.read.schema(written.schema).parquet(str(root / "keys"))
-    shards = _by_number(
-        places.groupBy(F.col("shard").alias("number"), "file").agg(
-            F.count("*").alias("documents"), F.sum("n_tokens").alias("n_tokens")
-        )
-    )
-    part_count = sum(each["documents"] for each in shards.values()) // keys_per_index_part + 1
-    parts = _by_number(_write_index(places, root.uri, part_count))
+    part_count = places.count() // keys_per_index_part + 1
+    # As in Spark's own commit, the application learns of each written file and of nothing more.
+    by_shard = places.groupBy(F.col("shard").alias("number"), "attempt")
+    shards = by_shard.agg(F.sum("n_tokens").alias("size")).toArrow()
+    shard_count = int(shards["number"].to_numpy().max(initial=-1)) + 1
+    write_entries(root.uri, IDS, shards, shard_count)
+    write_entries(root.uri, INDEX, _write_index(places, root.uri, part_count).toArrow(), part_count)
     manifest = {
         "id_type": id_type,
         "end_id": end_id,
-        "shards": [shards.get(number) for number in range(max(shards, default=-1) + 1)],
-        "index": [parts.get(number) for number in range(part_count)],
+        "shards": shard_count,
+        "index_parts": part_count,
     }
     (root / MANIFEST).create_text(json.dumps(manifest))
 
@@ -97,7 +105,7 @@ def look_up_tokens(
     keys give no row; an unknown one passes for a stored one with a chance of 2 to the -64.
     """
     root = SharedPath(keys.sparkSession, folder)
-    uri, part_count = root.uri, len(json.loads((root / MANIFEST).read_text())["index"])
+    uri, part_count = root.uri, json.loads((root / MANIFEST).read_text())["index_parts"]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = TokenFiles(uri)
@@ -132,15 +140,14 @@ def look_up_tokens(
 def _write_shards(
     texts: DataFrame, uri: str, tokenizer: Broadcast[str], id_type: str, end_id: int
 ) -> DataFrame:
-    """Write one shard per range of keys, and tell the ``file`` and place of every row."""
+    """Write one shard per range of keys, and tell every row's place and writing ``attempt``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
         task, encoder, written = TaskContext.get(), Encoder(tokenizer.value), 0
-        name = f"ids/{task.partitionId():06d}-{task.taskAttemptId()}.ids"
-        with create_file(uri, name) as file:
+        with create_file(uri, file_name(IDS, task.partitionId(), task.taskAttemptId())) as file:
             for batch in chain([first], batches):
                 lengths = [np.zeros(0, np.int32)]
                 for ids in encoder.encode(batch["text"]):
@@ -151,7 +158,7 @@ def _write_shards(
                 yield pa.record_batch(
                     {
                         "key": batch["key"],
-                        "file": pa.repeat(name, len(batch)),
+                        "attempt": np.full(len(batch), task.taskAttemptId(), np.int64),
                         "shard": np.full(len(batch), task.partitionId(), np.int32),
                         "offset": written + np.cumsum(n_tokens) - n_tokens,
                         "n_tokens": n_tokens,
@@ -159,25 +166,27 @@ def _write_shards(
                 )
                 written += int(n_tokens.sum())
 
-    order = [F.asc_nulls_last("key"), F.col("text_hash")]
+    # The input split parts even exact copies, of which there may be very many.
+    ties = {"text_hash": F.xxhash64("text"), "split": F.spark_partition_id()}
+    order = [F.asc_nulls_last("key"), *ties]
+    key_field = texts.select("key").schema.toDDL()
     return (
-        texts.withColumn("text_hash", F.xxhash64("text"))
+        texts.withColumns(ties)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("key", encodable(F.col("text")).alias("text"))
-        .mapInArrow(write, f"{texts.select('key').schema.toDDL()}, file string, {_PLACE_SCHEMA}")
+        .mapInArrow(write, f"{key_field}, attempt bigint, {_PLACE_SCHEMA}")
     )
 
 
 def _write_index(places: DataFrame, uri: str, part_count: int) -> DataFrame:
-    """Write the parts of the index, and tell the ``file`` and the count of ``keys`` of each."""
+    """Write the parts of the index, and tell the ``number``, ``attempt`` and ``size`` of each."""
 
     def write(part: pa.Table) -> pa.Table:
-        number = part["part"][0].as_py()
-        name = f"index/{number:06d}-{TaskContext.get().taskAttemptId()}.mph"
-        with create_file(uri, name) as file:
+        number, attempt = part["part"][0].as_py(), TaskContext.get().taskAttemptId()
+        with create_file(uri, file_name(INDEX, number, attempt)) as file:
             file.write(index_bytes(digest_matrix(part["digest"]), part))
-        return pa.table({"number": [number], "file": [name], "keys": [len(part)]})
+        return pa.table({"number": [number], "attempt": [attempt], "size": [len(part)]})
 
     return (
         places.where(F.col("key").isNotNull())
@@ -186,7 +195,7 @@ def _write_index(places: DataFrame, uri: str, part_count: int) -> DataFrame:
         .withColumns(_index_address(part_count))
         .select("part", "digest", "first.*")
         .groupBy("part")
-        .applyInArrow(write, "number bigint, file string, keys bigint")
+        .applyInArrow(write, "number bigint, attempt bigint, size bigint")
     )
 
 
@@ -200,12 +209,6 @@ def _stretch() -> list[Column]:
     return [F.col("shard"), F.floor(F.col("offset") / _IDS_PER_READ)]
 
 
-def _by_number(files: DataFrame) -> dict[int, dict[str, Any]]:
-    """The manifest's entries, from one row per written file."""
-    entries = [row.asDict() for row in files.collect()]
-    return {entry.pop("number"): entry for entry in entries}
-
-
 def _with_ids(places: pa.RecordBatch, files: TokenFiles, as_bytes: bool) -> pa.RecordBatch:
     shards, offsets, lengths = (places[name].to_numpy() for name in _PLACE)
     values = files.read(shards, offsets, lengths).astype("<i4")

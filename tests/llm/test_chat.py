@@ -42,7 +42,8 @@ def joined(rows) -> dict:
 
 
 def test_three_speakers_by_hand(spark):
-    turns = [(1, 0, "system", "Be brief."), (1, 1, "ana", "Oi 🙂"), (1, 2, "bo", "Hi"), (1, 3, "cy", "?")]
+    said = [("system", "Be brief."), ("ana", "Oi 🙂"), ("bo", "Hi"), ("cy", "?")]
+    turns = [(1, order, *turn) for order, turn in enumerate(said)]
     template = ChatTemplate("S:", "A:", "{name}:", "|", " ")
     views = rotate_perspectives(frame(spark, TURNS, turns), template=template).collect()
     assert {row.assistant: (row.text, row.loss_spans) for row in views} == {

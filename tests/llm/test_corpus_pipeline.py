@@ -28,7 +28,7 @@ def test_every_stage_takes_effect(spark, sample):
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
-        extra = [(10**9 + n, text, None, None, None) for n, text in enumerate(planted.get(name, []))]
+        extra = [(*row, None, None, None) for row in enumerate(planted.get(name, []), 10**9)]
         docs = materialize(stage(spark, docs.union(frame(spark, schema, extra)), sample))
         firsts = docs.where("doc_offset = 0") if name == "best_fit_packing" else docs
         kept[name] = Counter(row.doc_id for row in firsts.select("doc_id").collect())

@@ -47,7 +47,8 @@ def test_an_edit_gives_the_fingerprint_of_the_edited_text(spark, capsys):
     chance = random.Random(0)
 
     def text() -> str | None:
-        return "".join(chance.choices("ab🙂\n", k=chance.randint(0, 12))) or chance.choice(["", None])
+        chars = chance.choices("ab🙂\n", k=chance.randint(0, 12))
+        return "".join(chars) or chance.choice(["", None])
 
     numbers = [None, -1, *range(14)]
     rows = [(n, text(), *chance.choices(numbers, k=2), text(), text()) for n in range(300)]
@@ -68,13 +69,15 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark, shared):
     def text(pair: int, first: int) -> str:
         return "\n".join(f"paragraph {pair} {n}" for n in range(first, first + 40))
 
-    pairs = frame(spark, "a string, b string", [(text(n, 0), text(n, 40 - shared)) for n in range(40)])
+    texts = [(text(n, 0), text(n, 40 - shared)) for n in range(40)]
+    pairs = frame(spark, "a string, b string", texts)
     alike = hashing.likeness(hashing.fingerprint(F.col("a")), hashing.fingerprint(F.col("b")))
     assert pairs.agg(F.avg(alike)).first()[0] == pytest.approx(shared / (80 - shared), abs=0.05)
 
 
 def test_groups_add_up_their_texts(spark):
-    docs = frame(spark, "lanes string, text string", [("x", "a"), ("x", "a"), ("x", "b"), (None, None)])
+    rows = [("x", "a"), ("x", "a"), ("x", "b"), (None, None)]
+    docs = frame(spark, "lanes string, text string", rows)
     assert dict(hashing.fingerprint_groups(docs, ["lanes"]).collect()) == {
         "x": plain_fingerprint("b\na\na"),
         None: plain_fingerprint(""),
@@ -83,4 +86,4 @@ def test_groups_add_up_their_texts(spark):
 
 def test_no_documents(spark):
     assert hashing.track_edits(frame(spark, EDITS)).isEmpty()
-    assert hashing.fingerprint_groups(frame(spark, DOCS), []).collect() == [(plain_fingerprint(""),)]
+    assert hashing.fingerprint_groups(frame(spark, DOCS), []).first()[0] == plain_fingerprint("")

@@ -29,8 +29,11 @@ def checked_sequences(rows, costs) -> list[tuple[int, list[int]]]:
     for pieces in sequences.values():
         fill = sum(each.n_tokens for each in pieces)
         cheapest = min((length for length in sorted(costs) if length >= fill), key=costs.get)
-        assert {(each.sequence_tokens, each.sequence_length) for each in pieces} == {(fill, cheapest)}
-    return sorted((each[0].sequence_length, [p.n_tokens for p in each]) for each in sequences.values())
+        assert {(row.sequence_tokens, row.sequence_length) for row in pieces} == {(fill, cheapest)}
+    return sorted(
+        (pieces[0].sequence_length, [row.n_tokens for row in pieces])
+        for pieces in sequences.values()
+    )
 
 
 def test_by_hand(spark):
@@ -86,7 +89,8 @@ def test_filled_sequences_give_the_documents_back(spark):
 
 def test_the_sample_needs_little_padding(spark, sample):
     rows = packed_sequences(spark, sample).collect()
-    assert {row.doc_id for row in rows} == {doc["doc_id"] for doc in sample_rows(sample, "documents")}
+    docs = sample_rows(sample, "documents")
+    assert {row.doc_id for row in rows} == {doc["doc_id"] for doc in docs}
     lengths = [length for length, _ in checked_sequences(rows, SEQUENCE_COSTS)]
     assert len(set(lengths)) > 2
     assert sum(row.n_tokens for row in rows) > 0.99 * sum(lengths)

@@ -9,7 +9,12 @@ import numpy as np
 import pytest
 
 from stormledger.llm import quality
-from stormledger.llm.quality import fit_to_labels, fit_to_preferences, keep_good_documents, score_quality
+from stormledger.llm.quality import (
+    fit_to_labels,
+    fit_to_preferences,
+    keep_good_documents,
+    score_quality,
+)
 from stormledger.llm.queries import quality_scores
 from tests.llm.support import DOCS, prose, sample_rows, with_clashing_columns
 from tests.support.rows import frame
@@ -19,7 +24,7 @@ LABELS = "doc_id bigint, quality int"
 
 def spoiled(seed: int, share: float) -> str:
     words = prose(random.Random(seed), 200).split(" ")
-    return " ".join(f"{word}###" if n < share * len(words) else word for n, word in enumerate(words))
+    return " ".join(word + "###" * (n < share * len(words)) for n, word in enumerate(words))
 
 
 def test_the_fit_finds_the_weights_behind_noisy_preferences():

@@ -28,7 +28,8 @@ def plain_fingerprint(text: str | None, width: int = 4) -> int:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - width, 0) + 1) if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = [" ".join(words[at : at + width]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     columns = zip(*(f"{each:064b}" for each in hashes))
     return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in columns), 2)
 
@@ -45,7 +46,9 @@ def plain_groups(texts: dict) -> list[tuple]:
     return sorted((key, f"{prints[key]:016x}", leaders[key]) for key in prints)
 
 
-@pytest.mark.parametrize(("distance", "tile_rows"), [(0, 99), (1, 99), (3, 99), (4, 99), (4, 12), (7, 99)])
+@pytest.mark.parametrize(
+    ("distance", "tile_rows"), [(0, 99), (1, 99), (3, 99), (4, 99), (4, 12), (7, 99)]
+)
 def test_no_link_is_lost_and_none_invented(spark, distance, tile_rows):
     chance, prints = random.Random(distance), {0, ALL_BITS}
 
@@ -58,7 +61,8 @@ def test_no_link_is_lost_and_none_invented(spark, distance, tile_rows):
         prints |= {start ^ ALL_BITS, start ^ ALL_BITS ^ (1 << place % 64)}
     prints |= {flipped(12345, chance.randint(1, 5)) for _ in range(80)}
     signed = [each - 2**64 * (each >> 63) for each in prints]
-    near = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(signed, 2)
+    near = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
     found = link_fingerprints(frame(spark, "fingerprint bigint", zip(signed)), distance, tile_rows)
     assert least_reachable(signed, found.collect()) == least_reachable(signed, near)
 
@@ -81,7 +85,8 @@ def test_odd_texts_and_a_hot_group(spark, at_scale):
     base = prose(chance, 600)
     odd = [None, "", " \t\x0b\n", "one", "One two", "ÀB c d", "àb C  d", "a\xa0b c d e", "x " * 50]
     near = [f"{base} {n}" for n in range(30)]
-    texts = dict(enumerate([*odd, *near, *[base] * 60, *(prose(chance, 40) for _ in range(50))], -3))
+    others = [prose(chance, 40) for _ in range(50)]
+    texts = dict(enumerate([*odd, *near, *[base] * 60, *others], -3))
     found = near_duplicate_groups(with_clashing_columns(frame(spark, DOCS, texts.items())))
     assert sorted(found.collect()) == plain_groups(texts)
 

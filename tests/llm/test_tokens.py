@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from pathlib import Path
@@ -41,10 +40,11 @@ def encoder():
 
 
 def encoded(encoder, texts) -> list[list[int]]:
-    return [ids for part in encoder.encode(pa.array(texts, pa.string())) for ids in part.to_pylist()]
+    parts = encoder.encode(pa.array(texts, pa.string()))
+    return [ids for part in parts for ids in part.to_pylist()]
 
 
-@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=6))
 def test_encoding_by_words_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encoded(encoder, texts) == list(map(ids_of, texts))
@@ -83,17 +83,16 @@ def test_odd_rows_make_the_round_trip(spark, ids_of, tmp_path):
         expected[key] = len(stream), [*ids_of(text), 0]
         stream += expected[key][1]
     stream += [*ids_of("twice"), 0, *ids_of("no key"), 0]
-    shards = filter(None, json.loads((folder / "manifest.json").read_text())["shards"])
-    raw = b"".join((folder / shard["file"]).read_bytes() for shard in shards)
+    # Made-up bytes, such as a lost executor might have left behind.
+    (folder / "ids" / "000000-999999.ids").write_bytes(b"\xff" * 10)
+    files = TokenFiles(folder.as_uri())
+    raw = b"".join((folder / name).read_bytes() for name in files.shard_names())
     assert raw == np.array(stream, "<u2").tobytes()
 
-    # What a lost executor might have left behind.
-    (folder / "ids" / "000000-999999.ids").write_bytes(b"\xff" * 10)
     asked = frame(spark, "doc_id bigint", [(key,) for key in [*texts, 1, None, *range(500, 900)]])
     found = look_up_tokens(asked, str(folder)).toArrow().to_pylist()
     assert len(found) == len(expected)
     assert {row["doc_id"]: (row["start"], row["ids"]) for row in found} == expected
-    files = TokenFiles(folder.as_uri())
     assert all(files.get(key).tolist() == ids for key, (_, ids) in expected.items())
     assert all(files.get(key) is None for key in range(500, 900))
 

@@ -57,21 +57,21 @@ def test_many_rules(spark, max_cascade_keys):
     pages = [(n, f"http://{host(1)}{path()}") for n in range(3000)]
     rules = [(chance.choice(["allow", "block"]), host(2), path()) for _ in range(80)]
     listed = [host(3) for _ in range(20)]
-    frames = frame(spark, PAGES, pages), frame(spark, RULES, rules), frame(spark, "host string", zip(listed))
-    judged = judge_urls(*frames, max_cascade_keys=max_cascade_keys)
+    lists = frame(spark, RULES, rules), frame(spark, "host string", zip(listed))
+    judged = judge_urls(frame(spark, PAGES, pages), *lists, max_cascade_keys=max_cascade_keys)
     assert Counter(map(tuple, judged.collect())) == plainly(pages, rules, listed)
 
 
 def test_odd_rows(spark):
-    urls = [
-        *[None, "", "example.org/es/", "://", "x://org", "x://org/", "x://notorg/", "x://a.org?/es/"],
-        *["HTTP://WWW.Example.ORG/es/1#a", "x://É.example.org/en/12?q", "x://example.org/ES/"],
-        *["x://badexample.org/es/", "x://example.org:80/es/", "a?b=x://c.com/de/\n://d.org/"],
-        *["x://a.com./de/", "x://.com/de/", "x://" + "a." * 50_000 + "com/de/" + "b" * 100_000],
-    ]
+    urls = [None, "", "example.org/es/", "://", "x://org", "x://org/", "x://notorg/"]
+    urls += ["x://a.org?/es/", "HTTP://WWW.Example.ORG/es/1#a", "x://É.example.org/en/12?q"]
+    urls += ["x://example.org/ES/", "x://badexample.org/es/", "x://example.org:80/es/"]
+    urls += ["a?b=x://c.com/de/\n://d.org/", "x://a.com./de/", "x://.com/de/"]
+    urls += ["x://" + "a." * 50_000 + "com/de/" + "b" * 100_000]
     rows = [*enumerate(urls), (8, urls[8]), (None, urls[5])]
     pages = with_clashing_columns(frame(spark, PAGES, rows))
-    rules = frame(spark, RULES, [*URL_RULES, URL_RULES[0], ("block", None, "/"), ("block", "", None)])
+    idle_rules = [URL_RULES[0], ("block", None, "/"), ("block", "", None)]
+    rules = frame(spark, RULES, [*URL_RULES, *idle_rules])
     expected = plainly(rows, URL_RULES)
     assert Counter(map(tuple, judge_urls(pages, rules).collect())) == expected
     kept = keep_allowed_pages(pages, rules)
