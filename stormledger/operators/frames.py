@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormledger.functions.columns import ColumnOrName, aliased
-from stormledger.operators.sizing import is_small
-from stormledger.storage.scratch import materialize
+from stormledger.operators.sizing import rereadable
 
 
 def fixed_rows(
@@ -59,10 +58,8 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_grand_total(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over all rows. Only small inputs meet in one task for that."""
-    if is_small(rows):
-        return rows.withColumn(name, F.sum(column).over(Window.partitionBy()))
-    rows = materialize(rows)
+    """Add the sum of ``column`` over all rows, which do not meet in one task for that."""
+    rows = rereadable(rows)
     return rows.withColumn(name, rows.agg(F.sum(column)).scalar())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.operators.joins import join_null_safe
 from stormledger.operators.sequences import MAX_WINDOW_ROWS, Order, earlier_rows, in_ranges
-from stormledger.operators.sizing import size_up
+from stormledger.operators.sizing import rereadable, size_up
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
@@ -33,11 +33,13 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return _rank_by_ranges(rows, keys, order)
 
 
-def mark_top(rows: DataFrame, order: Order, limit: int, name: str, eligible: Column) -> DataFrame:
-    """All rows, with the rank of the first ``limit`` eligible ones and null for the others."""
-    ranked = rank_all(rows, [], [eligible.desc_nulls_last(), *order])
-    rank = F.col("rank_no")
-    return ranked.select(*rows.columns, F.when(eligible & (rank <= limit), rank).alias(name))
+def mark_top(
+    rows: DataFrame, key: str, order: Order, limit: int, name: str, eligible: Column
+) -> DataFrame:
+    """All rows, one per ``key``, with the rank of the first ``limit`` eligible ones, else null."""
+    rows = rereadable(rows)
+    best = top(rows.where(eligible), order, limit).select(key, F.col("rank_no").alias(name))
+    return join_null_safe(rows, F.broadcast(best), [key], "left")
 
 
 def _rank(keys: Sequence[str], order: Order) -> Column:

@@ -1,7 +1,7 @@
 """Grouped summaries with exact percentiles, for groups of any size.
 
 Spark's own exact percentile gathers a group's values in the memory of one task, so it is used only
-on small inputs. On others the wanted values are found by selection:
+on rows that have been counted and are few. On others the wanted values are found by selection:
 
 1. Values are counted in bands. A running sum over a group's bands shows which of them hold the
    wanted positions.
@@ -60,7 +60,7 @@ def summarize(
     """One row per group with the named statistics: percentiles or any of Spark's aggregates.
 
     As in SQL, null keys form groups, a percentile skips nulls, and without keys there is always
-    one row. Values must be finite. Large inputs are stored once, so pass only the needed columns.
+    one row. Values must be finite. Derived rows are stored once, so pass only the needed columns.
     For rows that were counted beforehand, ``weight`` tells percentiles how many each stands for.
     """
     percentiles = {name: each for name, each in statistics.items() if isinstance(each, Percentile)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.causes import is_weather_caused
 from stormledger.model.access import Model
 from stormledger.model.dimensions import has_municipality
+from stormledger.operators.statistics import Percentile, median
 
 # Labels for missing values, as the dashboards show them.
 NOT_STATED = "Não informado"
@@ -32,6 +33,11 @@ def stage_means() -> dict[str, Column]:
     return {f"mean_{minutes}": F.avg(minutes) for minutes in STAGE_MINUTES}
 
 
+def stage_medians() -> dict[str, Percentile]:
+    """The median of each stage's minutes and of ``total_min``, as named statistics."""
+    return {f"median_{minutes}": median(minutes) for minutes in (*STAGE_MINUTES, "total_min")}
+
+
 def slowest_first(minutes: str) -> Column:
     """A descending order in which floating-point noise breaks no tie. Unknown times lead."""
     return F.round(minutes, 4).desc_nulls_first()

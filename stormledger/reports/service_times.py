@@ -23,6 +23,7 @@ from stormledger.reports.common import (
     STAGES,
     settled_occurrences,
     slowest_first,
+    stage_medians,
     total_min,
     with_municipality_name,
     with_network_set,
@@ -107,16 +108,12 @@ def service_time_by_network_set_name(
 ) -> DataFrame:
     """Median service times per set name, which keeps an area whole across a change of its code.
 
-    Counts the occurrences with a known municipality, timed or not.
+    It counts the same timed occurrences as ``service_time_by_network_set``.
     """
     model = open_model(spark, folder)
-    occurrences = _occurrences(model, years, "occurrence_key", "municipality_code", "set_code")
+    timed = _timed_occurrences(model, years, "occurrence_key", "set_code")
     named_sets = join_dimension(
-        occurrences.where(has_municipality()),
-        model.network_sets,
-        ["set_code"],
-        "left",
-        spread_by="occurrence_key",
+        timed, model.network_sets, ["set_code"], "left", spread_by="occurrence_key"
     )
     return _medians_by(named_sets, "set_name").where(F.col("occurrences") >= min_occurrences)
 
@@ -187,7 +184,7 @@ def _medians_by(occurrences: DataFrame, key: str) -> DataFrame:
         occurrences.select(key, *_MINUTES),
         [key],
         occurrences=F.count("*"),
-        **{f"median_{minutes}": median(minutes) for minutes in _MINUTES},
+        **stage_medians(),
         mean_total_min=F.avg("total_min"),
     )
 
@@ -195,4 +192,4 @@ def _medians_by(occurrences: DataFrame, key: str) -> DataFrame:
 def _slowest_marked(occurrences: DataFrame, key: str, limit: int, min_size: int) -> DataFrame:
     order = [slowest_first("median_total_min"), key]
     is_comparable = F.col("occurrences") >= min_size
-    return mark_top(_medians_by(occurrences, key), order, limit, "slow_rank", is_comparable)
+    return mark_top(_medians_by(occurrences, key), key, order, limit, "slow_rank", is_comparable)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.causes import is_weather_caused
 from stormledger.functions.columns import sums
-from stormledger.functions.numbers import exact_mean, rounded_ratio
+from stormledger.functions.numbers import exact_mean, percent, rounded_ratio
 from stormledger.functions.times import month_start
 from stormledger.model.access import Model, open_model
 from stormledger.model.weather import municipality_days
 from stormledger.operators.frames import union_tagged
 from stormledger.operators.ranking import mark_top, top
-from stormledger.operators.sizing import materialize_if_large
+from stormledger.operators.sizing import materialize_if_large, rereadable
 from stormledger.reports.common import (
     MUNICIPALITY_DAY,
     daily_occurrences,
@@ -74,6 +74,40 @@ def weather_on_event_days(spark: SparkSession, folder: str) -> DataFrame:
     return union_tagged("population", populations)
 
 
+def weather_match_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, how many weather-caused occurrences find their day's weather, and why not.
+
+    The municipality may have no linked station, only distant ones, or none that reported.
+    """
+    model = open_model(spark, folder)
+    links, reach_km = rereadable(model.station_links), model.study.reach_km
+    nearest = links.groupBy("municipality_code", F.col("file_year").alias("year_no")).agg(
+        F.min("distance_km").alias("nearest_km")
+    )
+    days = municipality_days(links, model.daily_weather, reach_km)
+    nearest_km, is_matched = F.col("nearest_km"), F.col("rank_no").isNotNull()
+    outcomes = {
+        "no_link": nearest_km.isNull(),
+        "too_far": nearest_km > reach_km,
+        "no_report": (nearest_km <= reach_km) & ~is_matched,
+        "matched": is_matched,
+        "matched_without_rain": is_matched & F.col("rain_mm").isNull(),
+    }
+    counts = (
+        F.sum(F.when(applies, F.col("occurrences")).otherwise(0)).alias(name)
+        for name, applies in outcomes.items()
+    )
+    return (
+        _counted_by_day(_weather_caused(model))
+        .join(days, MUNICIPALITY_DAY, "left")
+        .withColumn("year_no", F.year("local_date"))
+        .join(nearest, ["municipality_code", "year_no"], "left")
+        .groupBy("year_no")
+        .agg(*sums("occurrences"), *counts)
+        .withColumn("match_pct", percent("matched", "occurrences"))
+    )
+
+
 def weather_occurrences_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The occurrences caused by wind, lightning, flooding or vegetation, by month of year."""
     return (
@@ -102,7 +136,8 @@ def weather_share_by_municipality(
         .withColumn("weather_pct", rounded_ratio("weather_occurrences", "occurrences", 1, per=100))
     )
     order = [F.desc("weather_pct"), "municipality_code"]
-    marked = mark_top(shares, order, limit, "share_rank", F.col("occurrences") >= min_occurrences)
+    is_comparable = F.col("occurrences") >= min_occurrences
+    marked = mark_top(shares, "municipality_code", order, limit, "share_rank", is_comparable)
     return with_municipality_name(marked, model)
 
 
@@ -167,12 +202,12 @@ def _weather_caused(model: Model) -> DataFrame:
 def _event_days(model: Model, daily_weather: DataFrame) -> DataFrame:
     """The weather of the municipality-days with weather-caused ``occurrences``."""
     days = municipality_days(model.station_links, daily_weather, model.study.reach_km)
-    return (
-        _weather_caused(model)
-        .groupBy("municipality_code", F.to_date("started_at").alias("local_date"))
-        .agg(F.count("*").alias("occurrences"))
-        .join(days, MUNICIPALITY_DAY)
-    )
+    return _counted_by_day(_weather_caused(model)).join(days, MUNICIPALITY_DAY)
+
+
+def _counted_by_day(occurrences: DataFrame) -> DataFrame:
+    by_day = occurrences.groupBy("municipality_code", F.to_date("started_at").alias("local_date"))
+    return by_day.agg(F.count("*").alias("occurrences"))
 
 
 def _mean_weather(weight: Column) -> list[Column]:
