@@ -44,6 +44,11 @@ class Model(ABC):
     def staged_interruptions(self) -> DataFrame:
         """The utility's interruptions as published, repeats included."""
 
+    @property
+    @abstractmethod
+    def staged_hours(self) -> DataFrame:
+        """The hourly measurements of the accepted weather files, repeats included."""
+
     @property
     @abstractmethod
     def municipalities(self) -> DataFrame:
@@ -107,6 +112,11 @@ class DerivedModel(Model):
     def staged_interruptions(self) -> DataFrame:
         return self._deliveries.staged(INTERRUPTIONS)
 
+    @cached_property
+    def staged_hours(self) -> DataFrame:
+        files = station_files.read_heads(self._station_lines, self.study)
+        return station_files.station_hours(self._station_lines, files, self.study)
+
     @cached_property
     def municipalities(self) -> DataFrame:
         entries = self._deliveries.municipality_list()
@@ -118,7 +128,8 @@ class DerivedModel(Model):
 
     @cached_property
     def network_sets(self) -> DataFrame:
-        return dimensions.network_set_dimension(self.staged_interruptions)
+        sets = dimensions.network_set_dimension(self.staged_interruptions)
+        return sets.select(*tables.NETWORK_SET_COLUMNS)
 
     def interruptions(self, *fields: str) -> DataFrame:
         return facts.distinct_interruptions(self.staged_interruptions, fields)
@@ -172,6 +183,10 @@ class StoredModel(Model):
     def staged_interruptions(self) -> DataFrame:
         return self._warehouse.read(tables.STAGING_INTERRUPTIONS)
 
+    @cached_property
+    def staged_hours(self) -> DataFrame:
+        return self._warehouse.read(tables.STAGING_STATION_HOURS)
+
     @cached_property
     def municipalities(self) -> DataFrame:
         return self._read(OUTAGE, tables.MUNICIPALITY)
@@ -182,7 +197,7 @@ class StoredModel(Model):
 
     @cached_property
     def network_sets(self) -> DataFrame:
-        return self._read(OUTAGE, tables.NETWORK_SET)
+        return self._read(OUTAGE, tables.NETWORK_SET).select(*tables.NETWORK_SET_COLUMNS)
 
     def interruptions(self, *fields: str) -> DataFrame:
         return self._read(OUTAGE, tables.INTERRUPTION).select(*facts.ORDER_NUMBER, *fields)

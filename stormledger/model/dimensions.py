@@ -58,17 +58,30 @@ def cause_dimension(staged_interruptions: DataFrame) -> DataFrame:
     return causes.select(cause_id().alias("cause_id"), *LEVELS)
 
 
-def network_set_dimension(staged_interruptions: DataFrame) -> DataFrame:
-    """One row per set with the name and size of its latest report; an undated one is the latest."""
-    reports = staged_interruptions.where(has_network_set()).withColumns(
-        {"undated": F.col("started_at").isNull(), "total_consumers": F.col("set_consumers")}
+def network_set_dimension(
+    staged_interruptions: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """One row per set with name, size and start of its latest report; an undated one is the latest.
+
+    An ``earlier`` dimension stands for all the reports from which it was built.
+    """
+    reports = staged_interruptions.select(
+        "set_code",
+        "set_name",
+        F.col("set_consumers").alias("total_consumers"),
+        F.col("started_at").alias("latest_start"),
     )
+    if earlier is not None:
+        reports = reports.unionByName(earlier)
     latest = last_per_key(
-        reports, ["set_code"], ["undated", "started_at", "set_name", "total_consumers"]
+        reports.where(has_network_set()).withColumn("undated", F.col("latest_start").isNull()),
+        ["set_code"],
+        ["undated", "latest_start", "set_name", "total_consumers"],
     )
     return with_row(
-        latest.drop("undated", "started_at"),
+        latest.select(*reports.columns),
         set_code=UNKNOWN_CODE,
         set_name=UNKNOWN_NAME,
         total_consumers=None,
+        latest_start=None,
     )

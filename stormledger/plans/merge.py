@@ -2,7 +2,7 @@
 
 Late rows can only change the occurrences whose number they carry. The delivery is first added to
 staging; then these occurrences are derived anew from staging and take the place of their stored
-rows. The facts of years in which the delivery has no rows are not rewritten.
+rows. The dimensions are extended by the delivery, and other years are not rewritten.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.errors import WarehouseError
-from stormledger.model import facts
+from stormledger.model import dimensions, facts
 from stormledger.operators.frames import union_all
 from stormledger.operators.joins import join_lookup
 from stormledger.plans.load_outages import OutageFiles, staging_rows
-from stormledger.plans.rebuild import replace_causes_and_sets
 from stormledger.session import run_together
 from stormledger.sources.outage_files import DATASETS
 from stormledger.storage.scratch import materialize
+from stormledger.study import Years, years_in
 from stormledger.warehouse import tables
 from stormledger.warehouse.constraints import require_constraints
 from stormledger.warehouse.store import MAIN_DELIVERY, Warehouse
@@ -38,12 +38,16 @@ _REPORTED = (
 )
 
 
-def merge_delivery(warehouse: Warehouse, delivery: str, files: OutageFiles) -> DataFrame:
-    """Merge the files under the name ``delivery``. The facts end as a full rebuild leaves them.
+def merge_delivery(
+    warehouse: Warehouse, delivery: str, files: OutageFiles, years: Years = None
+) -> DataFrame:
+    """Merge the files under the name ``delivery``. The model ends as a full rebuild leaves it.
 
     Returns every occurrence stored before or after, with its ``change_type``: inserted, updated,
-    deleted or unchanged. A name that is merged again replaces its earlier rows. Its years are then
-    derived anew in full, because a stopped merge may have left them half written.
+    deleted or unchanged. The files are for ``years``, by default those in which they have rows.
+
+    What a dataset already has under this name is replaced in these years and kept in all others.
+    Replaced years are derived anew in full, as are those that a stopped merge left half written.
     """
     if delivery == MAIN_DELIVERY or not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
         raise WarehouseError(f"{delivery!r} cannot name a late delivery")
@@ -51,20 +55,26 @@ def merge_delivery(warehouse: Warehouse, delivery: str, files: OutageFiles) -> D
     was_stopped = warehouse.unfinished_change(tables.OUTAGE) == change
     if not was_stopped:
         warehouse.require_ready(tables.OUTAGE)
+    staged = staging_rows(warehouse, files)
+    if years is None:
+        raws = (raw for of_dataset in files.values() for raw in of_dataset)
+        years = years_in(union_all(raw.select("file_year") for raw in raws))
     writes = [
-        partial(warehouse.replace_delivery, dataset.table, rows, delivery)
-        for dataset, rows in staging_rows(warehouse, files).items()
+        partial(warehouse.replace_delivery, dataset.table, rows, delivery, years)
+        for dataset, rows in staged.items()
     ]
 
     with warehouse.changing(tables.OUTAGE, change):
-        is_repeat = was_stopped or bool(_years_of(warehouse, delivery))
+        only_adds = not was_stopped and _years_of(warehouse, delivery).isdisjoint(years)
         run_together(warehouse.spark, *writes)
-        years = _years_of(warehouse, delivery)
-        scope = _Scope(warehouse, years, None if is_repeat else _numbers_of(warehouse, delivery))
-        changes, _ = run_together(
+        named_years = _years_of(warehouse, delivery)
+        years = named_years if was_stopped else named_years.intersection(years)
+        numbers = _numbers_of(warehouse, delivery, years) if only_adds else None
+        changes, *_ = run_together(
             warehouse.spark,
-            lambda: _upsert_facts(scope),
-            lambda: replace_causes_and_sets(warehouse),
+            lambda: _upsert_facts(_Scope(warehouse, years, numbers)),
+            lambda: _update_dimensions(warehouse, delivery if only_adds else None, years),
+            lambda: _update_quarantine(warehouse, years),
         )
         require_constraints(
             {
@@ -127,9 +137,9 @@ def _years_of(warehouse: Warehouse, delivery: str) -> set[int]:
     return set().union(*(warehouse.years(dataset.table, delivery) for dataset in DATASETS))
 
 
-def _numbers_of(warehouse: Warehouse, delivery: str) -> DataFrame:
+def _numbers_of(warehouse: Warehouse, delivery: str, years: Years) -> DataFrame:
     def numbers_in(table: tables.Table) -> DataFrame:
-        delivered = warehouse.read_delivery(table, delivery)
+        delivered = warehouse.read_delivery(table, delivery, years)
         return _with_occurrence_no(table, delivered).select(*facts.OCCURRENCE_NUMBER)
 
     return materialize(union_all(numbers_in(dataset.table) for dataset in DATASETS).distinct())
@@ -142,6 +152,25 @@ def _with_occurrence_no(table: tables.Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("occurrence_no", facts.occurrence_no_of(begins_with_it))
 
 
+def _update_dimensions(warehouse: Warehouse, added_delivery: str | None, years: Years) -> None:
+    """Extend causes and sets by a delivery. Where rows may have gone, they need all of staging."""
+    if added_delivery is None:
+        staged = warehouse.read(tables.STAGING_INTERRUPTIONS)
+        causes, sets = dimensions.cause_dimension(staged), dimensions.network_set_dimension(staged)
+    else:
+        added = warehouse.read_delivery(tables.STAGING_INTERRUPTIONS, added_delivery, years)
+        causes = dimensions.cause_dimension(added).unionByName(warehouse.read(tables.CAUSE))
+        sets = dimensions.network_set_dimension(added, warehouse.read(tables.NETWORK_SET))
+        causes, sets = materialize(causes.distinct()), materialize(sets)
+    warehouse.replace(tables.CAUSE, causes)
+    warehouse.replace(tables.NETWORK_SET, sets)
+
+
+def _update_quarantine(warehouse: Warehouse, years: Years) -> None:
+    unnumbered = facts.unnumbered_interruptions(warehouse.read(tables.STAGING_INTERRUPTIONS, years))
+    warehouse.replace_years(tables.QUARANTINE_INTERRUPTIONS, unnumbered, years)
+
+
 def _upsert_facts(scope: _Scope) -> DataFrame:
     """Derive and store both facts for the scope; returns how its occurrences have changed."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import UNKNOWN_ORIGIN
@@ -60,6 +60,15 @@ def rebuild_weather_model(
     return weather_model_counts(warehouse)
 
 
+def report_weather_rebuild(
+    spark: SparkSession, folder: str, warehouse_folder: str | None = None, years: Years = None
+) -> DataFrame:
+    """Like ``rebuild_weather_model``, but returns the stored share of days without a rain value."""
+    deliveries, warehouse = open_folders(spark, folder, warehouse_folder)
+    _load_and_build_weather(deliveries, warehouse, years)
+    return warehouse.read(tables.WEATHER_REPORT)
+
+
 def build_interruption_fact(
     spark: SparkSession, folder: str, warehouse_folder: str | None = None
 ) -> DataFrame:
@@ -76,74 +85,66 @@ def build_interruption_fact(
 
 
 def build_outage_tables(warehouse: Warehouse, municipality_list: DataFrame) -> None:
-    """Replace the three dimensions and two facts. Raises if a key repeats or a link is broken."""
+    """Replace the three dimensions, the two facts and the quarantine of interruptions.
+
+    If a key repeats or a link is broken, this raises and the earlier tables stay in use.
+    """
     calls = warehouse.read(tables.STAGING_CALLS)
     staged = warehouse.read(tables.STAGING_INTERRUPTIONS)
     municipalities = dimensions.municipality_dimension(municipality_list, warehouse.study.state)
 
-    def replace_occurrences() -> None:
-        occurrences = facts.occurrence_fact(staged, calls, municipalities)
-        warehouse.replace(tables.OCCURRENCE, facts.with_occurrence_ids(occurrences))
+    def occurrences() -> DataFrame:
+        return facts.with_occurrence_ids(facts.occurrence_fact(staged, calls, municipalities))
 
-    def replace_interruptions() -> None:
-        interruptions = facts.interruption_fact(staged, facts.called_numbers(calls))
-        warehouse.replace(tables.INTERRUPTION, facts.with_interruption_ids(interruptions))
+    def interruptions() -> DataFrame:
+        linked = facts.interruption_fact(staged, facts.called_numbers(calls))
+        return facts.with_interruption_ids(linked)
 
-    with warehouse.changing(tables.OUTAGE, "rebuild"):
+    unnumbered = facts.unnumbered_interruptions(staged)
+    with warehouse.rebuilding(tables.OUTAGE) as draft:
         run_together(
             warehouse.spark,
-            replace_occurrences,
-            replace_interruptions,
-            lambda: warehouse.replace(tables.MUNICIPALITY, municipalities),
-            lambda: replace_causes_and_sets(warehouse),
+            lambda: draft.replace(tables.OCCURRENCE, occurrences()),
+            lambda: draft.replace(tables.INTERRUPTION, interruptions()),
+            lambda: draft.replace(tables.MUNICIPALITY, municipalities),
+            lambda: draft.replace(tables.CAUSE, dimensions.cause_dimension(staged)),
+            lambda: draft.replace(tables.NETWORK_SET, dimensions.network_set_dimension(staged)),
+            lambda: draft.replace(tables.QUARANTINE_INTERRUPTIONS, unnumbered),
         )
-        require_constraints({table: warehouse.read(table) for table in tables.OUTAGE_MODEL})
+        require_constraints({table: draft.read(table) for table in tables.OUTAGE_MODEL})
 
 
-def replace_causes_and_sets(warehouse: Warehouse) -> None:
-    """Replace the two dimensions, and the quarantine, that follow from the staged interruptions."""
-    staged = warehouse.read(tables.STAGING_INTERRUPTIONS)
-    unnumbered = facts.unnumbered_interruptions(staged)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(tables.CAUSE, dimensions.cause_dimension(staged)),
-        lambda: warehouse.replace(tables.NETWORK_SET, dimensions.network_set_dimension(staged)),
-        lambda: warehouse.replace(tables.QUARANTINE_INTERRUPTIONS, unnumbered),
-    )
-
+def build_weather_tables(warehouse: Warehouse, municipality_points: DataFrame) -> None:
+    """Replace stations, daily weather and links, and the report of days without measured rain.
 
-def build_weather_tables(warehouse: Warehouse, municipality_points: DataFrame) -> float | None:
-    """Replace stations, daily weather and links. Raises if a key repeats or a link is broken.
-
-    Returns and logs the percentage of station-days without measured rain, which limits how far
-    the weather reports can be trusted.
+    If a key repeats or a link is broken, this raises and the earlier tables stay in use. Days
+    without measured rain limit how far the weather reports can be trusted, so they are warned of.
     """
     places = weather.located_places(municipality_points)
 
-    def replace_stations_and_links() -> None:
-        stations = weather.station_dimension(warehouse.read(tables.STAGING_STATIONS))
-        warehouse.replace(tables.STATION, stations)
-        links = weather.station_links(places, warehouse.read(tables.STATION))
-        warehouse.replace(tables.MUNICIPALITY_STATION, links)
+    def replace_stations_and_links(draft: Warehouse) -> None:
+        stations = weather.station_dimension(draft.read(tables.STAGING_STATIONS))
+        draft.replace(tables.STATION, stations)
+        links = weather.station_links(places, draft.read(tables.STATION))
+        draft.replace(tables.MUNICIPALITY_STATION, links)
 
-    def replace_days() -> float | None:
-        hours = warehouse.read(tables.STAGING_STATION_HOURS)
-        warehouse.replace(tables.DAILY_WEATHER, weather.roll_up_days(hours, warehouse.study))
-        share = percent(F.count_if(F.col("rain_mm").isNull()), F.count("*"))
-        return warehouse.read(tables.DAILY_WEATHER).agg(share).first()[0]
+    def replace_days(draft: Warehouse) -> Row:
+        hours = draft.read(tables.STAGING_STATION_HOURS)
+        draft.replace(tables.DAILY_WEATHER, weather.roll_up_days(hours, draft.study))
+        draft.replace(tables.WEATHER_REPORT, _count_unmeasured(draft.read(tables.DAILY_WEATHER)))
+        return draft.read(tables.WEATHER_REPORT).first()
 
-    with warehouse.changing(tables.WEATHER, "rebuild"):
-        *_, without_rain_pct = run_together(
+    with warehouse.rebuilding(tables.WEATHER) as draft:
+        *_, report = run_together(
             warehouse.spark,
-            replace_stations_and_links,
-            lambda: warehouse.replace(tables.MUNICIPALITY_POINT, places),
-            replace_days,
+            lambda: replace_stations_and_links(draft),
+            lambda: draft.replace(tables.MUNICIPALITY_POINT, places),
+            lambda: replace_days(draft),
         )
         stored = (*tables.WEATHER_MODEL, tables.MUNICIPALITY_POINT)
-        require_constraints({table: warehouse.read(table) for table in stored})
-    if without_rain_pct is not None:
-        _log.info("%.1f%% of all station-days have no measured rain", without_rain_pct)
-    return without_rain_pct
+        require_constraints({table: draft.read(table) for table in stored})
+    if report.unmeasured_days:
+        _log.warning("Of %d station-days, %d (%.1f%%) have no measured rain", *report)
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
@@ -173,6 +174,15 @@ def weather_model_counts(warehouse: Warehouse) -> DataFrame:
     return count_rows(codes, stations=F.count_distinct("station_code"))
 
 
+def _count_unmeasured(days: DataFrame) -> DataFrame:
+    unmeasured = F.count_if(F.col("rain_mm").isNull())
+    return days.agg(
+        F.count("*").alias("station_days"),
+        unmeasured.alias("unmeasured_days"),
+        percent(unmeasured, F.count("*")).alias("unmeasured_pct"),
+    )
+
+
 def _load_and_build_outages(deliveries: Deliveries, warehouse: Warehouse, years: Years) -> None:
     files = {dataset: deliveries.outage_files(dataset) for dataset in DATASETS}
     store_outage_files(warehouse, files, years)

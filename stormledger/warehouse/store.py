@@ -2,6 +2,9 @@
 
 Every write replaces whole partitions through Spark's own commit, so a job that is stopped and run
 again neither loses nor doubles rows. One job at a time may write to a table.
+
+Each model has two folders. A rebuild fills the one that is not in use and then gives it the higher
+build number, so reports see either the whole earlier model or the whole new one.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 import traceback
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -22,7 +25,7 @@ from stormledger.operators.sizing import is_small
 from stormledger.storage.files import SharedPath
 from stormledger.storage.scratch import new_scratch_folder
 from stormledger.study import Study, Years, of_years
-from stormledger.warehouse.tables import ALL_TABLES, DELIVERY, Table
+from stormledger.warehouse.tables import ALL_TABLES, DELIVERY, MODEL_OF, Table
 
 _log = logging.getLogger(__name__)
 
@@ -30,6 +33,8 @@ MAIN_DELIVERY = "main"
 
 _STUDY_FILE = "_warehouse.json"
 _SCHEMAS_FILE = "_schemas.json"
+_BUILD_FILE = "_build"
+_SIDES = ("a", "b")
 _READY = "ready"
 _OUTDATED = "rebuild after a load"
 
@@ -40,10 +45,13 @@ _Partition = tuple[str, ...]
 class Warehouse:
     """Reads and replaces the tables in one folder. Get one from ``create`` or ``open``."""
 
-    def __init__(self, spark: SparkSession, folder: str, study: Study) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, study: Study, drafted_model: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         self.study = study
+        self._drafted_model = drafted_model
 
     @classmethod
     def exists(cls, spark: SparkSession, folder: str) -> bool:
@@ -78,18 +86,27 @@ class Warehouse:
             raise WarehouseError(f"{root} was loaded for another study: {warehouse.study}")
         if not (root / _SCHEMAS_FILE).exists():
             for table in ALL_TABLES:
-                (root / table.name).make_folder()
+                warehouse.location(table).make_folder()
             schemas = {table.name: table.columns for table in ALL_TABLES}
             (root / _SCHEMAS_FILE).create_text(json.dumps(schemas, indent=2))
         return warehouse
 
+    def location(self, table: Table) -> SharedPath:
+        """The folder that holds a table's current files."""
+        model = MODEL_OF.get(table)
+        if model is None:
+            return self.folder / table.name
+        idle, current = sorted(self._sides(model), key=_build_number)
+        return (idle if model == self._drafted_model else current) / table.name
+
     def read(self, table: Table, years: Years = None) -> DataFrame:
         """The stored rows with the declared schema, of all years or only of the given ones."""
         return of_years(self._scan(table), years).select(*table.columns)
 
-    def read_delivery(self, table: Table, delivery: str) -> DataFrame:
+    def read_delivery(self, table: Table, delivery: str, years: Years = None) -> DataFrame:
         """The stored rows that came with one delivery."""
-        return self._scan(table).where(F.col(DELIVERY) == delivery).select(*table.columns)
+        rows = of_years(self._scan(table), years)
+        return rows.where(F.col(DELIVERY) == delivery).select(*table.columns)
 
     def years(self, table: Table, delivery: str | None = None) -> set[int]:
         """The years that a table, or one delivery in it, has been written for."""
@@ -113,10 +130,13 @@ class Warehouse:
         replaced = {year for year, *_ in written} | {f"file_year={year}" for year in years or ()}
         self._empty(table, [partition for partition in untouched if partition[0] in replaced])
 
-    def replace_delivery(self, table: Table, rows: DataFrame, delivery: str) -> None:
-        """Store a late delivery beside its years' rows, in place of any with the same name."""
-        _, untouched = self._write_partitions(table, rows, delivery)
-        self._empty(table, [each for each in untouched if each[-1] == f"{DELIVERY}={delivery}"])
+    def replace_delivery(
+        self, table: Table, rows: DataFrame, delivery: str, years: Collection[int]
+    ) -> None:
+        """Store a late delivery for ``years``, in place of what these years have under its name."""
+        _, untouched = self._write_partitions(table, of_years(rows, years), delivery)
+        replaced = {(f"file_year={year}", f"{DELIVERY}={delivery}") for year in years}
+        self._empty(table, [partition for partition in untouched if partition in replaced])
 
     def unfinished_change(self, model: str) -> str | None:
         """What is due on a model, or was begun and not completed; nothing if it is ready."""
@@ -142,14 +162,32 @@ class Warehouse:
         if self.unfinished_change(model) is None:
             self._status_file(model).write_text(_OUTDATED)
 
+    @contextmanager
+    def rebuilding(self, model: str) -> Iterator[Warehouse]:
+        """Give the block a draft in which to replace all tables of a model, then switch to it.
+
+        If the block fails, the earlier model stays in use and ``_errors`` has the full error text.
+        """
+        with self._keeping_errors(model):
+            yield Warehouse(self.spark, str(self.folder), self.study, drafted_model=model)
+        draft, current = sorted(self._sides(model), key=_build_number)
+        (draft / _BUILD_FILE).write_text(str(_build_number(current) + 1))
+        self._status_file(model).write_text(_READY)
+
     @contextmanager
     def changing(self, model: str, change: str) -> Iterator[None]:
-        """Keep reports away from a model until the block has changed all its tables.
+        """Keep reports away from a model until the block has changed its tables in place.
 
-        If the block fails, the full error text is kept in a file under ``_errors``.
+        If the block fails, ``_errors`` has the full error text.
         """
         status = self._status_file(model)
         status.write_text(change)
+        with self._keeping_errors(model):
+            yield
+        status.write_text(_READY)
+
+    @contextmanager
+    def _keeping_errors(self, model: str) -> Iterator[None]:
         try:
             yield
         except Exception as error:
@@ -158,14 +196,16 @@ class Warehouse:
             error_file.write_text(traceback.format_exc())
             error.add_note(f"The full error text is in {error_file}")
             raise
-        status.write_text(_READY)
+
+    def _sides(self, model: str) -> list[SharedPath]:
+        return [self.folder / f"{model}-{side}" for side in _SIDES]
 
     def _status_file(self, model: str) -> SharedPath:
         return self.folder / "_status" / model
 
     def _scan(self, table: Table) -> DataFrame:
         schema = table.schema + (f", {DELIVERY} string" if DELIVERY in table.partitions else "")
-        return self.spark.read.schema(schema).parquet(str(self.folder / table.name))
+        return self.spark.read.schema(schema).parquet(str(self.location(table)))
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str, delivery: str) -> None:
         rows = table.conform(rows)
@@ -175,7 +215,7 @@ class Warehouse:
             # One file per year, rather than a sliver of every year from every task.
             rows = rows.repartition("file_year")
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-            str(self.folder / table.name), "overwrite", list(table.partitions) or None
+            str(self.location(table)), "overwrite", list(table.partitions) or None
         )
 
     def _write_partitions(
@@ -195,7 +235,7 @@ class Warehouse:
 
     def _file_per_partition(self, table: Table) -> dict[_Partition, str]:
         """The name of one data file for each partition."""
-        folders = {(): self.folder / table.name}
+        folders = {(): self.location(table)}
         for column in table.partitions:
             folders = {
                 (*partition, child.name): child
@@ -208,7 +248,13 @@ class Warehouse:
     def _empty(self, table: Table, partitions: Sequence[_Partition]) -> None:
         for partition in partitions:
             no_rows = fixed_rows(self.spark, table.schema).drop(*table.partitions)
-            no_rows.write.parquet(str(self.folder / table.name / "/".join(partition)), "overwrite")
+            no_rows.write.parquet(str(self.location(table) / "/".join(partition)), "overwrite")
+
+
+def _build_number(side: SharedPath) -> int:
+    """0 for a side that was never finished, or whose number was cut short while it was written."""
+    file = side / _BUILD_FILE
+    return int(file.read_text() or 0) if file.exists() else 0
 
 
 def _require_declared_schemas(schemas_file: SharedPath) -> None:

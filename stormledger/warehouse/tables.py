@@ -160,10 +160,11 @@ CAUSE = Table(
     keys=(LEVELS, ("cause_id",)),
 )
 
+NETWORK_SET_COLUMNS = {"set_code": "string", "set_name": "string", "total_consumers": "bigint"}
+
+# The start of a set's latest report lets a merge tell whether a late one supersedes it.
 NETWORK_SET = Table(
-    "network_set",
-    {"set_code": "string", "set_name": "string", "total_consumers": "bigint"},
-    keys=(("set_code",),),
+    "network_set", {**NETWORK_SET_COLUMNS, "latest_start": TIME}, keys=(("set_code",),)
 )
 
 OCCURRENCE_COLUMNS = {
@@ -288,10 +289,50 @@ QUARANTINE_STATION_LINES = Table(
     partitions=BY_YEAR,
 )
 
+QUARANTINE_MUNICIPALITY_LISTS = Table(
+    "quarantine_municipality_lists",
+    {"file_name": "string", "reason": "string", "columns_found": "string"},
+)
+
+WEATHER_REPORT = Table(
+    "weather_report",
+    {"station_days": "bigint", "unmeasured_days": "bigint", "unmeasured_pct": "double"},
+)
+
 OVERVIEW_PANELS = Table(
     "overview_panels", {"panel": "string", "label": "string", "figure": "double"}
 )
 
+DUTY_DASHBOARD = Table(
+    "duty_dashboard",
+    {
+        "place_kind": "string",
+        "place_code": "string",
+        "month_no": "int",
+        "all_causes": "boolean",
+        "cause_group": "string",
+        "occurrences": "bigint",
+        "weather_occurrences": "bigint",
+        "interruptions": "bigint",
+        "consumers": "bigint",
+        "peak_hour": "int",
+        "median_prep_min": "double",
+        "median_travel_min": "double",
+        "median_work_min": "double",
+        "median_total_min": "double",
+    },
+)
+
+EXTRACT_REPORT = Table(
+    "extract_report",
+    {"section": "string", "label": "string", "statistic": "string", "figure": "double"},
+)
+
+EXTRACT_GAPS = Table(
+    "extract_gaps",
+    {"column_name": "string", "row_count": "bigint", "filled": "bigint", "missing_pct": "double"},
+)
+
 # The two models, which are built apart.
 OUTAGE = "outage"
 WEATHER = "weather"
@@ -300,5 +341,11 @@ STAGING = (STAGING_CALLS, STAGING_INTERRUPTIONS, STAGING_STATIONS, STAGING_STATI
 OUTAGE_MODEL = (MUNICIPALITY, CAUSE, NETWORK_SET, OCCURRENCE, INTERRUPTION)
 WEATHER_MODEL = (STATION, DAILY_WEATHER, MUNICIPALITY_STATION)
 MAIN_TABLES = (*STAGING, *OUTAGE_MODEL, *WEATHER_MODEL)
-QUARANTINE = (QUARANTINE_INTERRUPTIONS, QUARANTINE_STATION_FILES, QUARANTINE_STATION_LINES)
-ALL_TABLES = (*MAIN_TABLES, MUNICIPALITY_POINT, *QUARANTINE, OVERVIEW_PANELS)
+# The model with whose rebuild a table is replaced.
+MODEL_OF = {
+    **dict.fromkeys((*OUTAGE_MODEL, QUARANTINE_INTERRUPTIONS), OUTAGE),
+    **dict.fromkeys((*WEATHER_MODEL, MUNICIPALITY_POINT, WEATHER_REPORT), WEATHER),
+}
+REFUSED_INPUT = (QUARANTINE_STATION_FILES, QUARANTINE_STATION_LINES, QUARANTINE_MUNICIPALITY_LISTS)
+PUBLISHED = (OVERVIEW_PANELS, DUTY_DASHBOARD, EXTRACT_REPORT, EXTRACT_GAPS)
+ALL_TABLES = (*STAGING, *MODEL_OF, *REFUSED_INPUT, *PUBLISHED)
