@@ -141,7 +141,7 @@ def count_by_month(calls: DataFrame) -> DataFrame:
 
 
 def count_by_hour(calls: DataFrame) -> DataFrame:
-    """All and open calls per municipality and clock hour of their start. Works on streams too."""
+    """All and open calls per municipality and clock hour of their start."""
     dated = calls.where(F.col("started_at").isNotNull())
     hourly = dated.withColumn("hour_start", hour_start("started_at"))
     return _count_open_calls(hourly, "municipality_code", "hour_start")

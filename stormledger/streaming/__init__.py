@@ -1,7 +1,7 @@
 """Tables that are kept current as files arrive.
 
 Corrections are published months late and must still count, so these streams have no watermark and
-can never forget a key. Spark's state store therefore holds only the hourly counts, which grow with
-the calendar. What grows with the rows is kept once, in the stored table: a batch is aggregated on
-its own, combined with the stored rows of its keys, and upserted.
+can never forget a key. They therefore keep nothing in Spark's state store. Each row is kept once,
+in the stored table: a batch is aggregated on its own, combined with the stored rows of its keys,
+and upserted. Years and months that it does not touch are neither read nor written.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.columns import sums
 from stormledger.model import facts
 from stormledger.operators.picking import first_per_key
 from stormledger.reports.calls import count_by_hour
@@ -32,6 +33,7 @@ HOURLY_CALL_LOAD = Table(
     "hourly_call_load",
     {"municipality_code": "string", "hour_start": TIME, "calls": "bigint", "open_calls": "bigint"},
     keys=(("hour_start", "municipality_code"),),
+    partitions=("hour_start",),
 )
 
 
@@ -60,7 +62,12 @@ def stream_hourly_call_load(
     A late call counts in the hour in which it started.
     """
     job = StreamJob(_CALL_LOAD_STREAM, spark, folder, warehouse_folder, pace)
-    job.run(count_by_hour(job.staged(CALLS)), job.table(HOURLY_CALL_LOAD).upsert)
+    stored = job.table(HOURLY_CALL_LOAD)
+
+    def store(calls: DataFrame, batch_id: int) -> None:
+        stored.merge(count_by_hour(calls), batch_id, _add_up_hours)
+
+    job.run(job.staged(CALLS).select("municipality_code", "started_at", "ended_at"), store)
     return stored_hourly_call_load(job.warehouse)
 
 
@@ -77,3 +84,7 @@ def stored_hourly_call_load(warehouse: Warehouse) -> DataFrame:
 def _combine_first_calls(candidates: DataFrame) -> DataFrame:
     all_calls = F.sum("calls")
     return first_per_key(candidates, facts.OCCURRENCE_NUMBER, facts.CALL_FIELDS, calls=all_calls)
+
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*HOURLY_CALL_LOAD.keys[0]).agg(*sums("calls", "open_calls"))

@@ -13,7 +13,6 @@ from stormledger.session import cached
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
 from stormledger.streaming.runner import Pace, StreamJob, stream_table
 from stormledger.streaming.upserts import UpsertTable
-from stormledger.study import of_years, years_in
 from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import BY_YEAR, INTERRUPTION_COLUMNS, Table
 
@@ -65,19 +64,16 @@ def _link_batch(linked: UpsertTable, called: UpsertTable, batch: DataFrame, batc
     is_call = F.col("order_no").isNull()
     calls, reports = batch.where(is_call), batch.where(~is_call)
 
-    def newly_called(stored: DataFrame) -> DataFrame:
-        numbers = called.written_by(batch_id)
-        return facts.join_by_occurrence(of_years(stored, years_in(numbers)), numbers, "left_semi")
-
     with cached(batch):
-        known = called.read_matching(batch, before=batch_id)
-        new = facts.called_numbers(calls).join(known, facts.OCCURRENCE_NUMBER, "left_anti")
-        called.upsert(new, batch_id)
-
-        repeated = linked.read_matching(reports, before=batch_id)
-        waiting = linked.read(before=batch_id, narrow=newly_called)
+        known = called.read_matching(batch.select(*facts.OCCURRENCE_NUMBER), before=batch_id)
+        unknown = facts.called_numbers(calls).join(known, facts.OCCURRENCE_NUMBER, "left_anti")
+        called.upsert(unknown, batch_id)
+        new = called.latest_changes()
+
+        repeated = linked.read_matching(reports.select(*facts.ORDER_NUMBER), before=batch_id)
+        newly_called = partial(facts.join_by_occurrence, lookup=new, how="left_semi")
+        waiting = linked.read_matching(new, before=batch_id, narrow=newly_called)
         candidates = union_all(
             rows.select(*facts.INTERRUPTION_INPUTS) for rows in (reports, repeated, waiting)
         )
-        numbers = known.unionByName(called.written_by(batch_id))
-        linked.upsert(facts.interruption_fact(candidates, numbers), batch_id)
+        linked.upsert(facts.interruption_fact(candidates, known.unionByName(new)), batch_id)

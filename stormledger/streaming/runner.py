@@ -1,4 +1,4 @@
-"""Running a stream with its progress, its state and its tables in one folder."""
+"""Running a stream with its progress and its tables in one folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.session import default_settings
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import Dataset
 from stormledger.storage.files import SharedPath
@@ -15,14 +14,6 @@ from stormledger.streaming.upserts import UpsertTable
 from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import Table
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -68,19 +59,15 @@ class StreamJob:
         return stream_table(self.warehouse, self._name, table)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch's new or changed rows and its id to ``store``, until the stream ends."""
+        """Hand each batch's rows and its id to ``store``, until the stream ends."""
         checkpoint = _folder_of(self.warehouse, self._name) / "_checkpoint"
-        writer = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", str(checkpoint))
-            .foreachBatch(store)
-        )
+        writer = stream.writeStream.foreachBatch(store)
+        writer = writer.option("checkpointLocation", str(checkpoint))
         if self._pace.interval:
             writer = writer.trigger(processingTime=self._pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with default_settings(self.warehouse.spark, _STATE_ON_DISK):
-            query = writer.start()
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:

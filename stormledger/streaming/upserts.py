@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.operators.frames import fixed_rows
+from stormledger.operators.frames import fixed_rows, union_all
+from stormledger.operators.joins import join_null_safe
 from stormledger.session import cached
 from stormledger.storage.files import SharedPath
-from stormledger.study import of_years, years_in
 from stormledger.warehouse.tables import Table
 
 COMPACT_AFTER_BATCHES = 20
 
-_SIDES = ("a", "b")
-_COMMITTED = "_committed"
-
 Step = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """The folders that make up a table after a batch.
+
+    ``sides`` says in which of its two folders each partition was last compacted. ``changes`` lists,
+    from the oldest, the slots into which batches have written since, with their partitions.
+    """
+
+    batch_id: int = -1
+    batches: int = 0
+    sides: dict[str, int] = field(default_factory=dict)
+    changes: list[tuple[int, list[str]]] = field(default_factory=list)
+
+    @property
+    def changed(self) -> set[str]:
+        return {partition for _, partitions in self.changes for partition in partitions}
+
+
 class UpsertTable:
     """A keyed table to which a batch writes only its changed rows; a key's latest row counts.
 
-    A late row may belong to any year, so rewriting partitions would rewrite most of the table for
-    every batch. Instead, every so many batches the current rows are compacted into the other of
-    two folders, over the outdated contents of that one. Nothing that is current is ever written
+    It is partitioned by the values of the table's ``partitions``, which must be key columns, and
+    by month where they are dates or times. Every so many batches, the partitions that have changes
+    are compacted, each into the other of its two folders. Nothing that is current is ever written
     over, so a batch that was cut short is invisible and can simply be repeated.
     """
 
@@ -43,81 +61,129 @@ class UpsertTable:
         self._key = list(table.keys[0])
         self._compact_after = compact_after
 
-    def read(self, before: int | None = None, narrow: Step | None = None) -> DataFrame:
-        """The current rows, or those that were current when the batch ``before`` began.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current when the latest batch, ``before``, began."""
+        contents = self._contents(before)
+        return self._current(contents, contents.changed.union(contents.sides))
 
-        ``narrow`` selects rows by their key columns. It is applied to the stored versions, so only
-        those of the selected keys are shuffled.
-        """
-        side, batches = self._committed(before)
-        versions = self._scan(side, batches)
-        if narrow and batches:
-            versions = narrow(versions)
-        current = self._latest(versions) if len(batches) > 1 else versions
-        return current.select(*self.table.columns)
+    def read_matching(
+        self, keys: DataFrame, before: int | None = None, narrow: Step | None = None
+    ) -> DataFrame:
+        """Like ``read``, for the rows that agree with one of ``keys`` in its key columns.
 
-    def read_matching(self, rows: DataFrame, before: int) -> DataFrame:
-        """Like ``read``, for the keys of ``rows``. Only the partitions of their years are read."""
+        Only the partitions that can hold such rows are read. ``narrow`` may choose among their
+        rows in another way, also by key columns.
+        """
+        contents = self._contents(before)
 
         def with_same_key(stored: DataFrame) -> DataFrame:
-            keys = rows.select(*self._key).distinct()
-            return of_years(stored, years_in(rows)).join(keys, self._key, "left_semi")
+            return join_null_safe(stored, keys.distinct(), keys.columns, "left_semi")
 
-        return self.read(before, with_same_key)
+        partitions = self._partitions_for(keys, contents.changed.union(contents.sides))
+        return self._current(contents, partitions, narrow or with_same_key)
 
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that the latest batch stored: its changes, or all rows if it compacted them."""
-        side, _ = self._committed(before=batch_id + 1)
-        return self._scan(side, [batch_id]).select(*self.table.columns)
+    def latest_changes(self) -> DataFrame:
+        """The rows that the latest batch stored."""
+        latest = _Contents(changes=self._contents().changes[-1:])
+        return self._current(latest, latest.changed)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's new and changed rows, at most one per key."""
-        side, batches = self._committed(before=batch_id)
-        rows = self.table.conform(changes)
-        if len(batches) < self._compact_after:
-            self._overwrite(self._batch_folder(side, batch_id), rows)
-        else:
-            this_batch = F.lit(batch_id)
-            versions = self._scan(side, batches).unionByName(rows.withColumn("batch", this_batch))
-            side = next(other for other in _SIDES if other != side)
-            compacted = self._latest(versions).withColumn("batch", this_batch)
-            self._overwrite(self._folder / side, compacted, "batch")
-        (self._batch_folder(side, batch_id) / _COMMITTED).write_text("")
+        """Store a batch's new and changed rows, at most one per key, unless that has been done."""
+        contents = self._contents()
+        if contents.batch_id >= batch_id:
+            return
+        sides, pending = contents.sides, contents.changes
+        # The lowest slot that is in use neither now nor for readers of the contents before.
+        in_use = {slot for each in self._history() for slot, _ in each.changes}
+        slot = min(set(range(len(in_use) + 1)) - in_use)
+        if len(pending) >= self._compact_after:
+            sides, pending = self._compact(contents), []
+
+        folder = self._folder / "changes" / f"slot={slot}"
+        self._overwrite(folder, self.table.conform(changes), "static")
+        written = [child.name.removeprefix("part=") for child in folder.children("part=")]
+        after = _Contents(batch_id, contents.batches + 1, sides, [*pending, (slot, written)])
+        self._contents_file(after.batches % 2).write_text(json.dumps(asdict(after)))
 
     def merge(self, arrivals: DataFrame, batch_id: int, combine: Step) -> None:
         """Upsert what ``combine`` makes of a batch's row per key and the key's stored row."""
-        _, batches = self._committed(before=batch_id)
-        if not batches:
+        if not self._contents().batches:
             self.upsert(arrivals, batch_id)
             return
         with cached(arrivals):
-            earlier = self.read_matching(arrivals, before=batch_id)
+            earlier = self.read_matching(arrivals.select(*self._key), before=batch_id)
             self.upsert(combine(arrivals.unionByName(earlier)), batch_id)
 
-    def _committed(self, before: int | None) -> tuple[str, list[int]]:
-        """The side with the newest complete batch, and the complete batches on that side."""
-        found = {}
-        for side in _SIDES:
-            folders = (self._folder / side).children("batch=")
-            complete = (folder for folder in folders if (folder / _COMMITTED).exists())
-            numbers = (int(folder.name.removeprefix("batch=")) for folder in complete)
-            found[side] = [number for number in numbers if before is None or number < before]
-        return max(found.items(), key=lambda entry: max(entry[1], default=-1))
-
-    def _batch_folder(self, side: str, batch_id: int) -> SharedPath:
-        return self._folder / side / f"batch={batch_id}"
-
-    def _scan(self, side: str, batches: list[int]) -> DataFrame:
-        schema = f"{self.table.schema}, batch bigint"
-        if not batches:
-            return fixed_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", str(self._folder / side))
-        return reader.parquet(*(str(self._batch_folder(side, batch_id)) for batch_id in batches))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*self.table.columns), "batch")
+    def _compact(self, contents: _Contents) -> dict[str, int]:
+        """Write the current rows of the changed partitions anew; returns the sides of all."""
+        flipped = {name: 1 - contents.sides.get(name, 1) for name in contents.changed}
+        on_side_1 = self._partition().isin([name for name, side in flipped.items() if side])
+        rows = self._current(contents, flipped).withColumn("side", on_side_1.cast("int"))
+        self._overwrite(self._folder / "base", rows, "dynamic", "side")
+        return contents.sides | flipped
+
+    def _contents(self, before: int | None = None) -> _Contents:
+        earlier = (each for each in self._history() if before is None or each.batch_id < before)
+        return max(earlier, key=lambda each: each.batches, default=_Contents())
+
+    def _history(self) -> list[_Contents]:
+        """The contents after the last two batches. A file that was cut short does not count."""
+        history = []
+        for file in filter(SharedPath.exists, map(self._contents_file, (0, 1))):
+            with suppress(json.JSONDecodeError):
+                history.append(_Contents(**json.loads(file.read_text())))
+        return history
+
+    def _contents_file(self, number: int) -> SharedPath:
+        return self._folder / f"_contents-{number}.json"
+
+    def _partition_value(self, column: str) -> Column:
+        if self.table.columns[column] == "int":
+            return F.col(column).cast("string")
+        return (100 * F.year(column) + F.month(column)).cast("string")
+
+    def _partition(self) -> Column:
+        return F.concat_ws("_", F.lit("p"), *map(self._partition_value, self.table.partitions))
+
+    def _partitions_for(self, keys: DataFrame, stored: set[str]) -> set[str]:
+        """Those that agree with some key. There are no more of them than the calendar allows."""
+        named = enumerate(self.table.partitions, 1)
+        columns = {place: column for place, column in named if column in keys.columns}
+        if not stored or not columns:
+            return stored
+        values = keys.select(*map(self._partition_value, columns.values())).distinct()
+        wanted = set(map(tuple, values.collect()))
+        return {name for name in stored if tuple(name.split("_")[at] for at in columns) in wanted}
+
+    def _current(
+        self, contents: _Contents, partitions: Collection[str], narrow: Step | None = None
+    ) -> DataFrame:
+        sides = {name: side for name, side in contents.sides.items() if name in partitions}
+        changes = [(slot, name) for slot, names in contents.changes for name in names]
+        changes = [(slot, name) for slot, name in changes if name in partitions]
+        slots = list(dict.fromkeys(slot for slot, _ in changes))
+        layers = []
+        if sides:
+            base = self._scan("base", [f"part={name}/side={side}" for name, side in sides.items()])
+            layers.append(base.select(*self.table.columns, F.lit(0).alias("recency")))
+        if changes:
+            changed = self._scan("changes", [f"slot={slot}/part={name}" for slot, name in changes])
+            recency = F.array_position(F.lit(slots), F.col("slot")).alias("recency")
+            layers.append(changed.select(*self.table.columns, recency))
+        if not layers:
+            return fixed_rows(self._spark, self.table.schema)
+
+        versions = narrow(union_all(layers)) if narrow else union_all(layers)
+        if len(slots) + bool(sides) == 1:
+            return versions.select(*self.table.columns)
+        latest = F.max_by(F.struct(*self.table.columns), "recency")
         return versions.groupBy(*self._key).agg(latest.alias("latest")).select("latest.*")
 
-    def _overwrite(self, folder: SharedPath, rows: DataFrame, *outer_partitions: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*outer_partitions, *self.table.partitions).parquet(str(folder))
+    def _scan(self, layer: str, folders: list[str]) -> DataFrame:
+        root = self._folder / layer
+        reader = self._spark.read.schema(self.table.schema).option("basePath", str(root))
+        return reader.parquet(*(str(root / folder) for folder in folders))
+
+    def _overwrite(self, folder: SharedPath, rows: DataFrame, mode: str, *inner: str) -> None:
+        writer = rows.withColumn("part", self._partition()).write.partitionBy("part", *inner)
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(str(folder))

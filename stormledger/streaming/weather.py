@@ -11,6 +11,7 @@ from stormledger.model import weather
 from stormledger.session import run_together
 from stormledger.sources import station_files
 from stormledger.sources.station_files import FILE_KEY
+from stormledger.storage.scratch import materialize
 from stormledger.streaming.runner import Pace, StreamJob, stream_table
 from stormledger.streaming.upserts import UpsertTable
 from stormledger.warehouse.store import Warehouse
@@ -23,19 +24,23 @@ HEAD_LINE = Table(
     "head_line",
     {**_FILE, "line_no": "bigint", "line_text": "string"},
     keys=((*FILE_KEY, "line_no"),),
+    partitions=BY_YEAR,
 )
 
 FILE_DAY = Table(
     "file_day",
     {**_FILE, "local_date": "date", **DAILY_MEASURES},
     keys=((*FILE_KEY, "local_date"),),
-    partitions=BY_YEAR,
+    partitions=(*BY_YEAR, "local_date"),
 )
 
 # A late preamble line can take a file, and so whole days, away from a station. Such rows stay
 # stored but are no longer current.
 STATION_DAY = Table(
-    DAILY_WEATHER.name, {**DAILY_WEATHER.columns, "is_current": "boolean"}, DAILY_WEATHER.keys
+    DAILY_WEATHER.name,
+    {**DAILY_WEATHER.columns, "is_current": "boolean"},
+    DAILY_WEATHER.keys,
+    partitions=("local_date",),
 )
 
 
@@ -59,15 +64,11 @@ def stream_daily_weather(
             lambda: heads.upsert(station_files.head_lines(lines).distinct(), batch_id),
             lambda: file_days.merge(weather.file_days(lines, study), batch_id, combine),
         )
-        # There are no more dates than the study has days.
-        dates = F.broadcast(_touched_dates(heads, file_days, batch_id))
-
-        def on_touched_dates(stored: DataFrame) -> DataFrame:
-            return stored.join(dates, "local_date", "left_semi")
-
-        files = station_files.read_heads(heads.read(), study)
-        after = weather.station_days(file_days.read(narrow=on_touched_dates), files)
-        before = _current(days.read(before=batch_id, narrow=on_touched_dates))
+        dates = materialize(_touched_dates(heads, file_days))
+        touched = file_days.read_matching(dates)
+        files = station_files.read_heads(heads.read_matching(touched.select(*FILE_KEY)), study)
+        after = weather.station_days(touched, files)
+        before = _current(days.read_matching(dates, before=batch_id))
         days.upsert(_changed_days(before, after), batch_id)
 
     job.run(job.raw("station_lines"), store)
@@ -79,11 +80,10 @@ def stored_daily_weather(warehouse: Warehouse) -> DataFrame:
     return _current(stream_table(warehouse, _STREAM, STATION_DAY).read())
 
 
-def _touched_dates(heads: UpsertTable, file_days: UpsertTable, batch_id: int) -> DataFrame:
+def _touched_dates(heads: UpsertTable, file_days: UpsertTable) -> DataFrame:
     """The dates with new measurements, and all dates of the files with new first lines."""
-    judged_anew = heads.written_by(batch_id)
-    their_days = file_days.read(narrow=lambda days: days.join(judged_anew, FILE_KEY, "left_semi"))
-    return file_days.written_by(batch_id).unionByName(their_days).select("local_date").distinct()
+    their_days = file_days.read_matching(heads.latest_changes().select(*FILE_KEY))
+    return file_days.latest_changes().unionByName(their_days).select("local_date").distinct()
 
 
 def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:

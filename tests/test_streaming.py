@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 from random import Random
 
@@ -11,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from stormledger.storage.files import SharedPath
 from stormledger.streaming import runner
 from stormledger.streaming.calls import stream_first_calls, stream_hourly_call_load
-from stormledger.streaming.matching import stream_interruption_matching
+from stormledger.streaming.matching import LINKED_INTERRUPTION, stream_interruption_matching
 from stormledger.streaming.upserts import UpsertTable
 from stormledger.streaming.weather import stream_daily_weather
+from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import Table
 from tests.support import deliveries as build
 from tests.support.messy import messy_tables
@@ -55,17 +57,21 @@ def test_shuffled_input_and_a_crash_change_nothing(
     assert_matches_definition(stream(spark, folder, warehouse), folder, definition)
 
 
-def test_a_late_call_relinks_only_the_interruptions_that_waited_for_it(spark, tmp_path):
-    warehouse = tmp_path / "warehouse"
+@pytest.mark.parametrize("compact_after", [1, 20])
+def test_a_late_call_relinks_only_the_interruptions_that_waited_for_it(
+    spark, tmp_path, monkeypatch, compact_after
+):
+    monkeypatch.setattr(runner, "UpsertTable", partial(UpsertTable, compact_after=compact_after))
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
     orders = list(map(build.interruption, ["1_a", "2_a", "2_b", "3_a"]))
     folder = build.deliver(tmp_path / "raw", service_calls=[build.call("1")], interruptions=orders)
-    stream_interruption_matching(spark, folder, str(warehouse))
+    stream_interruption_matching(spark, folder, str(warehouse.folder))
 
     build.deliver(tmp_path / "raw", service_calls=[build.call("1"), build.call("2")])
-    linked = stream_interruption_matching(spark, folder, str(warehouse))
+    linked = stream_interruption_matching(spark, folder, str(warehouse.folder))
     assert rows_of(linked, "occurrence_key") == list(zip(["1_2023", *["2_2023"] * 2, "3_a_2023"]))
-    (second_batch,) = warehouse.glob("streams/*/interruption/*/batch=1")
-    assert rows_of(spark.read.parquet(str(second_batch)), "order_no") == [("2_a",), ("2_b",)]
+    stored = runner.stream_table(warehouse, "interruption_matching", LINKED_INTERRUPTION)
+    assert rows_of(stored.latest_changes(), "order_no") == [("2_a",), ("2_b",)]
 
 
 @pytest.mark.parametrize(
@@ -108,11 +114,32 @@ def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
             stored.upsert(frame(spark, COUNTS.schema, changes.items()), batch_id)
         assert dict(rows_of(stored.read())) == current
         assert dict(rows_of(stored.read(before=batch_id))) == previous
-    assert len(list(tmp_path.glob("counts/*/batch=*"))) == 4
+    assert len(list(tmp_path.glob("counts/changes/slot=*"))) <= 4
 
 
 def test_a_batch_that_was_cut_short_is_invisible(spark, tmp_path):
     stored = UpsertTable(spark, SharedPath(spark, str(tmp_path)), COUNTS)
     stored.upsert(frame(spark, COUNTS.schema, [("a", 1)]), 0)
-    frame(spark, COUNTS.schema, [("a", 2)]).write.parquet(str(tmp_path / "counts/a/batch=1"))
+    unfinished = frame(spark, COUNTS.schema, [("a", 2)])
+    unfinished.write.parquet(str(tmp_path / "counts/changes/slot=1/part=p"))
+    (tmp_path / "counts/_contents-0.json").write_text('{"batch_id": 1, "bat')
     assert rows_of(stored.read()) == [("a", 1)]
+    stored.upsert(frame(spark, COUNTS.schema, [("b", 3)]), 1)
+    assert rows_of(stored.read()) == [("a", 1), ("b", 3)]
+
+
+def test_untouched_months_are_neither_read_nor_rewritten(spark, tmp_path):
+    table = Table("days", {"day": "date", "n": "int"}, keys=(("day",),), partitions=("day",))
+    stored = UpsertTable(spark, SharedPath(spark, str(tmp_path)), table, compact_after=1)
+    january, may = date(2023, 1, 1), date(2023, 5, 1)
+    stored.upsert(frame(spark, table.schema, [(january, 0), (may, 0)]), 0)
+    stored.upsert(frame(spark, table.schema), 1)
+    compacted = set(tmp_path.glob("days/base/*202301/*/*.parquet"))
+    for batch_id in (2, 3, 4):
+        stored.upsert(frame(spark, table.schema, [(may, batch_id)]), batch_id)
+
+    assert compacted and set(tmp_path.glob("days/base/*202301/*/*.parquet")) == compacted
+    matching = stored.read_matching(frame(spark, "day date", [(may,)]))
+    assert all("202305" in file for file in matching.inputFiles())
+    assert rows_of(matching) == [(may, 4)]
+    assert rows_of(stored.read()) == [(january, 0), (may, 4)]
