@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def great_circle_km(
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(north + narrowing * east, 0.0, 1.0)))
 
 
+def chord_km(surface_km: float) -> float:
+    """How far apart in a straight line two points are that lie so far apart along the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
 def position_km(latitude: ColumnOrName, longitude: ColumnOrName) -> list[Column]:
     """A point's x, y and z in space, measured from a corner of the cube around the Earth."""
     north, east = F.radians(latitude), F.radians(longitude)

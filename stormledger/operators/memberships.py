@@ -1,22 +1,27 @@
 """Members that are tied together by the groups they share.
 
 Input rows are pairs of a ``member`` and a group. One group may hold most members, so the
-pairs of members within a group are never listed unless the group is known to be tiny.
+largest groups are only counted, and pairs are listed only within groups that are known to be tiny.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.components import connected_components
 from stormledger.operators.joins import join_dimension, join_lookup, telling_copies_apart
+from stormledger.operators.ranking import top
 from stormledger.operators.sizing import materialize_if_large
 from stormledger.storage.scratch import materialize
 
 TINY_GROUP = 16
+# So many of the largest groups are counted, in a table with two to this power entries.
+COUNTED_GROUPS = 16
 
 
 def tied_members(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -54,32 +59,67 @@ def _in_shared_groups(memberships: DataFrame, group: Sequence[str]) -> DataFrame
 
 
 def _count_partners(shared: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Count the partners in the largest groups, and list only those that share none of them.
+
+    A member's ``mask`` has one bit for each of the largest groups that it belongs to.
+    """
     is_tiny = F.col("_members") <= TINY_GROUP
-    tiny = shared.where(is_tiny).select(*group, "member")
-    large = shared.where(~is_tiny).select(*group, "member")
+    sizes = shared.where(~is_tiny).select(*group, "_members").distinct()
+    largest = top(sizes, [F.desc("_members"), *group], COUNTED_GROUPS)
+    bits = largest.select(*group, F.expr("shiftleft(1, rank_no - 1)").alias("_bit"))
+    marked = shared.join(F.broadcast(materialize(bits)), list(group), "left")
+    masks = materialize(marked.groupBy("member").agg(F.zeroifnull(F.bit_or("_bit")).alias("mask")))
+    uncounted = marked.where(F.col("_bit").isNull())
+    others = join_lookup(uncounted, masks, ["member"], "inner", spread_by=F.hash(*group))
+
+    tiny = others.where(is_tiny).select(*group, "member", "mask")
+    large = others.where(~is_tiny).select(*group, "member", "mask")
     met = (
-        tiny.join(tiny.withColumnRenamed("member", "partner"), list(group))
+        tiny.join(_as_partners(tiny), list(group))
+        .where(_is_uncounted())
         .select("member", "partner")
         .distinct()
     )
-    counts = _one_known_each(met) if large.isEmpty() else _add_large_groups(met, large, group)
+    listed = _one_known_each(met) if large.isEmpty() else _add_large_groups(met, large, group)
+    counts = _known_by_mask(masks).unionByName(listed)
     # Every member has also met itself.
     return counts.groupBy("member").agg((F.sum("known") - 1).alias("partners"))
 
 
+def _known_by_mask(masks: DataFrame) -> DataFrame:
+    """How many members are ``known`` to each because their masks have a bit in common."""
+    present, members = (each.to_numpy() for each in masks.groupBy("mask").count().toArrow())
+    # Summed along every bit, an entry counts the members whose masks lie within its own.
+    within = np.zeros(2**COUNTED_GROUPS, np.int64)
+    within[present] = members
+    for bit in range(COUNTED_GROUPS):
+        within = within.reshape(-1, 2, 2**bit).cumsum(axis=1).ravel()
+    known = pa.table({"mask": present, "known": members.sum() - within[~present]})
+    by_mask = masks.sparkSession.createDataFrame(known)
+    return masks.join(F.broadcast(by_mask), "mask").select("member", "known")
+
+
+def _as_partners(memberships: DataFrame) -> DataFrame:
+    return memberships.withColumnsRenamed({"member": "partner", "mask": "partner_mask"})
+
+
+def _is_uncounted() -> Column:
+    return F.col("mask").bitwiseAND(F.col("partner_mask")) == 0
+
+
 def _add_large_groups(met: DataFrame, large: DataFrame, group: Sequence[str]) -> DataFrame:
     """Counts of ``known`` members that add up to each member's total.
 
     Members of the very same large groups form a circle and know the same members through them, so
     these are listed once per circle. Circles are told by a 128-bit fingerprint of their groups.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *group)) for seed in (1, 2)]
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "mask", *group)) for seed in (1, 2)]
     circles = materialize(large.groupBy("member").agg(F.concat_ws(":", *halves).alias("circle")))
     speakers = circles.groupBy("circle").agg(F.min("member").alias("member"))
     circle_groups = speakers.join(large, "member").drop("member")
-    partners = large.withColumnRenamed("member", "partner")
     circle_partners = materialize(
-        join_lookup(partners, circle_groups, group, "inner", spread_by="partner")
+        join_lookup(_as_partners(large), circle_groups, group, "inner", spread_by="partner")
+        .where(_is_uncounted())
         .select("circle", "partner")
         .distinct()
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.geo import great_circle_km, position_km
+from stormledger.functions.geo import chord_km, great_circle_km, position_km
 from stormledger.functions.numbers import clamp
 from stormledger.operators.ranking import top_per_group
 
@@ -22,21 +22,56 @@ _CELL = [f"_cell{axis}" for axis in _AXES]
 # Cells double in width from level to level; the one cell of the top level holds the whole Earth.
 _FINEST_CELL_KM = 0.25
 _TOP_LEVEL = 16
+# More than the rounding error of a position.
+_MARGIN_KM = 1e-6
 
 _AS_TARGET = {"latitude": "_latitude", "longitude": "_longitude"}
 
 
-def neighbours_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
-    """Each point's ``key`` with every ``neighbour`` at most ``radius_km`` away, itself included."""
-    reach = F.lit(max(radius_km, _FINEST_CELL_KM))
-    located = _with_position(points.select(key, "latitude", "longitude"))
-    targets = _in_own_cell(located, reach).drop(*_AXES)
-    return (
-        _in_cells_around(located, reach, reach)
-        .join(targets.withColumnsRenamed({key: "neighbour", **_AS_TARGET}), _CELL)
+def sum_within(
+    places: DataFrame, key: str, targets: DataFrame, value: str, radius_km: float
+) -> DataFrame:
+    """Per place's ``key``, the sum of ``value`` over the targets at most ``radius_km`` away.
+
+    Places with none are left out. A cell whose targets are all in reach counts as one row, so only
+    the targets of cells on the rim of a place's reach are measured one by one.
+    """
+    chord = chord_km(radius_km)
+    width = F.lit(max(radius_km, _FINEST_CELL_KM))
+    spots = targets.groupBy("latitude", "longitude").agg(F.sum(value).alias(value))
+    spots = _in_own_cell(_with_position(spots), width)
+    boxes = spots.groupBy(*_CELL).agg(F.sum(value).alias(value), *_box())
+    located = _with_position(places.select(key, "latitude", "longitude"))
+    seen = _in_cells_around(located, width, width).join(boxes, _CELL)
+
+    is_inside = _far_corner_km() <= chord - _MARGIN_KM
+    on_rim = (
+        seen.where(~is_inside & (_near_corner_km() <= chord + _MARGIN_KM))
+        .select(key, "latitude", "longitude", *_CELL)
+        .join(spots.drop(*_AXES).withColumnsRenamed(_AS_TARGET), _CELL)
         .where(_distance_km() <= radius_km)
-        .select(key, "neighbour")
     )
+    parts = seen.where(is_inside).select(key, value).unionByName(on_rim.select(key, value))
+    return parts.groupBy(key).agg(F.sum(value).alias(value))
+
+
+def with_close_cell(points: DataFrame, radius_km: float) -> DataFrame:
+    """Add ``cell``, the name of a cell so small that all its points lie within the radius."""
+    celled = _in_own_cell(_with_position(points), _close_cell_km(radius_km))
+    return celled.select(*points.columns, _cell_name().alias("cell"))
+
+
+def cells_in_reach(points: DataFrame, radius_km: float) -> DataFrame:
+    """Each ``cell`` of ``with_close_cell`` with the occupied ones, as ``near_cell``, around it.
+
+    Two points within the radius lie in such a pair. A cell has 125 at most, itself included.
+    """
+    located = _with_position(with_close_cell(points.select("latitude", "longitude"), radius_km))
+    reach = F.lit(chord_km(radius_km) + _MARGIN_KM)
+    around = _in_cells_around(located, reach, _close_cell_km(radius_km))
+    pairs = around.select("cell", _cell_name().alias("near_cell")).distinct()
+    occupied = located.select(F.col("cell").alias("near_cell")).distinct()
+    return pairs.join(occupied, "near_cell", "left_semi")
 
 
 def nearest(
@@ -83,25 +118,50 @@ def _sure_reach(
     """
     full_cells = (
         target_cells.groupBy(*per, "_level", *_CELL)
-        .agg(
-            F.count("*").alias("_targets"),
-            *(F.min(axis).alias(f"_min{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"_max{axis}") for axis in _AXES),
-        )
+        .agg(F.count("*").alias("_targets"), *_box())
         .where((F.col("_targets") >= count) | (F.col("_level") == _TOP_LEVEL))
     )
-    x, y, z = (
-        F.greatest(F.col(axis) - F.col(f"_min{axis}"), F.col(f"_max{axis}") - F.col(axis))
-        for axis in _AXES
-    )
     return (
         _on_all_levels(places)
         .join(full_cells, [*_CELL, "_level"])
         .groupBy(*places.columns, *per)
-        .agg(F.sqrt(F.min(x**2 + y**2 + z**2)).alias("_reach"))
+        .agg(F.min(_far_corner_km()).alias("_reach"))
     )
 
 
+def _box() -> list[Column]:
+    """Aggregates that give the box around points."""
+    return [
+        *(F.min(axis).alias(f"_min{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"_max{axis}") for axis in _AXES),
+    ]
+
+
+def _far_corner_km() -> Column:
+    x, y, z = (
+        F.greatest(F.col(axis) - F.col(f"_min{axis}"), F.col(f"_max{axis}") - F.col(axis))
+        for axis in _AXES
+    )
+    return F.sqrt(x**2 + y**2 + z**2)
+
+
+def _near_corner_km() -> Column:
+    x, y, z = (
+        F.greatest(F.col(f"_min{axis}") - F.col(axis), F.col(axis) - F.col(f"_max{axis}"), F.lit(0))
+        for axis in _AXES
+    )
+    return F.sqrt(x**2 + y**2 + z**2)
+
+
+def _close_cell_km(radius_km: float) -> Column:
+    """A width at which a cell's diagonal is just under the radius."""
+    return F.lit(max(0.57 * chord_km(radius_km), _MARGIN_KM))
+
+
+def _cell_name() -> Column:
+    return F.concat_ws(",", *_CELL)
+
+
 def _distance_km() -> Column:
     return great_circle_km(*_AS_TARGET, *_AS_TARGET.values())
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.geo import great_circle_km
 from stormledger.model.access import open_model
 from stormledger.operators.frames import fixed_rows
-from stormledger.operators.spatial import neighbours_within
+from stormledger.operators.spatial import sum_within
 from stormledger.reports.common import located_occurrences
 from stormledger.storage.scratch import materialize
 
@@ -26,28 +27,28 @@ def crew_base_locations(
 def choose_bases(places: DataFrame, demand: DataFrame, bases: int, radius_km: float) -> DataFrame:
     """Choose bases one by one, each reaching the most ``demand`` that no earlier one reaches.
 
-    This greedy choice covers at least 63% of what the best one would. Every step is a Spark job
-    over the municipalities, of which only the winning row is fetched.
+    This greedy choice covers at least 63% of what the best one would. Each site's gain is summed
+    once. After that, only the sites around a new base lose what it covers, and only the winning row
+    is fetched.
     """
-    uncovered = materialize(
-        neighbours_within(places, "municipality_code", radius_km)
-        .groupBy("municipality_code")
-        .agg(F.collect_list("neighbour").alias("in_reach_of"))
-        .join(demand.where(F.col("demand") > 0), "municipality_code")
-    )
+    code = "municipality_code"
+    uncovered = materialize(places.join(demand.where(F.col("demand") > 0), code))
     total = uncovered.agg(F.zeroifnull(F.sum("demand"))).first()[0]
+    in_reach = sum_within(places, code, uncovered, "demand", radius_km)
+    sites = places.join(in_reach.withColumnRenamed("demand", "gain"), code)
 
     steps = []
     covered = 0
     while covered < total and len(steps) < bases:
-        best = (
-            uncovered.select(F.explode("in_reach_of").alias("base"), "demand")
-            .groupBy("base")
-            .agg(F.sum("demand").alias("gain"))
-            .orderBy(F.desc("gain"), "base")
-            .first()
-        )
+        sites = materialize(sites.where(F.col("gain") > 0))
+        best = sites.orderBy(F.desc("gain"), code).first()
         covered += best.gain
-        steps.append((len(steps) + 1, best.base, best.gain, 100 * covered / total))
-        uncovered = uncovered.where(~F.array_contains("in_reach_of", best.base))
+        steps.append((len(steps) + 1, best[code], best.gain, 100 * covered / total))
+
+        away = great_circle_km("latitude", "longitude", F.lit(best.latitude), F.lit(best.longitude))
+        rivals = sites.where(away <= 2 * radius_km + 1)
+        lost = sum_within(rivals, code, uncovered.where(away <= radius_km), "demand", radius_km)
+        gain = F.col("gain") - F.zeroifnull("demand")
+        sites = sites.join(lost, code, "left").withColumn("gain", gain).drop("demand")
+        uncovered = uncovered.where(away > radius_km)
     return fixed_rows(places.sparkSession, _SCHEMA, steps)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormledger.functions.geo import great_circle_km
 from stormledger.model.access import Model, open_model
 from stormledger.operators.components import connected_components
-from stormledger.operators.spatial import neighbours_within
+from stormledger.operators.joins import join_dimension
+from stormledger.operators.spatial import cells_in_reach, with_close_cell
 from stormledger.reports.common import MUNICIPALITY_DAY, daily_occurrences
 from stormledger.storage.scratch import materialize
 
@@ -22,9 +24,18 @@ def storm_clusters(
     them, each at most a day and ``radius_km`` from the next.
     """
     model = open_model(spark, folder)
-    stormy = materialize(_stormy_days(model, times_usual))
-    neighbours = neighbours_within(model.places, "municipality_code", radius_km)
-    storms = connected_components(_touching(stormy, neighbours))
+    return group_into_storms(_stormy_days(model, times_usual), radius_km)
+
+
+def group_into_storms(stormy_days: DataFrame, radius_km: float) -> DataFrame:
+    """The storms among municipality-days with coordinates and ``weather_occurrences``.
+
+    The days of one small cell and date all touch, so together they are one node of the graph. A
+    day meets each cell around it once, and is content with the first partner that it finds there.
+    """
+    stormy = with_close_cell(stormy_days, radius_km)
+    stormy = materialize(stormy.withColumn("node", _node("cell", F.col("local_date"))))
+    storms = connected_components(_touching(stormy, radius_km))
     landfall = F.min(F.struct("arrival", "municipality_code"))
     return (
         stormy.join(storms, "node", "left")
@@ -53,18 +64,29 @@ def _stormy_days(model: Model, times_usual: int) -> DataFrame:
     return (
         daily_occurrences(model)
         .where((damage > 0) & model.study.covers("local_date"))
-        .join(model.places, "municipality_code", "left_semi")
+        .join(model.places, "municipality_code")
         .withColumn("in_period", F.sum(damage).over(Window.partitionBy("municipality_code")))
         .where(model.study.days * damage > times_usual * F.col("in_period"))
-        .select(*MUNICIPALITY_DAY, damage, F.concat_ws(" ", *MUNICIPALITY_DAY).alias("node"))
+        .select(*MUNICIPALITY_DAY, damage, "latitude", "longitude")
     )
 
 
-def _touching(stormy: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Edges from each stormy day to those around it on the same day and on the next."""
-    reached = stormy.join(neighbours, "municipality_code").select(
-        F.col("node").alias("a"),
-        F.col("neighbour").alias("municipality_code"),
-        F.explode(F.array("local_date", F.date_add("local_date", 1))).alias("local_date"),
+def _node(cell: str, day: Column) -> Column:
+    return F.concat_ws(" ", cell, day)
+
+
+def _touching(stormy: DataFrame, radius_km: float) -> DataFrame:
+    """Edges from each node to those around it, on the same day and the next, that it touches."""
+    around = cells_in_reach(stormy.select("latitude", "longitude").distinct(), radius_km)
+    nodes = (_node("near_cell", F.date_add("local_date", days)) for days in (0, 1))
+    reached = join_dimension(stormy, around, ["cell"], "inner", spread_by="municipality_code")
+    reached = reached.select(
+        F.col("node").alias("a"), F.explode(F.array(*nodes)).alias("b"), "latitude", "longitude"
+    )
+    partners = stormy.select("node", "latitude", "longitude").toDF("node", "north", "east")
+    is_near = great_circle_km("latitude", "longitude", "north", "east") <= radius_km
+    return (
+        reached.where(F.col("a") != F.col("b"))
+        .join(partners, (F.col("b") == F.col("node")) & is_near, "left_semi")
+        .select("a", "b")
     )
-    return reached.join(stormy, MUNICIPALITY_DAY).select("a", F.col("node").alias("b"))

@@ -13,17 +13,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.operators import statistics
+from stormledger.operators import memberships, statistics
 from stormledger.operators.components import connected_components
 from stormledger.operators.frames import fixed_rows, with_grand_total
 from stormledger.operators.joins import join_lookup, join_null_safe
 from stormledger.operators.memberships import TINY_GROUP, tied_members
 from stormledger.operators.picking import first_per_key, last_per_key
 from stormledger.operators.ranking import mark_top, rank_all
-from stormledger.operators.sequences import in_ranges, merge_spans, with_previous
-from stormledger.operators.spatial import nearest, neighbours_within
+from stormledger.operators.sequences import in_ranges, merge_spans, with_previous, with_total_before
+from stormledger.operators.sizing import size_up
+from stormledger.operators.spatial import nearest, sum_within
 from stormledger.operators.statistics import Percentile, median, summarize
 from stormledger.session import default_settings
+from stormledger.storage.scratch import materialize
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, frame, rows_of
 
@@ -112,11 +114,11 @@ def test_all_rows_are_ranked_without_gaps(spark, any_size, many_tasks):
 
 def test_only_eligible_rows_are_marked(spark):
     rows = frame(spark, "id int, size int", [(1, 29), (2, 30), (3, None), (4, 99), (5, 31)])
-    marked = mark_top(rows, ["id"], 2, "place", F.col("size") >= 30)
+    marked = mark_top(rows, "id", ["id"], 2, "place", F.col("size") >= 30)
     assert rows_of(marked, "id", "place") == [(1, None), (2, 1), (3, None), (4, 2), (5, None)]
 
 
-def test_the_grand_total_reaches_every_row(spark, any_size):
+def test_the_grand_total_reaches_every_row(spark):
     rows = frame(spark, "n bigint", [(1,), (None,), (4,)])
     assert rows_of(with_grand_total(rows, "n", "total")) == [(None, 5), (1, 5), (4, 5)]
 
@@ -223,14 +225,16 @@ def test_nearest_targets_equal_a_search_through_all(spark):
     assert_same_rows(found, expected)
 
 
-def test_neighbours_equal_a_search_through_all(spark):
+@pytest.mark.parametrize("radius_km", [0, 50, 30_000])
+def test_sums_in_reach_equal_a_search_through_all(spark, radius_km):
     points = scattered_points(Random(6), "p", 150)
-    expected = [
-        (a, b)
-        for (a, *here), (b, *there) in product(points, points)
-        if brute_force.distance_km(here, there) <= 50
-    ]
-    assert_same_rows(neighbours_within(frame(spark, POINTS, points), "name", 50), expected)
+    expected = Counter()
+    for (name, *here), (weight, (_, *there)) in product(points, enumerate(points, 1)):
+        if brute_force.distance_km(here, there) <= radius_km:
+            expected[name] += weight
+    weighted = [(*point, weight) for weight, point in enumerate(points, 1)]
+    places = frame(spark, f"{POINTS}, weight bigint", weighted)
+    assert_same_rows(sum_within(places, "name", places, "weight", radius_km), expected.items())
 
 
 def test_components_of_chains_stars_and_loops(spark, any_size):
@@ -245,11 +249,14 @@ def test_components_of_chains_stars_and_loops(spark, any_size):
     assert all(component in nodes for component, nodes in found.items())
 
 
-def test_ties_through_large_and_tiny_groups(spark):
+@pytest.mark.parametrize("counted_groups", [2, 16])
+def test_ties_through_large_and_tiny_groups(spark, monkeypatch, counted_groups):
+    monkeypatch.setattr(memberships, "COUNTED_GROUPS", counted_groups)
     random = Random(8)
     large = 3 * TINY_GROUP
     groups = [range(large), range(large), range(large - 5, 2 * large), [500], [600, 601, 600]]
     groups += [random.sample(range(200), random.randint(2, 3)) for _ in range(60)]
+    groups += [random.sample(range(200), TINY_GROUP + 4) for _ in range(20)]
 
     partners = defaultdict(set)
     for members in groups:
@@ -263,3 +270,34 @@ def test_ties_through_large_and_tiny_groups(spark):
         tied_members(frame(spark, "number int, member int", rows), ["number"]),
         [(a, len(partners[a]), len(components[a]), min(components[a])) for a in partners],
     )
+
+
+def test_groups_that_hold_all_members_are_counted_and_not_listed(spark, monkeypatch):
+    stored_rows = []
+
+    def store(rows):
+        stored_rows.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(memberships, "materialize", store)
+    rows = spark.range(2000).selectExpr("explode(array(-1, -2, id div 20)) number", "id member")
+    assert set(rows_of(tied_members(rows, ["number"]), "partners")) == {(1999,)}
+    assert max(stored_rows) <= rows.count()
+
+
+def test_running_totals_cross_ranges(spark, many_tasks):
+    random = Random(9)
+    rows = [(random.choice(["a", "a", None]), n, random.choice([None, -2, 5])) for n in range(400)]
+    totals, expected = Counter(), []
+    for key, step, value in rows:
+        expected.append((key, step, value, totals[key]))
+        totals[key] += value or 0
+    values = frame(spark, "key string, step int, value int", rows)
+    assert_same_rows(with_total_before(values, ["key"], ["step"], "value", "before"), expected)
+
+
+def test_many_rows_in_a_small_file_are_not_few_and_a_scan_is_not_copied(spark):
+    scan = materialize(spark.range(300_000).selectExpr("1 AS one")).where("one > 0")
+    assert size_up(scan, 200_000) == (scan, False)
+    assert size_up(scan, 300_000) == (scan, True)
+    assert size_up(scan.distinct(), 1)[0].inputFiles() != scan.inputFiles()

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 from itertools import product
+from random import Random
 
 import pytest
 
 from stormledger.functions.causes import WEATHER_WORDS
+from stormledger.operators.spatial import with_close_cell
 from stormledger.reports.crew_bases import crew_base_locations
-from stormledger.reports.storms import storm_clusters
+from stormledger.reports.storms import _touching, group_into_storms, storm_clusters
 from tests.support import brute_force
 from tests.support.plain_sql import defined_rows
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -66,6 +68,34 @@ def test_storms(spark, folders):
     assert_same_rows(storm_clusters(spark, warehouse), expected)
 
 
+def stormy_days(spark, count: int, degrees: float):
+    random = Random(count)
+    days = [
+        (str(n), date(2023, 1, 1 + n % 6), 1, degrees * random.random(), degrees * random.random())
+        for n in range(count)
+    ]
+    columns = "municipality_code string, local_date date, weather_occurrences bigint"
+    return days, frame(spark, f"{columns}, latitude double, longitude double", days)
+
+
+def test_scattered_storms_without_the_shortcuts_for_small_inputs(spark, at_scale):
+    days, stormy = stormy_days(spark, 300, degrees=6)
+    edges = [
+        (a, b)
+        for a, b in product(days, days)
+        if abs((a[1] - b[1]).days) <= 1 and brute_force.distance_km(a[3:], b[3:]) <= 50
+    ]
+    sizes = sorted((len(storm),) for storm in set(brute_force.components(edges).values()))
+    assert rows_of(group_into_storms(stormy, 50), "municipality_days") == sizes
+
+
+def test_a_dense_storm_has_a_few_edges_for_each_day(spark):
+    _, stormy = stormy_days(spark, 4000, degrees=0.2)
+    nodes = with_close_cell(stormy, 50).selectExpr("*", "concat_ws(' ', cell, local_date) AS node")
+    assert _touching(nodes, 50).count() < 16 * 4000
+    assert rows_of(group_into_storms(stormy, 50), "municipality_days") == [(4000,)]
+
+
 def test_crew_bases(spark, folders):
     raw, warehouse = folders
     near = within_50_km(raw)
