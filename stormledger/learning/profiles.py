@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from stormledger.functions.columns import label_at
 from stormledger.functions.numbers import finite
 from stormledger.model.access import open_model
+from stormledger.operators.joins import join_lookup
+from stormledger.operators.ranking import rank_all
 from stormledger.reports.common import (
     STAGE_MINUTES,
     located_occurrences,
@@ -20,7 +22,8 @@ from stormledger.reports.common import (
 )
 from stormledger.storage.scratch import materialize
 
-LEADING_CAUSES = 5
+# Every cause group is part of the mix. If there are more than this, rare ones share a feature.
+CAUSE_FEATURES = 32
 # A municipality's figures are mixed with this many occurrences at the state's average, so that
 # small ones do not stand out by chance.
 SHRINKAGE_OCCURRENCES = 20
@@ -43,12 +46,16 @@ def form_regions(occurrences: DataFrame, places: DataFrame, regions: int, seed:
     """Cluster municipalities by cause mix, seasons, service time and location, with k-means.
 
     Regions are numbered from the one with the most occurrences. ``typical_service_min`` is the
-    geometric mean of the positive service times.
+    geometric mean of the positive service times, and ``leading_cause_group`` the municipality's
+    own commonest named group, the first by name on ties.
     """
     cells = materialize(_count_cells(occurrences))
-    causes = _leading_causes(cells)
+    leading_causes = _leading_causes(cells)
+    features = materialize(_cause_features(cells))
+    cells = join_lookup(cells, features, ["cause"], "left", spread_by="municipality_code")
+    causes = {f"cause{number}": number for number in range(min(features.count(), CAUSE_FEATURES))}
     totals = [
-        *_events_by("cause", causes),
+        *_events_by("cause_feature", causes),
         *_events_by("quarter", _QUARTERS),
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("events", "timed", "logs")),
     ]
@@ -57,6 +64,7 @@ def form_regions(occurrences: DataFrame, places: DataFrame, regions: int, seed:
     traits = materialize(
         cells.groupBy("municipality_code")
         .agg(*totals)
+        .join(leading_causes, "municipality_code", "left")
         .join(places, "municipality_code", "left")
         .sortWithinPartitions("municipality_code")
     )
@@ -75,7 +83,7 @@ def form_regions(occurrences: DataFrame, places: DataFrame, regions: int, seed:
         "municipality_code",
         "region_no",
         F.col("events").alias("occurrences"),
-        _label_of_greatest(causes).cast("string").alias("leading_cause_group"),
+        "leading_cause_group",
         _label_of_greatest(_QUARTERS).alias("peak_quarter"),
         F.exp(F.try_divide("logs", "timed")).alias("typical_service_min"),
     )
@@ -93,11 +101,20 @@ def _count_cells(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _leading_causes(cells: DataFrame) -> dict[str, str]:
-    """The state's commonest cause groups, by the names of the columns that will count them."""
-    sizes = cells.where(F.col("cause") != "").groupBy("cause").agg(F.sum("events").alias("events"))
-    leading = sizes.orderBy(F.desc("events"), "cause").take(LEADING_CAUSES)
-    return {f"cause{place}": row.cause for place, row in enumerate(leading)}
+def _named_causes(cells: DataFrame, *keys: str) -> DataFrame:
+    named = cells.where(F.col("cause") != "")
+    return named.groupBy(*keys, "cause").agg(F.sum("events").alias("events"))
+
+
+def _leading_causes(cells: DataFrame) -> DataFrame:
+    commonest = F.min_by("cause", F.struct(-F.col("events"), "cause")).alias("leading_cause_group")
+    return _named_causes(cells, "municipality_code").groupBy("municipality_code").agg(commonest)
+
+
+def _cause_features(cells: DataFrame) -> DataFrame:
+    """Deal the cause groups to the features, from the commonest, so that no large ones share."""
+    ranked = rank_all(_named_causes(cells), [], [F.desc("events"), "cause"])
+    return ranked.select("cause", ((F.col("rank_no") - 1) % CAUSE_FEATURES).alias("cause_feature"))
 
 
 def _events_by(column: str, values: Mapping[str, str | int]) -> list[Column]:
@@ -143,7 +160,5 @@ def _cluster(points: DataFrame, regions: int, seed: int) -> DataFrame:
 
 def _label_of_greatest(labels: Mapping[str, str | int]) -> Column:
     """The label of the column with the greatest count; null if there is none above zero."""
-    if not labels:
-        return F.lit(None)
     counts = F.array(*labels)
     return label_at(F.array_position(counts, F.nullifzero(F.array_max(counts))), labels.values())

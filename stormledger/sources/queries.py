@@ -10,11 +10,11 @@ from stormledger.sources import municipality_lists, station_files
 from stormledger.sources.archives import Unpacked, unpack
 from stormledger.sources.deliveries import Deliveries
 from stormledger.storage.scratch import materialize
+from stormledger.warehouse.store import Warehouse
+from stormledger.warehouse.tables import QUARANTINE_MUNICIPALITY_LISTS
 
 _log = logging.getLogger(__name__)
 
-_MAX_WARNINGS = 100
-
 
 def unpack_weather_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of the state's station files in all archives.
@@ -50,11 +50,22 @@ def unreadable_station_lines(spark: SparkSession, folder: str) -> DataFrame:
     return station_files.unreadable_lines(lines, station_files.read_heads(lines, deliveries.study))
 
 
-def read_municipality_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of municipality lists of any layout. Refused files are logged as warnings."""
+def read_municipality_lists(
+    spark: SparkSession, folder: str, *, warehouse_folder: str | None = None
+) -> DataFrame:
+    """The entries of municipality lists of any layout.
+
+    Every refused file is logged as a warning with the columns found. Given a warehouse, the
+    refusals also replace its quarantine of lists.
+    """
     deliveries = Deliveries(spark, folder)
     files = deliveries.read("municipality_lists")
-    for refused in municipality_lists.refused_lists(files).take(_MAX_WARNINGS):
+    refusals = municipality_lists.refused_lists(files)
+    if warehouse_folder:
+        warehouse = Warehouse.create(spark, warehouse_folder, deliveries.study)
+        warehouse.replace(QUARANTINE_MUNICIPALITY_LISTS, refusals)
+        refusals = warehouse.read(QUARANTINE_MUNICIPALITY_LISTS)
+    for refused in refusals.toLocalIterator():
         _log.warning("Refused %s (%s); columns found: %s", *refused)
     return municipality_lists.parse_lists(files, deliveries.study.state).drop("line_no")
 

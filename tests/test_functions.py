@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stormledger.errors import StudyError
-from stormledger.functions import causes, geo, numbers, text, times
+from stormledger.functions import causes, columns, geo, numbers, text, times
 from stormledger.study import Study
 from tests.support.rows import frame
 
@@ -112,3 +112,9 @@ def test_a_study_knows_its_complete_years_and_survives_json():
 def test_a_faulty_study_is_refused(settings):
     with pytest.raises(StudyError):
         Study.from_json(settings)
+
+
+def test_a_null_position_has_no_label(spark):
+    position = F.nullifzero(F.col("id"))
+    labels = spark.range(3).select(columns.label_at(position, ["first", "last"])).collect()
+    assert labels == [(None,), ("first",), ("last",)]

@@ -138,6 +138,19 @@ def test_planted_regions_are_found(spark):
     ]
 
 
+@pytest.mark.parametrize("common_groups", [6, 40])
+def test_a_cause_that_is_rare_in_the_state_leads_its_own_region(spark, common_groups):
+    causes = {f"usual{n}": [f"G{m:02}" for m in range(common_groups)] * 30 for n in range(5)}
+    causes |= {"burning": ["FIRE"] * 99 + ["G00"], "unnamed": [None, ""]}
+    rows = [(code, cause, NOON, 1.0, 1.0, 1.0) for code, own in causes.items() for cause in own]
+    found = profiles.form_regions(frame(spark, TIMED, rows), frame(spark, PLACES), 2, seed=0)
+    assert rows_of(found, "municipality_code", "region_no", "leading_cause_group") == [
+        ("burning", 2, "FIRE"),
+        ("unnamed", 1, None),
+        *((f"usual{n}", 1, "G00") for n in range(5)),
+    ]
+
+
 def test_every_municipality_with_occurrences_gets_one_region(spark, messy, messy_warehouse):
     codes = Counter(row["municipality_code"] for row in defined_rows(messy, "settled_occurrences"))
     del codes["0000000"]
