@@ -40,11 +40,6 @@ def hour_start(moment: ColumnOrName) -> Column:
     return _midnight(moment) + F.make_dt_interval(hours=F.hour(moment))
 
 
-def minute_start(moment: ColumnOrName) -> Column:
-    """The time cut down to its full minute."""
-    return _midnight(moment) + F.make_dt_interval(hours=F.hour(moment), mins=F.minute(moment))
-
-
 def month_start(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(F.to_date(moment), "month")

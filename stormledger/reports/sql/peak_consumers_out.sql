@@ -1,14 +1,18 @@
-WITH spans AS (
-    SELECT
-        date_trunc('minute', started_at) AS first_minute,
-        date_trunc('minute', ended_at) AS back_at,
-        consumers
-    FROM felt_interruptions
+-- A day's load is greatest at its midnight or as an interruption begins.
+WITH moments AS (
+    SELECT moment, count(*) FILTER (is_start) AS begun
+    FROM (
+        SELECT started_at AS moment, true AS is_start FROM felt_interruptions
+        UNION ALL
+        SELECT unnest(generate_series(started_at::DATE, ended_at::DATE, INTERVAL 1 DAY)), false
+        FROM felt_interruptions
+    )
+    GROUP BY ALL
 ),
 levels AS (
-    SELECT moment, begun, coalesce(sum(consumers), 0)::BIGINT AS consumers_out
-    FROM (SELECT first_minute AS moment, count(*) AS begun FROM spans GROUP BY ALL)
-    LEFT JOIN spans ON first_minute <= moment AND moment < back_at
+    SELECT moment, begun, sum(consumers)::BIGINT AS consumers_out
+    FROM moments
+    JOIN felt_interruptions ON started_at <= moment AND moment < ended_at
     GROUP BY ALL
 )
 SELECT

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.columns import sums
-from stormledger.functions.times import duration_min, minute_start
+from stormledger.functions.times import duration_min
 from stormledger.model.access import Model, open_model
 from stormledger.operators.frames import spread_to_rows
-from stormledger.operators.sequences import earlier_rows
+from stormledger.operators.sequences import with_total_before
+from stormledger.operators.sizing import rereadable
 
 _LOG_TOLERANCE = 1e-9
 
@@ -37,37 +38,37 @@ def major_event_days(spark: SparkSession, folder: str, *, deviations: float = 2.
 
 
 def peak_consumers_out(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day with new interruptions, the most consumers without power as one of them began.
+    """Per day with anyone out of power, the most consumers at once and when that was first so.
 
-    Times count in full minutes, and consumers hit by overlapping interruptions count in each. The
-    running total is taken within each day, so only one row per day meets in the last window.
+    An interruption counts from its start up to its end, also over midnight, and consumers hit by
+    overlapping ones count in each. ``interruptions`` are those that began on the day.
     """
-    change = F.col("change")
-    steps = [
+    ends = [
         {"moment": "started_at", "change": "consumers"},
         {"moment": "ended_at", "change": -F.col("consumers")},
     ]
-    minutes = (
-        spread_to_rows(_felt_interruptions(open_model(spark, folder)), [], steps)
-        .groupBy(minute_start("moment").alias("minute"))
-        .agg(F.count_if(change > 0).alias("interruptions"), *sums("change"))
-        .withColumn("local_date", F.to_date("minute"))
+    changes = rereadable(
+        spread_to_rows(_felt_interruptions(open_model(spark, folder)), [], ends)
+        .groupBy("moment")
+        .agg(F.count_if(F.col("change") > 0).alias("interruptions"), *sums("change"))
     )
-    since_midnight = F.sum(change).over(Window.partitionBy("local_date").orderBy("minute"))
-    highest_first = F.struct(-F.col("rise"), "minute", "rise")
-    peak = F.min(F.when(F.col("interruptions") > 0, highest_first))
-    at_midnight = F.zeroifnull(F.sum(change).over(earlier_rows([], ["local_date"])))
+    day = F.to_date("moment")
+    midnights = (
+        changes.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+        .select(F.explode("days").alias("day"))
+        .select(F.col("day").cast("timestamp_ntz"), F.lit(0), F.lit(0))
+    )
+    steps = changes.union(midnights).groupBy("moment").agg(*sums("interruptions", "change"))
+    level = F.col("before") + F.col("change")
     return (
-        minutes.withColumn("rise", since_midnight)
-        .groupBy("local_date")
-        .agg(peak.alias("peak"), *sums("interruptions", "change"))
-        .select(
-            "local_date",
-            "interruptions",
-            F.col("peak.minute").alias("peak_at"),
-            (at_midnight + F.col("peak.rise")).alias("consumers_out"),
+        with_total_before(steps, [], ["moment"], "change", "before")
+        .groupBy(day.alias("local_date"))
+        .agg(
+            *sums("interruptions"),
+            F.min_by("moment", F.struct(-level, "moment")).alias("peak_at"),
+            F.max(level).alias("consumers_out"),
         )
-        .where(F.col("interruptions") > 0)
+        .where(F.col("consumers_out") > 0)
     )
 
 
