@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from stormledger.learning import cause_group, profiles, service_time, weather_risk
 from stormledger.model import queries as model_queries
 from stormledger.reports import (
+    backlog,
     calls,
     cause_tree,
     causes,
@@ -21,6 +22,7 @@ from stormledger.reports import (
     seasonality,
     service_times,
     severity,
+    staging,
     storms,
     weather,
     weather_impact,
@@ -39,6 +41,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         source_queries.unreadable_weather_archives,
         source_queries.read_municipality_lists,
         source_queries.refused_municipality_lists,
+        staging.reconcile_staged_fields,
     ),
     "Tables of the model": (
         model_queries.build_municipality_dimension,
@@ -52,9 +55,11 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     ),
     "Data quality": (
         quality.audit_staged_outages,
+        staging.audit_staged_weather,
         quality.interruption_match_rate,
         quality.publication_delays,
         quality.occurrence_completeness,
+        quality.occurrence_scope_bias,
         quality.occurrence_column_profile,
         quality.preview_occurrences,
         overview.missing_value_profile,
@@ -95,6 +100,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         service_times.service_time_by_network_set_name,
         service_times.service_time_by_rain_band,
         service_times.persistently_slow_municipalities,
+        backlog.prep_time_by_backlog,
         causes.service_time_by_cause_group,
         causes.service_time_by_specific_cause,
         calls.call_time_summary,
@@ -127,6 +133,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     "Weather and outages": (
         weather_impact.occurrence_day_weather,
         weather_impact.occurrence_day_rain,
+        weather_impact.weather_match_losses,
         weather_impact.weather_occurrences_by_month,
         weather_impact.weather_share_by_municipality,
         weather_impact.weather_hotspot_months,

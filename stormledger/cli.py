@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stormledger.catalog import TOPICS, Query, read_only_queries
 from stormledger.errors import StormledgerError
 from stormledger.plans import load_outages, load_weather, merge, publish, rebuild
-from stormledger.reports.extract import ExtractProfile
 from stormledger.session import start_session
 from stormledger.sources import municipality_lists
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS, read_yearly_file
@@ -129,7 +128,8 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
         for dataset, path in paths.items()
         if path
     }
-    changes = merge.merge_delivery(Warehouse.open(spark, args.warehouse), args.delivery, files)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    changes = merge.merge_delivery(warehouse, args.delivery, files, [args.year])
     return changes.where(F.col("change_type") != "unchanged")
 
 
@@ -138,6 +138,11 @@ def _publish_overview(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.publish_overview_panels(spark, args.warehouse, args.warehouse)
 
 
+def _publish_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the warehouse's table behind the duty manager's dashboard."""
+    return publish.publish_duty_dashboard(spark, args.warehouse)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a streamed table up to date, or keep it so."""
     return STREAMS[args.name](spark, args.folder, args.warehouse, Pace(interval=args.interval))
@@ -149,12 +154,13 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _profile_extract(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the gaps and distributions of a CSV extract of calls; gives its times by cause."""
-    profile = ExtractProfile.of_files(spark, args.path)
-    parts = (profile.missing_values, profile.cause_counts, profile.times, profile.monthly_calls)
-    for part in parts:
-        _show(part(), args.rows)
-    return profile.times_by_cause_group()
+    """Give the times by cause group of a CSV extract of calls, and warn of its gaps."""
+    return publish.profile_extract(spark, args.path, args.warehouse, args.multi_line)
+
+
+def _publish_extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the gaps, causes, channels, months and times of a CSV extract of calls."""
+    return publish.publish_extract_report(spark, args.path, args.warehouse, args.multi_line)
 
 
 def _summary(function: Callable) -> str:
@@ -224,12 +230,14 @@ def _parser() -> ArgumentParser:
     sub = command("rebuild-weather", _rebuild_weather, "warehouse")
     sub.add_argument("--coordinates", required=True)
 
-    sub = command("merge", _merge, "warehouse", "delivery")
+    sub = command("merge", _merge, "warehouse")
+    sub.add_argument("delivery", help="a name; it replaces what this year already has under it")
     sub.add_argument("--year", type=int, required=True)
     sub.add_argument("--calls")
     sub.add_argument("--interruptions")
 
     command("publish-overview", _publish_overview, "warehouse")
+    command("publish-dashboard", _publish_dashboard, "warehouse")
 
     sub = command("stream", _stream, "folder", "warehouse")
     sub.add_argument("name", choices=STREAMS)
@@ -241,5 +249,8 @@ def _parser() -> ArgumentParser:
         "--set", dest="options", type=_option, action="append", default=[], metavar="NAME=VALUE"
     )
 
-    command("profile-extract", _profile_extract, "path")
+    for name, run in [("profile-extract", _profile_extract), ("publish-extract", _publish_extract)]:
+        sub = command(name, run, "path")
+        sub.add_argument("--warehouse", help="keep the report in this warehouse")
+        sub.add_argument("--multi-line", action="store_true", help="values may hold line breaks")
     return parser

@@ -48,5 +48,10 @@ def call_cause_group(cause_text: ColumnOrName) -> Column:
     return strip_to_null(_split(cause_text, CALL_SEPARATOR)["cause_group"])
 
 
+def call_cause_detail(cause_text: ColumnOrName) -> Column:
+    """Like ``call_cause_group``, for the level below."""
+    return strip_to_null(_split(cause_text, CALL_SEPARATOR)["cause_detail"])
+
+
 def _split(cause_text: ColumnOrName, separator: str) -> dict[str, Column]:
     return dict(zip(LEVELS, pieces(cause_text, separator, len(LEVELS))))

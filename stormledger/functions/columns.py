@@ -17,6 +17,11 @@ def to_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it has dots or backticks, as headers may."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key, for ``select``, ``groupBy`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

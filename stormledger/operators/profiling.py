@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.columns import aliased
+from stormledger.functions.columns import aliased, named
 from stormledger.functions.numbers import percent
 from stormledger.operators.frames import spread_to_rows
 from stormledger.operators.statistics import Percentile, summarize
@@ -15,9 +15,8 @@ from stormledger.operators.statistics import Percentile, summarize
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its position, type and share of nulls, from a single pass."""
-    counts = rows.agg(
-        F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled")
-    )
+    filled = F.array(*(F.count(named(name)) for name in rows.columns))
+    counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
     names, types = (F.lit(list(each)) for each in zip(*rows.dtypes))
     place = F.col("place")
     return counts.select("row_count", F.posexplode("filled").alias("place", "filled")).select(

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.model.access import open_model
+from stormledger.model.access import StoredModel, open_model
+from stormledger.plans.rebuild import rebuild_outage_model
+from stormledger.reports.dashboard import duty_dashboard
+from stormledger.reports.extract import REPORTED_COLUMNS, ExtractProfile
 from stormledger.reports.overview import overview_panels
+from stormledger.storage.scratch import new_scratch_folder
+from stormledger.warehouse import tables
 from stormledger.warehouse.store import Warehouse
-from stormledger.warehouse.tables import OVERVIEW_PANELS
+
+_log = logging.getLogger(__name__)
 
 
 def publish_overview_panels(
@@ -19,5 +27,48 @@ def publish_overview_panels(
     """
     model = open_model(spark, folder)
     warehouse = Warehouse.create(spark, warehouse_folder, model.study)
-    warehouse.replace(OVERVIEW_PANELS, overview_panels(model).hint("rebalance"))
-    return warehouse.read(OVERVIEW_PANELS)
+    return _publish(warehouse, tables.OVERVIEW_PANELS, overview_panels(model))
+
+
+def publish_duty_dashboard(spark: SparkSession, warehouse_folder: str) -> DataFrame:
+    """Replace a warehouse's dashboard table from its stored facts, and return it."""
+    warehouse = Warehouse.open(spark, warehouse_folder)
+    return _publish(warehouse, tables.DUTY_DASHBOARD, duty_dashboard(StoredModel(warehouse)))
+
+
+def rebuild_and_publish_duty_dashboard(
+    spark: SparkSession, folder: str, warehouse_folder: str | None = None
+) -> DataFrame:
+    """Load raw deliveries, rebuild the outage model and publish its dashboard."""
+    warehouse_folder = warehouse_folder or new_scratch_folder(spark)
+    rebuild_outage_model(spark, folder, warehouse_folder)
+    return publish_duty_dashboard(spark, warehouse_folder)
+
+
+def publish_extract_report(
+    spark: SparkSession, path: str, warehouse_folder: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Replace the stored report on a CSV extract of calls, with all its sections, and return it."""
+    profile = ExtractProfile.of_files(spark, path, REPORTED_COLUMNS, multi_line)
+    warehouse = Warehouse.create(spark, warehouse_folder)
+    return _publish(warehouse, tables.EXTRACT_REPORT, profile.report())
+
+
+def profile_extract(
+    spark: SparkSession, path: str, warehouse_folder: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """An extract's times by cause group.
+
+    These skip missing values, so every column's gaps are stored and, where it has any, warned of.
+    """
+    profile = ExtractProfile.of_files(spark, path, multi_line=multi_line)
+    warehouse = Warehouse.create(spark, warehouse_folder)
+    gaps = _publish(warehouse, tables.EXTRACT_GAPS, profile.missing_values())
+    for name, rows, filled, _ in gaps.where("filled < row_count").collect():
+        _log.warning("%s is missing in %d of %d rows", name, rows - filled, rows)
+    return profile.times_by_cause_group()
+
+
+def _publish(warehouse: Warehouse, table: tables.Table, rows: DataFrame) -> DataFrame:
+    warehouse.replace(table, rows.hint("rebalance"))
+    return warehouse.read(table)

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.columns import ColumnOrName, to_column
 from stormledger.functions.times import duration_min
-from stormledger.operators.profiling import column_profile
-from stormledger.operators.sizing import materialize_if_large
+from stormledger.operators.frames import spread_to_rows, union_all
+from stormledger.operators.profiling import column_profile, describe, value_counts
 from stormledger.operators.statistics import median, summarize
-from stormledger.reports.calls import count_by_month, describe_call_times
 from stormledger.reports.common import STAGE_MINUTES, stage_means
-from stormledger.sources.call_extract import read_call_extract
+from stormledger.sources.call_extract import BASIC_COLUMNS, read_call_extract
+from stormledger.storage.scratch import materialize
 
-_log = logging.getLogger(__name__)
+REPORTED_COLUMNS = (*BASIC_COLUMNS, "cause_detail", "channel")
+LEADING_DETAILS = 10
 
-
-def profile_extract(spark: SparkSession, path: str) -> DataFrame:
-    """An extract's times by cause group. Its missing values, which these skip, are logged."""
-    profile = ExtractProfile.of_files(spark, path)
-    for column in profile.missing_values().collect():
-        missing = column.row_count - column.filled
-        _log.info("%s is missing in %d of %d rows", column.column_name, missing, column.row_count)
-    return profile.times_by_cause_group()
+# The report's names for the figures that describe minutes.
+_MINUTE_STATISTICS = {
+    "count": "measured",
+    "mean": "mean_min",
+    "std": "stddev_min",
+    "min": "least_min",
+    "max": "greatest_min",
+    "p25": "q1_min",
+    "p50": "median_min",
+    "p75": "q3_min",
+}
 
 
 @dataclass(frozen=True)
@@ -35,25 +40,46 @@ class ExtractProfile:
     calls: DataFrame
 
     @classmethod
-    def of_files(cls, spark: SparkSession, path: str) -> ExtractProfile:
-        """The profile of the CSV files at a path. Large ones are parsed once for all parts."""
-        return cls(materialize_if_large(read_call_extract(spark, path)))
+    def of_files(
+        cls,
+        spark: SparkSession,
+        path: str,
+        needed: Collection[str] = BASIC_COLUMNS,
+        multi_line: bool = False,
+    ) -> ExtractProfile:
+        """The profile of the CSV files at a path, which are parsed once for all parts."""
+        return cls(materialize(read_call_extract(spark, path, needed, multi_line)))
 
     def missing_values(self) -> DataFrame:
         """Each column's type and how often it is empty."""
         return column_profile(self.calls)
 
-    def cause_counts(self) -> DataFrame:
-        """Calls per cause group; those without one form a group too."""
-        return self.calls.groupBy("cause_group").agg(F.count("*").alias("calls"))
-
-    def times(self) -> DataFrame:
-        """The distribution of each stage's minutes and of the whole duration."""
-        return describe_call_times(self.calls)
-
-    def monthly_calls(self) -> DataFrame:
-        """Calls per calendar month."""
-        return count_by_month(self.calls)
+    def report(self) -> DataFrame:
+        """One ``figure`` per ``section``, ``label`` and ``statistic``.
+
+        The sections are the gaps in every column, also in the derived ``duration_min`` and
+        ``month``; the calls per cause group, channel and month; the ten commonest cause details,
+        among which a missing one counts; and the distributions of the minutes.
+        """
+        month = F.date_format(F.to_date("started_at"), "yyyy-MM")
+        calls = self.calls.withColumns({"duration_min": duration_min(), "month": month})
+        labels = {name: F.col(name) for name in ("cause_group", "cause_detail", "channel", "month")}
+        counts = materialize(value_counts(calls.select(*labels, F.lit(1).alias("count")), labels))
+        is_detail = F.col("panel") == "cause_detail"
+        details = counts.where(is_detail).orderBy(F.desc("events"), F.asc_nulls_last("label"))
+        others = counts.where(~is_detail & F.col("label").isNotNull())
+        shown = others.unionByName(details.limit(LEADING_DETAILS))
+
+        gaps = {"count": F.col("row_count") - F.col("filled"), "pct": "missing_pct"}
+        minutes = {name: F.col(name) for name in (*STAGE_MINUTES, "duration_min")}
+        described = describe(calls, minutes, "label", "min")
+        return union_all(
+            [
+                _figures(column_profile(calls), F.lit("missing"), "column_name", gaps),
+                _figures(shown, "panel", "label", {"count": "events"}),
+                _figures(described, F.lit("minutes"), "label", _MINUTE_STATISTICS),
+            ]
+        )
 
     def times_by_cause_group(self) -> DataFrame:
         """Durations and mean stage times of the calls of each known cause group."""
@@ -69,3 +95,14 @@ class ExtractProfile:
             greatest_min=F.max("minutes"),
             **stage_means(),
         )
+
+
+def _figures(
+    rows: DataFrame, section: ColumnOrName, label: str, statistics: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    parts = [
+        {"statistic": F.lit(name), "figure": to_column(value).cast("double")}
+        for name, value in statistics.items()
+    ]
+    names = [to_column(section).alias("section"), F.col(label).alias("label")]
+    return spread_to_rows(rows, names, parts)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.columns import aliased, sums
@@ -14,9 +12,11 @@ from stormledger.model.access import open_model
 from stormledger.model.dimensions import has_municipality, has_network_set
 from stormledger.operators.frames import spread_to_rows, union_tagged
 from stormledger.operators.profiling import column_profile
+from stormledger.operators.sizing import rereadable
 from stormledger.operators.statistics import Percentile, median, summarize
+from stormledger.reports.common import STAGE_MINUTES, stage_medians, total_min
 
-_log = logging.getLogger(__name__)
+PREVIEW_ROWS = 10
 
 
 def interruption_match_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,17 +147,45 @@ def occurrence_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def occurrence_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The occurrence fact's columns, their types and how well they are filled.
 
-    Where informational messages are logged, as on the command line, a preview of rows is too.
+    A preview of ten occurrences is printed first.
     """
-    if _log.isEnabledFor(logging.INFO):
-        for row in preview_occurrences(spark, folder).collect():
-            _log.info("Preview: %s", row)
-    return column_profile(open_model(spark, folder).occurrences())
+    occurrences = rereadable(open_model(spark, folder).occurrences())
+    _first_by_key(occurrences, PREVIEW_ROWS).show(truncate=False)
+    return column_profile(occurrences)
 
 
-def preview_occurrences(spark: SparkSession, folder: str, *, limit: int = 10) -> DataFrame:
+def preview_occurrences(
+    spark: SparkSession, folder: str, *, limit: int = PREVIEW_ROWS
+) -> DataFrame:
     """A few occurrences to look at: the first by key, so always the same ones."""
-    return open_model(spark, folder).occurrences().orderBy("occurrence_key").limit(limit)
+    return _first_by_key(open_model(spark, folder).occurrences(), limit)
+
+
+def occurrence_scope_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the called-in occurrences with and without an interruption, and their times.
+
+    The model holds only those with one. This shows how many it leaves out, and how far its
+    service times differ from those of all the crews' work.
+    """
+    model = open_model(spark, folder)
+    interrupted = facts.numbered_interruptions(model.staged_interruptions).select(
+        *facts.OCCURRENCE_NUMBER, F.lit("with_interruption").alias("scope")
+    )
+    populations = F.array(F.coalesce("scope", F.lit("without_interruption")), F.lit("all"))
+    occurrences = rereadable(
+        facts.first_calls(model.staged_calls, STAGE_MINUTES)
+        .join(interrupted.distinct(), facts.OCCURRENCE_NUMBER, "left")
+        .select("file_year", "scope", *STAGE_MINUTES)
+    ).withColumns({"population": F.explode(populations), "total_min": total_min()})
+    key, medians = ["file_year", "population"], stage_medians()
+    of_year = F.max("occurrences").over(Window.partitionBy("file_year"))
+    return summarize(occurrences, key, occurrences=F.count("*"), **medians).select(
+        *key, "occurrences", percent("occurrences", of_year).alias("share_pct"), *medians
+    )
+
+
+def _first_by_key(occurrences: DataFrame, limit: int) -> DataFrame:
+    return occurrences.orderBy("occurrence_key").limit(limit)
 
 
 def _key_audit(key: str) -> dict[str, Column]:

@@ -1,31 +1,51 @@
-"""CSV extracts of service calls, as they are exchanged with analysts outside the warehouse."""
+"""CSV extracts of service calls, as they are exchanged with analysts outside the warehouse.
+
+Every row is written on one line, so that any number of tasks can read a large file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from stormledger.functions.causes import call_cause_group
+from stormledger.errors import LayoutError
+from stormledger.functions.causes import call_cause_detail, call_cause_group
+from stormledger.functions.columns import named
+from stormledger.warehouse.tables import TIME
 
-SCHEMA = (
-    "started_at timestamp_ntz, ended_at timestamp_ntz,"
-    " prep_min double, travel_min double, work_min double, cause_group string"
-)
+# The columns that are not read as text.
+TYPES = {
+    "started_at": TIME,
+    "ended_at": TIME,
+    "prep_min": "double",
+    "travel_min": "double",
+    "work_min": "double",
+}
+BASIC_COLUMNS = (*TYPES, "cause_group")
 
 # Quotes are doubled, as spreadsheets expect.
 _DIALECT = {"header": "true", "escape": '"'}
+# How line breaks in a value are written. They begin with Unicode's symbol for "escape", which
+# extracts from elsewhere are unlikely to hold, unlike a backslash.
+_ESCAPES = (("␛", "␛e"), ("\n", "␛n"), ("\r", "␛r"))
 
 
-def write_call_extract(staged_calls: DataFrame, folder: str) -> None:
-    """Write calls as CSV files into a new folder, keeping microseconds and white space."""
+def write_call_extract(
+    staged_calls: DataFrame, folder: str, columns: Sequence[str] = ("*",)
+) -> None:
+    """Write all or some columns of calls, with ``cause_group`` and ``cause_detail``, as CSV files.
+
+    The folder must be new. Microseconds and white space are kept.
+    """
     extract = staged_calls.select(
-        "started_at",
-        "ended_at",
-        "prep_min",
-        "travel_min",
-        "work_min",
+        "*",
         call_cause_group("cause_text").alias("cause_group"),
+        call_cause_detail("cause_text").alias("cause_detail"),
     )
-    extract.write.options(
+    _replace_in_texts(extract.select(*columns), _ESCAPES).write.options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         ignoreLeadingWhiteSpace="false",
@@ -33,9 +53,30 @@ def write_call_extract(staged_calls: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_call_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read an extract. Another header or an unreadable value fails instead of giving nulls."""
-    reader = spark.read.schema(SCHEMA).options(
-        **_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST"
-    )
-    return reader.csv(path)
+def read_call_extract(
+    spark: SparkSession,
+    path: str,
+    needed: Collection[str] = BASIC_COLUMNS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read an extract whose header has the ``needed`` columns, in any order and among any others.
+
+    Empty values are null. A missing column, a file with another header than the first or an
+    unreadable value is an error. ``multi_line`` is for files with line breaks inside quotes; each
+    of them is then read by a single task.
+    """
+    options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": "false", "mode": "FAILFAST"}
+    names = spark.read.options(**options).csv(path).columns
+    missing = [name for name in needed if name not in names]
+    if missing:
+        raise LayoutError(f"{path} lacks {missing}; columns found: {names}")
+    fields = [StructField(name, DataType.fromDDL(TYPES.get(name, "string"))) for name in names]
+    rows = spark.read.schema(StructType(fields)).options(**options).csv(path)
+    return _replace_in_texts(rows, [(code, text) for text, code in reversed(_ESCAPES)])
+
+
+def _replace_in_texts(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: named(name) for name, data_type in rows.dtypes if data_type == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stormledger.errors import LayoutError
 from stormledger.functions.causes import CALL_SEPARATOR, INTERRUPTION_SEPARATOR
-from stormledger.functions.columns import ColumnOrName, all_of
+from stormledger.functions.columns import ColumnOrName, all_of, any_of
 from stormledger.functions.numbers import finite, parse_number, parse_whole_number
 from stormledger.functions.text import contains_any, join_in_place
 from stormledger.functions.times import local_time
@@ -214,22 +214,30 @@ def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
     Columns are recognised whether they are spelled ``NomAgente`` or ``nom_agente``.
     """
-    layout = dataset.layout_of(raw.columns)
-    spelling = {_plain(name): name for name in layout.columns(dataset.table)}
-    names = [spelling.get(_plain(name), name) for name in raw.columns]
-    raw = raw if names == raw.columns else raw.toDF(*names)
-    raw_types = dict(raw.dtypes)
+    raw, layout = _respelled(raw, dataset)
+    return raw.select(*_staging_values(raw, layout, dataset.table)).toDF(*dataset.table.columns)
 
-    def column(name: str, data_type: str) -> ColumnOrName:
+
+def trace_fields(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Like ``conform``, with the struct ``published``: per field, whether the file fills it.
+
+    It does if any of the field's columns holds something else than plain spaces.
+    """
+    raw, layout = _respelled(raw, dataset)
+    texts = {name for name, data_type in raw.dtypes if data_type == "string"}
+
+    def is_published(name: str) -> Column:
         source = layout.fields.get(name)
         if source is None:
-            return F.lit(None).cast(data_type)
-        if isinstance(source, Combined):
-            return source.joined()
-        return _convert(source, raw_types[source], data_type)
+            return F.lit(False)
+        columns = source.columns if isinstance(source, Combined) else [source]
+        filled = (F.trim(each) != "" if each in texts else F.isnotnull(each) for each in columns)
+        return any_of(filled).eqNullSafe(True)
 
     declared = dataset.table.columns
-    return raw.select(*starmap(column, declared.items())).toDF(*declared)
+    published = F.struct(*(is_published(name).alias(name) for name in declared))
+    values = _staging_values(raw, layout, dataset.table)
+    return raw.select(*values, published).toDF(*declared, "published")
 
 
 def is_of_utility(study: Study) -> Column:
@@ -245,6 +253,28 @@ def is_in_period(study: Study) -> Column:
     return (F.col("file_year") != study.last_day.year) | (F.col("started_at") <= last_second)
 
 
+def _respelled(raw: DataFrame, dataset: Dataset) -> tuple[DataFrame, Layout]:
+    """The rows with their columns spelled as their layout does, and that layout."""
+    layout = dataset.layout_of(raw.columns)
+    spelling = {_plain(name): name for name in layout.columns(dataset.table)}
+    names = [spelling.get(_plain(name), name) for name in raw.columns]
+    return (raw if names == raw.columns else raw.toDF(*names)), layout
+
+
+def _staging_values(raw: DataFrame, layout: Layout, table: Table) -> list[ColumnOrName]:
+    raw_types = dict(raw.dtypes)
+
+    def column(name: str, data_type: str) -> ColumnOrName:
+        source = layout.fields.get(name)
+        if source is None:
+            return F.lit(None).cast(data_type)
+        if isinstance(source, Combined):
+            return source.joined()
+        return _convert(source, raw_types[source], data_type)
+
+    return list(starmap(column, table.columns.items()))
+
+
 def _convert(name: str, from_type: str, to_type: str) -> ColumnOrName:
     if to_type == "double":
         return parse_number(name) if from_type == "string" else finite(name)

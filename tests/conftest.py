@@ -15,6 +15,9 @@ from stormledger.warehouse.store import Warehouse
 from tests.support.deliveries import deliver
 from tests.support.messy import messy_tables
 
+# Makes every input count as large and every repeated key as hot.
+AT_SCALE = {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: "20"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,8 +48,7 @@ def spark():
 
 @pytest.fixture
 def at_scale(spark):
-    """Makes every input count as large and every repeated key as hot."""
-    with default_settings(spark, {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: "20"}):
+    with default_settings(spark, AT_SCALE):
         yield
 
 
@@ -59,6 +61,8 @@ def any_size(request):
 
 @pytest.fixture(scope="session")
 def sample() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -10,10 +10,13 @@ from random import Random
 import pytest
 
 from stormledger.errors import LayoutError
-from stormledger.reports.extract import ExtractProfile
+from stormledger.plans.publish import profile_extract, publish_extract_report
+from stormledger.session import default_settings
 from stormledger.sources import municipality_lists
-from stormledger.sources.call_extract import SCHEMA, read_call_extract, write_call_extract
+from stormledger.sources.call_extract import BASIC_COLUMNS, read_call_extract, write_call_extract
 from stormledger.sources.queries import read_municipality_lists, refused_municipality_lists
+from stormledger.warehouse import tables
+from stormledger.warehouse.store import Warehouse
 from tests.support.deliveries import deliver
 from tests.support.rows import assert_same_rows, frame, rows_of
 
@@ -53,6 +56,17 @@ def test_lists_are_read_whatever_their_layout(spark, tmp_path, caplog):
     ]
 
 
+def test_every_refused_list_is_reported(spark, tmp_path, caplog):
+    folder = lists(tmp_path / "raw", {f"list {n}": f"chave{n},nome\n" for n in range(150)})
+    read_municipality_lists(spark, folder, warehouse_folder=str(tmp_path / "warehouse"))
+    assert caplog.text.count("Refused list") == 150
+    warehouse = Warehouse.open(spark, str(tmp_path / "warehouse"))
+    assert_same_rows(
+        warehouse.read(tables.QUARANTINE_MUNICIPALITY_LISTS),
+        [(f"list {n}", "no_code_column", f"chave{n}, nome") for n in range(150)],
+    )
+
+
 def test_what_a_csv_writer_wrote_comes_back(spark, tmp_path):
     random = Random(1)
     files, expected = {}, []
@@ -77,19 +91,57 @@ def test_files_without_the_needed_columns_raise(spark, tmp_path):
         municipality_lists.read_coordinates_file(spark, str(path))
 
 
-def test_an_extract_is_read_back_without_loss(spark, tmp_path):
+def test_an_extract_is_read_back_without_loss_by_several_tasks(spark, tmp_path, caplog):
     start, end = datetime(2023, 3, 26, 1, 30, 0, 123_456), datetime(2023, 3, 26, 2, 30, 0, 123_456)
-    groups = ["AÇÃO", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "back\\", '""', "#", "null", None]
+    groups = ["AÇÃO", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "back\\", '""', "#", "null", "␛n␛e", None]
     rows = [(start, end, 0.1 + 0.2, -1e-7, None, group) for group in groups] + [(None,) * 6]
-    calls = frame(spark, SCHEMA, rows).selectExpr("*", "';;' || cause_group AS cause_text")
-    folder = str(tmp_path / "extract")
-    write_call_extract(calls, folder)
-    assert rows_of(read_call_extract(spark, folder)) == rows_of(calls.drop("cause_text"))
+    times = "started_at timestamp_ntz, ended_at timestamp_ntz"
+    schema = f"{times}, prep_min double, travel_min double, work_min double, named string"
+    calls = frame(spark, schema, rows * 50).selectExpr("*", "';;' || named AS cause_text")
+    folder, warehouse = str(tmp_path / "extract"), str(tmp_path / "warehouse")
+    write_call_extract(calls.coalesce(1), folder, BASIC_COLUMNS)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        extract = read_call_extract(spark, folder)
+        assert rows_of(extract) == rows_of(calls.drop("cause_text"))
+        assert extract.selectExpr("spark_partition_id()").distinct().count() > 5
 
-    profile = ExtractProfile.of_files(spark, folder)
     assert_same_rows(
-        profile.times_by_cause_group(),
-        [(group, 1, 1, 60.0, 60.0, 60.0, 60.0, 0.3, -1e-7, None) for group in groups if group],
+        profile_extract(spark, folder, warehouse),
+        [(group, 50, 50, 60.0, 60.0, 60.0, 60.0, 0.3, -1e-7, None) for group in groups if group],
+    )
+    gaps = Warehouse.open(spark, warehouse).read(tables.EXTRACT_GAPS)
+    filled = dict(rows_of(gaps, "column_name", "filled"))
+    assert (filled["started_at"], filled["work_min"], filled["cause_group"]) == (550, 0, 500)
+    assert "cause_group is missing in 100 of 600 rows" in caplog.text
+
+
+def test_the_report_on_an_extract_from_elsewhere(spark, tmp_path):
+    path = tmp_path / "extract.csv"
+    path.write_text(
+        "crew.note,channel,work_min,travel_min,prep_min,cause_detail,cause_group,"
+        "ended_at,started_at\n"
+        '"two\nlines",phone,,4,1,WIND,NATURE,2023-01-31 23:30:00,2023-01-31 23:00:00\n'
+        ",phone,,4,3,,nature,2023-02-01 01:30:00,2023-02-01 00:00:00\n"
+        ",,,4,-1,WIND,,,\n"
+        ",app,,,5,WIND,NATURE,,2023-02-02 00:00:00\n"
     )
-    filled = dict(rows_of(profile.missing_values(), "column_name", "filled"))
-    assert (filled["started_at"], filled["work_min"], filled["cause_group"]) == (10, 0, 9)
+    report = publish_extract_report(spark, str(path), multi_line=True)
+    figures = {tuple(row[:3]): row.figure for row in report.collect()}
+
+    def counts(section: str) -> dict:
+        return {key[1]: n for key, n in figures.items() if key[::2] == (section, "count")}
+
+    assert counts("cause_group") == {"NATURE": 2, "nature": 1}
+    assert counts("cause_detail") == {"WIND": 3, None: 1}
+    assert counts("channel") == {"phone": 2, "app": 1}
+    assert counts("month") == {"2023-01": 1, "2023-02": 2}
+    assert counts("minutes") == {"prep_min": 4, "travel_min": 3, "work_min": 0, "duration_min": 2}
+    assert len(counts("missing")) == 11 and figures["missing", "crew.note", "pct"] == 75
+    prep = [figures["minutes", "prep_min", of] for of in ("min", "p25", "p50", "p75", "max", "std")]
+    assert prep == pytest.approx([-1, 0.5, 2, 3.5, 5, (20 / 3) ** 0.5])
+    assert figures["minutes", "duration_min", "mean"] == 60
+    assert figures["minutes", "work_min", "mean"] is None
+
+    path.write_text("started_at,channel\n")
+    with pytest.raises(LayoutError, match="lacks .*cause_detail"):
+        publish_extract_report(spark, str(path))

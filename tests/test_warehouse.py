@@ -12,7 +12,7 @@ from stormledger.model.access import StoredModel
 from stormledger.plans import load_outages, rebuild
 from stormledger.plans.load_weather import stage_station_hours
 from stormledger.plans.merge import merge_delivery
-from stormledger.plans.publish import publish_overview_panels
+from stormledger.plans.publish import publish_duty_dashboard, publish_overview_panels
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import CALLS, INTERRUPTIONS
 from stormledger.storage.files import SharedPath
@@ -22,7 +22,7 @@ from stormledger.warehouse.constraints import require_constraints
 from stormledger.warehouse.store import Warehouse
 from tests.support import deliveries as build
 from tests.support.plain_sql import assert_matches_definition
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import assert_same_rows, frame, rows_of
 
 
 def data_files(warehouse: Warehouse, pattern: str) -> set[Path]:
@@ -56,8 +56,9 @@ def test_a_job_run_over_earlier_results_doubles_nothing(spark, messy, warehouse,
 @pytest.mark.parametrize(
     ("job", "definition", "other_table"),
     [
-        (rebuild.rebuild_outage_model, "outage_model_counts", "daily_weather"),
-        (rebuild.rebuild_weather_model, "weather_model_counts", "occurrence"),
+        (rebuild.rebuild_outage_model, "outage_model_counts", "weather-*"),
+        (rebuild.rebuild_weather_model, "weather_model_counts", "outage-*"),
+        (rebuild.report_weather_rebuild, "weather_report", "outage-*"),
     ],
 )
 def test_a_rebuild_leaves_the_other_model_alone(
@@ -69,6 +70,24 @@ def test_a_rebuild_leaves_the_other_model_alone(
     assert data_files(warehouse, other_table) == before
 
 
+def test_the_dashboard_replaces_the_one_before(spark, messy, warehouse, any_size):
+    table = tables.DUTY_DASHBOARD
+    warehouse.replace(table, frame(spark, table.schema, [[None] * len(table.columns)]))
+    published = publish_duty_dashboard(spark, str(warehouse.folder))
+    assert_matches_definition(published, messy, "duty_dashboard")
+
+
+def test_a_build_without_the_shortcuts_for_small_inputs(
+    spark, messy, messy_warehouse, at_scale, tmp_path, caplog
+):
+    rebuild.run_warehouse_end_to_end(spark, messy, str(tmp_path))
+    built, usual = Warehouse.open(spark, str(tmp_path)), Warehouse.open(spark, messy_warehouse)
+    for table in (*tables.STAGING, *tables.MODEL_OF):
+        assert_same_rows(built.read(table), usual.read(table))
+    days, unmeasured, _ = built.read(tables.WEATHER_REPORT).first()
+    assert f"Of {days} station-days, {unmeasured} (" in caplog.text
+
+
 def test_empty_deliveries_give_empty_tables_but_for_the_unknown_members(spark, empty):
     counts = rebuild.run_warehouse_end_to_end(spark, empty)
     assert_matches_definition(counts, empty, "warehouse_counts")
@@ -140,7 +159,7 @@ def test_repeated_keys_and_missing_targets_are_found(warehouse):
         require_constraints(stored)
 
 
-def test_a_failed_rebuild_keeps_its_error_and_bars_reports_until_it_is_repeated(
+def test_a_failed_rebuild_keeps_its_error_and_leaves_the_earlier_model_in_use(
     spark, messy, warehouse, monkeypatch
 ):
     entries = Deliveries(spark, messy).municipality_list()
@@ -151,19 +170,26 @@ def test_a_failed_rebuild_keeps_its_error_and_bars_reports_until_it_is_repeated(
 
     (error_file,) = Path(str(warehouse.folder)).glob("_errors/outage-*.txt")
     assert "Traceback" in error_file.read_text() and "network_set" in error_file.read_text()
-    with pytest.raises(WarehouseError, match="awaits its rebuild"):
-        StoredModel(warehouse).occurrences()
+    assert_matches_definition(StoredModel(warehouse).network_sets, messy, "network_set_dimension")
 
+    earlier = str(warehouse.location(tables.OCCURRENCE))
     rebuild.build_outage_tables(warehouse, entries)
+    assert str(warehouse.location(tables.OCCURRENCE)) != earlier
     assert_matches_definition(StoredModel(warehouse).occurrences(), messy, "occurrence_fact")
 
 
+def test_a_model_that_was_never_built_is_refused(spark):
+    with pytest.raises(WarehouseError, match="awaits its first build"):
+        StoredModel(Warehouse.create(spark)).occurrences()
+
+
 class TestMerge:
     ON_TIME = {
         "service_calls": [build.call("1"), build.call("3"), build.call("4", file_year=2021)],
         "interruptions": [
             *map(build.interruption, ["1_a", "2_a", "2_b", "3_a"]),
-            build.interruption("4_a", file_year=2021),
+            build.interruption("4_a", file_year=2021, set_code="S", set_name="latest"),
+            build.interruption(None, file_year=2021),
         ],
     }
     LATE = {
@@ -172,7 +198,10 @@ class TestMerge:
             build.call("2"),
             build.call("3"),
         ],
-        "interruptions": [build.interruption("5_a", file_year=2024, set_code="N", cause_text="n")],
+        "interruptions": [
+            build.interruption("5_a", file_year=2024, set_code="N", cause_text="n"),
+            build.interruption(None, set_code="S", started_at=build.NOON.replace(hour=8)),
+        ],
     }
 
     @pytest.fixture
@@ -190,9 +219,27 @@ class TestMerge:
         interruptions = built.read(tables.INTERRUPTION).drop("interruption_id")
         assert_matches_definition(interruptions, everything, "interruption_fact")
         assert_matches_definition(StoredModel(built).staged_calls, everything, "staged_calls")
-
-    def test_changes_are_reported_and_other_years_stay_untouched(self, spark, built, tmp_path):
-        untouched = data_files(built, "[oi]*/file_year=2021")
+        sets, causes = StoredModel(built).network_sets, StoredModel(built).causes
+        assert_matches_definition(sets, everything, "network_set_dimension")
+        assert_matches_definition(causes.drop("cause_id"), everything, "distinct_causes")
+        quarantine = built.read(tables.QUARANTINE_INTERRUPTIONS)
+        assert rows_of(quarantine, "file_year") == [(2021,), (2023,)]
+
+    def test_one_name_is_replaced_only_within_its_year(self, spark, built):
+        def merge_call(number: str, year: int) -> list[tuple]:
+            merge_delivery(built, "june", raw_files(spark, [build.call(number, file_year=year)]))
+            return rows_of(built.read(tables.INTERRUPTION).where("NOT matched"), "order_no")
+
+        assert merge_call("2", 2023) == []
+        assert merge_call("9", 2024) == []
+        assert merge_call("8", 2023) == [("2_a",), ("2_b",)]
+        merged = built.read_delivery(tables.STAGING_CALLS, "june")
+        assert rows_of(merged, "occurrence_no") == [("8",), ("9",)]
+
+    def test_changes_are_reported_and_other_years_stay_untouched(
+        self, spark, built, tmp_path, any_size
+    ):
+        untouched = data_files(built, "outage-*/*/file_year=2021")
         assert rows_of(self.merge(built), "occurrence_key", "change_type") == [
             ("1_2023", "updated"),
             ("2_2023", "inserted"),
@@ -202,7 +249,7 @@ class TestMerge:
             ("4_2021", "unchanged"),
             ("5_a_2024", "inserted"),
         ]
-        assert data_files(built, "[oi]*/file_year=2021") == untouched
+        assert data_files(built, "outage-*/*/file_year=2021") == untouched
         self.assert_equals_full_rebuild(built, tmp_path)
 
         load_outages.store_outage_files(built, raw_files(spark, [build.call("only")]), [2023])
