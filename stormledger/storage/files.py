@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -36,14 +39,22 @@ class SharedPath:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that goes away with the application."""
-        file_system, path = self._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(self._location)
+    def make_temporary_folder(self) -> tuple[SharedPath, Callable[[], None]]:
+        """Create a folder with a new name in this one; it goes away with the application.
+
+        Returns it together with a function that removes it sooner.
+        """
+        folder = self / f"scratch-{uuid4().hex}"
+        file_system, path = folder._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def remove() -> None:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+        return folder, remove
+
     def children(self, prefix: str = "") -> list[SharedPath]:
         """The folder's entries whose names begin with ``prefix``; none if it does not exist."""
         file_system, path = self._resolve()

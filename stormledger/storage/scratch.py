@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups let several tasks read what a single one wrote.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 
+_space_in_use: ContextVar[SharedPath | None] = ContextVar("scratch_space", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a session on one machine may do without one."""
@@ -27,11 +32,31 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class ScratchSpace:
+    """Room for intermediate results that can be freed before the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        parent = SharedPath(spark, checkpoint_folder(spark))
+        self.folder, self._remove = parent.make_temporary_folder()
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Keep in this space whatever the block stores."""
+        before = _space_in_use.set(self.folder)
+        try:
+            yield
+        finally:
+            _space_in_use.reset(before)
+
+    def free(self) -> None:
+        """Remove the space. Frames that were stored in it can no longer be read."""
+        self._remove()
+
+
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    folder = SharedPath(spark, checkpoint_folder(spark)) / f"scratch-{uuid4().hex}"
-    folder.make_temporary_folder()
-    return str(folder)
+    """A new shared folder. It lasts as long as the space in use, or else the application."""
+    space = _space_in_use.get()
+    return str(ScratchSpace(spark).folder if space is None else space / uuid4().hex)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.sources.deliveries import Deliveries
 from stormledger.sources.outage_files import Dataset
 from stormledger.storage.files import SharedPath
+from stormledger.storage.scratch import ScratchSpace
 from stormledger.streaming.upserts import UpsertTable
 from stormledger.warehouse.store import Warehouse
 from stormledger.warehouse.tables import Table
@@ -60,8 +61,15 @@ class StreamJob:
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch's rows and its id to ``store``, until the stream ends."""
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            space = ScratchSpace(self.warehouse.spark)
+            with space.in_use():
+                store(batch, batch_id)
+            space.free()
+
         checkpoint = _folder_of(self.warehouse, self._name) / "_checkpoint"
-        writer = stream.writeStream.foreachBatch(store)
+        writer = stream.writeStream.foreachBatch(store_and_tidy)
         writer = writer.option("checkpointLocation", str(checkpoint))
         if self._pace.interval:
             writer = writer.trigger(processingTime=self._pace.interval)

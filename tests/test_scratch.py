@@ -7,7 +7,13 @@ from unittest.mock import Mock
 import pytest
 
 from stormledger.errors import StormledgerError
-from stormledger.storage.scratch import CHECKPOINT_SETTING, checkpoint_folder, materialize
+from stormledger.session import run_together
+from stormledger.storage.scratch import (
+    CHECKPOINT_SETTING,
+    ScratchSpace,
+    checkpoint_folder,
+    materialize,
+)
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -23,6 +29,16 @@ def test_stored_rows_lie_in_the_checkpoint_folder(spark):
     assert stored.count() == 3 and all(folder in file for file in stored.inputFiles())
 
 
+def test_freeing_a_space_removes_what_was_stored_in_it_and_nothing_else(spark):
+    before, space = materialize(spark.range(1)), ScratchSpace(spark)
+    with space.in_use():
+        run_together(spark, *[lambda: materialize(spark.range(2))] * 2)
+    after = materialize(spark.range(3))
+    assert len(space.folder.children()) == 2
+    space.free()
+    assert not space.folder.exists() and (before.count(), after.count()) == (1, 3)
+
+
 def test_a_cluster_uses_the_folder_that_its_session_names():
     session = cluster_session({CHECKPOINT_SETTING: "hdfs:///checkpoints"})
     checkpoint_folder(session)
