@@ -14,7 +14,7 @@ from stormledger.llm.packing import pack_best_fit
 from stormledger.llm.quality import fit_to_labels, keep_good_documents
 from stormledger.llm.queries import MIX, NEAR_DUPLICATES, SEQUENCE_COSTS, read_table, token_counts
 from stormledger.llm.simhash import drop_near_duplicates
-from stormledger.storage.scratch import materialize
+from stormledger.storage.scratch import ScratchSpace, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents.
+
+    Each result is stored as Parquet in the shared folder, and freed once the next one is.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        space = ScratchSpace(spark)
+        with space.in_use():
+            docs = materialize(stage(spark, docs, sf_dir))
+        if earlier is not None:
+            earlier.free()
+        earlier = space
     return docs
