@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from stormledger.errors import ConstraintError
 from stormledger.functions.columns import label_at
 from stormledger.operators.frames import spread_to_rows, union_all
-from stormledger.warehouse.tables import Table
+from stormledger.warehouse.tables import Link, Table
 
 
 def audit_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per declared key in use, with its repeated values and the missing ones.
 
-    A value is missing if a link of one of the tables points to it and no row has it. Every row
-    states the key values that it owns and those it points to, so one scan of each table and one
-    pre-aggregated shuffle check all rules at once, with no join on a popular value. The targets of
-    all links must be among the tables.
+    A value is missing if a link of one of the tables points to it and no row has it. Rows state the
+    key values that they own and those they point to, so one pre-aggregated shuffle checks all rules
+    at once, with no join on a popular value. The many links of a fact to its dimensions are first
+    reduced to the distinct ones. The targets of all links must be among the tables.
     """
     keys = [(table, columns) for table in tables for columns in table.keys]
 
@@ -27,10 +27,18 @@ def audit_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
         key_no = keys.index((owner, columns)) + 1
         return {"key_no": F.lit(key_no), "value": _as_text(columns), "is_owner": F.lit(is_owner)}
 
+    def linked(links: list[Link]) -> list[dict[str, Column]]:
+        return [mention(link.target, link.columns, is_owner=False) for link in links]
+
     def mentions(table: Table) -> DataFrame:
         owned = [mention(table, columns, is_owner=True) for columns in table.keys]
-        linked = [mention(link.target, link.columns, is_owner=False) for link in table.links]
-        return spread_to_rows(tables[table], [], owned + linked)
+        to_peers = [link for link in table.links if link.target.partitions == table.partitions]
+        to_dimensions = [link for link in table.links if link not in to_peers]
+        stated = spread_to_rows(tables[table], [], owned + linked(to_peers))
+        if not to_dimensions:
+            return stated
+        in_use = tables[table].select(*(name for link in to_dimensions for name in link.columns))
+        return stated.unionByName(spread_to_rows(in_use.distinct(), [], linked(to_dimensions)))
 
     key_names = (f"{table.name}({', '.join(columns)})" for table, columns in keys)
     owners = F.col("owners")
