@@ -45,13 +45,16 @@ FEATURES = (
     "repeated_words",
     "doubled_words",
     "repeated_lines",
-    "finished_lines",
+    "unfinished_lines",
 )
 
 _IS_OF_KIND = np.array([np.bincount(list(kind), minlength=256) for kind in _BYTE_KINDS.values()])
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 _OPPONENTS = 4
-_RIDGE = 1e-4
+# Shares of faults are taken as if every text had this many more faultless words and lines, so that
+# one slip does not condemn a very short text.
+_BENEFIT_OF_DOUBT = 3
+_RIDGE = 1e-6
 _MAX_NEWTON_STEPS = 50
 
 
@@ -246,10 +249,10 @@ def _features(text: bytes) -> list[float]:
         math.log(words) / 10,
         math.log(letters / words) / 3,
         math.log(words / len(lines)) / 5,
-        repeated / words,
-        doubled / words,
-        1 - len(set(lines)) / len(lines),
-        sum(line.endswith(_SENTENCE_ENDS) for line in lines) / len(lines),
+        repeated / (words + _BENEFIT_OF_DOUBT),
+        doubled / (words + _BENEFIT_OF_DOUBT),
+        (len(lines) - len(set(lines))) / (len(lines) + _BENEFIT_OF_DOUBT),
+        sum(not line.endswith(_SENTENCE_ENDS) for line in lines) / (len(lines) + _BENEFIT_OF_DOUBT),
     ]
 
 
