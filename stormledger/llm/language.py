@@ -112,9 +112,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all their columns, that are identified with at least ``min_score``.
 
-    The language must be one of ``languages``, or else any that the model knows. See
-    ``identify_languages`` for odd rows; texts without letters go.
+    The language must be one of ``languages``, or else any that the model knows. If it knows none,
+    all texts with letters stay. Those without always go; see ``identify_languages`` for odd rows.
     """
+    if languages is None and not model.languages:
+        return docs.where(_with_letters(F.col(text_column)) != "")
     guess = _guess(docs.sparkSession, model, F.col(text_column))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return docs.where(

@@ -85,7 +85,9 @@ def test_nothing_to_learn_from(spark):
     nothing = frame(spark, LABELLED)
     model = train_language_model(nothing)
     assert keep_languages(nothing, model).isEmpty()
-    assert identify_languages(frame(spark, DOCS, [(1, "a")]), model).collect() == [(1, "und", 0)]
+    docs = frame(spark, DOCS, [(1, "a"), (2, "7")])
+    assert sorted(identify_languages(docs, model).collect()) == [(1, "und", 0), (2, "und", 0)]
+    assert keep_languages(docs, model).collect() == [(1, "a")]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
