@@ -1,14 +1,15 @@
 """Token ids of texts, from a tokenizer file of the tokenizers library.
 
-Byte-level BPE never merges across the white space before a word, and most words recur. For such a
-tokenizer a task therefore encodes each distinct word once and puts the texts together with Arrow.
-The ids are the same as from whole texts, which is how any other tokenizer is applied.
+Byte-level BPE never merges across the beginning or the end of a word, and most words recur. For
+such a tokenizer a task encodes each distinct word once and puts the texts together with Arrow.
+The ids are the same as from whole texts, which is how any other tokenizer is applied. As is the
+library's default, a special token that is spelled out in a text gets its own id.
 """
 
 from __future__ import annotations
 
-import json
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stormledger.llm.batches import portions
 
@@ -26,9 +27,12 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PORTION_BYTES = 4 << 20
 _MAX_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 4096
+_BYTES_PER_CALL = 1 << 16
+_WORDS_PER_STRING = 32
+_CLAUSE_MARKS = b".,;:!?"
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BEFORE_PAIR, _WITHIN_PAIR = 1, 2
 _ID_LISTS = pa.list_(pa.int32())
 
 
@@ -80,21 +84,26 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(self._tokenizer)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._unsafe_leads = {*_WIDE_SPACE_LEADS, *(each.content.encode()[0] for each in added)}
+        self._may_cut = _safe_cuts(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of texts that are not null, in their order, a few megabytes at a time."""
+        encode = self._from_words if self._may_cut.any() else self._afresh
         for rows in portions(pc.binary_length(texts).to_numpy(), _PORTION_BYTES):
-            yield self._from_words(texts[rows]) if self._by_words else self._afresh(texts[rows])
+            yield encode(texts[rows])
 
     def _from_words(self, texts: pa.Array) -> pa.ListArray:
-        words, first_words = _cut_before_words(texts, self._unsafe_leads)
-        coded = words.dictionary_encode()
-        ids = self._remembered(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        data, bounds = _bytes_and_bounds(texts)
+        is_cut = self._cuts_in(data)
+        # What follows a text's last byte belongs to the next text.
+        is_cut[bounds - 1] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _strings(data, cuts).dictionary_encode()
+        ids = self._remembered(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
@@ -104,59 +113,92 @@ class Encoder:
         places[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._afresh(new_words)])
+        self._ids = pa.concat_arrays([self._ids, self._end_to_end(new_words)])
         return self._ids.take(places)
 
+    def _end_to_end(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in strings of many, which is faster, and part the ids by their bytes."""
+        data, bounds = _bytes_and_bounds(words)
+        joins = self._cuts_in(data)[bounds]
+        joins[:-1] &= np.diff(bounds) > 1
+        joins[::_WORDS_PER_STRING] = False
+        ids = self._afresh(_strings(data, bounds[~joins])).values
+        ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(ends, bounds, side="right"), ids)
+
     def _afresh(self, texts: pa.Array) -> pa.ListArray:
         done = [pa.array([], _ID_LISTS)]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts.slice(first, _WORDS_PER_CALL).to_pylist()
+        for rows in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+            some = texts[rows].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             done.append(pa.array([each.ids for each in encodings], _ID_LISTS))
         return pa.concat_arrays(done)
 
+    def _cuts_in(self, data: np.ndarray) -> np.ndarray:
+        """For every byte and the end, whether a cut before it is sure to change no id."""
+        kinds = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = kinds == _BEFORE_PAIR
+        is_cut[1:-1] |= kinds == _WITHIN_PAIR
+        return is_cut
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], _ID_LISTS)
 
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a text may be cut before the last white space ahead of a word."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut before it, within it or neither.
+
+    It may before a space or line feed, unless the next byte could begin more white space or a
+    special token, and between a letter and a clause mark. A cut left out only makes a word longer.
+    """
+    kinds = np.zeros((256, 256), np.uint8)
+    if _is_plain_byte_bpe(tokenizer):
+        special = [each.content.encode() for each in tokenizer.get_added_tokens_decoder().values()]
+        leads = set(range(ord("!"), 256)).difference(_WIDE_SPACE_LEADS, (s[0] for s in special))
+        marks = set(_CLAUSE_MARKS).difference(*special)
+        kinds[np.ix_(list(b" \n"), list(leads))] = _BEFORE_PAIR
+        kinds[np.ix_(list(string.ascii_letters.encode()), list(marks))] = _WITHIN_PAIR
+    return kinds.ravel()
+
+
+def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens spell out the text, byte by byte and the same way in every place."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
-        splitter["type"] == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not getattr(tokenizer.model, "dropout", None)
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, splitter.alphabet())
         and not any(
-            added.lstrip or added.rstrip or any(map(str.isspace, added.content))
-            for added in tokenizer.get_added_tokens_decoder().values()
+            each.lstrip or each.rstrip or each.single_word or any(map(str.isspace, each.content))
+            for each in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _cut_before_words(texts: pa.Array, unsafe_leads: set[int]) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the place among them where each text begins and the last ends.
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(added.content.encode())
+    return sizes
 
-    A cut lies before a space or line feed unless the next byte could begin more white space or a
-    special token. Leaving a cut out only makes a piece longer.
-    """
+
+def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins and the last one ends."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-
-    starts_word = data > ord(" ")
-    for lead in unsafe_leads:
-        starts_word &= data != lead
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & starts_word[1:]
-    # What follows a text's last byte belongs to the next text.
-    is_cut[bounds - 1] = False
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, np.searchsorted(cuts, bounds)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
