@@ -6,11 +6,25 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 
 _WINDOW_BYTES = 1 << 20
 _WHITE_SPACE = re.compile(rb"\s")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default of 64 MB is held several times over, in the JVM and in Python, by every task. The
+    setting stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most ``limit``. A larger row stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.llm.batches import changes, portions
+from stormledger.llm.batches import changes, portions, prefer_small_batches
 from stormledger.operators.sizing import fill_idle_cores
 
 UNDETERMINED = "und"
@@ -135,6 +135,7 @@ def _with_letters(text: Column) -> Column:
 
 def _count_ngrams(labelled: DataFrame, names: list[str], max_order: int, bits: int) -> np.ndarray:
     """One row per language: its count in every bucket and, last, its number of texts."""
+    prefer_small_batches(labelled.sparkSession)
     folding, width = _share_folding(labelled.sparkSession), (1 << bits) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +161,7 @@ def _guess(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang_pred`` and ``score``."""
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    prefer_small_batches(spark)
     matrix, folding = spark.sparkContext.broadcast(model.log_probabilities), _share_folding(spark)
     names = pa.array([*model.languages, UNDETERMINED])
     log_priors, max_order = model.log_priors, model.max_order

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.batches import windows
+from stormledger.llm.batches import prefer_small_batches, windows
 from stormledger.operators.sizing import fill_idle_cores
 from stormledger.operators.statistics import percentiles_of
 from stormledger.storage.scratch import materialize
@@ -173,6 +173,7 @@ def keep_good_documents(
 def _stored_strengths(
     docs: DataFrame, ranker: Ranker, text_column: str, *carried: Column
 ) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     texts = fill_idle_cores(docs.select(*carried, F.col(text_column).alias("text")))
     return materialize(texts.withColumn("strength", ranker.strength(F.col("text"))).drop("text"))
 
@@ -206,6 +207,7 @@ def _sample_features(
         has_no_words = pa.array(np.isnan(matrix[:, 0]))
         return pa.ListArray.from_arrays(bounds, matrix.ravel(), mask=has_no_words)
 
+    prefer_small_batches(docs.sparkSession)
     text = F.col(text_column).cast("string").cast("binary")
     described = (
         docs.select(F.col(id_column).alias("id"), text.alias("text"))

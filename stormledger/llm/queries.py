@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.llm.batches import prefer_small_batches
 from stormledger.llm.chat import rotate_perspectives
 from stormledger.llm.knn import top_inner_products
 from stormledger.llm.language import identify_languages, train_language_model
@@ -44,6 +45,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``n_tokens``, its end id included."""
+    prefer_small_batches(docs.sparkSession)
     count = token_count(F.col("text"), share_tokenizer(docs.sparkSession, tokenizer_path))
     texts = fill_idle_cores(docs.select("doc_id", "text"))
     return texts.select("doc_id", (count + 1).alias("n_tokens"))

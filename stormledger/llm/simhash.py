@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.batches import windows
+from stormledger.llm.batches import prefer_small_batches, windows
 from stormledger.llm.hashing import XXH64_SEED
 from stormledger.operators.components import connected_components
 from stormledger.operators.joins import join_skewed, telling_copies_apart
@@ -171,6 +171,7 @@ def _member(id_column: str, text_column: str) -> Column:
 def _fingerprinted(
     docs: DataFrame, shingle_words: int, id_column: str, text_column: str
 ) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     fingerprint = simhash(F.col(text_column), shingle_words).alias("fingerprint")
     texts = fill_idle_cores(docs.select(id_column, text_column))
     return materialize(texts.select(_member(id_column, text_column), fingerprint))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stormledger.llm.batches import changes, portions, runs
+from stormledger.llm.batches import changes, portions, prefer_small_batches, runs
 from stormledger.llm.hashing import digest, digest_matrix
 from stormledger.llm.token_files import (
     IDS,
@@ -64,6 +64,7 @@ def write_token_store(
     root = SharedPath(spark, folder)
     if root.children():
         raise FileExistsError(f"{folder} is not empty")
+    prefer_small_batches(spark)
     tokenizer = share_tokenizer(spark, tokenizer_path)
     highest_id = max(end_id, *Tokenizer.from_str(tokenizer.value).get_vocab().values())
     id_type = "<u2" if highest_id < 2**16 else "<u4"
