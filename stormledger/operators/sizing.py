@@ -59,10 +59,12 @@ def size_up(rows: DataFrame, limit: int) -> tuple[DataFrame, bool]:
 def fill_idle_cores(rows: DataFrame, *spread_by: ColumnOrName) -> DataFrame:
     """Deal rows out before costly work on each, if their files are too small to occupy all cores.
 
-    Such files often have one row group, which one task reads alone. Larger inputs stay in place.
+    Such files often have one row group, which one task reads alone. Larger inputs stay in place,
+    and so do those with a file for every other core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _largest_source_bytes(rows) > cores * _BYTES_PER_BUSY_CORE:
+    is_large = _largest_source_bytes(rows) > cores * _BYTES_PER_BUSY_CORE
+    if is_large or 2 * len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *spread_by)
 
