@@ -96,6 +96,10 @@ class Model(ABC):
     def station_links(self) -> DataFrame:
         """Each municipality's nearest stations per year."""
 
+    def links_and_days(self) -> tuple[DataFrame, DataFrame]:
+        """``station_links`` and ``daily_weather``, for a report that needs both."""
+        return self.station_links, self.daily_weather
+
 
 class DerivedModel(Model):
     """Plans over raw deliveries. A report computes only the tables and columns that it uses."""
@@ -163,6 +167,10 @@ class DerivedModel(Model):
     def station_links(self) -> DataFrame:
         return weather.station_links(self.places, self.stations)
 
+    def links_and_days(self) -> tuple[DataFrame, DataFrame]:
+        stations, days = weather.stations_and_days(self._station_lines, self.study)
+        return weather.station_links(self.places, stations), days
+
     @cached_property
     def _station_lines(self) -> DataFrame:
         return self._deliveries.read("station_lines")

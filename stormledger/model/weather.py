@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import is_finite
 from stormledger.operators.picking import first_per_key, last_per_key
 from stormledger.operators.spatial import nearest
-from stormledger.sources.station_files import FILE_KEY, accepted, parse_readings
+from stormledger.session import run_together
+from stormledger.sources.station_files import FILE_KEY, accepted, parse_readings, read_heads
+from stormledger.storage.scratch import materialize
 from stormledger.study import Study
 from stormledger.warehouse.tables import MEASURE, MUNICIPALITY_STATION, STATION
 
@@ -38,21 +40,8 @@ def roll_up_days(
     A day begins in one yearly file and may end in the next, so give all years together. What was
     not measured stays null, and the counts of hours say how much each figure rests on.
     """
-    local_hour = F.substring("hour_utc", 1, 2).try_cast("int") + study.utc_offset_hours
-    return (
-        hours.withColumn("local_date", F.date_add("date_utc", F.floor(local_hour / 24).cast("int")))
-        .where(study.covers("local_date"))
-        .groupBy(*keys, "local_date")
-        .agg(
-            F.sum("rain_mm").try_cast(MEASURE).alias("rain_mm"),
-            F.count("rain_mm").alias("rain_hours"),
-            F.max("gust_ms").alias("gust_max_ms"),
-            F.count("gust_ms").alias("gust_hours"),
-            F.max("temp_max_c").alias("temp_max_c"),
-            F.min("temp_min_c").alias("temp_min_c"),
-            F.count("temp_max_c").alias("temp_hours"),
-        )
-    )
+    days = hours.withColumn("local_date", _local_date(study))
+    return _summarize_days(days.where(study.covers("local_date")), keys)
 
 
 def combine_days(partial_days: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,6 +62,21 @@ def file_days(lines: DataFrame, study: Study) -> DataFrame:
     return roll_up_days(parse_readings(lines, study, _ROLLED_UP_MEASURES), study, FILE_KEY)
 
 
+def stations_and_days(lines: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+    """The station dimension and the daily weather, from a single pass over the measurements."""
+    readings = parse_readings(lines, study, _ROLLED_UP_MEASURES)
+    # Days outside the study are kept at first, since they too show that a file has data.
+    days, files = run_together(
+        lines.sparkSession,
+        lambda: materialize(
+            _summarize_days(readings.withColumn("local_date", _local_date(study)), FILE_KEY)
+        ),
+        lambda: materialize(read_heads(lines, study)),
+    )
+    with_data = accepted(files).join(days.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+    return station_dimension(with_data), station_days(days.where(study.covers("local_date")), files)
+
+
 def station_days(days_by_file: DataFrame, files: DataFrame) -> DataFrame:
     """The days of the accepted files, combined per station.
 
@@ -114,3 +118,20 @@ def municipality_days(
         ["municipality_code", "local_date"],
         ["rank_no", "station_code", "distance_km", "rain_mm", "gust_max_ms"],
     )
+
+
+def _local_date(study: Study) -> Column:
+    local_hour = F.substring("hour_utc", 1, 2).try_cast("int") + study.utc_offset_hours
+    return F.date_add("date_utc", F.floor(local_hour / 24).cast("int"))
+
+
+def _summarize_days(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return hours.groupBy(*keys, "local_date").agg(
+        F.sum("rain_mm").try_cast(MEASURE).alias("rain_mm"),
+        F.count("rain_mm").alias("rain_hours"),
+        F.max("gust_ms").alias("gust_max_ms"),
+        F.count("gust_ms").alias("gust_hours"),
+        F.max("temp_max_c").alias("temp_max_c"),
+        F.min("temp_min_c").alias("temp_min_c"),
+        F.count("temp_max_c").alias("temp_hours"),
+    )

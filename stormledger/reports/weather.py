@@ -102,7 +102,7 @@ def monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
 def local_weather(model: Model, measured: str | None = None) -> DataFrame:
     """The municipality-days on which a station in reach reported, or ``measured`` that column."""
     reach_km = model.study.reach_km
-    return municipality_days(model.station_links, model.daily_weather, reach_km, measured)
+    return municipality_days(*model.links_and_days(), reach_km, measured)
 
 
 def with_day_weather(occurrences: DataFrame, model: Model, measured: str | None) -> DataFrame:

@@ -47,7 +47,7 @@ def weather_hotspot_months(spark: SparkSession, folder: str, *, limit: int = 30)
     """The municipality-months with the most weather-caused occurrences, and the weather at them."""
     model = open_model(spark, folder)
     months = (
-        with_municipality_name(_event_days(model, model.daily_weather), model)
+        with_municipality_name(_event_days(model, *model.links_and_days()), model)
         .groupBy("municipality_name", month_start("local_date").alias("month_start"))
         .agg(*sums("occurrences"), *_mean_weather(F.col("occurrences")))
     )
@@ -58,8 +58,9 @@ def weather_hotspot_months(spark: SparkSession, folder: str, *, limit: int = 30)
 def weather_on_event_days(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rain and gusts at weather-caused occurrences, beside those of all station-days."""
     model = open_model(spark, folder)
+    links, daily_weather = model.links_and_days()
     all_days = materialize_if_large(
-        model.daily_weather.where(model.study.is_before_partial_year("local_date")).select(
+        daily_weather.where(model.study.is_before_partial_year("local_date")).select(
             "station_code", "local_date", "rain_mm", "gust_max_ms"
         )
     )
@@ -68,7 +69,7 @@ def weather_on_event_days(spark: SparkSession, folder: str) -> DataFrame:
         return days.agg(F.zeroifnull(F.sum(weight)).alias("observations"), *_mean_weather(weight))
 
     populations = {
-        "event_days": means(_event_days(model, all_days), F.col("occurrences")),
+        "event_days": means(_event_days(model, links, all_days), F.col("occurrences")),
         "all_days": means(all_days, F.lit(1)),
     }
     return union_tagged("population", populations)
@@ -80,11 +81,12 @@ def weather_match_losses(spark: SparkSession, folder: str) -> DataFrame:
     The municipality may have no linked station, only distant ones, or none that reported.
     """
     model = open_model(spark, folder)
-    links, reach_km = rereadable(model.station_links), model.study.reach_km
+    links, daily_weather = model.links_and_days()
+    links, reach_km = rereadable(links), model.study.reach_km
     nearest = links.groupBy("municipality_code", F.col("file_year").alias("year_no")).agg(
         F.min("distance_km").alias("nearest_km")
     )
-    days = municipality_days(links, model.daily_weather, reach_km)
+    days = municipality_days(links, daily_weather, reach_km)
     nearest_km, is_matched = F.col("nearest_km"), F.col("rank_no").isNotNull()
     outcomes = {
         "no_link": nearest_km.isNull(),
@@ -199,9 +201,9 @@ def _weather_caused(model: Model) -> DataFrame:
     return located_occurrences(model, "cause_detail").where(is_weather_caused())
 
 
-def _event_days(model: Model, daily_weather: DataFrame) -> DataFrame:
+def _event_days(model: Model, links: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """The weather of the municipality-days with weather-caused ``occurrences``."""
-    days = municipality_days(model.station_links, daily_weather, model.study.reach_km)
+    days = municipality_days(links, daily_weather, model.study.reach_km)
     return _counted_by_day(_weather_caused(model)).join(days, MUNICIPALITY_DAY)
 
 
