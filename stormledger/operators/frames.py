@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from stormledger.functions.columns import ColumnOrName, aliased
 from stormledger.operators.sizing import rereadable
 
+REPEATS_PER_ARRAY = 65_536
+
 
 def fixed_rows(
     spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()
@@ -63,6 +65,21 @@ def with_grand_total(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.withColumn(name, rows.agg(F.sum(column)).scalar())
 
 
+def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, with ``name`` in its place to count from 0.
+
+    A null or negative number gives no row. The many repeats of a hot row are made by many tasks.
+    """
+    rows, last = rereadable(rows), F.col(times).cast("bigint") - 1
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(REPEATS_PER_ARRAY)))
+    usual = rows.where(F.col(times).between(1, REPEATS_PER_ARRAY)).withColumn(name, firsts)
+    hot = rows.where(F.col(times) > REPEATS_PER_ARRAY).withColumn(name, firsts)
+    stretches = usual.unionByName(hot.repartition(partitions, name))
+    numbers = F.sequence(name, F.least(F.col(name) + REPEATS_PER_ARRAY - 1, last))
+    return stretches.withColumn(name, F.explode(numbers)).drop(times)
+
+
 def spread_to_rows(
     rows: DataFrame, keep: Sequence[ColumnOrName], parts: Sequence[Mapping[str, ColumnOrName]]
 ) -> DataFrame:

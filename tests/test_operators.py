@@ -13,9 +13,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.operators import memberships, statistics
+from stormledger.operators import frames, memberships, statistics
 from stormledger.operators.components import connected_components
-from stormledger.operators.frames import fixed_rows, with_grand_total
+from stormledger.operators.frames import fixed_rows, repeat_rows, with_grand_total
 from stormledger.operators.joins import join_lookup, join_null_safe
 from stormledger.operators.memberships import TINY_GROUP, tied_members
 from stormledger.operators.picking import first_per_key, last_per_key
@@ -301,3 +301,14 @@ def test_many_rows_in_a_small_file_are_not_few_and_a_scan_is_not_copied(spark):
     assert size_up(scan, 200_000) == (scan, False)
     assert size_up(scan, 300_000) == (scan, True)
     assert size_up(scan.distinct(), 1)[0].inputFiles() != scan.inputFiles()
+
+
+def test_the_repeats_of_a_hot_row_are_made_by_several_tasks(spark):
+    edge = frames.REPEATS_PER_ARRAY
+    times = {"once": 1, "edge": edge, "beyond": edge + 1, "hot": 12 * edge + 5}
+    rows = frame(spark, "key string, times int", [*times.items(), ("zero", 0), ("null", None)])
+    repeated = repeat_rows(rows, "times", "no").withColumn("task", F.spark_partition_id())
+    figures = F.count("*"), F.count_distinct("no"), F.min("no"), F.max("no")
+    found = {key: rest for key, *rest in repeated.groupBy("key").agg(*figures).collect()}
+    assert found == {key: [count, count, 0, count - 1] for key, count in times.items()}
+    assert repeated.where("key = 'hot'").select("task").distinct().count() > 3
