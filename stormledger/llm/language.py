@@ -3,6 +3,10 @@
 Training counts the n-grams of all labelled texts where they lie, and only the counts are shuffled.
 The model is a matrix of log-probabilities with at most ``MAX_MODEL_CELLS`` entries. It is
 broadcast, and each batch of texts is multiplied with it as a sparse matrix of counts.
+
+Naive Bayes alone is sure of some language even for a script that it has never seen. So the learnt
+languages compete with a foreign one, in which all buckets are equally likely. It is never
+predicted, but it takes its part of the probability.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from stormledger.operators.sizing import fill_idle_cores
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 MAX_MODEL_CELLS = 1 << 24
+# The odds that a text is foreign before it is read, and their factor for each unseen n-gram in it.
+FOREIGN_ODDS = 0.01
+UNSEEN_FACTOR = 20
 
 _MAX_BUCKET_BITS = 18
 _WINDOW_CHARS = 1 << 16
@@ -92,9 +99,10 @@ def identify_languages(
     """For every row its id, the likeliest language ``lang_pred`` and its probability ``score``.
 
     A text that is null or has no letter is ``und`` with the score 0, and so is every text if the
-    model knows no language. Long texts count in full. Ties go to the first language in code point
-    order. Repeated rows each get a row, ids may be null, and an empty table gives no rows. Other
-    columns are ignored.
+    model knows no language. A text in an unknown script scores near 0, but an unknown language in
+    known letters passes for the nearest learnt one. Long texts count in full. Ties go to the first
+    language in code point order. Repeated rows each get a row, ids may be null, and an empty table
+    gives no rows. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     guess = _guess(docs.sparkSession, model, F.col("text"))
@@ -162,9 +170,9 @@ def _guess(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     prefer_small_batches(spark)
-    matrix, folding = spark.sparkContext.broadcast(model.log_probabilities), _share_folding(spark)
-    names = pa.array([*model.languages, UNDETERMINED])
-    log_priors, max_order = model.log_priors, model.max_order
+    log_priors, log_probabilities = _with_foreign_language(model)
+    matrix, folding = spark.sparkContext.broadcast(log_probabilities), _share_folding(spark)
+    names, max_order = pa.array([*model.languages, UNDETERMINED]), model.max_order
     bits = model.log_probabilities.shape[1].bit_length() - 1
 
     @F.arrow_udf("lang_pred string, score double")
@@ -175,13 +183,22 @@ def _guess(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
             for of_language, logs in zip(evidence, matrix.value):
                 of_language[rows[starts]] += np.add.reduceat(logs.take(buckets) * counts, starts)
         has_letters = pc.binary_length(texts).to_numpy() > 0
-        best = np.where(has_letters, evidence.argmax(axis=0), len(names) - 1)
-        score = has_letters / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        best = np.where(has_letters, evidence[:-1].argmax(axis=0), len(names) - 1)
+        odds = np.exp(evidence - evidence.max(axis=0))
+        score = has_letters * odds[:-1].max(axis=0) / odds.sum(axis=0)
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
     return guess(_with_letters(text))
 
 
+def _with_foreign_language(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The model's log-priors and log-probabilities, with those of the foreign language last."""
+    seen = model.log_probabilities.any(axis=0)
+    foreign = np.log(np.where(seen, 1 / len(seen), UNSEEN_FACTOR), dtype=np.float32)
+    log_priors = np.append(model.log_priors, np.log(FOREIGN_ODDS))
+    return log_priors, np.vstack([model.log_probabilities, foreign])
+
+
 def _ngrams(
     texts: pa.Array, folding: np.ndarray, max_order: int, bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -14,7 +14,7 @@ import pytest
 
 from stormledger.llm import language
 from stormledger.llm.language import identify_languages, keep_languages, train_language_model
-from stormledger.llm.queries import predicted_languages
+from stormledger.llm.queries import predicted_languages, read_table
 from tests.llm.support import DOCS, prose, sample_rows, with_clashing_columns
 from tests.support.rows import frame
 
@@ -41,8 +41,26 @@ def test_probabilities_are_those_of_naive_bayes(spark):
             * math.prod((own[gram] + 1) / (own.total() + len(seen)) for gram in known)
             for name, own in counts.items()
         }
+        unseen = ngrams(asked[row.doc_id]).total() - len(known)
+        foreign = language.FOREIGN_ODDS * language.UNSEEN_FACTOR**unseen / 2 ** (18 * len(known))
         assert row.lang_pred == max(joint, key=joint.get)
-        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
+        total = sum(joint.values()) + len(rows) * foreign
+        assert row.score == pytest.approx(max(joint.values()) / total, rel=1e-4)
+
+
+def test_unknown_scripts_are_not_kept_but_a_quotation_in_one_is(spark, sample):
+    docs = read_table(spark, sample, "documents")
+    model, chance = train_language_model(docs), random.Random(2)
+    # Made up for the test: random words in three scripts that the sample lacks.
+    scripts = ("абвгдежзиклмно", "αβγδεζηθικλμ", "山川日月火水木金土")
+    foreign = [prose(chance, words, letters) for letters in scripts for words in (3, 50, 5000)]
+    longest = max((doc["text"] or "" for doc in sample_rows(sample, "documents")), key=len)
+    asked = frame(spark, DOCS, enumerate([f"{longest} {foreign[1]}", *foreign]))
+
+    quoting, *unknown = sorted(identify_languages(asked, model).collect())
+    assert quoting.score > 0.99
+    assert all(row.score < 0.01 and row.lang_pred in model.languages for row in unknown)
+    assert [row.doc_id for row in keep_languages(asked, model).collect()] == [0]
 
 
 def test_every_ngram_of_a_long_text_counts_once():
