@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.operators.frames import repeat_rows
 from stormledger.operators.joins import join_skewed
 from stormledger.storage.scratch import materialize
 
 _POOL_BITS = 32
-_COPIES_PER_ARRAY = 65_536
 _PLACEMENT = ("sequence_id", "sequence_length", "sequence_tokens", "sequence_offset")
 
 
@@ -68,7 +68,7 @@ def pack_best_fit(
     piece_count = F.sum(F.col("count") * (F.floor(last_token / longest) + 1))
     pools = (counted.agg(piece_count).first()[0] or 0) // pool_pieces + 1
     pieces = (
-        _numbered_copies(counted)
+        repeat_rows(counted, "count", "copy")
         .withColumn("doc_offset", F.explode(F.sequence(F.lit(0), last_token, F.lit(longest))))
         .withColumn("n_tokens", F.least(F.col("doc_tokens") - F.col("doc_offset"), F.lit(longest)))
     )
@@ -129,18 +129,6 @@ def fill_sequences(
     )
 
 
-def _numbered_copies(counted: DataFrame) -> DataFrame:
-    """Each row ``count`` times, in two steps, so that no array is as long as a hot row's count."""
-    last = F.col("count") - 1
-    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY))
-    copies = F.sequence("first", F.least(F.col("first") + _COPIES_PER_ARRAY - 1, last))
-    return (
-        counted.withColumn("first", F.explode(firsts))
-        .withColumn("copy", F.explode(copies))
-        .drop("count", "first")
-    )
-
-
 def _best_fit(
     sizes: list[int], costs: Mapping[int, float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
