@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.llm.hashing import uniform
-from stormledger.operators.frames import union_all
+from stormledger.operators.frames import repeat_rows, union_all
 from stormledger.operators.joins import join_null_safe, join_skewed, telling_copies_apart
 from stormledger.operators.ranking import rank_all
+from stormledger.operators.sequences import with_total_before
 from stormledger.operators.sizing import fill_idle_cores
 from stormledger.storage.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_KEYS = ["id", "source"]
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -48,12 +50,13 @@ def plan_mix(
     over and over, in code point order with null last. Together they get ``share`` times all words.
     No target exceeds ``max_copies`` times its source's size; the excess is shared anew by weight.
 
-    One row per document: its id, ``source``, ``size`` in words, ``source_size``, the source's
-    ``target``, its number of ``copies`` and the words ``taken``.
+    For every row its id, ``source``, ``size`` in words, ``source_size``, the source's ``target``,
+    its number of ``copies``, the words ``taken`` and ``repeat_no``.
 
     A text that is null or has no words has the size 0 and no copies. Long texts count in full and
-    are never cut. Null is a source and an id like any other. Rows that agree in id and source are
-    one document, whose size is their sum. An empty table gives no rows. Other columns are ignored.
+    are never cut. Null is a source and an id like any other. Every row is a document of its own;
+    ``repeat_no`` counts from 0 those that agree in id, source and size. An empty table gives no
+    rows. Other columns are ignored.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= each < math.inf for each in [*values, share]):
@@ -61,22 +64,23 @@ def plan_mix(
     if max_copies < 1 or fan_in < 2:
         raise ValueError("max_copies must be at least 1 and fan_in at least 2")
     texts = docs.select(*_keys(id_column, source_column), F.col(text_column).alias("text"))
-    words = F.zeroifnull(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)))
-    sized = materialize(
-        fill_idle_cores(texts).groupBy("id", "source").agg(F.sum(words).alias("size"))
-    )
-    sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
+    sizes = fill_idle_cores(texts).select(*_KEYS, _size(F.col("text")))
+    counted = materialize(sizes.groupBy(*sizes.columns).count())
+    sources = counted.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("count")).alias("source_size"),
+        F.ceil(F.sum("count") / fan_in).alias("leaves"),
     )
     sources = _with_targets(materialize(_with_weights(sources, weights)), share, max_copies)
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = join_skewed(sized, sources, ["source"], "inner", spread_by="id", null_safe=True)
+    sized = repeat_rows(counted, "count", "repeat_no")
+    sized = sized.withColumn("doc", F.struct("id", "size", "repeat_no"))
+    rated = join_skewed(sized, sources, ["source"], "inner", spread_by="doc", null_safe=True)
     rated = rated.withColumn("rate", rate)
     most_leaves = sources.agg(F.max("leaves")).first()[0] or 1
     rounded_up = _round_up(rated, most_leaves, fan_in, seed).withColumn("extra", F.lit(1))
     copies = (F.floor("rate") + F.zeroifnull("extra")).cast("int")
-    return join_null_safe(rated, rounded_up, ["id", "source"], "left").select(
+    return join_null_safe(rated, rounded_up, ["doc", "source"], "left").select(
         F.col("id").alias(id_column),
         "source",
         "size",
@@ -84,23 +88,55 @@ def plan_mix(
         "target",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
+        "repeat_no",
     )
 
 
 def apply_mix(
-    docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", source_column: str = "source"
+    docs: DataFrame,
+    plan: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    text_column: str = "text",
 ) -> DataFrame:
-    """Every row, with all its columns, as often as the result of ``plan_mix`` says."""
-    taken = plan.where(F.col("copies") > 0).select(*_keys(id_column, "source"), "copies")
-    joined = join_skewed(
-        docs.select(F.struct("*").alias("row"), *_keys(id_column, source_column)),
-        materialize(taken),
-        ["id", "source"],
-        "inner",
-        spread_by=telling_copies_apart("id"),
-        null_safe=True,
+    """Every row, with all its columns, as often as the whole result of ``plan_mix`` says.
+
+    Rows that agree in id, source and size get their numbers of copies in the order of a hash.
+    """
+    plan = materialize(plan.select(*_keys(id_column, "source"), "size", "repeat_no", "copies"))
+    wanted = materialize(
+        plan.groupBy(*_KEYS)
+        .agg(F.max("copies").alias("copies"), (F.count("*") > 1).alias("is_shared"))
+        .where(F.col("copies") > 0)
+    )
+    rows = docs.select(F.struct("*").alias("row"), *_keys(id_column, source_column))
+
+    def rows_among(keys: DataFrame, how: str) -> DataFrame:
+        spread_by = telling_copies_apart("id")
+        return join_skewed(rows, keys, _KEYS, how, spread_by=spread_by, null_safe=True)
+
+    taken, shared = [rows_among(wanted.where("NOT is_shared"), "inner")], wanted.where("is_shared")
+    if not shared.isEmpty():
+        numbered = _with_repeat_no(rows_among(shared, "left_semi"), text_column)
+        taken.append(join_null_safe(numbered, plan, [*_KEYS, "size", "repeat_no"]))
+    return (
+        union_all(part.select("row", "copies") for part in taken)
+        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        .select("row.*")
     )
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _with_repeat_no(rows: DataFrame, text_column: str) -> DataFrame:
+    """Add ``size`` and ``repeat_no``. The input split lets a sort part even exact copies."""
+    ties = {"row_hash": F.xxhash64(F.col("row").cast("string")), "split": F.spark_partition_id()}
+    sized = rows.select("*", _size(F.col("row")[text_column])).withColumns(ties)
+    return with_total_before(sized, [*_KEYS, "size"], list(ties), F.lit(1), "repeat_no")
+
+
+def _size(text: Column) -> Column:
+    words = F.regexp_count(text.cast("string"), F.lit(_WORD))
+    return F.zeroifnull(words).cast("bigint").alias("size")
 
 
 def _keys(id_column: str, source_column: str) -> list[Column]:
@@ -136,12 +172,12 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 
 
 def _round_up(rated: DataFrame, nodes: int, fan_in: int, seed: int) -> DataFrame:
-    """The ``source`` and ``id`` of the documents whose fraction of a copy becomes a whole one."""
+    """The ``source`` and ``doc`` of those whose fraction of a copy becomes a whole one."""
     fraction = F.col("rate") - F.floor("rate")
     entrants = rated.where(fraction > 0).select(
         "source",
-        F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("leaves")).alias("node"),
-        F.struct("size", "id", (fraction * F.col("size")).alias("mass")).alias("entrant"),
+        F.pmod(F.xxhash64(F.lit(seed), "doc"), F.col("leaves")).alias("node"),
+        F.struct("size", "doc", (fraction * F.col("size")).alias("mass")).alias("entrant"),
     )
     winners = []
     while True:
@@ -153,7 +189,7 @@ def _round_up(rated: DataFrame, nodes: int, fan_in: int, seed: int) -> DataFrame
             .agg(lined_up.alias("entrants"))
             .select("source", "node", outcome.alias("outcome"))
         )
-        winners.append(level.select("source", F.explode("outcome.winners").alias("id")))
+        winners.append(level.select("source", F.explode("outcome.winners").alias("doc")))
         entrants = level.select(
             "source",
             F.floor(F.col("node") / fan_in).alias("node"),
@@ -165,7 +201,7 @@ def _round_up(rated: DataFrame, nodes: int, fan_in: int, seed: int) -> DataFrame
 
     last_toss = uniform(F.lit(seed), F.lit(len(winners)), F.col("source"))
     lucky = entrants.where(last_toss * F.col("entrant.size") < F.col("entrant.mass"))
-    return union_all([*winners, lucky.select("source", "entrant.id")])
+    return union_all([*winners, lucky.select("source", "entrant.doc")])
 
 
 def _duels(entrants: Column, seeds: list[Column]) -> Column:
@@ -180,19 +216,19 @@ def _duels(entrants: Column, seeds: list[Column]) -> Column:
         # What the holder would gain or lose. These odds leave its expected mass unchanged.
         gain = F.least(holder["size"], mass) - holder["mass"]
         loss = F.least(challenger["size"], mass) - challenger["mass"]
-        holder_gains = uniform(*seeds, challenger["id"]) * (gain + loss) < loss
+        holder_gains = uniform(*seeds, challenger["doc"]) * (gain + loss) < loss
 
         def shift(taker: Column, giver: Column) -> Column:
             filled = _state(
                 giver.withField("mass", mass - taker["size"]),
-                F.array_append(state["winners"], taker["id"]),
+                F.array_append(state["winners"], taker["doc"]),
             )
             emptied = _state(taker.withField("mass", mass), state["winners"])
             return F.when(mass >= taker["size"], filled).otherwise(emptied)
 
         return F.when(holder_gains, shift(holder, challenger)).otherwise(shift(challenger, holder))
 
-    nobody = F.slice(entrants["id"], 1, 0)
+    nobody = F.slice(entrants["doc"], 1, 0)
     return F.aggregate(F.slice(entrants, 2, F.size(entrants)), _state(entrants[0], nobody), meet)
 
 

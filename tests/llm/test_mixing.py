@@ -74,6 +74,24 @@ def test_odd_rows_with_named_weights(spark):
     assert Counter(row[:3] for row in mixed.collect()) == Counter(rows * 3)
 
 
+def test_rows_without_an_id_of_their_own_are_rounded_one_by_one(spark, any_size):
+    rows = [(None, "w " * (1 + n % 7) + str(n), "x") for n in range(300)]
+    rows += [(0, "the same row", "x")] * 300 + [(n, "w " * (n % 9), "x") for n in range(1, 301)]
+    docs = with_clashing_columns(frame(spark, SOURCED, rows))
+    plan = plan_mix(docs, [1], share=0.5, fan_in=32)
+    planned, mixed = plan.collect(), Counter(row[:3] for row in apply_mix(docs, plan).collect())
+
+    def sizes(found) -> Counter:
+        return Counter((key, len(text.split())) for key, text, _ in found)
+
+    assert Counter((row.doc_id, row.size) for row in planned) == sizes(rows)
+    assert abs(sum(row.taken for row in planned) - planned[0].target) <= 8
+    assert mixed <= Counter(rows) and 120 <= mixed[0, "the same row", "x"] <= 180
+    chosen = Counter((row.doc_id, row.size) for row in planned if row.copies)
+    assert sizes(mixed.elements()) == chosen
+    assert Counter(row[:3] for row in apply_mix(docs.repartition(3), plan).collect()) == mixed
+
+
 def test_no_documents(spark):
     docs = frame(spark, SOURCED)
     assert apply_mix(docs, plan_mix(docs, [1])).isEmpty()
