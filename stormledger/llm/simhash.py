@@ -12,7 +12,9 @@ of the links that it verified, so a large group of near copies never becomes a l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,23 @@ MAX_DISTANCE = 4
 TILE_ROWS = 16_384
 
 _SIGNATURES_PER_GROUP = 250_000
+# Sorting a row for a join costs about as much as verifying this many pairs.
+_PAIRS_PER_SORTED_ROW = 8
+# The golden-ratio multiplier of Fibonacci hashing, which spreads a signature over all bits.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
+
+
+class _Candidates(NamedTuple):
+    """Each of the ``probes`` is to be compared with the ``partners`` from its start to its stop."""
+
+    probes: np.ndarray
+    partners: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+    @property
+    def pairs(self) -> int:
+        return int((self.stop - self.start).sum())
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -201,9 +220,12 @@ def _with_leaders(members: DataFrame, max_distance: int, tile_rows: int) -> Data
     ).withColumn("leader", F.coalesce("leader", "member"))
 
 
+def _mask(bits: Sequence[int]) -> int:
+    return int(np.uint64(sum(1 << bit for bit in bits)).view(np.int64))
+
+
 def _bits_of_fingerprint(bits: list[int]) -> Column:
-    mask = np.uint64(sum(1 << bit for bit in bits)).view(np.int64)
-    return F.col("fingerprint").bitwiseAND(F.lit(int(mask)).cast("bigint"))
+    return F.col("fingerprint").bitwiseAND(F.lit(_mask(bits)).cast("bigint"))
 
 
 def _in_segments(fingerprints: DataFrame, segments: list[list[int]]) -> DataFrame:
@@ -283,29 +305,50 @@ def _in_tiles(side: DataFrame, crowded: DataFrame, group_count: int, bit: int) -
 
 def _verified_forest(left: pa.Table, right: pa.Table, max_distance: int) -> pa.Table:
     """Merge-join two sides on their signature, and connect the fingerprints that are near."""
-    (wanted, probes), (offered, partners) = _by_signature(left), _by_signature(right)
-    place, stop = (np.searchsorted(offered, wanted, side) for side in ("left", "right"))
     links, pending = [np.zeros((2, 0), np.int64)], 0
-    # All rows step through their partners together, so memory does not follow the pairs.
-    while (active := place < stop).any():
-        if not active.all():
-            probes, place, stop = probes[active], place[active], stop[active]
-        others = partners[place]
-        distances = np.bitwise_count((probes ^ others).view(np.uint64))
-        near = np.flatnonzero((distances <= max_distance) & (distances > 0))
-        links.append(np.stack([probes[near], others[near]]))
-        pending += len(near)
-        if pending > _SIGNATURES_PER_GROUP:
-            links, pending = [_spanning_forest(np.hstack(links))], 0
-        place += 1
+    for probes, partners, place, stop in _cheapest_joins(left, right, max_distance):
+        # All rows step through their partners together, so memory does not follow the pairs.
+        while (active := place < stop).any():
+            if not active.all():
+                probes, place, stop = probes[active], place[active], stop[active]
+            others = partners[place]
+            distances = np.bitwise_count((probes ^ others).view(np.uint64))
+            near = np.flatnonzero((distances <= max_distance) & (distances > 0))
+            links.append(np.stack([probes[near], others[near]]))
+            pending += len(near)
+            if pending > _SIGNATURES_PER_GROUP:
+                links, pending = [_spanning_forest(np.hstack(links))], 0
+            place += 1
     a, b = _spanning_forest(np.hstack(links))
     return pa.table({"a": a, "b": b})
 
 
-def _by_signature(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    signatures = side["signature"].to_numpy()
-    order = np.argsort(signatures)
-    return signatures[order], side["fingerprint"].to_numpy()[order]
+def _cheapest_joins(left: pa.Table, right: pa.Table, max_distance: int) -> list[_Candidates]:
+    """The join on the signature or, if they leave fewer pairs, one narrower join for each comb.
+
+    The bits are dealt in turn to ``max_distance + 1`` combs, so near fingerprints agree in all
+    bits of at least one. Most of those that share a signature by chance agree in none.
+    """
+    plain, combs = _candidates(left, right, []), max_distance + 1
+    sorting = _PAIRS_PER_SORTED_ROW * combs * (len(left) + len(right))
+    if plain.pairs <= sorting:
+        return [plain]
+    combed = [_candidates(left, right, range(first, BITS, combs)) for first in range(combs)]
+    return combed if sum(each.pairs for each in combed) < plain.pairs else [plain]
+
+
+def _candidates(left: pa.Table, right: pa.Table, bits: Sequence[int]) -> _Candidates:
+    """Join on the signature and these bits. Keys that collide add candidates but lose none."""
+
+    def by_key(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        fingerprints = side["fingerprint"].to_numpy()
+        keys = side["signature"].to_numpy() * _SCATTER ^ (fingerprints & _mask(bits))
+        order = np.argsort(keys)
+        return keys[order], fingerprints[order]
+
+    (wanted, probes), (offered, partners) = by_key(left), by_key(right)
+    start, stop = (np.searchsorted(offered, wanted, side) for side in ("left", "right"))
+    return _Candidates(probes, partners, start, stop)
 
 
 def _spanning_forest(links: np.ndarray) -> np.ndarray:

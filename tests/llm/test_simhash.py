@@ -67,6 +67,18 @@ def test_no_link_is_lost_and_none_invented(spark, distance, tile_rows):
     assert least_reachable(signed, found.collect()) == least_reachable(signed, near)
 
 
+@pytest.mark.parametrize("distance", [2, 4, 5])
+def test_links_among_many_that_share_a_segment_by_chance(spark, distance):
+    chance, prints = random.Random(distance), set()
+    for _ in range(600):
+        start = chance.getrandbits(31) << 32
+        for bits in (0, distance, distance + 1):
+            prints.add(start ^ sum(1 << bit for bit in chance.sample(range(32, 63), bits)))
+    near = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
+    found = link_fingerprints(frame(spark, "fingerprint bigint", zip(prints)), distance)
+    assert least_reachable(prints, found.collect()) == least_reachable(prints, near)
+
+
 def test_a_clique_is_not_listed_in_pairs(spark):
     clique = [1 << a | 1 << b for a, b in combinations(range(63), 2)]
     edges = link_fingerprints(frame(spark, "fingerprint bigint", zip(clique))).collect()
