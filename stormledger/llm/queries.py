@@ -17,7 +17,12 @@ from stormledger.llm.mixing import plan_mix
 from stormledger.llm.packing import pack_best_fit, training_costs
 from stormledger.llm.quality import fit_to_labels, score_quality
 from stormledger.llm.simhash import near_duplicate_groups
-from stormledger.llm.token_store import look_up_tokens, stored_keys, write_token_store
+from stormledger.llm.token_store import (
+    look_up_tokens,
+    stored_keys,
+    unindexed_tokens,
+    write_token_store,
+)
 from stormledger.llm.tokens import share_tokenizer, token_count
 from stormledger.llm.urls import ALLOW, BLOCK, judge_urls
 from stormledger.operators.frames import fixed_rows
@@ -64,12 +69,14 @@ def stored_token_digests(
 ) -> DataFrame:
     """Write all documents to a token store, and fetch each through the index for its checksum.
 
-    Without a ``store_folder``, the store lasts as long as the application.
+    Rows with a null or repeated id are read back as well, so every row gets its checksum. Without
+    a ``store_folder``, the store lasts as long as the application.
     """
     store = store_folder or new_scratch_folder(spark)
     docs = read_table(spark, folder, "documents")
     write_token_store(docs, store, end_id=END_ID, tokenizer_path=tokenizer_path)
-    fetched = look_up_tokens(stored_keys(spark, store), store, as_bytes=True)
+    indexed = look_up_tokens(stored_keys(spark, store), store, as_bytes=True)
+    fetched = indexed.unionByName(unindexed_tokens(spark, store, as_bytes=True))
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

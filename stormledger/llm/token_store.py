@@ -31,6 +31,7 @@ from stormledger.llm.token_files import (
     write_entries,
 )
 from stormledger.llm.tokens import Encoder, encodable, share_tokenizer
+from stormledger.operators.frames import fixed_rows
 from stormledger.storage.files import SharedPath
 
 _PLACE = ("shard", "offset", "n_tokens")
@@ -55,8 +56,8 @@ def write_token_store(
 
     A null or empty text is stored as the end id alone, and a long one is never cut. Every row is
     stored. Rows that repeat a key are ordered by a hash of their text, and the key leads to the
-    first. Rows with a null key come last and cannot be looked up. An empty table gives an empty
-    store. Other columns are ignored.
+    first. Rows with a null key come last. ``unindexed_tokens`` reads those to which no key leads.
+    An empty table gives an empty store. Other columns are ignored.
     """
     if not 0 <= end_id < 2**31 or keys_per_index_part < 1:
         raise ValueError("end_id must fit 31 bits and keys_per_index_part must be positive")
@@ -75,18 +76,21 @@ def write_token_store(
     written = _write_shards(texts, root.uri, tokenizer, id_type, end_id)
     written.write.parquet(str(root / "keys"))
     places = spark.read.schema(written.schema).parquet(str(root / "keys"))
-    part_count = places.count() // keys_per_index_part + 1
+    row_count = places.count()
+    part_count = row_count // keys_per_index_part + 1
     # As in Spark's own commit, the application learns of each written file and of nothing more.
     by_shard = places.groupBy(F.col("shard").alias("number"), "attempt")
     shards = by_shard.agg(F.sum("n_tokens").alias("size")).toArrow()
     shard_count = int(shards["number"].to_numpy().max(initial=-1)) + 1
     write_entries(root.uri, IDS, shards, shard_count)
-    write_entries(root.uri, INDEX, _write_index(places, root.uri, part_count).toArrow(), part_count)
+    parts = _write_index(places, root.uri, part_count).toArrow()
+    write_entries(root.uri, INDEX, parts, part_count)
     manifest = {
         "id_type": id_type,
         "end_id": end_id,
         "shards": shard_count,
         "index_parts": part_count,
+        "unindexed_rows": row_count - int(parts["size"].to_numpy().sum()),
     }
     (root / MANIFEST).create_text(json.dumps(manifest))
 
@@ -117,27 +121,56 @@ def look_up_tokens(
                 place = {name: np.ascontiguousarray(slots[name]) for name in _PLACE}
                 yield pa.record_batch({"key": batch["key"][rows].filter(found), **place})
 
+    wanted = keys.select(F.col(key_column).alias("key")).dropna().distinct()
+    places = (
+        wanted.withColumns(_index_address(part_count))
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(locate, f"{wanted.schema.toDDL()}, {_PLACE_SCHEMA}")
+    )
+    return _fetched(places, uri, as_bytes).withColumnRenamed("key", key_column)
+
+
+def unindexed_tokens(
+    spark: SparkSession, folder: str, *, as_bytes: bool = False, key_column: str = "doc_id"
+) -> DataFrame:
+    """The stored rows to which no key leads, because theirs is null or leads to an earlier row.
+
+    They have the columns of ``look_up_tokens``. With what that finds for all ``stored_keys``, they
+    make up the whole store.
+    """
+    root = SharedPath(spark, folder)
+    places = spark.read.parquet(str(root / "keys")).select("key", *_PLACE)
+    if json.loads((root / MANIFEST).read_text())["unindexed_rows"]:
+        places = places.join(_first_places(places), ["shard", "offset"], "left_anti")
+        return _fetched(places, root.uri, as_bytes).withColumnRenamed("key", key_column)
+    return fixed_rows(spark, _fetched_schema(places, as_bytes)).withColumnRenamed("key", key_column)
+
+
+def _fetched(places: DataFrame, uri: str, as_bytes: bool) -> DataFrame:
+    """Read the ids at the places, those that lie side by side together."""
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = TokenFiles(uri)
         for batch in batches:
             for rows in portions(batch["n_tokens"].to_numpy(), _IDS_PER_READ):
                 yield _with_ids(batch[rows], files, as_bytes)
 
-    wanted = keys.select(F.col(key_column).alias("key")).dropna().distinct()
-    key_field, ids_type = wanted.schema.toDDL(), "binary" if as_bytes else "array<int>"
+    # The rows are tiny and their ids are not, so Spark must not merge these partitions.
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        wanted.withColumns(_index_address(part_count))
-        .repartition("part")
-        .sortWithinPartitions("part")
-        .mapInArrow(locate, f"{key_field}, {_PLACE_SCHEMA}")
-        # The rows are tiny and their ids are not, so Spark must not merge these partitions.
-        .repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_stretch())
+        places.repartition(partitions, *_stretch())
         .sortWithinPartitions("shard", "offset")
-        .mapInArrow(fetch, f"{key_field}, start bigint, n_tokens bigint, ids {ids_type}")
-        .withColumnRenamed("key", key_column)
+        .mapInArrow(fetch, _fetched_schema(places, as_bytes))
     )
 
 
+def _fetched_schema(places: DataFrame, as_bytes: bool) -> str:
+    key_field = places.select("key").schema.toDDL()
+    ids_type = "binary" if as_bytes else "array<int>"
+    return f"{key_field}, start bigint, n_tokens bigint, ids {ids_type}"
+
+
 def _write_shards(
     texts: DataFrame, uri: str, tokenizer: Broadcast[str], id_type: str, end_id: int
 ) -> DataFrame:
@@ -190,16 +223,24 @@ def _write_index(places: DataFrame, uri: str, part_count: int) -> DataFrame:
         return pa.table({"number": [number], "attempt": [attempt], "size": [len(part)]})
 
     return (
-        places.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"))
+        _first_places(places)
         .withColumns(_index_address(part_count))
-        .select("part", "digest", "first.*")
+        .select("part", "digest", *_PLACE)
         .groupBy("part")
         .applyInArrow(write, "number bigint, attempt bigint, size bigint")
     )
 
 
+def _first_places(places: DataFrame) -> DataFrame:
+    """The place to which each key leads."""
+    return (
+        places.where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.min(F.struct(*_PLACE)).alias("first"))
+        .select("key", "first.*")
+    )
+
+
 def _index_address(part_count: int) -> dict[str, Column]:
     hashed = digest(F.col("key"))
     return {"digest": hashed, "part": F.pmod(hashed["high"], F.lit(part_count))}

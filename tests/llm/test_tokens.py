@@ -111,6 +111,23 @@ def test_an_empty_store(spark, tmp_path):
     assert TokenFiles(str(tmp_path)).get(1) is None
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(1, "one"), *[(2, "a hot row")] * 300, (3, None), (None, "no key"), (None, "no key")],
+        [(None, "no key at all")],
+    ],
+)
+def test_null_and_repeated_keys_are_read_back(spark, ids_of, tmp_path, rows):
+    frame(spark, DOCS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected, start = [], 0
+    for key, text in rows:
+        ids = np.array([*ids_of(text), 0], "<u4")
+        expected.append((key, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert stored_token_digests(spark, str(tmp_path)).orderBy("start").collect() == expected
+
+
 def test_the_samples_digests(spark, sample, ids_of):
     expected, start = [], 0
     for doc in sorted(sample_rows(sample, "documents"), key=lambda doc: doc["doc_id"]):
