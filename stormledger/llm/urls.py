@@ -47,9 +47,9 @@ def judge_urls(
     and a pass of its own, which bounds what is broadcast.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Entries with a
-    null or empty host fit nothing, a null path fits every path, and another verdict is an error.
-    Repeated entries count once. Repeated rows each get a row, ids may be null, URLs may be of any
-    length, and an empty table gives no rows. Other columns are ignored.
+    null or empty host or a null verdict fit nothing, a null path fits every path, and a misspelt
+    verdict is an error. Repeated entries count once. Repeated rows each get a row, ids may be null,
+    URLs may be of any length, and an empty table gives no rows. Other columns are ignored.
     """
     urls = pages.select(F.col(id_column).alias("row"), F.col(url_column).alias("url"))
     judged = _judged(urls, rules, blocked_hosts, max_cascade_keys)
@@ -146,7 +146,8 @@ def _entries(rules: DataFrame, blocked_hosts: DataFrame | None) -> DataFrame:
         F.raise_error(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     )
     path = F.coalesce(F.col("path").cast("string"), F.lit("")).alias("path")
-    entries = rules.select(F.lit(True).alias("is_rule"), blocks.alias("blocks"), host, path)
+    decided = rules.where(verdict.isNotNull())
+    entries = decided.select(F.lit(True).alias("is_rule"), blocks.alias("blocks"), host, path)
     if blocked_hosts is not None:
         entries = entries.union(blocked_hosts.select(F.lit(False), F.lit(True), host, F.lit("")))
     return entries.where(F.col("host").rlike(r"\A[^/?#]+\z"))

@@ -70,7 +70,7 @@ def test_odd_rows(spark):
     urls += ["x://" + "a." * 50_000 + "com/de/" + "b" * 100_000]
     rows = [*enumerate(urls), (8, urls[8]), (None, urls[5])]
     pages = with_clashing_columns(frame(spark, PAGES, rows))
-    idle_rules = [URL_RULES[0], ("block", None, "/"), ("block", "", None)]
+    idle_rules = [URL_RULES[0], ("block", None, "/"), ("block", "", None), (None, "org", "/E")]
     rules = frame(spark, RULES, [*URL_RULES, *idle_rules])
     expected = plainly(rows, URL_RULES)
     assert Counter(map(tuple, judge_urls(pages, rules).collect())) == expected
