@@ -1,14 +1,16 @@
 """Grouped summaries with exact percentiles, for groups of any size.
 
 Spark's own exact percentile gathers a group's values in the memory of one task, so it is used only
-on rows that have been counted and are few. On others the wanted values are found by selection:
+on rows that have been counted and are few. Of other rows, those in groups of a usual size are
+shuffled once, and each group's values are sorted. In hot groups they are found by selection:
 
 1. Values are counted in bands. A running sum over a group's bands shows which of them hold the
    wanted positions.
 2. Only the values of those bands are counted again, in narrower bands, until a band is one value.
 
 Two passes are usual and four the most. Tasks count before they shuffle, and what meets in one
-window is bounded by the number of bands, not by the size of the group.
+window is bounded by the number of bands, not by the size of the group. That pays only in hot
+groups: in the others a task finds about one value per band, and would shuffle a row for each.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from stormledger.functions.columns import aliased, any_of
 from stormledger.functions.numbers import clamp
 from stormledger.operators.joins import join_lookup, telling_copies_apart
 from stormledger.operators.sequences import MAX_WINDOW_ROWS, earlier_rows
-from stormledger.operators.sizing import size_up
+from stormledger.operators.sizing import hot_key_condition, size_up
 from stormledger.storage.scratch import materialize
 
 MAX_IN_MEMORY_VALUES = 1_000_000
@@ -67,17 +69,17 @@ def summarize(
     if not percentiles:
         return rows.groupBy(*keys).agg(*aliased(statistics))
 
-    repeats = F.col(weight) if weight else F.lit(1)
     columns = {each.column for each in percentiles.values()}
     rows, fit_in_memory = size_up(rows, MAX_IN_MEMORY_VALUES // len(columns))
     if fit_in_memory:
-        return rows.groupBy(*keys).agg(*aliased(statistics | _in_memory(percentiles, repeats)))
+        gathered = _in_memory(percentiles, _repeats(weight))
+        return rows.groupBy(*keys).agg(*aliased(statistics | gathered))
 
     aggregates = {name: each for name, each in statistics.items() if name not in percentiles}
     others = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aliased(aggregates))
     # A group now has up to two rows, which fill different columns.
     return (
-        _select_percentiles(rows, keys, percentiles, repeats)
+        _percentiles_by_group_size(rows, keys, percentiles, weight)
         .unionByName(others, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(*(F.max(name).alias(name) for name in statistics))
@@ -93,6 +95,10 @@ def percentiles_of(
     return list(summarize(counted, [], weight="_count", **wanted).first())
 
 
+def _repeats(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
 def _in_memory(percentiles: Mapping[str, Percentile], repeats: Column) -> dict[str, Column]:
     """Spark's aggregate, written so that all percentiles of a column share one buffer."""
     fractions = sorted({float(each.fraction) for each in percentiles.values()})
@@ -104,6 +110,70 @@ def _in_memory(percentiles: Mapping[str, Percentile], repeats: Column) -> dict[s
     return {name: pick(each) for name, each in percentiles.items()}
 
 
+def _percentiles_by_group_size(
+    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, Percentile], weight: str | None
+) -> DataFrame:
+    """Sort the usual groups and select in the hot ones. Both ways give the very same numbers."""
+    if not keys:
+        return _select_percentiles(rows, keys, percentiles, _repeats(weight))
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return _sort_whole_groups(rows, keys, percentiles, weight)
+    hot = _select_percentiles(rows.where(is_hot), keys, percentiles, _repeats(weight))
+    return _sort_whole_groups(rows.where(~is_hot), keys, percentiles, weight).unionByName(hot)
+
+
+def _sort_whole_groups(
+    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, Percentile], weight: str | None
+) -> DataFrame:
+    columns = dict.fromkeys(each.column for each in percentiles.values())
+    lists = {column: f"_values_{place}" for place, column in enumerate(columns)}
+
+    def in_order(column: str) -> Column:
+        entry = F.col(column).cast("double")
+        if weight:
+            counted = F.struct(entry.alias("value"), F.col(weight).cast("bigint").alias("repeats"))
+            entry = F.when(entry.isNotNull() & F.isnotnull(weight), counted)
+        return F.sort_array(F.collect_list(entry)).alias(lists[column])
+
+    def pick(wanted: Percentile) -> Column:
+        entries = F.col(lists[wanted.column])
+        size, value_at = (_counted_size, _counted_value_at) if weight else (F.size, _value_at)
+        position = float(wanted.fraction) * (size(entries) - 1)
+        lower, upper = value_at(entries, F.floor(position)), value_at(entries, F.ceil(position))
+        return lower + (upper - lower) * (position % 1)
+
+    # To gather lists before the shuffle, a task would sort and spill all that it reads.
+    # The hash leads, so that the sort after the shuffle seldom has to compare whole keys.
+    return (
+        rows.repartition(*keys)
+        .groupBy(F.xxhash64(*keys), *keys)
+        .agg(*map(in_order, columns))
+        .select(*keys, *(pick(each).alias(name) for name, each in percentiles.items()))
+    )
+
+
+def _value_at(values: Column, position: Column) -> Column:
+    return F.get(values, position.cast("int"))
+
+
+def _counted_size(entries: Column) -> Column:
+    return F.aggregate(entries, F.lit(0).cast("bigint"), lambda size, each: size + each["repeats"])
+
+
+def _counted_value_at(entries: Column, position: Column) -> Column:
+    """The value at a position of a sorted list whose entries each stand for their ``repeats``."""
+
+    def reached(passed: Column, value: Column) -> Column:
+        return F.struct(passed.cast("bigint").alias("passed"), value.cast("double").alias("value"))
+
+    def step(so_far: Column, entry: Column) -> Column:
+        further = reached(so_far["passed"] + entry["repeats"], entry["value"])
+        return F.when(so_far["passed"] <= position, further).otherwise(so_far)
+
+    return F.aggregate(entries, reached(F.lit(0), F.lit(None)), step)["value"]
+
+
 def _select_percentiles(
     rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, Percentile], repeats: Column
 ) -> DataFrame:

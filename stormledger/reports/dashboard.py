@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.causes import is_weather_caused
@@ -47,11 +47,20 @@ def duty_dashboard(model: Model) -> DataFrame:
         weather_occurrences=F.count_if("is_weather_caused"),
         interruptions=F.sum("interruptions"),
         consumers=F.sum("consumers"),
-        peak_hour=F.mode("hour", deterministic=True),
+        peak_hour=_peak_hour(),
         **stage_medians(),
     )
 
 
+def _peak_hour() -> Column:
+    """An aggregate: the commonest ``hour``, the lowest on ties.
+
+    Counters fit a hash table, whereas for Spark's ``mode`` a task sorts and spills all its rows.
+    """
+    counts = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24)))
+    return (F.array_position(counts, F.array_max(counts)) - 1).cast("int")
+
+
 def _occurrences_with_impact(model: Model) -> DataFrame:
     impact = (
         facts.with_occurrence_no(model.interruptions("consumers"))

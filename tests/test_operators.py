@@ -21,7 +21,7 @@ from stormledger.operators.memberships import TINY_GROUP, tied_members
 from stormledger.operators.picking import first_per_key, last_per_key
 from stormledger.operators.ranking import mark_top, rank_all
 from stormledger.operators.sequences import in_ranges, merge_spans, with_previous, with_total_before
-from stormledger.operators.sizing import size_up
+from stormledger.operators.sizing import HOT_KEY_ROWS, size_up
 from stormledger.operators.spatial import nearest, sum_within
 from stormledger.operators.statistics import Percentile, median, summarize
 from stormledger.session import default_settings
@@ -89,6 +89,49 @@ def test_crowded_bands_are_split_until_the_exact_value_is_found(spark, at_scale,
     assert rows_of(found) == [tuple(values[int(400 * each)] for each in FRACTIONS)]
 
 
+def test_only_hot_groups_are_counted_in_bands(spark, at_scale, monkeypatch):
+    stored = []
+
+    def store_and_note(bands):
+        stored.append(materialize(bands))
+        return stored[-1]
+
+    monkeypatch.setattr(statistics, "materialize", store_and_note)
+    usual = [(str(key), key + step) for key in range(200) for step in (0.0, 1.0, 4.0, 9.0)]
+    hot = [("hot", float(step)) for step in range(1001)]
+    values = frame(spark, "key string, value double", usual + hot)
+
+    expected = [("hot", 500.0), *((str(key), key + 2.5) for key in range(200))]
+    assert_same_rows(summarize(values, ["key"], middle=median("value")), expected)
+    assert {band.key for bands in stored for band in bands.collect()} == {"hot"}
+
+
+@pytest.mark.parametrize("weight", [None, "repeats"])
+def test_a_percentile_is_the_same_in_hot_and_usual_groups(spark, at_scale, many_tasks, weight):
+    random = Random(3)
+    sizes = {("a", None): 400, (None, "a"): 7, (None, None): 30, ("a", "a"): 2, ("b", ""): 1}
+    rows = [
+        (*key, random.uniform(-50, 900), random.choice([None, 1, 2, 70]))
+        for key, size in sizes.items()
+        for _ in range(size)
+    ]
+    signs = [-1e300, -3.5, -0.0, 0.0, 5e-324, 7.0, 1e295, 1e300]
+    edges = [nextafter(128, 0), 128.0, nextafter(128, 200), 127.5, 129.0]
+    rows += [("signs", "", value, None) for value in signs]
+    rows += [("edges", "", value, None) for value in edges]
+    counted = [(*row, random.choice([1, 1, 2, 5, 2**33])) for row in rows]
+    values = frame(spark, "kind string, code string, value double, n int, repeats bigint", counted)
+
+    def summary(hot_rows: int) -> set:
+        spark.conf.set(HOT_KEY_ROWS, hot_rows)
+        found = summarize(values, ["kind", "code"], weight=weight, n=median("n"), **PERCENTILES)
+        return set(found.collect())
+
+    all_hot, some_hot, none_hot = map(summary, (1, 20, 10**9))
+    assert len(all_hot) == len(sizes) + 2
+    assert all_hot == some_hot == none_hot
+
+
 def test_weights_count_as_repeated_rows(spark, any_size):
     counted = frame(spark, "value int, n bigint", [(1, 5), (10, 3), (40, 2)])
     expected = np.quantile([1] * 5 + [10] * 3 + [40] * 2, FRACTIONS)

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from stormledger.catalog import read_only_queries
+from stormledger.model.access import open_model
+from stormledger.reports.dashboard import duty_dashboard
 
 QUERIES = read_only_queries()
 
@@ -58,3 +60,9 @@ def test_calls_and_interruptions_are_each_shuffled_once(plan_of, sample, name):
 
 def test_first_calls_are_chosen_before_the_shuffle_too(plan_of, sample):
     assert "partial_min(struct" in plan_of("first_call_per_occurrence", sample)
+
+
+def test_dashboard_cells_are_counted_without_sorting_them(spark, messy_warehouse, at_scale, capsys):
+    duty_dashboard(open_model(spark, messy_warehouse)).explain()
+    counting = re.findall(r"(\w+Aggregate)\(.*partial_count\(1\)", capsys.readouterr().out)
+    assert set(counting) == {"HashAggregate"}
